@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+)'
-_FIRST_LINE = r"^﻿?([\r\n]*)([^\r\n]*)"
+_FIRST_LINE = r"^\uFEFF?([\r\n]*)([^\r\n]*)"
 
 
 def split_fields(line: Column) -> Column:

@@ -24,6 +24,11 @@ def date_in_name(file_name: Column) -> Column:
     return F.regexp_replace(F.substring_index(file_name, "_", -1), r"\.csv\z", "")
 
 
+def health_file_name(province: Column, indicator: Column) -> Column:
+    """The name under which the agency publishes one province's series of one indicator."""
+    return F.format_string("iss_bydate_%s_%s.csv", province, indicator)
+
+
 def is_health_file(file_name: Column) -> Column:
     """True for ``iss_bydate_{province}_{indicator}.csv``."""
     return file_name.rlike(_HEALTH_FILE)

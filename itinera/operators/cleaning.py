@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions.fields import is_missing, parse_date, parse_number, parse_time, text_or_null
-from itinera.functions.file_names import INDICATORS, date_in_name, health_indicator, health_province
+from itinera.functions.file_names import INDICATORS, date_in_name, health_file_name, health_indicator, health_province
 from itinera.operators.joins import join_hot
 from itinera.sources.datasets import HEALTH, Dataset
 
@@ -94,6 +94,12 @@ def allowed_provinces(allow_list: DataFrame) -> DataFrame:
     return names.where(F.col("province") != "").distinct()
 
 
+def expected_health_files(allow_list: DataFrame) -> DataFrame:
+    """The ``province``, ``indicator`` and ``file_name`` of each file that an allow-list calls for."""
+    grid = allowed_provinces(allow_list).withColumn("indicator", F.explode(F.lit(list(INDICATORS))))
+    return grid.withColumn("file_name", health_file_name(F.col("province"), F.col("indicator")))
+
+
 def with_health_source(rows: DataFrame, allow_list: DataFrame) -> DataFrame:
     """Add the ``province`` and ``indicator`` in ``file_name``, and whether the file is ``listed``."""
     name = F.col("file_name")

@@ -1,0 +1,158 @@
+"""Unpacking of zip archives inside tasks, the one step of a load that Spark has no source for.
+
+Python only inflates members and cuts them into blocks of whole lines, so its memory does not grow
+with a member. Splitting, checking and typing the lines is left to the JVM.
+"""
+
+import hashlib
+import io
+import re
+import zipfile
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from itinera.session import ship_with_tasks
+
+CSV = "csv"
+ZIP = "zip"
+OTHER = "other"
+NESTED = "nested"
+UNREADABLE_ZIP = "unreadable_zip"
+UNREADABLE_MEMBER = "unreadable_member"
+
+BLOCK_BYTES = 4 << 20
+
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# What zipfile raises for damaged, encrypted or oddly packed data. Failures of the storage itself
+# are not among them: those must fail the task, so that Spark tries it again.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError)
+_ITEMS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "member": pa.string(),
+        "delivered_at": pa.timestamp("us"),
+        "n_bytes": pa.int64(),
+        "verdict": pa.string(),
+        "content_md5": pa.string(),
+        "header_line": pa.binary(),
+        "first_line_no": pa.int64(),
+        "text": pa.binary(),
+    }
+)
+
+
+def _open_file(file: dict) -> BinaryIO:
+    if "file_bytes" in file:
+        return io.BytesIO(file["file_bytes"])
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", file["location"]).groups("")
+    file_system, root = pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
+    return io.BufferedReader(file_system.open_input_file(root.rstrip("/") + path), 1 << 20)
+
+
+def _blocks(stream: BinaryIO, block_bytes: int) -> Iterator[dict]:
+    """Blocks of whole lines, each with the header. In the first one the header's line is empty."""
+    text, header = b"\n", stream.readline().removeprefix(_BYTE_ORDER_MARK)
+    while header and not header.strip(b"\r\n"):
+        text, header = text + b"\n", stream.readline()
+    line_no = 1
+    while text := text + stream.read(block_bytes) + stream.readline():
+        yield {"header_line": header.rstrip(b"\r\n"), "first_line_no": line_no, "text": text}
+        line_no, text = line_no + text.count(b"\n"), b""
+
+
+def _as_listed(item: dict, _: Callable[[], BinaryIO]) -> Iterator[dict]:
+    yield item
+
+
+def _with_digest(item: dict, open_item: Callable[[], BinaryIO]) -> Iterator[dict]:
+    try:
+        with open_item() as stream:
+            yield item | {"content_md5": hashlib.file_digest(stream, "md5").hexdigest()}
+    except _DAMAGE:
+        yield item | {"verdict": UNREADABLE_MEMBER}
+
+
+def _is_intact(open_member: Callable[[], BinaryIO]) -> bool:
+    try:
+        with open_member() as stream:
+            while stream.read(BLOCK_BYTES):
+                pass
+    except _DAMAGE:
+        return False
+    return True
+
+
+def _with_blocks(block_bytes: int, item: dict, open_item: Callable[[], BinaryIO]) -> Iterator[dict]:
+    if item["verdict"] != CSV:
+        yield item
+    # A member's checksum comes last, so it is read through once before any line is passed on.
+    elif item["member"] and not _is_intact(open_item):
+        yield item | {"verdict": UNREADABLE_MEMBER}
+    else:
+        with open_item() as stream:
+            yield from (item | block for block in _blocks(stream, block_bytes))
+
+
+def _file_items(file: dict, read: Callable) -> Iterator[dict]:
+    own = {name: file[name] for name in ("file_path", "delivered_at", "n_bytes", "verdict")} | {"member": ""}
+    if file["verdict"] != ZIP:
+        yield from read(own, partial(_open_file, file))
+        return
+    part, n_parts = file.get("part", 0), file.get("n_parts", 1)
+    with _open_file(file) as stream:
+        try:
+            archive = zipfile.ZipFile(stream)
+            members = [entry for entry in archive.infolist() if not entry.is_dir()]
+        except _DAMAGE:
+            own["verdict"], members = UNREADABLE_ZIP, []
+        if part == 0:
+            yield own
+        for entry in members[part::n_parts]:
+            name = entry.filename
+            verdict = NESTED if "/" in name else CSV if name.endswith(".csv") else OTHER
+            item = own | {"member": name, "n_bytes": entry.file_size, "verdict": verdict}
+            yield from read(item, partial(archive.open, entry))
+
+
+def _unpack(files: DataFrame, read: Callable) -> DataFrame:
+    def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, held_bytes = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for item in _file_items(file, read):
+                items.append(item)
+                held_bytes += len(item.get("text", b"")) + len(item["file_path"])
+                if held_bytes >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(items, _ITEMS)
+                    items, held_bytes = [], 0
+        if items:
+            yield pa.RecordBatch.from_pylist(items, _ITEMS)
+
+    unpacked = files.mapInArrow(unpack_batches, from_arrow_schema(_ITEMS, prefer_timestamp_ntz=True))
+    return unpacked.withColumns({name: F.col(name).cast("string") for name in ("header_line", "text")})
+
+
+def list_items(files: DataFrame, digests: bool = False) -> DataFrame:
+    """One row per file and per member of a readable archive, with ``content_md5`` if asked for.
+
+    ``files`` has ``file_path``, ``delivered_at``, ``n_bytes`` and ``verdict``, and either
+    ``file_bytes`` or a ``location`` to open. With ``part`` and ``n_parts``, several rows share the
+    members of one archive between them.
+    """
+    items = _unpack(files, _with_digest if digests else _as_listed)
+    return items.drop("header_line", "first_line_no", "text", *([] if digests else ["content_md5"]))
+
+
+def read_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Like :func:`list_items`, with one row per block of a CSV's ``text``."""
+    return _unpack(files, partial(_with_blocks, block_bytes)).drop("content_md5")
+
+
+ship_with_tasks(__name__)

@@ -45,6 +45,12 @@ class Dataset:
         """The columns of the typed table."""
         return ("date_time", *self.keys, *self.measures)
 
+    @property
+    def schema(self) -> str:
+        """The schema of the typed table."""
+        keys = [f"{name} string" for name in self.keys]
+        return ", ".join(["date_time timestamp_ntz", *keys, *(f"{name} float" for name in self.measures)])
+
     @property
     def raw_schema(self) -> str:
         """The schema of the table of untyped rows."""

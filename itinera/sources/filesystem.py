@@ -1,6 +1,7 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads from."""
 
 import re
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -45,3 +46,17 @@ def folder_size(spark: SparkSession, folder: str) -> FolderSize:
         return FolderSize(0, 0)
     summary = file_system.getContentSummary(hadoop_path)
     return FolderSize(summary.getFileCount(), summary.getLength())
+
+
+def file_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The files directly in a folder, with the empty and hidden ones that Spark's sources omit."""
+    entries = {path.rsplit("/", 1)[-1] for path in matching(spark, folder, pattern)}
+    subfolders = {path.rsplit("/", 2)[-2] for path in matching(spark, folder, f"{pattern}/*")}
+    return sorted(entries - subfolders)
+
+
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, datetime]:
+    """A file's bytes, and the time in UTC at which it was last changed."""
+    file_system, hadoop_path = _resolve(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    return status.getLen(), datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())

@@ -1,0 +1,64 @@
+"""CSV files too large for one task, read in splits that still know their header and line numbers."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from itinera.session import materialize_measured
+from itinera.sources.filesystem import literal
+
+SPLIT_KEYS = ("uri", "split_start")
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+class SplitText(NamedTuple):
+    lines: DataFrame
+    """Every line, with its split and a ``serial`` that rises by 1 from line to line within it."""
+    splits: DataFrame
+    """One row per split: ``location``, ``header_line``, ``header_serial`` and ``line_offset``."""
+    splits_bytes: int
+
+    def numbered_lines(self, splits: DataFrame) -> DataFrame:
+        """The given splits' rows once per ``line`` and ``line_no``; the header's line is empty."""
+        if self.splits_bytes <= MAX_BROADCAST_BYTES:
+            splits = F.broadcast(splits)
+        is_header = (F.col("split_start") == 0) & (F.col("serial") <= F.col("header_serial"))
+        numbered = self.lines.join(splits, list(SPLIT_KEYS)).withColumns(
+            {
+                "line_no": F.col("serial") + F.col("line_offset"),
+                "line": F.when(is_header, "").otherwise(F.col("value")),
+            }
+        )
+        return numbered.drop(*SPLIT_KEYS, "serial", "value", "header_serial", "line_offset")
+
+
+def read_splits(spark: SparkSession, paths: Sequence[str]) -> SplitText:
+    """Count the lines of each split and find each file's header, in a pass that parses nothing."""
+    lines = spark.read.text([literal(path) for path in paths], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        "value",
+    )
+    content = F.when(F.col("split_start") == 0, F.regexp_replace("value", r"^\x{FEFF}|\r\z", ""))
+    counted = lines.groupBy(*SPLIT_KEYS).agg(
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        F.min(F.when(content != "", F.struct("serial", content.alias("line")))).alias("header"),
+    )
+    file = Window.partitionBy("uri").orderBy("split_start")
+    header = F.first("header").over(file)
+    lines_before = F.sum("n_lines").over(file) - F.col("n_lines")
+    splits, measured = materialize_measured(
+        counted.select(
+            *SPLIT_KEYS,
+            F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("location"),
+            F.coalesce(header.line, F.lit("")).alias("header_line"),
+            header.serial.alias("header_serial"),
+            (lines_before + 1 - F.col("first_serial")).alias("line_offset"),
+        ),
+        n_bytes=F.sum(3 * F.octet_length("uri") + 2 * F.octet_length("header_line")),
+    )
+    return SplitText(lines, splits, measured["n_bytes"] or 0)

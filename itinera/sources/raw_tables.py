@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.sources.datasets import Dataset
+from itinera.sources.deliveries import DeliveredFiles
 from itinera.sources.filesystem import literal
 from itinera.sources.lookups import LOOKUP_COLUMNS, LOOKUP_TABLE
 
@@ -35,10 +36,10 @@ class RawTables:
         """Comma-separated names of the provinces whose health series are loaded."""
         return self._read("province_allow_list", "name_list string")
 
-    def files(self) -> DataFrame:
+    def files(self) -> DeliveredFiles:
         """Delivered files that have not been opened yet."""
         schema = "file_path string, delivered_at timestamp_ntz, file_bytes binary"
-        return self._read("drop_files", schema)
+        return DeliveredFiles(self._read("drop_files", schema))
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal(f"{self.folder}/{table}.parquet"))

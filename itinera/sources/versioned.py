@@ -1,0 +1,105 @@
+"""Tables that are changed in the light of their own content, and so must never be half written.
+
+Overwriting a partition that a job also reads loses it if the job stops at the wrong moment. Here
+each change goes to a new folder ``v{number}`` that holds only the partitions it touched, and counts
+once Spark has put its ``_SUCCESS`` mark there. Nothing that is in use is ever overwritten.
+"""
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from itinera.sources.filesystem import literal, matching
+from itinera.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table in which each partition is that of the latest finished version to have written it."""
+
+    warehouse: Warehouse
+    name: str
+    schema: str
+    partition: str
+    """An SQL expression with few values, such as a row's date."""
+    appends: bool = False
+    """If true, a version adds to its partitions rather than replacing them."""
+
+    def versions(self) -> list[int]:
+        """The finished versions, in ascending order."""
+        marks = matching(self.warehouse.spark, self.warehouse.path(self.name), "v*/_SUCCESS")
+        return sorted(int(mark.split("/")[-2][1:]) for mark in marks)
+
+    def partitions(self, version: int | None = None) -> set[str]:
+        """The table's partitions, or those that one version wrote."""
+        return {part for number, part, _ in self._folders() if version in (None, number)}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some."""
+        return self._read([path for part, path in self._current() if partitions is None or part in partitions])
+
+    def read_version(self, version: int | None) -> DataFrame:
+        """The rows that one version wrote; none for no version."""
+        return self._read([path for number, _, path in self._folders() if number == version])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that later versions have replaced, for a retention job to clear away."""
+        current = set(self._current())
+        return [path for _, part, path in self._folders() if (part, path) not in current]
+
+    def write(self, rows: DataFrame, version: int | None = None) -> int:
+        """Write the partitions that occur in ``rows``, all at once, and return the version.
+
+        A version that is already finished is left as it is, so a stream may repeat a batch.
+        """
+        finished = self.versions()
+        version = max(finished, default=-1) + 1 if version is None else version
+        if version not in finished:
+            columns = StructType.fromDDL(self.schema).names
+            parted = rows.select(*columns, self._part()).hint("rebalance", "part")
+            writer = parted.write.mode("overwrite").options(
+                partitionOverwriteMode="static", **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+            )
+            writer.parquet(f"{self.warehouse.path(self.name)}/v{version:08d}", partitionBy="part")
+        return version
+
+    def merge(
+        self,
+        update: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        version: int | None = None,
+    ) -> set[str]:
+        """Write ``combine(stored, update)`` over the partitions that ``update`` touches; name them."""
+        if version in self.versions():
+            return self.partitions(version)
+        if not self.partitions():
+            return self.partitions(self.write(combine(self.read(), update), version))
+        update = update.persist()
+        try:
+            touched = {row.part for row in update.select(self._part()).distinct().collect()}
+            self.write(combine(self.read(touched), update), version)
+        finally:
+            update.unpersist()
+        return touched
+
+    def _part(self) -> Column:
+        return F.expr(self.partition).cast("string").alias("part")
+
+    def _folders(self) -> list[tuple[int, str, str]]:
+        finished = set(self.versions())
+        folders = []
+        for path in matching(self.warehouse.spark, self.warehouse.path(self.name), "v*/part=*"):
+            _, version, part = path.rsplit("/", 2)
+            folders.append((int(version[1:]), part.removeprefix("part="), path))
+        return sorted(folder for folder in folders if folder[0] in finished)
+
+    def _current(self) -> list[tuple[str, str]]:
+        written = [(part, path) for _, part, path in self._folders()]
+        return written if self.appends else list(dict(written).items())
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        rows = self.warehouse.spark.read.schema(self.schema).parquet(*map(literal, paths))
+        return rows if paths else rows.limit(0)
