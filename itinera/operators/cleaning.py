@@ -58,13 +58,18 @@ def _defect(dataset: Dataset) -> Column:
     return F.when(F.col("typed.date_time").isNull(), BAD_TIME).when(reduce(or_, junk), BAD_NUMBER)
 
 
+def well_formed(raw: DataFrame, dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:
+    """The typed form of the country's rows whose time is valid and whose measures are numbers or missing."""
+    typed = _with_typed(raw.where(in_country(dataset)), dataset)
+    return typed.where(_defect(dataset).isNull()).select(*carry, "typed.*")
+
+
 def clean(raw: DataFrame, dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:
-    """The typed form of the well-formed rows of the country that have their main measure.
+    """The :func:`well_formed` rows that have their main measure.
 
     Repeats stay. ``carry`` names raw columns to keep as well.
     """
-    wanted = raw.where(in_country(dataset) & (F.col(dataset.main_measure) != ""))
-    return _with_typed(wanted, dataset).where(_defect(dataset).isNull()).select(*carry, "typed.*")
+    return well_formed(raw.where(F.col(dataset.main_measure) != ""), dataset, carry)
 
 
 def check(

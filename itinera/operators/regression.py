@@ -16,7 +16,7 @@ _RANK_TOLERANCE = 1e-11
 
 def _solve(covariances: np.ndarray, ridge: float) -> tuple[list[float], float, bool]:
     """Slopes, explained variance and uniqueness, from the covariances of the features and, last, the target."""
-    spread = np.sqrt(np.diag(covariances)[:-1])
+    spread = np.sqrt(np.diag(covariances)[:-1].clip(0))
     scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
     correlations, with_target = covariances[:-1, :-1] * np.outer(scale, scale), covariances[:-1, -1] * scale
     inverse = np.linalg.pinv(correlations + ridge * np.eye(len(scale)), _RANK_TOLERANCE, hermitian=True)
@@ -26,14 +26,19 @@ def _solve(covariances: np.ndarray, ridge: float) -> tuple[list[float], float, b
 
 
 def least_squares(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, ridge: float = 0.0
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    weight: str | None = None,
+    ridge: float = 0.0,
 ) -> DataFrame:
     """Per key, the fit of ``target`` on a constant and the features, none of which may be null.
 
     Gives ``n``, ``intercept``, ``slopes`` (a struct by feature), ``r_squared`` (null for a constant
     target) and ``is_unique``. Where the fit is not unique, the slopes are the smallest that do as
-    well. ``ridge`` shrinks the slopes of the standardised features. Spark reduces each group to its
-    covariances, and only that small matrix is solved in Python.
+    well. ``weight`` names a positive column, and ``ridge`` shrinks the slopes of the standardised
+    features. Spark reduces each group to its covariances; only that small matrix is solved in Python.
     """
     variables = [*features, target]
     upper = np.triu_indices(len(variables))
@@ -50,12 +55,20 @@ def least_squares(
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
+    def mean(value: Column) -> Column:
+        return F.sum(F.col(weight) * value) / F.sum(weight) if weight else F.avg(value)
+
+    def covariance(one: Column, other: Column) -> Column:
+        return mean(one * other) - mean(one) * mean(other) if weight else F.covar_pop(one, other)
+
     triangle = [
-        F.when(varies(one) & varies(other), F.covar_pop(one, other)).otherwise(0.0)
+        F.when(varies(one) & varies(other), covariance(F.col(one), F.col(other))).otherwise(0.0)
         for one, other in combinations_with_replacement(variables, 2)
     ]
     moments = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.array(*map(F.avg, variables)).alias("means"), F.array(*triangle).alias("triangle")
+        F.count("*").alias("n"),
+        F.array(*[mean(F.col(name)) for name in variables]).alias("means"),
+        F.array(*triangle).alias("triangle"),
     )
     solved = moments.where(F.col("n") > 0).withColumn("fit", solve.asNondeterministic()("triangle"))
     slopes, means = F.col("fit.slopes"), F.col("means")

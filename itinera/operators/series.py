@@ -16,6 +16,12 @@ def days_apart(value: Column | str, days: int, keys: Sequence[str], date: str =
     return F.max(value).over(calendar(keys, date).rangeBetween(days, days))
 
 
+def median_of(values: Column) -> Column:
+    """The median of a short array without nulls; null if it is empty."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
 def with_run(rows: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:
     """Add ``run``, which is equal within a series for rows whose integer steps are consecutive."""
     return rows.withColumn("run", step - F.row_number().over(Window.partitionBy(*keys).orderBy(step)))

@@ -90,6 +90,11 @@ def load_files(
         return warehouse.replace(dataset.table, kept)
 
 
+def rows_with_file_path(dataset: Dataset, warehouse: Warehouse) -> DataFrame:
+    """A typed table that was loaded with the file of each row, over all its batches."""
+    return warehouse.read(dataset.table, f"file_path string, {dataset.schema}")
+
+
 def _files(delivery: DeliveryFolder, dataset: Dataset) -> DeliveredFiles:
     if not delivery.has_files(dataset):
         log.warning("No files in %s; its table is left empty.", delivery.path(dataset))

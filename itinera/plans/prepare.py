@@ -81,13 +81,13 @@ def prepare_warehouse(typed: Warehouse, output: Warehouse) -> DataFrame:
     return prepare(*[typed.read(name) for name in names], output)
 
 
-def rebuild_flows(
+def files_to_week_shares(
     delivery: DeliveryFolder, lookup: DataFrame, warehouse: Warehouse, dataset: Dataset = MOVEMENT
 ) -> DataFrame:
-    """Run both stages for movement alone, from delivered files to the stored province flows."""
+    """Run both stages for movement alone, and return the daily flows with their centred-week shares."""
     movement = load_dataset(delivery, dataset, warehouse)
     tables = {
         FLOWS_TABLE: provinces.consolidate_flows(movement, lookup),
         POLYGON_IDS.table: alias_table(lookup, POLYGON_IDS),
     }
-    return replace_tables(tables, warehouse)[FLOWS_TABLE]
+    return flows.daily_with_week_shares(replace_tables(tables, warehouse)[FLOWS_TABLE])

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.plans.ingest import load_files
+from itinera.plans.ingest import load_files, rows_with_file_path
 from itinera.sources.datasets import Dataset
 from itinera.sources.deliveries import DeliveryFolder
 from itinera.sources.versioned import VersionedTable
@@ -53,14 +53,11 @@ class ResumableLoad:
                 break
         return n_files
 
-    def rows(self) -> DataFrame:
-        """The typed table, with the file that each row came from."""
-        return self.warehouse.read(self.dataset.table, f"file_path string, {self.dataset.schema}")
-
     def totals_per_file(self) -> DataFrame:
         """Each finished file's rows in the table and the sum of their main measure."""
         measure = self.dataset.main_measure
-        totals = self.rows().groupBy("file_path").agg(F.count("*").alias("n_rows"), F.sum(measure).alias(measure))
+        rows = rows_with_file_path(self.dataset, self.warehouse)
+        totals = rows.groupBy("file_path").agg(F.count("*").alias("n_rows"), F.sum(measure).alias(measure))
         return self.ledger.read().select("file_path").join(totals, "file_path", "left").fillna(0, "n_rows")
 
     def _load_batch(self, paths: list[str]) -> None:
