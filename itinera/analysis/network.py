@@ -82,7 +82,7 @@ def _daily_matrices(days: DataFrame, nodes: DataFrame, dates: list[int]) -> Data
     weights = [sum_where(F.col("day") % STEPS_PER_CHECKPOINT == step, "weight") for step in range(STEPS_PER_CHECKPOINT)]
     stretch = F.floor(F.col("day") / STEPS_PER_CHECKPOINT).alias("stretch")
     matrices = entries.groupBy(stretch, "src", "dst", "carries").agg(F.array(*weights).alias("weights"))
-    return Warehouse.at(days.sparkSession).replace("daily_matrices", matrices, partition_by="stretch")
+    return Warehouse.at(days.sparkSession).replace("daily_matrices", matrices, partition_by=["stretch"])
 
 
 def propagated_population(flows: DataFrame, population: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from itinera.operators.joins import with_group_totals
 from itinera.operators.provinces import FLOW_MEASURES, sums
 
 PAIR = ("start_id", "end_id")
+DAILY_SCHEMA = "date date, start_id string, end_id string, n_crisis bigint, n_baseline bigint"
 
 
 def by_date() -> Column:

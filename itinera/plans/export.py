@@ -27,7 +27,7 @@ def export_transfer_matrices(flows: DataFrame, warehouse: Warehouse) -> DataFram
     """
     shares = with_origin_share(positive_totals(flows, by_date()), "date")
     cells = shares.select("date", *PAIR, F.col("share").alias("probability"), "n_crisis")
-    exported = warehouse.replace(MATRICES, cells, partition_by="date")
+    exported = warehouse.replace(MATRICES, cells, partition_by=["date"])
     check_row_sums(exported)
     manifest = exported.groupBy("date").agg(
         F.count("*").alias("n_cells"),

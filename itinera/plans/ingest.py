@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions.file_names import INDICATORS, base_name
@@ -26,14 +26,6 @@ DUPLICATE = "duplicate"
 log = logging.getLogger(__name__)
 
 
-def report(warehouse: Warehouse, table: str, findings: DataFrame, what: str) -> None:
-    """Store what a job found wrong, and warn if there is anything."""
-    counted = Observation()
-    warehouse.write(table, findings.hint("rebalance").observe(counted, F.count("*").alias("n")))
-    if counted.get["n"]:
-        log.warning("%d %s; see %s", counted.get["n"], what, warehouse.path(table))
-
-
 @contextmanager
 def _accounted_for(
     lines: DataFrame, columns: Sequence[str], table: str, warehouse: Warehouse
@@ -58,8 +50,8 @@ def _accounted_for(
         run_together(
             warehouse.spark,
             [
-                partial(report, warehouse, f"{table}_quarantine", rejected, "lines are not well-formed"),
-                partial(report, warehouse, f"{table}_skipped_files", skipped, "files were skipped or unreadable"),
+                partial(warehouse.report, f"{table}_quarantine", rejected, "lines are not well-formed"),
+                partial(warehouse.report, f"{table}_skipped_files", skipped, "files were skipped or unreadable"),
             ],
         )
     finally:
@@ -116,7 +108,7 @@ def load_distinct_files(
     """
     files = _files(delivery, dataset)
     copies, table = later_copies(files, dataset, delivery_log), f"{dataset.table}_duplicate_files"
-    report(warehouse, table, copies, "files repeat earlier ones and were left out")
+    warehouse.report(table, copies, "files repeat earlier ones and were left out")
     return load_files(files, dataset, warehouse, with_file_path=True, leave_out=warehouse.read(table, copies.schema))
 
 
@@ -138,7 +130,7 @@ def load_health(
         tables = run_together(warehouse.spark, [partial(store, kept, indicator) for indicator in INDICATORS])
     delivered = delivery.listing(dataset).select(base_name(F.col("file_path")).alias("file_name"))
     absent = expected_health_files(allow_list).join(delivered, "file_name", "left_anti")
-    report(warehouse, f"{dataset.table}_absent_files", absent, "expected health files are absent")
+    warehouse.report(f"{dataset.table}_absent_files", absent, "expected health files are absent")
     return dict(zip(INDICATORS, tables))
 
 
@@ -150,7 +142,7 @@ def load_rows(raw: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFra
         warehouse.spark,
         [
             partial(warehouse.replace, dataset.table, clean(raw, dataset)),
-            partial(report, warehouse, f"{dataset.table}_quarantine", quarantine, "rows are not well-formed"),
+            partial(warehouse.report, f"{dataset.table}_quarantine", quarantine, "rows are not well-formed"),
         ],
     )
     return table

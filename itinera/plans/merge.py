@@ -1,7 +1,7 @@
 """Merging later deliveries into stored tables, so that the latest version of each record wins.
 
-A merge reads and rewrites only the partitions that its update touches. It becomes visible all at
-once, so a stopped merge leaves the table as it was and can simply be run again.
+A merge reads and rewrites only the partitions that its update touches. A stopped merge leaves the
+table readable and can simply be run again.
 """
 
 from collections.abc import Sequence
@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.periods import day_of
 from itinera.operators.csv_lines import ITEM, checked_lines, health_lines
+from itinera.operators.flows import by_date
 from itinera.operators.ranking import last_per_key
 from itinera.sources.datasets import ARRIVAL_ORDER, HEALTH, MOVEMENT, Dataset
 from itinera.sources.deliveries import DeliveredFiles
-from itinera.sources.versioned import VersionedTable
+from itinera.sources.merged import MergedTable
 from itinera.sources.warehouse import Warehouse
 
 MOVEMENT_KEY = ("date_time", *MOVEMENT.keys)
@@ -33,19 +33,18 @@ def _old_and_new(stored: DataFrame, update: DataFrame, keys: Sequence[str], valu
     return old.join(new, list(keys), "full").withColumn("current", F.coalesce("new", "old"))
 
 
-def current_movement(warehouse: Warehouse) -> VersionedTable:
+def current_movement(warehouse: Warehouse) -> MergedTable:
     """One row per time and polygon pair, with what the last merge of its date did to it."""
-    schema = f"{MOVEMENT.schema}, action string"
-    return VersionedTable(warehouse, "movement_current", schema, "CAST(date_time AS date)")
+    return MergedTable(warehouse, "movement_current", f"{MOVEMENT.schema}, action string, date date", "date")
 
 
-def store_movement(movement: DataFrame, table: VersionedTable) -> None:
+def store_movement(movement: DataFrame, table: MergedTable) -> None:
     """Start the table from cleaned rows that carry their origin: the last to arrive for each key."""
     latest = _latest(movement, MOVEMENT_KEY, MOVEMENT.measures, ARRIVAL_ORDER)
-    table.write(latest.withColumn("action", F.lit("kept")))
+    table.create(latest.select("*", F.lit("kept").alias("action"), by_date()))
 
 
-def merge_movement(files: DeliveredFiles, table: VersionedTable, dataset: Dataset = MOVEMENT) -> DataFrame:
+def merge_movement(files: DeliveredFiles, table: MergedTable, dataset: Dataset = MOVEMENT) -> DataFrame:
     """Merge each key's last delivered line into the table.
 
     Returns the whole table; ``action`` says whether this merge ``inserted``, ``updated`` or
@@ -55,32 +54,28 @@ def merge_movement(files: DeliveredFiles, table: VersionedTable, dataset: Datase
     def combine(stored: DataFrame, update: DataFrame) -> DataFrame:
         action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
         both = _old_and_new(stored, update, MOVEMENT_KEY, MOVEMENT.measures)
-        return both.select(*MOVEMENT_KEY, "current.*", action.alias("action"))
+        return both.select(*MOVEMENT_KEY, "current.*", action.alias("action"), by_date())
 
     lines = checked_lines(files.in_folder(dataset), dataset).where("kept")
-    touched = table.merge(_latest(lines, MOVEMENT_KEY, MOVEMENT.measures, _LINE_ORDER), combine)
-    untouched = table.read(table.partitions() - touched).withColumn("action", F.lit("kept"))
-    return table.read(touched).unionByName(untouched)
+    update = _latest(lines, MOVEMENT_KEY, MOVEMENT.measures, _LINE_ORDER).select("*", by_date())
+    was_merged = F.col("date").isin(table.merge(update, combine))
+    return table.read().withColumn("action", F.when(was_merged, F.col("action")).otherwise("kept")).drop("date")
 
 
-def current_health(warehouse: Warehouse) -> VersionedTable:
+def current_health(warehouse: Warehouse) -> MergedTable:
     """One row per indicator, province name and date. Each publication restates whole series."""
     schema = "indicator string, province string, date date, cases float, previous_cases float, action string"
-    return VersionedTable(warehouse, "health_current", schema, "indicator")
+    return MergedTable(warehouse, "health_current", schema, "indicator")
 
 
-def _as_kept(series: DataFrame) -> DataFrame:
-    return series.withColumns({"previous_cases": F.col("cases"), "action": F.lit("kept")})
-
-
-def store_health(series: DataFrame, table: VersionedTable) -> None:
+def store_health(series: DataFrame, table: MergedTable) -> None:
     """Start the table from cleaned rows that carry their origin: the last to arrive for each key."""
-    dated = series.withColumn("date", day_of("date_time"))
-    table.write(_as_kept(_latest(dated, HEALTH_KEY, ["cases"], ARRIVAL_ORDER)))
+    latest = _latest(series.select("*", by_date()), HEALTH_KEY, ["cases"], ARRIVAL_ORDER)
+    table.create(latest.withColumns({"previous_cases": F.col("cases"), "action": F.lit("kept")}))
 
 
 def merge_health(
-    files: DeliveredFiles, allow_list: DataFrame, table: VersionedTable, dataset: Dataset = HEALTH
+    files: DeliveredFiles, allow_list: DataFrame, table: MergedTable, dataset: Dataset = HEALTH
 ) -> DataFrame:
     """Merge a new publication into the stored series. A value that it leaves out is not deleted.
 
@@ -100,6 +95,11 @@ def merge_health(
         )
 
     lines = health_lines(files.in_folder(dataset), allow_list, dataset).where("kept")
-    dated = lines.withColumn("date", day_of("date_time"))
-    touched = table.merge(_latest(dated, HEALTH_KEY, ["cases"], ["line_no"]), combine)
-    return table.read(touched).unionByName(_as_kept(table.read(table.partitions() - touched)))
+    update = _latest(lines.select("*", by_date()), HEALTH_KEY, ["cases"], ["line_no"])
+    was_merged = F.col("indicator").isin(table.merge(update, combine))
+    return table.read().withColumns(
+        {
+            "previous_cases": F.when(was_merged, F.col("previous_cases")).otherwise(F.col("cases")),
+            "action": F.when(was_merged, F.col("action")).otherwise("kept"),
+        }
+    )

@@ -1,6 +1,6 @@
 """The preparation stage: from typed tables to the province tables and the views over the flows."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from itinera.operators import flows, provinces
 from itinera.operators.provinces import ALIAS_KINDS, POLYGON_IDS, alias_table
 from itinera.plans.ingest import load_dataset
-from itinera.session import run_together
 from itinera.sources.datasets import HEALTH, MOVEMENT, POPULATION, Dataset
 from itinera.sources.deliveries import DeliveryFolder
 from itinera.sources.lookups import LOOKUP_TABLE
@@ -35,12 +34,6 @@ def publish_view(name: str, province_flows: DataFrame) -> DataFrame:
     return view
 
 
-def replace_tables(tables: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Write independent tables side by side, and return them as stored."""
-    writes = [partial(warehouse.replace, name, rows) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(warehouse.spark, writes)))
-
-
 def alias_tables(lookup: DataFrame) -> dict[str, DataFrame]:
     """The three conversion tables from a provider's ids or names to province codes, by table name."""
     return {kind.table: alias_table(lookup, kind) for kind in ALIAS_KINDS}
@@ -68,7 +61,7 @@ def prepare(
         POPULATION_TABLE: provinces.consolidate_population(population, lookup),
         CASES_TABLE: provinces.consolidate_cases(cases, lookup),
     }
-    tables = replace_tables(consolidated | alias_tables(lookup), warehouse)
+    tables = warehouse.replace_all(consolidated | alias_tables(lookup))
     views = {name: publish_view(name, tables[FLOWS_TABLE]) for name in MOVEMENT_VIEWS}
     summaries = [_object_summary(name, "table", rows) for name, rows in tables.items()]
     summaries += [_object_summary(name, "view", rows) for name, rows in views.items()]
@@ -90,4 +83,4 @@ def files_to_week_shares(
         FLOWS_TABLE: provinces.consolidate_flows(movement, lookup),
         POLYGON_IDS.table: alias_table(lookup, POLYGON_IDS),
     }
-    return flows.daily_with_week_shares(replace_tables(tables, warehouse)[FLOWS_TABLE])
+    return flows.daily_with_week_shares(warehouse.replace_all(tables)[FLOWS_TABLE])

@@ -27,7 +27,7 @@ def prepare_analysis_tables(spark: SparkSession, data_dir: str, output_dir: str
 def province_alias_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the lookup's cells into the three tables that convert provider ids and names to provinces."""
     lookup = Inputs(spark, data_dir).lookup()
-    tables = prepare.replace_tables(prepare.alias_tables(lookup), Warehouse.at(spark, output_dir))
+    tables = Warehouse.at(spark, output_dir).replace_all(prepare.alias_tables(lookup))
     labelled = [
         tables[kind.table].select(F.lit(kind.name), kind.column, "province_id") for kind in ALIAS_KINDS
     ]
@@ -98,7 +98,7 @@ def tile_reference_table(spark: SparkSession, data_dir: str, output_dir: str | N
 def upsert_movement_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly delivered files into the stored movement table, which the raw rows start if it is new."""
     inputs, table = Inputs(spark, data_dir), merge.current_movement(Warehouse.at(spark, output_dir))
-    if not table.versions():
+    if not table.is_created():
         merge.store_movement(inputs.cleaned(MOVEMENT, carry=ARRIVAL_ORDER), table)
     return merge.merge_movement(inputs.files(), table)
 
@@ -106,7 +106,7 @@ def upsert_movement_deliveries(spark: SparkSession, data_dir: str, output_dir: s
 def merge_health_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a new publication into the stored health series, and show which values it revised."""
     inputs, table = Inputs(spark, data_dir), merge.current_health(Warehouse.at(spark, output_dir))
-    if not table.versions():
+    if not table.is_created():
         merge.store_health(inputs.health(carry=ARRIVAL_ORDER), table)
     return merge.merge_health(inputs.files(), inputs.allow_list(), table)
 
@@ -120,7 +120,7 @@ def refresh_changed_flow_days(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     raw, lookup = inputs.rows(MOVEMENT), inputs.lookup()
-    if not warehouse.exists(refresh.DAILY_TABLE):
+    if not warehouse.is_complete(refresh.DAILY_TABLE):
         refresh.rebuild_daily_flows(raw.where(~refresh.delivered_since(since)), lookup, warehouse)
     refresh.refresh_daily_flows(raw, lookup, warehouse, since)
     return refresh.stored_daily_flows(warehouse)

@@ -11,7 +11,7 @@ from itinera.sources.datasets import MOVEMENT
 from itinera.sources.warehouse import Warehouse
 
 DAILY_TABLE = "movement_prov_daily"
-_SCHEMA = "date date, start_id string, end_id string, n_crisis bigint, n_baseline bigint, refreshed boolean"
+_SCHEMA = f"{flows.DAILY_SCHEMA}, refreshed boolean"
 
 
 def delivered_since(moment: datetime) -> Column:
@@ -26,7 +26,7 @@ def _daily_flows(raw: DataFrame, lookup: DataFrame, refreshed: bool) -> DataFram
 
 def rebuild_daily_flows(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse) -> None:
     """Replace the whole table, one partition per date, from raw movement rows."""
-    warehouse.write(DAILY_TABLE, _daily_flows(raw, lookup, refreshed=False), partition_by="date")
+    warehouse.write(DAILY_TABLE, _daily_flows(raw, lookup, refreshed=False), partition_by=["date"])
 
 
 def refresh_daily_flows(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse, since: datetime) -> list[str]:
@@ -41,7 +41,7 @@ def refresh_daily_flows(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse,
         time = F.col("date_time")
         on_those_dates = time.between(dates[0], f"{dates[-1]} 23:59") & F.substring(time, 1, 10).isin(dates)
         rebuilt = _daily_flows(raw.where(on_those_dates), lookup, refreshed=True)
-        warehouse.replace_partitions(DAILY_TABLE, rebuilt, partition_by="date")
+        warehouse.replace_partitions(DAILY_TABLE, rebuilt, partition_by=["date"])
     return dates
 
 

@@ -1,15 +1,16 @@
 """A load that can stop at any moment and be started again, with every file loaded exactly once."""
 
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.plans.ingest import load_files, rows_with_file_path
+from itinera.functions.file_names import base_name
+from itinera.plans.ingest import load_files
 from itinera.sources.datasets import Dataset
 from itinera.sources.deliveries import DeliveryFolder
-from itinera.sources.versioned import VersionedTable
 from itinera.sources.warehouse import Warehouse
 
 _WRITER = "load"
@@ -19,8 +20,8 @@ _WRITER = "load"
 class ResumableLoad:
     """Appends a folder's files to its typed table in batches, and keeps a ledger of finished files.
 
-    Batch ``n`` first writes its own partition of the table and then version ``n`` of the ledger.
-    After a stop between the two, the next run is batch ``n`` again and replaces that partition.
+    A batch first writes its own partition of the table, and then that of ``T_loaded_files``. It
+    counts once the second is complete. Until then, the next run is the same batch and replaces both.
     """
 
     delivery: DeliveryFolder
@@ -28,41 +29,59 @@ class ResumableLoad:
     warehouse: Warehouse
     files_per_batch: int = 10_000
 
-    @property
-    def ledger(self) -> VersionedTable:
-        """The ``file_path`` of every finished file."""
-        return VersionedTable(
-            self.warehouse, f"{self.dataset.table}_loaded_files", "file_path string, batch int", "batch"
-        )
+    def finished_files(self) -> DataFrame:
+        """The ``file_path`` of every file that has been loaded."""
+        return self._ledger().where("is_file").select("file_path")
+
+    def rows(self) -> DataFrame:
+        """The typed rows of the finished files, each with its ``file_path``."""
+        return self._of_finished_batches(self.dataset.table, f"file_path string, {self.dataset.schema}")
 
     def pending(self) -> DataFrame:
         """The ``file_path`` of the CSVs and archives that are still to be loaded."""
         delivered = self.delivery.listing(self.dataset).where(F.col("file_path").rlike(r"\.(csv|zip)\z"))
-        return delivered.join(self.ledger.read(), "file_path", "left_anti")
+        return delivered.join(self._ledger(), "file_path", "left_anti")
 
     def run(self, max_batches: int | None = None) -> int:
         """Load pending files, at most ``max_batches`` batches of them, and return how many."""
         self.warehouse.require_sole_writer(self.dataset.table, _WRITER)
-        n_files = n_batches = 0
-        while n_batches != max_batches:
-            paths = [row.file_path for row in self.pending().orderBy("file_path").take(self.files_per_batch)]
-            if paths:
-                self._load_batch(paths)
-            n_files, n_batches = n_files + len(paths), n_batches + 1
-            if len(paths) < self.files_per_batch:
+        n_files = 0
+        for _ in count() if max_batches is None else range(max_batches):
+            in_order = self.pending().select(base_name(F.col("file_path")).alias("name")).orderBy("name")
+            names = [row.name for row in in_order.take(self.files_per_batch)]
+            if names:
+                n_files += self._load_batch(names)
+            if len(names) < self.files_per_batch:
                 break
         return n_files
 
     def totals_per_file(self) -> DataFrame:
         """Each finished file's rows in the table and the sum of their main measure."""
         measure = self.dataset.main_measure
-        rows = rows_with_file_path(self.dataset, self.warehouse)
-        totals = rows.groupBy("file_path").agg(F.count("*").alias("n_rows"), F.sum(measure).alias(measure))
-        return self.ledger.read().select("file_path").join(totals, "file_path", "left").fillna(0, "n_rows")
-
-    def _load_batch(self, paths: list[str]) -> None:
-        number = len(self.ledger.versions())
-        files = self.delivery.files(self.dataset, [path.rsplit("/", 1)[-1] for path in paths])
-        load_files(files, self.dataset, self.warehouse.for_batch(_WRITER, number), with_file_path=True)
-        finished = self.warehouse.spark.createDataFrame(pa.table({"file_path": paths}))
-        self.ledger.write(finished.withColumn("batch", F.lit(number)), number)
+        totals = self.rows().groupBy("file_path").agg(F.count("*").alias("n_rows"), F.sum(measure).alias(measure))
+        return self.finished_files().join(totals, "file_path", "left").fillna(0, "n_rows")
+
+    @property
+    def _ledger_table(self) -> str:
+        return f"{self.dataset.table}_loaded_files"
+
+    def _ledger(self) -> DataFrame:
+        return self._of_finished_batches(self._ledger_table, "file_path string, is_file boolean")
+
+    def _open_batch(self) -> Warehouse:
+        batches = (self.warehouse.for_batch(_WRITER, number) for number in count())
+        return next(batch for batch in batches if not batch.is_complete(self._ledger_table))
+
+    def _of_finished_batches(self, table: str, schema: str) -> DataFrame:
+        rows = self.warehouse.read(table, f"{schema}, batch string")
+        return rows.where(F.col("batch") < self._open_batch().batch).drop("batch")
+
+    def _load_batch(self, names: list[str]) -> int:
+        batch = self._open_batch()
+        # A subfolder may be named like a file. The ledger notes it, so that it is not tried again.
+        is_file = [self.delivery.is_file(self.dataset, name) for name in names]
+        files = self.delivery.files(self.dataset, [name for name, wanted in zip(names, is_file) if wanted])
+        load_files(files, self.dataset, batch, with_file_path=True)
+        entries = pa.table({"file_path": [f"{self.dataset.folder}/{name}" for name in names], "is_file": is_file})
+        batch.write(self._ledger_table, batch.spark.createDataFrame(entries).hint("rebalance"))
+        return sum(is_file)

@@ -28,10 +28,11 @@ def unmapped_keys(movement: DataFrame, population: DataFrame, health: DataFrame,
             day_of(F.max("date_time")).alias("last_date"),
         )
         aliases = alias_table(lookup, kind).select(F.col(kind.column).alias("raw_key"))
-        return per_key.join(aliases, "raw_key", "left_anti")
+        return per_key.join(aliases, "raw_key", "left_anti").select(*per_key.columns)
 
+    ends = {"movement_start": "start_polygon_id", "movement_end": "end_polygon_id"}
     sources = [
-        lost(movement, {"movement_start": "start_polygon_id", "movement_end": "end_polygon_id"}, "n_crisis", POLYGON_IDS),
+        lost(movement, ends, "n_crisis", POLYGON_IDS),
         lost(population, {"population": "polygon_name"}, "n_crisis", POLYGON_NAMES),
         lost(health, {"health": "province"}, "cases", HEALTH_NAMES),
     ]

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itinera.plans.ingest import report
 from itinera.plans.inputs import Inputs
 from itinera.quality import files, mapping, rows
 from itinera.sources.datasets import ARRIVAL_ORDER, DATASETS, MOVEMENT, POPULATION
@@ -35,7 +34,7 @@ def rejected_row_report(spark: SparkSession, data_dir: str, output_dir: str | No
     inputs = Inputs(spark, data_dir)
     outcomes = rows.row_outcomes({dataset: inputs.rows(dataset) for dataset in DATASETS}, inputs.allow_list())
     warehouse = Warehouse.at(spark, output_dir)
-    report(warehouse, "raw_rows_quarantine", rows.malformed_rows(outcomes), "rows are not well-formed")
+    warehouse.report("raw_rows_quarantine", rows.malformed_rows(outcomes), "rows are not well-formed")
     return rows.outcome_counts(outcomes)
 
 

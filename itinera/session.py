@@ -10,6 +10,8 @@ from typing import Any, TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from itinera.sources.filesystem import literal
+
 T = TypeVar("T")
 
 # Jobs give the same results under any settings; these make them fast and safe against hot keys.
@@ -17,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -53,9 +55,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into a table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, a table is compressed, can be read column by column and tells Spark its true
+    size. A checkpoint inherits an estimate, which grows without bound over many steps of joins.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal(path))
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -2,7 +2,7 @@
 
 Most files are read whole by Spark's ``binaryFile`` source, many to a task. Larger CSVs are read in
 splits by the text source. Larger archives are opened where they lie, their members shared between
-tasks, and so are the files whose names Spark's sources take as hidden.
+tasks, and so are the few files whose names Spark's sources hide or cannot open.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +23,8 @@ from itinera.sources.datasets import DATASETS, HEALTH, Dataset
 
 WRONG_FOLDER = "wrong_folder"
 
+# By default a stream ignores a file dated a week before its newest one, as a late copy may well be.
+ANY_AGE = "36500d"
 WHOLE_FILE_BYTES = 32 << 20
 _FILES_PER_TASK = 500
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,8 +44,14 @@ def file_verdict(datasets: Sequence[Dataset]) -> Column:
     )
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", "."))
+def _is_awkward(path: str) -> bool:
+    """True for a name that Spark takes as hidden, or whose colon Hadoop takes for the end of a scheme."""
+    name = path.rsplit("/", 1)[-1]
+    return name.startswith(("_", ".")) or ":" in name
+
+
+def _name_under(folder: str) -> Column:
+    return F.substr("path", F.lit(len(folder) + 2))
 
 
 class UnreadFile(NamedTuple):
@@ -56,7 +64,7 @@ class UnreadFile(NamedTuple):
 
     @property
     def splittable(self) -> bool:
-        return self.file_path.endswith(".csv") and not _is_hidden(self.file_path.rsplit("/", 1)[-1])
+        return self.file_path.endswith(".csv") and not _is_awkward(self.file_path)
 
 
 @dataclass(frozen=True)
@@ -170,65 +178,54 @@ class DeliveryFolder:
         """Whether any file lies anywhere under a dataset's folder."""
         return filesystem.folder_size(self.spark, self.path(dataset)).n_files > 0
 
+    def is_file(self, dataset: Dataset, name: str) -> bool:
+        """Whether a name in a dataset's folder is that of a file."""
+        return filesystem.is_file(self.spark, f"{self.path(dataset)}/{name}")
+
     def listing(self, dataset: Dataset) -> DataFrame:
-        """The ``file_path`` of every file directly in a dataset's folder, empty ones included."""
-        paths = [f"{dataset.folder}/{name}" for name in filesystem.file_names(self.spark, self.path(dataset))]
+        """The ``file_path`` of everything directly in a dataset's folder, empty files included."""
+        paths = [f"{dataset.folder}/{name}" for name in filesystem.names_in(self.spark, self.path(dataset))]
         return self.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
     def files(self, dataset: Dataset, names: Sequence[str] | None = None) -> DeliveredFiles:
-        """All files under a dataset's folder, or only the named ones directly in it."""
+        """All files under a dataset's folder, or only those with the given names."""
         folder = self.path(dataset)
         size = filesystem.folder_size(self.spark, folder)
         if names is None:
-            paths = [folder] if size.n_files else []
-            hidden = filesystem.file_names(self.spark, folder, "[_.]*")
+            names, paths = filesystem.names_in(self.spark, folder), [folder] if size.n_files else []
         else:
-            paths = [f"{folder}/{name}" for name in names if not _is_hidden(name)]
-            hidden = [name for name in names if _is_hidden(name)]
+            paths = [f"{folder}/{name}" for name in names if not _is_awkward(name)]
         reader = self.spark.read.format("binaryFile").schema(_SCAN_SCHEMA).option("recursiveFileLookup", True)
         scan = reader.load([filesystem.literal(path) for path in paths])
-        unread = self._large_files(scan, dataset) if size.n_bytes > self.whole_file_bytes else []
-        for name in hidden:
-            location = f"{folder}/{name}"
-            unread.append(
-                UnreadFile(f"{dataset.folder}/{name}", location, *filesystem.size_and_time(self.spark, location))
-            )
-        whole = self._small_files(scan, dataset)
+        scan = scan.where(~F.col("_metadata.file_name").contains(":")).select(
+            F.concat(F.lit(f"{dataset.folder}/"), _name_under(folder)).alias("file_path"),
+            F.col("path").alias("location"),
+            F.col("length").alias("n_bytes"),
+            utc_wall_time("modificationTime").alias("delivered_at"),
+            F.col("content").alias("file_bytes"),
+        )
+        is_large = F.col("n_bytes") > self.whole_file_bytes
+        unread = [self._unread(dataset, name) for name in names if _is_awkward(name) and self.is_file(dataset, name)]
+        if size.n_bytes > self.whole_file_bytes:
+            unread += [UnreadFile(*row) for row in scan.where(is_large).select(*UnreadFile._fields).collect()]
+        whole = scan.where(~is_large).select("file_path", "delivered_at", "file_bytes")
         if size.n_files > _FILES_PER_TASK:
-            # Spark budgets 4 MB for opening any file, which makes far too many tasks of tiny ones.
+            # By default Spark budgets 4 MB for opening a file, which makes far too many tasks of tiny ones.
             n_tasks = size.n_files // _FILES_PER_TASK + size.n_bytes // self.whole_file_bytes
             whole = whole.coalesce(max(n_tasks, self.spark.sparkContext.defaultParallelism))
         return DeliveredFiles(whole, unread, self.whole_file_bytes)
 
     def watch(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
-        """A stream of the files that appear in a dataset's folder; see :meth:`arrived`.
+        """A stream of the ``name`` of each file that appears under a dataset's folder.
 
         Names that start with ``.`` or ``_`` count as uploads in progress until they are renamed.
         """
-        reader = self.spark.readStream.format("binaryFile").schema(_SCAN_SCHEMA)
-        parent, name = self.path(dataset).rsplit("/", 1)
-        # As a glob, the folder need not exist yet.
-        folder = f"{filesystem.literal(parent)}/{{{filesystem.literal(name)}}}"
-        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
-
-    def arrived(self, dataset: Dataset, batch: DataFrame) -> DeliveredFiles:
-        """The files in one batch of :meth:`watch`."""
-        return DeliveredFiles(
-            self._small_files(batch, dataset), self._large_files(batch, dataset), self.whole_file_bytes
-        )
-
-    def _file_path(self, dataset: Dataset) -> Column:
-        root_length = len(self.path(dataset)) - len(dataset.folder)
-        return F.substr("path", F.lit(root_length + 1)).alias("file_path")
-
-    def _small_files(self, scan: DataFrame, dataset: Dataset) -> DataFrame:
-        return scan.where(F.col("length") <= self.whole_file_bytes).select(
-            self._file_path(dataset),
-            utc_wall_time("modificationTime").alias("delivered_at"),
-            F.col("content").alias("file_bytes"),
+        folder = self.path(dataset)
+        reader = self.spark.readStream.format("binaryFile").schema(_SCAN_SCHEMA).options(
+            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
         )
+        return reader.load(filesystem.as_glob(folder)).select(_name_under(folder).alias("name"))
 
-    def _large_files(self, scan: DataFrame, dataset: Dataset) -> list[UnreadFile]:
-        large = scan.where(F.col("length") > self.whole_file_bytes)
-        listing = large.select(self._file_path(dataset), "path", "length", utc_wall_time("modificationTime"))
-        return [UnreadFile(*row) for row in listing.collect()]
+    def _unread(self, dataset: Dataset, name: str) -> UnreadFile:
+        location = f"{self.path(dataset)}/{name}"
+        return UnreadFile(f"{dataset.folder}/{name}", location, *filesystem.size_and_time(self.spark, location))

@@ -22,39 +22,56 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def as_glob(path: str) -> str:
+    """A glob that matches just this path. Unlike the path, a stream accepts it for a file or an absent folder."""
+    parent, name = path.rsplit("/", 1)
+    return f"{literal(parent)}/{{{literal(name)}}}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's file sources report it."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The qualified paths under a folder that match a glob pattern."""
-    file_system, glob = _resolve(spark, f"{literal(folder)}/{pattern}")
-    found = file_system.globStatus(glob)
-    if not found:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at a path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty file as a mark, unless it is there already."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What lies directly in a folder, with the empty and hidden files that Spark's sources omit."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.isDirectory(hadoop_path):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-    # One string crosses to Python, rather than one call per path.
-    return spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", paths).split("\0")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    # One string crosses to Python, rather than several calls per path.
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rsplit("/", 1)[-1] for path in joined.split("\0") if path)
 
 
 def folder_size(spark: SparkSession, folder: str) -> FolderSize:
     """The files at any depth under a folder; none if the folder is absent."""
     file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
+    if not file_system.isDirectory(hadoop_path):
         return FolderSize(0, 0)
     summary = file_system.getContentSummary(hadoop_path)
     return FolderSize(summary.getFileCount(), summary.getLength())
 
 
-def file_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The files directly in a folder, with the empty and hidden ones that Spark's sources omit."""
-    entries = {path.rsplit("/", 1)[-1] for path in matching(spark, folder, pattern)}
-    subfolders = {path.rsplit("/", 2)[-2] for path in matching(spark, folder, f"{pattern}/*")}
-    return sorted(entries - subfolders)
-
-
 def size_and_time(spark: SparkSession, path: str) -> tuple[int, datetime]:
     """A file's bytes, and the time in UTC at which it was last changed."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.sources.datasets import Dataset
-from itinera.sources.deliveries import DeliveredFiles
-from itinera.sources.filesystem import literal
+from itinera.sources.deliveries import ANY_AGE, DeliveredFiles
+from itinera.sources.filesystem import as_glob, literal
 from itinera.sources.lookups import LOOKUP_COLUMNS, LOOKUP_TABLE
 
 
@@ -24,9 +24,8 @@ class RawTables:
     def stream(self, dataset: Dataset, files_per_batch: int = 1000) -> DataFrame:
         """The same rows as a stream, which picks up files as they are added to the table."""
         reader = self.spark.readStream.schema(dataset.raw_schema)
-        # A stream accepts a single file only through a glob, hence the braces.
-        table = f"{literal(self.folder)}/{{{dataset.raw_table}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table)
+        table = as_glob(f"{self.folder}/{dataset.raw_table}.parquet")
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(table)
 
     def lookup(self) -> DataFrame:
         """One row per province, with its aliases at each provider."""

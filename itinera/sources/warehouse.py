@@ -1,17 +1,23 @@
 """The folder of Parquet tables that the jobs write."""
 
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from itinera.session import work_folder
-from itinera.sources.filesystem import literal, matching
+from itinera.session import run_together, work_folder
+from itinera.sources import filesystem
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Table ``name`` is the Parquet folder ``{folder}/{name}``. Nothing else in it is touched."""
+    """Table ``name`` is the plain Parquet folder ``{folder}/{name}``. Nothing else in it is touched."""
 
     spark: SparkSession
     folder: str
@@ -29,43 +35,65 @@ class Warehouse:
 
     def require_sole_writer(self, table: str, writer: str) -> None:
         """Refuse to append to a table filled by another kind of load, which would double its rows."""
-        entries = [path.rsplit("/", 1)[-1] for path in matching(self.spark, self.path(table), "[^_.]*")]
-        if any(not entry.startswith(f"batch={writer}-") for entry in entries):
+        entries = filesystem.names_in(self.spark, self.path(table))
+        if any(not entry.startswith(("_", ".", f"batch={writer}-")) for entry in entries):
             raise ValueError(f"{self.path(table)} was filled by another kind of load; use a new warehouse.")
 
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{table}" + (f"/batch={self.batch}" if self.batch else "")
 
+    def tables(self) -> list[str]:
+        """The tables' names. Folders that start with ``_`` hold the jobs' own state."""
+        return [name for name in filesystem.names_in(self.spark, self.folder) if not name.startswith(("_", "."))]
+
     def exists(self, table: str) -> bool:
-        """Whether a table has been written."""
-        return bool(matching(self.spark, self.folder, literal(table)))
+        """Whether a table's folder is there."""
+        return filesystem.exists(self.spark, self.path(table))
+
+    def is_complete(self, table: str) -> bool:
+        """Whether the last :meth:`write` of a table ran to its end."""
+        return filesystem.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. Given its schema, a table that was never written reads as empty."""
-        path = literal(self.path(table))
+        path = filesystem.literal(self.path(table))
         if schema is None:
             return self.spark.read.parquet(path)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        paths = [path] if self.exists(table) else []
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(path).select(*schema.names) if self.exists(table) else reader.parquet().limit(0)
 
-    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table."""
         self._write(table, rows, partition_by, "static")
+        # A cluster may have switched off Spark's own mark, which is_complete relies on.
+        filesystem.touch(self.spark, f"{self.path(table)}/_SUCCESS")
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table, and return it as stored."""
         self.write(table, rows, partition_by)
         return self.read(table, rows.schema)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace independent tables side by side, and return them as stored."""
+        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, writes)))
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
         self._write(table, rows, partition_by, "dynamic")
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None, overwrite: str) -> None:
+    def report(self, table: str, findings: DataFrame, what: str) -> None:
+        """Store what a job found wrong, and warn if there is anything."""
+        counted = Observation()
+        self.write(table, findings.hint("rebalance").observe(counted, F.count("*").alias("n")))
+        if counted.get["n"]:
+            log.warning("%d %s; see %s", counted.get["n"], what, self.path(table))
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> None:
         if partition_by:
             # Few files per partition, yet a large partition is still written by many tasks.
-            rows = rows.hint("rebalance", partition_by)
+            rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.parquet(self.path(table), partitionBy=partition_by)
+        writer.parquet(self.path(table), partitionBy=list(partition_by) or None)

@@ -1,7 +1,7 @@
 """Streams that keep stored tables current as deliveries arrive.
 
-Deliveries come weeks late and must still count, so no stream has a watermark. State that is bounded
-by its keys lives in Spark's state store. State that grows with time lives in tables partitioned by
-date, of which a batch reads and writes only the dates it touches. Every batch can be repeated, so a
-stream resumes from its checkpoint without losing or doubling rows.
+Deliveries come weeks late and must still count, so no stream has a watermark. State that grows with
+the data therefore lives in tables partitioned by date, of which a batch reads and writes only the
+dates that it touches. Every batch can be repeated, so a stream resumes from its checkpoint without
+losing or doubling rows.
 """

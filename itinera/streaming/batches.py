@@ -1,13 +1,15 @@
 """What the streams share: how they start, and running sums that live in a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from itinera.operators.flows import by_date
 from itinera.operators.provinces import round_measures, sums
-from itinera.sources.versioned import VersionedTable
+from itinera.sources.merged import MergedTable
 from itinera.sources.warehouse import Warehouse
 
 
@@ -25,7 +27,7 @@ def start(
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).start()
+    return writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start()
 
 
 @dataclass(frozen=True)
@@ -37,21 +39,21 @@ class SlotSums:
     keys: Sequence[str]
     measures: Sequence[str]
 
-    @property
-    def _table(self) -> VersionedTable:
-        columns = [*(f"{key} string" for key in self.keys), *(f"{name} double" for name in self.measures)]
-        schema = ", ".join(["date_time timestamp_ntz", *columns])
-        return VersionedTable(self.warehouse, self.name, schema, "CAST(date_time AS date)")
-
-    def add(self, rows: DataFrame, batch_id: int) -> set[str]:
+    def add(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Add a batch's rows, unless they were added before, and name the dates that they touch."""
         keys = ["date_time", *self.keys]
 
         def combine(stored: DataFrame, update: DataFrame) -> DataFrame:
-            return sums(stored.unionByName(update), keys, self.measures)
+            return sums(stored.unionByName(update), ["date", *keys], self.measures)
 
-        return self._table.merge(sums(rows, keys, self.measures), combine, batch_id)
+        return self._table.merge(sums(rows, keys, self.measures).select("*", by_date()), combine, batch_id)
 
-    def rounded(self, dates: set[str]) -> DataFrame:
+    def rounded(self, dates: Collection[date]) -> DataFrame:
         """The whole-number totals of some dates, over all batches so far."""
-        return round_measures(self._table.read(dates), self.measures)
+        return round_measures(self._table.read(dates).drop("date"), self.measures)
+
+    @property
+    def _table(self) -> MergedTable:
+        columns = [*(f"{key} string" for key in self.keys), *(f"{name} double" for name in self.measures)]
+        schema = ", ".join(["date date", "date_time timestamp_ntz", *columns])
+        return MergedTable(self.warehouse, f"{self.name}_sums", schema, "date")

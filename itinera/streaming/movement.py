@@ -11,14 +11,16 @@ from itinera.operators.provinces import FLOW_MEASURES, movement_by_province
 from itinera.plans.ingest import load_files
 from itinera.sources.datasets import MOVEMENT, Dataset
 from itinera.sources.deliveries import DeliveryFolder
-from itinera.sources.versioned import VersionedTable
 from itinera.sources.warehouse import Warehouse
 from itinera.streaming.batches import SlotSums, start
 
 DAILY_FLOWS = "live_daily_flows"
+DISTINCT_RECORDS = "movement_distinct"
 DELAYS = "delivery_delays"
 LATE_AFTER_HOURS = 72
 
+_WRITER = "stream"
+
 
 def ingest_files(
     delivery: DeliveryFolder,
@@ -29,14 +31,15 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append each file that appears in a mobility dataset's folder to its typed table, once.
 
+    The stream carries only the names of new files, which each batch then loads like any others.
     Every batch has its own partition of the table and of its quarantine, which a repeat replaces.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        files = delivery.arrived(dataset, batch)
-        load_files(files, dataset, warehouse.for_batch("stream", batch_id), with_file_path=True)
+        files = delivery.files(dataset, [row.name for row in batch.collect()])
+        load_files(files, dataset, warehouse.for_batch(_WRITER, batch_id), with_file_path=True)
 
-    warehouse.require_sole_writer(dataset.table, "stream")
+    warehouse.require_sole_writer(dataset.table, _WRITER)
     return start(delivery.watch(dataset, files_per_batch), warehouse, dataset.table, on_batch, every)
 
 
@@ -44,42 +47,51 @@ def maintain_daily_flows(
     raw: DataFrame, lookup: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the daily province flows current, rewriting the days that each batch touches."""
-    slot_sums = SlotSums(warehouse, f"{DAILY_FLOWS}_sums", flows.PAIR, FLOW_MEASURES)
+    slot_sums = SlotSums(warehouse, DAILY_FLOWS, flows.PAIR, FLOW_MEASURES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if dates := slot_sums.add(movement_by_province(batch, lookup), batch_id):
-            warehouse.replace_partitions(DAILY_FLOWS, flows.daily(slot_sums.rounded(dates)), "date")
+            warehouse.replace_partitions(DAILY_FLOWS, flows.daily(slot_sums.rounded(dates)), ["date"])
 
     return start(clean(raw, MOVEMENT), warehouse, DAILY_FLOWS, on_batch, every)
 
 
 def stored_daily_flows(warehouse: Warehouse) -> DataFrame:
     """The table that :func:`maintain_daily_flows` keeps."""
-    return warehouse.read(DAILY_FLOWS, "date date, start_id string, end_id string, n_crisis bigint, n_baseline bigint")
-
-
-def distinct_records(warehouse: Warehouse) -> VersionedTable:
-    """The table that :func:`append_distinct_records` adds to."""
-    return VersionedTable(warehouse, "movement_distinct", MOVEMENT.schema, "CAST(date_time AS date)", appends=True)
+    return warehouse.read(DAILY_FLOWS, flows.DAILY_SCHEMA)
 
 
 def append_distinct_records(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Pass each distinct movement record on once, however late its copies come."""
-    table = distinct_records(warehouse)
+    """Pass each distinct movement record on once, however late its copies come.
 
-    def unseen(stored: DataFrame, records: DataFrame) -> DataFrame:
-        return records.join(stored, [records[name].eqNullSafe(stored[name]) for name in records.columns], "left_anti")
+    The table is its own memory: a batch is compared with what earlier batches stored for its dates.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.distinct(), unseen, batch_id)
+        records = batch.distinct().select("*", flows.by_date()).persist()
+        try:
+            dates = [row.date for row in records.select("date").distinct().collect()]
+            stored = warehouse.read(DISTINCT_RECORDS, f"{MOVEMENT.schema}, date date, batch bigint")
+            earlier = stored.where(F.col("date").isin(dates) & (F.col("batch") < batch_id))
+            is_copy = [records[name].eqNullSafe(earlier[name]) for name in MOVEMENT.columns]
+            unseen = records.join(earlier, is_copy, "left_anti").withColumn("batch", F.lit(batch_id))
+            warehouse.replace_partitions(DISTINCT_RECORDS, unseen, ["date", "batch"])
+        finally:
+            records.unpersist()
+
+    return start(clean(raw, MOVEMENT), warehouse, DISTINCT_RECORDS, on_batch, every)
 
-    return start(clean(raw, MOVEMENT), warehouse, table.name, on_batch, every)
+
+def stored_distinct_records(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`append_distinct_records` adds to."""
+    return warehouse.read(DISTINCT_RECORDS, MOVEMENT.schema)
 
 
 def monitor_delays(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep count of the rows delivered in the 24 hours from each slot, and of how late they were.
 
-    The state is three small rows per day, so the whole table is rewritten with each batch.
+    The state is three small rows per day, so it lives in Spark's state store and the whole table is
+    rewritten with each batch.
     """
     timed = raw.select("delivered_at", row_time(MOVEMENT).alias("date_time"))
     delay = F.col("delivered_at") - F.col("date_time")
@@ -93,7 +105,7 @@ def monitor_delays(raw: DataFrame, warehouse: Warehouse, every: str | None = Non
     report = windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        warehouse.write(DELAYS, batch.where(F.col("n_rows") > 0))
+        warehouse.write(DELAYS, batch.where(F.col("n_rows") > 0).hint("rebalance"))
 
     return start(report, warehouse, DELAYS, on_batch, every, output_mode="complete")
 

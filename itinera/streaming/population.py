@@ -1,5 +1,6 @@
 """Streams over the population feed, alone and together with movement."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,58 +15,48 @@ from itinera.operators.provinces import movement_by_province, population_by_prov
 from itinera.operators.ranking import last_per_key
 from itinera.operators.series import with_run
 from itinera.sources.datasets import ARRIVAL_ORDER, MOVEMENT, POPULATION
-from itinera.sources.versioned import VersionedTable
+from itinera.sources.merged import MergedTable
 from itinera.sources.warehouse import Warehouse
 from itinera.streaming.batches import SlotSums, start
 
+LATEST = "population_latest"
+ALERTS = "population_alerts"
 OUTFLOW_PER_HEAD = "outflow_per_head"
 LOW_PERCENT = 85
 ALERT_SLOTS = 3
 
-
-def latest_population(warehouse: Warehouse) -> VersionedTable:
-    """The table that :func:`maintain_latest_population` keeps, in buckets by polygon name."""
-    schema = "polygon_name string, date_time timestamp_ntz, n_baseline float, n_crisis float, delivered_at timestamp_ntz"
-    return VersionedTable(warehouse, "population_latest", schema, "pmod(xxhash64(polygon_name), 8)")
+_LATEST_SCHEMA = (
+    "polygon_name string, date_time timestamp_ntz, n_baseline float, n_crisis float, delivered_at timestamp_ntz"
+)
+_ALERT_SCHEMA = "province_id string, run_start timestamp_ntz, alert_time timestamp_ntz, n_slots bigint"
 
 
 def maintain_latest_population(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each polygon's newest report. A late row about an older time never replaces a newer one."""
-    table = latest_population(warehouse)
+    table = MergedTable(warehouse, LATEST, f"{_LATEST_SCHEMA}, file_name string, line_no bigint")
     reports = clean(raw, POPULATION, carry=ARRIVAL_ORDER).dropna(subset="polygon_name")
-    newest = last_per_key(
-        reports.drop("density_baseline", "density_crisis"), ["polygon_name"], ["date_time", *ARRIVAL_ORDER]
-    )
-
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "polygon_name", "left_anti").unionByName(changed)
-
-    def on_batch(batch: DataFrame, _: int) -> None:
-        # The state store only moves on if the batch is computed, so a repeat is upserted again.
-        table.merge(batch.drop("file_name", "line_no"), upsert)
-
-    return start(newest, warehouse, table.name, on_batch, every, output_mode="update")
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        newest_last = ["date_time", *ARRIVAL_ORDER]
+        table.change(lambda: last_per_key(table.read().unionByName(batch), ["polygon_name"], newest_last), batch_id)
 
-def _alert_table(warehouse: Warehouse) -> VersionedTable:
-    schema = "province_id string, run_start timestamp_ntz, alert_time timestamp_ntz, n_slots bigint"
-    return VersionedTable(warehouse, "population_alerts", schema, "'all'")
+    return start(reports.drop("density_baseline", "density_crisis"), warehouse, LATEST, on_batch, every)
 
 
-def stored_alerts(warehouse: Warehouse) -> DataFrame:
-    """The alerts that hold after the latest batch of :func:`maintain_drop_alerts`."""
-    table = _alert_table(warehouse)
-    return table.read_version(max(table.versions(), default=None))
+def stored_latest_population(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`maintain_latest_population` keeps."""
+    return warehouse.read(LATEST, _LATEST_SCHEMA)
 
 
-def _revised_alerts(alerts: DataFrame, population: DataFrame, dates: set[str]) -> DataFrame:
+def _revised_alerts(alerts: DataFrame, population: DataFrame, dates: Collection[date]) -> DataFrame:
     """The alerts after the low slots of some dates have been found anew from their population."""
     first = slot_number("run_start")
     known = alerts.select("province_id", F.explode(F.sequence(first, first + F.col("n_slots") - 1)).alias("slot"))
-    elsewhere = known.where(~day_of(slot_time(F.col("slot"))).cast("string").isin(sorted(dates)))
+    on_other_dates = known.where(~day_of(slot_time(F.col("slot"))).isin(list(dates)))
     is_low = (F.col("n_baseline") > 0) & (100 * F.col("n_crisis") < LOW_PERCENT * F.col("n_baseline"))
-    fresh = population.where(is_slot("date_time") & is_low).select("province_id", slot_number("date_time"))
-    runs = with_run(elsewhere.union(fresh), ["province_id"], F.col("slot")).groupBy("province_id", "run").agg(
+    found_anew = population.where(is_slot("date_time") & is_low).select("province_id", slot_number("date_time"))
+    low_slots = with_run(on_other_dates.union(found_anew), ["province_id"], F.col("slot"))
+    runs = low_slots.groupBy("province_id", "run").agg(
         slot_time(F.min("slot")).alias("run_start"),
         slot_time(F.min("slot") + ALERT_SLOTS - 1).alias("alert_time"),
         F.count("*").alias("n_slots"),
@@ -78,18 +69,40 @@ def maintain_drop_alerts(
 ) -> StreamingQuery:
     """Alert on provinces whose population stays below 85% of its baseline for three slots in a row.
 
-    Late rows can create, join and withdraw alerts. A run too short for an alert fits within a day,
-    so it is enough to look again at the touched dates and the day either side of them.
+    Late rows can create, join and withdraw alerts. A run too short for an alert is shorter than a
+    day, so it is enough to look again at the touched dates and the day either side of them.
     """
-    table = _alert_table(warehouse)
-    slot_sums = SlotSums(warehouse, f"{table.name}_sums", ["province_id"], ["n_baseline", "n_crisis"])
+    table = MergedTable(warehouse, ALERTS, _ALERT_SCHEMA)
+    slot_sums = SlotSums(warehouse, ALERTS, ["province_id"], ["n_baseline", "n_crisis"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if touched := slot_sums.add(population_by_province(batch, lookup), batch_id):
-            dates = {str(date.fromisoformat(day) + timedelta(shift)) for day in touched for shift in (-1, 0, 1)}
-            table.write(_revised_alerts(stored_alerts(warehouse), slot_sums.rounded(dates), dates), batch_id)
+            dates = {day + timedelta(shift) for day in touched for shift in (-1, 0, 1)}
+            table.change(lambda: _revised_alerts(table.read(), slot_sums.rounded(dates), dates), batch_id)
+
+    return start(clean(raw, POPULATION), warehouse, ALERTS, on_batch, every)
 
-    return start(clean(raw, POPULATION), warehouse, table.name, on_batch, every)
+
+def stored_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts that hold after the latest batch of :func:`maintain_drop_alerts`."""
+    return warehouse.read(ALERTS, _ALERT_SCHEMA)
+
+
+def _by_province(both: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Movement and population rows by ``province_id``; the population rows are those without an ``end_id``."""
+    departures = movement_by_province(both.drop(*POPULATION.keys), lookup).withColumnRenamed("start_id", "province_id")
+    present = population_by_province(both.drop(*MOVEMENT.keys), lookup)
+    return departures.unionByName(present, allowMissingColumns=True)
+
+
+def _outflow_per_head(totals: DataFrame) -> DataFrame:
+    slots = totals.groupBy("date_time", "province_id").agg(
+        sum_where(F.col("end_id") != F.col("province_id"), "n_crisis").alias("outflow"),
+        F.max(F.when(F.isnull("end_id"), F.col("n_crisis"))).alias("population"),
+        F.count("end_id").alias("n_flows"),
+    )
+    paired = slots.where(F.isnotnull("population") & (F.col("n_flows") > 0)).drop("n_flows")
+    return paired.select("*", ratio("outflow", positive("population")).alias("outflow_per_head"), by_date())
 
 
 def maintain_outflow_per_head(
@@ -101,28 +114,24 @@ def maintain_outflow_per_head(
 ) -> StreamingQuery:
     """Keep each province's departures per person present, slot by slot, whichever feed comes first.
 
-    Both feeds are summed into one table, in which a population row is one without a destination.
-    That pairs them up without the ever-growing state of a join between two streams.
+    Both feeds are summed into one table, which pairs them up without the ever-growing state of a
+    join between two streams.
     """
-    slot_sums = SlotSums(warehouse, f"{OUTFLOW_PER_HEAD}_sums", ["province_id", "end_id"], ["n_crisis"])
-    departures = movement_by_province(clean(raw_movement, MOVEMENT), lookup).select(
-        "date_time", F.col("start_id").alias("province_id"), "end_id", "n_crisis"
-    )
-    present = population_by_province(clean(raw_population, POPULATION), lookup)
-    both = departures.unionByName(present.select("date_time", "province_id", "n_crisis"), allowMissingColumns=True)
+    slot_sums = SlotSums(warehouse, OUTFLOW_PER_HEAD, ["province_id", "end_id"], ["n_crisis"])
+    both = clean(raw_movement, MOVEMENT).unionByName(clean(raw_population, POPULATION), allowMissingColumns=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if dates := slot_sums.add(batch, batch_id):
-            slots = slot_sums.rounded(dates).groupBy("date_time", "province_id").agg(
-                sum_where(F.col("end_id") != F.col("province_id"), "n_crisis").alias("outflow"),
-                F.max(F.when(F.isnull("end_id"), F.col("n_crisis"))).alias("population"),
-                F.count("end_id").alias("n_flows"),
-            )
-            paired = slots.where(F.isnotnull("population") & (F.col("n_flows") > 0)).drop("n_flows")
-            rates = paired.select("*", ratio("outflow", positive("population")).alias("outflow_per_head"), by_date())
-            warehouse.replace_partitions(OUTFLOW_PER_HEAD, rates, "date")
-
-    return start(both, warehouse, OUTFLOW_PER_HEAD, on_batch, every)
+        # Mapping within the batch, rather than in the stream, lets Spark split hot keys.
+        batch.persist()
+        try:
+            dates = slot_sums.add(_by_province(batch, lookup), batch_id)
+        finally:
+            batch.unpersist()
+        if dates:
+            warehouse.replace_partitions(OUTFLOW_PER_HEAD, _outflow_per_head(slot_sums.rounded(dates)), ["date"])
+
+    counts = both.select("date_time", *MOVEMENT.keys, *POPULATION.keys, "n_crisis")
+    return start(counts, warehouse, OUTFLOW_PER_HEAD, on_batch, every)
 
 
 def stored_outflow_per_head(warehouse: Warehouse) -> DataFrame:

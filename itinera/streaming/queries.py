@@ -22,7 +22,7 @@ def stream_distinct_movement_rows(spark: SparkSession, data_dir: str, output_dir
     """Drop redelivered movement records from the stream, so that each is stored once."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.at(spark, output_dir)
     movement.append_distinct_records(raw.stream(MOVEMENT), warehouse).awaitTermination()
-    return movement.distinct_records(warehouse).read()
+    return movement.stored_distinct_records(warehouse)
 
 
 def stream_delivery_delays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_latest_population(spark: SparkSession, data_dir: str, output_dir: str
     """Maintain the current population of every polygon from a stream with late and corrected rows."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.at(spark, output_dir)
     population.maintain_latest_population(raw.stream(POPULATION), warehouse).awaitTermination()
-    return population.latest_population(warehouse).read()
+    return population.stored_latest_population(warehouse)
 
 
 def stream_population_drop_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
