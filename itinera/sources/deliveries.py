@@ -27,6 +27,7 @@ WRONG_FOLDER = "wrong_folder"
 ANY_AGE = "36500d"
 WHOLE_FILE_BYTES = 32 << 20
 _FILES_PER_TASK = 500
+_HIDDEN = ("_", ".")
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -47,7 +48,7 @@ def file_verdict(datasets: Sequence[Dataset]) -> Column:
 def _is_awkward(path: str) -> bool:
     """True for a name that Spark takes as hidden, or whose colon Hadoop takes for the end of a scheme."""
     name = path.rsplit("/", 1)[-1]
-    return name.startswith(("_", ".")) or ":" in name
+    return name.startswith(_HIDDEN) or ":" in name
 
 
 def _name_under(folder: str) -> Column:
@@ -187,6 +188,10 @@ class DeliveryFolder:
         paths = [f"{dataset.folder}/{name}" for name in filesystem.names_in(self.spark, self.path(dataset))]
         return self.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
+    def hidden_names(self, dataset: Dataset) -> list[str]:
+        """The names directly in a dataset's folder that Spark's sources pass over."""
+        return [name for name in filesystem.names_in(self.spark, self.path(dataset)) if name.startswith(_HIDDEN)]
+
     def files(self, dataset: Dataset, names: Sequence[str] | None = None) -> DeliveredFiles:
         """All files under a dataset's folder, or only those with the given names."""
         folder = self.path(dataset)
@@ -216,10 +221,7 @@ class DeliveryFolder:
         return DeliveredFiles(whole, unread, self.whole_file_bytes)
 
     def watch(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
-        """A stream of the ``name`` of each file that appears under a dataset's folder.
-
-        Names that start with ``.`` or ``_`` count as uploads in progress until they are renamed.
-        """
+        """A stream of the ``name`` of each file that appears under a dataset's folder, unless it is hidden."""
         folder = self.path(dataset)
         reader = self.spark.readStream.format("binaryFile").schema(_SCAN_SCHEMA).options(
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE

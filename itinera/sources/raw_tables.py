@@ -9,6 +9,10 @@ from itinera.sources.deliveries import ANY_AGE, DeliveredFiles
 from itinera.sources.filesystem import as_glob, literal
 from itinera.sources.lookups import LOOKUP_COLUMNS, LOOKUP_TABLE
 
+LOOKUP_SCHEMA = ", ".join(f"{name} string" for name in LOOKUP_COLUMNS)
+ALLOW_LIST_SCHEMA = "name_list string"
+FILES_SCHEMA = "file_path string, delivered_at timestamp_ntz, file_bytes binary"
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -29,16 +33,15 @@ class RawTables:
 
     def lookup(self) -> DataFrame:
         """One row per province, with its aliases at each provider."""
-        return self._read(LOOKUP_TABLE, ", ".join(f"{name} string" for name in LOOKUP_COLUMNS))
+        return self._read(LOOKUP_TABLE, LOOKUP_SCHEMA)
 
     def allow_list(self) -> DataFrame:
         """Comma-separated names of the provinces whose health series are loaded."""
-        return self._read("province_allow_list", "name_list string")
+        return self._read("province_allow_list", ALLOW_LIST_SCHEMA)
 
     def files(self) -> DeliveredFiles:
         """Delivered files that have not been opened yet."""
-        schema = "file_path string, delivered_at timestamp_ntz, file_bytes binary"
-        return DeliveredFiles(self._read("drop_files", schema))
+        return DeliveredFiles(self._read("drop_files", FILES_SCHEMA))
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal(f"{self.folder}/{table}.parquet"))

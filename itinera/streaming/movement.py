@@ -1,5 +1,6 @@
 """Streams over the movement feed."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,17 @@ LATE_AFTER_HOURS = 72
 _WRITER = "stream"
 
 
+def _unseen_hidden_names(delivery: DeliveryFolder, dataset: Dataset, warehouse: Warehouse, batch_id: int) -> list[str]:
+    """The files that no stream reports because Spark takes them as hidden, unless an earlier batch took them."""
+    names, ledger = set(delivery.hidden_names(dataset)), f"_hidden_files/{dataset.table}"
+    if names:
+        this_batch = warehouse.for_batch(_WRITER, batch_id)
+        taken = warehouse.read(ledger, "name string, batch string").where(F.col("batch") < this_batch.batch)
+        names -= {row.name for row in taken.collect()}
+        this_batch.write(ledger, warehouse.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())})))
+    return sorted(names)
+
+
 def ingest_files(
     delivery: DeliveryFolder,
     dataset: Dataset,
@@ -36,8 +48,8 @@ def ingest_files(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        files = delivery.files(dataset, [row.name for row in batch.collect()])
-        load_files(files, dataset, warehouse.for_batch(_WRITER, batch_id), with_file_path=True)
+        names = [row.name for row in batch.collect()] + _unseen_hidden_names(delivery, dataset, warehouse, batch_id)
+        load_files(delivery.files(dataset, names), dataset, warehouse.for_batch(_WRITER, batch_id), with_file_path=True)
 
     warehouse.require_sole_writer(dataset.table, _WRITER)
     return start(delivery.watch(dataset, files_per_batch), warehouse, dataset.table, on_batch, every)

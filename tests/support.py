@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from itinera.session import build_session
+from itinera.sql_equivalents import over_cleaned_tables
 
 FLOW_SCHEMA = "date_time timestamp_ntz, start_id string, end_id string, n_crisis bigint, n_baseline bigint"
 MONDAY = datetime(2024, 2, 5)
@@ -90,6 +91,20 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def cleaned_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the cleaned tables that the SQL equivalents share."""
+    return rows_of(run_sql(folder, over_cleaned_tables(statement)))
+
+
+def great_circle_km(one: tuple[float, float], other: tuple[float, float]) -> float:
+    """The distance between two pairs of latitude and longitude, from the chord between them."""
+    ends = [
+        (math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north))
+        for north, east in (map(math.radians, one), map(math.radians, other))
+    ]
+    return 2 * 6371 * math.asin(math.dist(*ends) / 2)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (int, float))]
     return exact, [value for value in row if isinstance(value, (int, float))]
@@ -112,5 +127,6 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Ta
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """The same columns, types and rows as a statement gives."""
     found, wanted = result.toArrow(), run_sql(folder, statement)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
+    columns = [list(zip(table.schema.names, table.schema.types)) for table in (found, wanted)]
+    assert columns[0] == columns[1], f"found {columns[0]}, expected {columns[1]}"
     assert_rows(found, wanted)
