@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.operators.flows import PAIR, by_date, daily
+from itinera.operators.joins import join_hot
 from itinera.operators.provinces import POLYGON_IDS, map_to_provinces
 from itinera.operators.series import join_as_of
 
@@ -30,3 +31,18 @@ def with_latest_link(flows: DataFrame, links: DataFrame) -> DataFrame:
         "date", *PAIR, F.col("date").alias("link_date"), "link_value"
     )
     return join_as_of(daily(flows).drop("n_baseline"), history, PAIR, "date")
+
+
+def case_exposure(links: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per link date and province, the cases that one of its people can expect to meet, from home and elsewhere.
+
+    A link is the chance of meeting any one person of the other province, so it weighs that day's cases there.
+    """
+    at_home = F.col(LINK[0]) == F.col(LINK[1])
+    sources = cases.select(by_date(), F.col("province_id").alias(LINK[1]), "cases")
+    exposure = F.col("link_value") * F.col("cases")
+    return join_hot(links, sources, ["date", LINK[1]]).groupBy("date", F.col(LINK[0]).alias("province_id")).agg(
+        F.sum(F.when(at_home, exposure)).alias("home_exposure"),
+        F.sum(F.when(~at_home, exposure)).alias("outside_exposure"),
+        F.count_if(~at_home).alias("n_sources"),
+    )

@@ -21,6 +21,11 @@ from itinera.session import materialize, materialize_measured
 
 PROVINCE_DAY = ("date", "province_id")
 
+# The gamma distribution of the days between one case and the next in Lombardy (Cereda and others, 2020).
+SERIAL_INTERVAL_SHAPE, SERIAL_INTERVAL_RATE = 1.87, 0.28
+# The gamma prior of the reproduction number, with mean and standard deviation 5.
+_PRIOR_SHAPE, _PRIOR_RATE = 1, 0.2
+
 
 def daily_cases(cases: DataFrame) -> DataFrame:
     """The cases by ``date``."""
@@ -76,6 +81,28 @@ def weekly_growth(cases: DataFrame) -> DataFrame:
     return grown.withColumn("doubling_days", ratio(F.lit(7 * math.log(2)), F.log("growth")))
 
 
+def reproduction_numbers(cases: DataFrame, infectious_days: int = 14, min_known: float = 0.8) -> DataFrame:
+    """The new cases that each case caused in the week up to a date, by the method of Cori and others (2013).
+
+    A day's ``pressure`` is the mean of the earlier days' cases, weighted by the serial interval. Absent
+    days are unknown rather than 0, so a day counts only if ``min_known`` of that weight was reported.
+    """
+    lags = range(1, infectious_days + 1)
+    density = [lag ** (SERIAL_INTERVAL_SHAPE - 1) * math.exp(-SERIAL_INTERVAL_RATE * lag) for lag in lags]
+    weight = F.element_at(F.lit([value / sum(density) for value in density]), F.datediff("date", "earlier.date"))
+    province = calendar(["province_id"])
+    before = F.collect_list(F.struct("date", "cases")).over(province.rangeBetween(-infectious_days, -1))
+    days = daily_cases(cases).where(F.col("cases") >= 0).withColumn("before", before)
+    pressures = days.withColumn("earlier", F.explode("before")).groupBy("province_id", "date", "cases").agg(
+        (F.sum(weight * F.col("earlier.cases")) / F.sum(weight)).alias("pressure"), F.sum(weight).alias("known")
+    )
+    week = province.rangeBetween(-6, 0)
+    shape, rate = _PRIOR_SHAPE + F.sum("cases").over(week), _PRIOR_RATE + F.sum("pressure").over(week)
+    return pressures.where(F.col("known") >= min_known).select(
+        "province_id", "date", (shape / rate).alias("reproduction_number"), (F.sqrt(shape) / rate).alias("std_error")
+    )
+
+
 def wave_timing(cases: DataFrame) -> DataFrame:
     """When each province's cases reached a tenth of their peak, peaked, and fell back to half."""
     highest_first = Window.partitionBy("province_id").orderBy(F.desc("cases"), "date")
@@ -104,7 +131,8 @@ def imported_cases(flows: DataFrame, population: DataFrame, cases: DataFrame) ->
         .join(daily_cases(cases), list(PROVINCE_DAY))
         .select("date", F.col("province_id").alias("start_id"), ratio("cases", "population").alias("rate"))
     )
-    arrivals = join_hot(sums(flows.where(is_away()), [by_date(), *PAIR], ["n_crisis"]), rates, ["date", "start_id"], "left")
+    trips = sums(flows.where(is_away()), [by_date(), *PAIR], ["n_crisis"])
+    arrivals = join_hot(trips, rates, ["date", "start_id"], "left")
     return arrivals.groupBy("date", F.col("end_id").alias("province_id")).agg(
         F.sum("n_crisis").alias("inflow"),
         sum_where(F.isnotnull("rate"), "n_crisis").alias("covered_inflow"),

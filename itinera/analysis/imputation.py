@@ -9,7 +9,7 @@ from itinera.functions.numeric import positive, ratio, rounded, sum_where
 from itinera.operators.flows import by_date
 from itinera.operators.joins import join_hot, with_group_totals
 from itinera.operators.provinces import FLOW_KEYS, movement_by_province
-from itinera.session import materialize, materialize_measured
+from itinera.session import materialize
 from itinera.sources.datasets import MOVEMENT
 
 PRIVACY_THRESHOLD = 10.0
@@ -31,7 +31,7 @@ def _with_expectation(records: DataFrame, threshold: float) -> DataFrame:
     )
     country = with_group_totals(origins, day, overall=F.coalesce(ratio(F.sum("seen"), F.sum("usual")), F.lit(1.0)))
     scale = (F.col("seen") + threshold * F.col("overall")) / (F.col("usual") + threshold)
-    scaled = join_hot(keyed, country.select(*day, start, scale.alias("scale")), [*day, start])
+    scaled = join_hot(keyed, materialize(country.select(*day, start, scale.alias("scale"))), [*day, start])
     return scaled.select(*records.columns, positive(positive("n_baseline") * F.col("scale")).alias("expected"))
 
 
@@ -51,13 +51,12 @@ def with_estimates(records: DataFrame, threshold: float = PRIVACY_THRESHOLD) ->
     spread = math.sqrt(3 / threshold) / math.pi
     chance_small = F.col("chance_small")
     is_missing = F.isnull("n_crisis")
-    rows, fit = materialize_measured(
-        _with_expectation(records, threshold).withColumn(
-            "chance_small", 1 / (1 + F.pow(F.col("expected") / threshold, 1 / spread))
-        ),
-        if_large=F.avg(F.when(chance_small < 0.01, is_missing.cast("double"))),
-        if_small=F.avg(F.when(chance_small > 0.5, is_missing.cast("double"))),
-    )
+    odds_large = F.pow(F.col("expected") / threshold, 1 / spread)
+    rows = _with_expectation(records, threshold).withColumn("chance_small", 1 / (1 + odds_large))
+    fit = rows.select(
+        F.avg(F.when(chance_small < 0.01, is_missing.cast("double"))).alias("if_large"),
+        F.avg(F.when(chance_small > 0.5, is_missing.cast("double"))).alias("if_small"),
+    ).first()
     withheld = (fit["if_small"] or 1.0) * chance_small
     lost = (fit["if_large"] or 0.0) * (1 - chance_small)
     mean = ratio(withheld * _mean_if_small(spread) + lost * F.greatest("expected", F.lit(threshold)), withheld + lost)

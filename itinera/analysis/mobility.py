@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.functions.numeric import positive, ratio, sum_where
-from itinera.operators.flows import PAIR, by_date, by_week, daily, is_away, positive_totals
+from itinera.operators.flows import PAIR, by_date, by_week, daily_series, is_away, positive_totals
 from itinera.operators.joins import join_hot, with_group_totals
 from itinera.operators.provinces import FLOW_MEASURES, sums
 from itinera.operators.series import calendar, days_apart, with_run
@@ -13,14 +13,14 @@ from itinera.session import materialize
 
 def rolling_transfer_matrix(flows: DataFrame, days_either_side: int = 3) -> DataFrame:
     """Movement probabilities over a centred span, for each date on which the origin has a flow."""
-    shifted = daily(flows).withColumn("shift", F.explode(F.sequence(F.lit(-days_either_side), F.lit(days_either_side))))
-    spans = shifted.groupBy(F.date_add("date", "shift").alias("date"), *PAIR).agg(
-        *[F.sum(name).alias(name) for name in FLOW_MEASURES], F.max(F.col("shift") == 0).alias("on_the_date")
-    )
-    totals = {f"{name}_total": F.sum(name) for name in FLOW_MEASURES}
-    origins = with_group_totals(spans, ["date", "start_id"], origin_has_flow=F.max("on_the_date"), **totals)
+    days = daily_series(flows)
+    shifted = days.withColumn("shift", F.explode(F.sequence(F.lit(-days_either_side), F.lit(days_either_side))))
+    pairs = sums(shifted, [F.date_add("date", "shift").alias("date"), *PAIR], FLOW_MEASURES)
+    span = calendar(["start_id"]).rangeBetween(-days_either_side, days_either_side)
+    totals = [F.sum(name).over(span).alias(f"{name}_total") for name in FLOW_MEASURES]
+    origins = sums(days, ["date", "start_id"], FLOW_MEASURES).select("date", "start_id", *totals)
     shares = [ratio(name, f"{name}_total").alias(f"{name}_prob") for name in FLOW_MEASURES]
-    return origins.where("origin_has_flow").select("date", *PAIR, *shares)
+    return join_hot(pairs, origins, ["date", "start_id"]).select("date", *PAIR, *shares)
 
 
 def _daily_travel(flows: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def weekly_rhythm(flows: DataFrame) -> DataFrame:
 
 def matrix_drift(flows: DataFrame, days_back: int = 7) -> DataFrame:
     """The total variation between an origin's movement probabilities and those some days earlier."""
-    twice = positive_totals(flows, by_date()).withColumn("shift", F.explode(F.array(F.lit(0), F.lit(days_back))))
+    twice = daily_series(flows).where(F.col("n_crisis") > 0).withColumn("shift", F.explode(F.lit([0, days_back])))
     compared = twice.groupBy(F.date_add("date", "shift").alias("date"), *PAIR).agg(
         sum_where(F.col("shift") == 0, "n_crisis").alias("now"),
         sum_where(F.col("shift") != 0, "n_crisis").alias("then"),

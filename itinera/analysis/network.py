@@ -9,7 +9,7 @@ from itinera.functions.numeric import sum_where
 from itinera.operators import graphs, markov
 from itinera.operators.communities import find_communities
 from itinera.operators.flows import PAIR, by_date, is_away, positive_totals, with_origin_share
-from itinera.operators.markov import STEPS_PER_CHECKPOINT, amount
+from itinera.operators.markov import STEPS_PER_WRITE, amount
 from itinera.operators.provinces import sums
 from itinera.session import materialize, materialize_measured
 from itinera.sources.warehouse import Warehouse
@@ -76,11 +76,12 @@ def _daily_matrices(days: DataFrame, nodes: DataFrame, dates: list[int]) -> Data
     day = (F.array_position(F.lit(dates), F.unix_date("date")) - 1).alias("day")
     cells = days.where(F.col("n_crisis") > 0).select(day, *PAIR, "n_crisis")
     moving = with_origin_share(cells, "day").select("day", *PAIR, F.lit(False), "share")
-    staying = nodes.select(F.explode(F.sequence(F.lit(0), F.lit(len(dates) - 1))), "node", "node", F.lit(True), F.lit(1.0))
+    every_day = F.explode(F.sequence(F.lit(0), F.lit(len(dates) - 1)))
+    staying = nodes.select(every_day, "node", "node", F.lit(True), F.lit(1.0))
     leaving = cells.select("day", "start_id").distinct().select("*", "start_id", F.lit(True), F.lit(-1.0))
     entries = moving.union(staying).union(leaving).toDF("day", "src", "dst", "carries", "weight")
-    weights = [sum_where(F.col("day") % STEPS_PER_CHECKPOINT == step, "weight") for step in range(STEPS_PER_CHECKPOINT)]
-    stretch = F.floor(F.col("day") / STEPS_PER_CHECKPOINT).alias("stretch")
+    weights = [sum_where(F.col("day") % STEPS_PER_WRITE == step, "weight") for step in range(STEPS_PER_WRITE)]
+    stretch = F.floor(F.col("day") / STEPS_PER_WRITE).alias("stretch")
     matrices = entries.groupBy(stretch, "src", "dst", "carries").agg(F.array(*weights).alias("weights"))
     return Warehouse.at(days.sparkSession).replace("daily_matrices", matrices, partition_by=["stretch"])
 
@@ -101,10 +102,11 @@ def propagated_population(flows: DataFrame, population: DataFrame) -> DataFrame:
     )
     matrices = _daily_matrices(days, amounts, dates)
     results = []
-    for stretch, first in enumerate(range(0, len(dates), STEPS_PER_CHECKPOINT)):
-        its_dates = dates[first : first + STEPS_PER_CHECKPOINT]
+    for stretch, first in enumerate(range(0, len(dates), STEPS_PER_WRITE)):
+        its_dates = dates[first : first + STEPS_PER_WRITE]
         matrix = matrices.where(F.col("stretch") == stretch)
-        walked = materialize(markov.walk(amounts, matrix, F.col("weights").getItem, len(its_dates), counted["n"]))
+        weights = [F.col("weights")[step] for step in range(len(its_dates))]
+        walked = materialize(markov.walk(amounts, matrix, weights, counted["n"]))
         after_each = F.array(*[amount(step + 1) for step in range(len(its_dates))])
         results.append(walked.select("node", F.explode(F.map_from_arrays(F.lit(its_dates), after_each))))
         amounts = walked.select("node", F.col(amount(len(its_dates))).alias(amount(0)))

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.functions.geo import TILE_ZOOM, enclosing_tile, is_quadkey, tile_code, tile_column, tile_row
+from itinera.functions.numeric import positive, ratio
 from itinera.functions.periods import is_slot, slot_number, slot_time
-from itinera.operators.provinces import sums
+from itinera.operators.flows import by_date
+from itinera.operators.joins import with_group_totals
+from itinera.operators.provinces import POPULATION_KEYS, population_by_province, sums
 
 
 def filled_series(population: DataFrame) -> DataFrame:
@@ -34,6 +37,36 @@ def filled_series(population: DataFrame) -> DataFrame:
     )
 
 
+def densities(polygons: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per time and province, the people per square kilometre, usually and as observed.
+
+    ``polygons`` is the typed population. A polygon's area follows from its count and its density, so
+    rows in which either is not positive say nothing about that measure.
+    """
+
+    def density(kind: str) -> Column:
+        people = positive(f"n_{kind}").cast("double")
+        area = people / positive(f"density_{kind}")
+        return ratio(F.sum(F.when(area.isNotNull(), people)), F.sum(area)).alias(f"density_{kind}")
+
+    return population_by_province(polygons, lookup).groupBy(*POPULATION_KEYS).agg(*map(density, ("baseline", "crisis")))
+
+
+def displacement(polygons: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per date and province, how many more people than usual spent the night there.
+
+    The provider sees more or fewer of all people from day to day. Observed counts are therefore first
+    scaled to the country's usual total, which makes the provinces' gains and losses add up to 0.
+    """
+    nights = polygons.where((F.hour("date_time") == 0) & is_slot("date_time") & (F.col("n_baseline") > 0))
+    provinces = sums(population_by_province(nights, lookup), [by_date(), "province_id"], ["n_baseline", "n_crisis"])
+    country = with_group_totals(provinces, ["date"], coverage=positive(F.sum("n_crisis") / F.sum("n_baseline")))
+    presence = F.col("n_crisis") / F.col("coverage") / F.col("n_baseline")
+    return country.select(
+        "date", "province_id", presence.alias("presence_ratio"), ((presence - 1) * F.col("n_baseline")).alias("gained")
+    )
+
+
 def _tile_totals(tile_population: DataFrame) -> DataFrame:
     valid = tile_population.where(is_quadkey(F.col("quadkey")))
     return sums(valid, ["date_time", "quadkey"], ["n_crisis", "n_baseline"])

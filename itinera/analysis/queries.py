@@ -1,4 +1,4 @@
-"""The analyses as queries over a folder of raw tables."""
+"""The analyses as queries over a folder of raw tables, or over a prepared warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,218 +17,242 @@ from itinera.analysis import (
     sketches,
 )
 from itinera.operators.cleaning import well_formed
-from itinera.plans.inputs import Inputs
-from itinera.sources.datasets import COLOCATION, MOVEMENT, TILE_MOVEMENT, TILE_POPULATION
+from itinera.plans.inputs import RawInputs, inputs_at
+from itinera.sources.datasets import COLOCATION, MOVEMENT, POPULATION, TILE_MOVEMENT, TILE_POPULATION
 from itinera.sources.warehouse import Warehouse
 
 
 def rolling_week_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the daily transfer matrix over a centred week, so that each origin's row adds up to 1."""
-    return mobility.rolling_transfer_matrix(Inputs(spark, data_dir).flows())
+    return mobility.rolling_transfer_matrix(inputs_at(spark, data_dir).flows())
 
 
 def daily_mobility_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per province and day how far travel fell against the baseline, and what share stayed."""
-    return mobility.mobility_change(Inputs(spark, data_dir).flows())
+    return mobility.mobility_change(inputs_at(spark, data_dir).flows())
 
 
 def daily_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance each province's daily arrivals against its departures, with the running gain or loss."""
-    return mobility.net_flows(Inputs(spark, data_dir).flows())
+    return mobility.net_flows(inputs_at(spark, data_dir).flows())
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five main destinations of each province in each week, with their rank of the week before."""
-    return mobility.main_destinations(Inputs(spark, data_dir).flows())
+    return mobility.main_destinations(inputs_at(spark, data_dir).flows())
 
 
 def weekly_rhythm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each province's departures by weekday and hour."""
-    return mobility.weekly_rhythm(Inputs(spark, data_dir).flows())
+    return mobility.weekly_rhythm(inputs_at(spark, data_dir).flows())
 
 
 def transfer_matrix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each origin's movement probabilities changed within a week."""
-    return mobility.matrix_drift(Inputs(spark, data_dir).flows())
+    return mobility.matrix_drift(inputs_at(spark, data_dir).flows())
 
 
 def low_mobility_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each province's lockdown-like episodes: runs of days with travel far below the baseline."""
-    return mobility.low_episodes(Inputs(spark, data_dir).flows())
+    return mobility.low_episodes(inputs_at(spark, data_dir).flows())
 
 
 def outflow_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a province's travel jumps or collapses against the days around them."""
-    return mobility.anomalies(Inputs(spark, data_dir).flows())
+    return mobility.anomalies(inputs_at(spark, data_dir).flows())
 
 
 def destination_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how widely each province's travellers spread each week, and how much travel is returned."""
-    return mobility.diversity(Inputs(spark, data_dir).flows())
+    return mobility.diversity(inputs_at(spark, data_dir).flows())
 
 
 def flow_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each day's movement by trip length, to show whether long trips fell more than short ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return geography.distance_bands(inputs.cleaned(MOVEMENT), inputs.regions())
 
 
 def gravity_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a gravity model of travel for each week, to follow how strongly distance deters movement."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return geography.gravity_model(inputs.cleaned(MOVEMENT), inputs.regions())
 
 
 def coarse_tile_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate movement between small tiles into daily flows and probabilities on a coarser grid."""
-    return geography.coarse_flows(Inputs(spark, data_dir).cleaned(TILE_MOVEMENT))
+    return geography.coarse_flows(inputs_at(spark, data_dir).cleaned(TILE_MOVEMENT))
 
 
 def tile_nearest_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the tile grid to the regions by assigning every tile to its nearest polygon."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return geography.nearest_regions(inputs.tiles(), inputs.regions())
 
 
 def filled_population_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each province's population a regular eight-hour series by filling the unreported slots."""
-    return population.filled_series(Inputs(spark, data_dir).population())
+    return population.filled_series(inputs_at(spark, data_dir).population())
+
+
+def province_population_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each province's people per square kilometre, which the sum of its polygons' densities is not."""
+    inputs = inputs_at(spark, data_dir)
+    return population.densities(inputs.cleaned(POPULATION), inputs.lookup())
+
+
+def overnight_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which provinces gained and lost residents, from where people spend the night."""
+    inputs = inputs_at(spark, data_dir)
+    return population.displacement(inputs.cleaned(POPULATION), inputs.lookup())
 
 
 def tile_population_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll tile population up to coarser zoom levels for maps, per time slot."""
-    return population.pyramid(Inputs(spark, data_dir).cleaned(TILE_POPULATION))
+    return population.pyramid(inputs_at(spark, data_dir).cleaned(TILE_POPULATION))
 
 
 def tile_population_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the local peaks of crowding on the tile grid in each time slot."""
-    return population.hotspots(Inputs(spark, data_dir).cleaned(TILE_POPULATION))
+    return population.hotspots(inputs_at(spark, data_dir).cleaned(TILE_POPULATION))
 
 
 def province_colocation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate weekly colocation into a matrix between provinces, with each link's opposite direction."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return colocation.with_reverse_links(colocation.province_links(inputs.cleaned(COLOCATION), inputs.lookup()))
 
 
 def flows_with_latest_colocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each daily province flow the most recent weekly colocation value of the same pair."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     links = colocation.province_links(inputs.cleaned(COLOCATION), inputs.lookup())
     return colocation.with_latest_link(inputs.flows(), links)
 
 
+def colocation_case_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each province's cases by the chance of meeting its people, as a weekly risk for every province."""
+    inputs = inputs_at(spark, data_dir)
+    links = colocation.province_links(inputs.cleaned(COLOCATION), inputs.lookup())
+    return colocation.case_exposure(links, inputs.cases())
+
+
 def province_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store movement, population and cases in one table per province and day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     panel = epidemic.day_panel(inputs.flows(), inputs.population(), inputs.cases())
     return Warehouse.at(spark, output_dir).replace("province_day_panel", panel)
 
 
 def health_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate all four health indicators to provinces and set them side by side per day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return epidemic.indicator_panel(inputs.health(), inputs.lookup())
 
 
 def case_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express daily cases per 100,000 usual residents, and rank the provinces on each day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return epidemic.incidence(inputs.cases(), inputs.population())
 
 
 def weekly_case_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each province's week-on-week growth of cases and the doubling or halving time it implies."""
-    return epidemic.weekly_growth(Inputs(spark, data_dir).cases())
+    return epidemic.weekly_growth(inputs_at(spark, data_dir).cases())
+
+
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per province and day how many new cases each case causes; above 1 the epidemic grows."""
+    return epidemic.reproduction_numbers(inputs_at(spark, data_dir).cases())
 
 
 def case_wave_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date the onset, peak and decline of the epidemic wave in each province."""
-    return epidemic.wave_timing(Inputs(spark, data_dir).cases())
+    return epidemic.wave_timing(inputs_at(spark, data_dir).cases())
 
 
 def imported_case_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many cases travel into each province per day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return epidemic.imported_cases(inputs.flows(), inputs.population(), inputs.cases())
 
 
 def mobility_case_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each province's travel with its later case growth, at lags of up to three weeks."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return epidemic.lag_correlation(inputs.flows(), inputs.cases())
 
 
 def stationary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the long-run distribution of people over provinces that the movement probabilities imply."""
-    return network.long_run_shares(Inputs(spark, data_dir).flows())
+    return network.long_run_shares(inputs_at(spark, data_dir).flows())
 
 
 def mobility_basins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group provinces into travel basins: sets held together by chains of dominant flows."""
-    return network.basins(Inputs(spark, data_dir).flows())
+    return network.basins(inputs_at(spark, data_dir).flows())
 
 
 def effective_distance_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each province's effective distance from the busiest origin, which orders an outbreak's arrivals."""
-    return network.effective_distances(Inputs(spark, data_dir).flows())
+    return network.effective_distances(inputs_at(spark, data_dir).flows())
 
 
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the first day on which substantial flows could carry an outbreak from the busiest origin to each province."""
-    return network.earliest_arrivals(Inputs(spark, data_dir).flows())
+    """Find when substantial flows could first carry an outbreak from the busiest origin to each province."""
+    return network.earliest_arrivals(inputs_at(spark, data_dir).flows())
 
 
 def propagate_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the initial population through the chain of daily transfer matrices."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return network.propagated_population(inputs.flows(), inputs.population())
 
 
 def mobility_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the provinces into communities that travel mostly among themselves."""
-    return network.travel_communities(Inputs(spark, data_dir).flows())
+    return network.travel_communities(inputs_at(spark, data_dir).flows())
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct polygon routes are in use per day and per trailing week."""
-    return sketches.distinct_routes(Inputs(spark, data_dir).cleaned(MOVEMENT))
+    return sketches.distinct_routes(inputs_at(spark, data_dir).cleaned(MOVEMENT))
 
 
 def approx_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily distribution of flow sizes between polygons: the median and the heavy tail."""
-    return sketches.flow_quantiles(Inputs(spark, data_dir).cleaned(MOVEMENT))
+    return sketches.flow_quantiles(inputs_at(spark, data_dir).cleaned(MOVEMENT))
 
 
 def approx_heavy_tile_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few tile-to-tile routes that carry a large share of all travellers."""
-    return sketches.heavy_tile_routes(Inputs(spark, data_dir).cleaned(TILE_MOVEMENT))
+    return sketches.heavy_tile_routes(inputs_at(spark, data_dir).cleaned(TILE_MOVEMENT))
 
 
 def province_mobility_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster provinces by their usual weekly travel rhythm."""
-    return clusters.cluster_profiles(clusters.rhythm_profiles(Inputs(spark, data_dir).flows()))
+    return clusters.cluster_profiles(clusters.rhythm_profiles(inputs_at(spark, data_dir).flows()))
 
 
 def mobility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the phases of the crisis by cutting the daily transfer matrices into three periods."""
-    return regimes.phases(Inputs(spark, data_dir).flows())
+    return regimes.phases(inputs_at(spark, data_dir).flows())
 
 
 def case_forecast_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on past cases and mobility, forecast a held-out last week, and report the error."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     forecasts = forecast.held_out_forecast(inputs.flows(), inputs.cases())
     return forecast.store_with_errors(forecasts, Warehouse.at(spark, output_dir))
 
 
 def withheld_flow_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the counts that the provider withholds, so that province totals are not biased downwards."""
-    inputs = Inputs(spark, data_dir)
+    inputs = RawInputs(spark, data_dir)
     return imputation.completed_outflows(well_formed(inputs.rows(MOVEMENT), MOVEMENT), inputs.lookup())
 
 
 def lockdown_effect_on_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate across provinces how much the fall in travel slowed the growth of cases, with its uncertainty."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return lockdown.lockdown_effect(inputs.flows(), inputs.population(), inputs.cases())

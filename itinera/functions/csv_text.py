@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+)'
-_FIRST_LINE = r"^\uFEFF?([\r\n]*)([^\r\n]*)"
 
 
 def split_fields(line: Column) -> Column:
@@ -26,13 +25,3 @@ def unquote(field: Column) -> Column:
 def column_names(header_line: Column) -> Column:
     """The names in a header line, from left to right."""
     return F.transform(split_fields(header_line), unquote)
-
-
-def first_line(text: Column) -> Column:
-    """The first line of a text that is not blank, without byte-order mark."""
-    return F.regexp_extract(text, _FIRST_LINE, 2)
-
-
-def blank_first_line(text: Column) -> Column:
-    """The text with that line emptied, so that the other lines keep their numbers."""
-    return F.regexp_replace(text, _FIRST_LINE, "$1")

@@ -49,7 +49,7 @@ def _merges(best: DataFrame) -> DataFrame:
     """The labels after groups that chose each other have merged.
 
     A light group may follow its partner into such a pair if its claim is nearly as good or it is
-    much the smaller. Without that, a hub would take on its satellites one round at a time.
+    much the smaller. Without that, a hub would take on its satellites one at a time.
     """
     theirs = best.select(F.col("node").alias("partner"), F.struct("partner", "score", "degree").alias("their"))
     choices = join_hot(best, theirs, ["partner"])

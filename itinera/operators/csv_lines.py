@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions.csv_text import column_names, split_fields, unquote
@@ -11,9 +11,9 @@ from itinera.operators.cleaning import KEPT, check, evaluated_once, row_time, wi
 from itinera.operators.joins import join_hot
 from itinera.operators.ranking import first_per_key
 from itinera.session import materialize
-from itinera.sources.archives import CSV, ZIP
 from itinera.sources.datasets import HEALTH, Dataset
 from itinera.sources.deliveries import DeliveredFiles, file_verdict
+from itinera.sources.unpacking import CSV, ZIP
 
 EMPTY = "empty"
 ABSENT_COLUMNS = "absent_columns"
@@ -22,6 +22,12 @@ NOT_LISTED = "not_listed"
 
 ITEM = ("file_path", "member")
 
+Screen = Callable[[DataFrame], DataFrame]
+
+
+def _unscreened(items: DataFrame) -> DataFrame:
+    return items
+
 
 def _bind_header(items: DataFrame, dataset: Dataset) -> DataFrame:
     names = F.col("names")
@@ -41,14 +47,34 @@ def _bind_header(items: DataFrame, dataset: Dataset) -> DataFrame:
             "absent_columns": F.array_join(absent, ","),
             "problem": problem,
             "n_columns": F.size(names),
-            "positions": F.array(*[F.array_position(names, name) - 1 for name in dataset.needed_columns]),
+            "positions": F.array(*[F.array_position(names, name) - 1 for name in dataset.fields]),
         }
     ).drop("names", "header_line")
 
 
-def checked_lines(
-    files: DeliveredFiles, dataset: Dataset, screen: Callable[[DataFrame], DataFrame] = lambda items: items
-) -> DataFrame:
+def _bound_lines(files: DeliveredFiles, dataset: Dataset, screen: Screen) -> DataFrame:
+    """The lines with the dataset's fields as text, and whether they are ``whole``: as wide as their header."""
+    lines = files.lines(dataset, lambda items: _bind_header(screen(items), dataset))
+    split = lines.select("*", evaluated_once(split_fields(F.col("line")).alias("fields")))
+    fields = {
+        name: unquote(F.get("fields", F.col("positions")[index].cast("int")))
+        for index, name in enumerate(dataset.fields)
+    }
+    bound = split.withColumns({**fields, "whole": F.size("fields") == F.col("n_columns")})
+    return bound.drop("fields", "positions", "n_columns")
+
+
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & (F.col("absent_columns") == "")
+
+
+def raw_rows(files: DeliveredFiles, dataset: Dataset) -> DataFrame:
+    """The lines whose fields can be told apart, neither filtered nor typed, in the dataset's raw schema."""
+    lines = _bound_lines(files, dataset, _unscreened).where(_is_data_line() & F.col("whole"))
+    return lines.select("file_name", "line_no", "delivered_at", *dataset.fields)
+
+
+def checked_lines(files: DeliveredFiles, dataset: Dataset, screen: Screen = _unscreened) -> DataFrame:
     """One row per line of a dataset's CSVs, and one with ``line_no`` 1 per item, CSV or not.
 
     Of the item: ``file_path``, ``member``, ``delivered_at``, ``verdict``, ``header``,
@@ -56,20 +82,12 @@ def checked_lines(
     ``line``, the dataset's typed columns, ``defect`` (why it is not well-formed, else null) and
     ``kept``. ``screen`` may add columns to the items, and change their verdict to skip them.
     """
-    lines = files.lines(dataset, lambda items: _bind_header(screen(items), dataset))
-    fields = {
-        name: unquote(F.get("fields", F.col("positions")[index].cast("int")))
-        for index, name in enumerate(dataset.needed_columns)
-    }
-    split = lines.select("*", evaluated_once(split_fields(F.col("line")).alias("fields")))
-    checked = check(split.withColumns(fields), dataset, whole=F.size("fields") == F.col("n_columns"))
-    is_bound = (F.col("line_no") > 1) & (F.col("absent_columns") == "")
-    carried = [name for name in lines.columns if name not in ("positions", "n_columns", "file_name")]
-    return checked.select(
-        *carried,
+    lines = _bound_lines(files, dataset, screen)
+    return check(lines, dataset, whole=F.col("whole")).select(
+        *lines.drop(*dataset.fields, "whole", "file_name").columns,
         "typed.*",
-        F.when(is_bound, F.col("defect")).alias("defect"),
-        (is_bound & (F.col("outcome") == KEPT)).alias("kept"),
+        F.when(_is_data_line(), F.col("defect")).alias("defect"),
+        (_is_data_line() & (F.col("outcome") == KEPT)).alias("kept"),
     )
 
 

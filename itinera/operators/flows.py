@@ -44,6 +44,11 @@ def daily(flows: DataFrame) -> DataFrame:
     return sums(flows, [by_date(), *PAIR], FLOW_MEASURES)
 
 
+def daily_series(flows: DataFrame) -> DataFrame:
+    """:func:`daily`, with each pair's days in one partition, so that work along time needs no further shuffle."""
+    return daily(flows.repartition(*PAIR))
+
+
 def daily_outflows(flows: DataFrame) -> DataFrame:
     """People starting from each province on each date, those who stay included."""
     return sums(flows, [by_date(), "start_id"], FLOW_MEASURES)
@@ -72,7 +77,7 @@ def daily_with_week_shares(flows: DataFrame) -> DataFrame:
     """
     week = Window.partitionBy(*PAIR).orderBy(F.unix_date("date")).rangeBetween(-3, 3)
     shares = {f"{name}_7ddprob": ratio(name, F.sum(name).over(week)) for name in FLOW_MEASURES}
-    return daily(flows).withColumns(shares)
+    return daily_series(flows).withColumns(shares)
 
 
 def week_shares(flows: DataFrame) -> DataFrame:

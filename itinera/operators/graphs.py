@@ -1,6 +1,6 @@
-"""Graph algorithms as rounds of joins and aggregations. Edges have ``src`` and ``dst``.
+"""Graph algorithms as repeated joins and aggregations. Edges have ``src`` and ``dst``.
 
-Every round ends in the shared folder, which keeps plans short and lets a job survive the loss of
+Every pass ends in the shared folder, which keeps plans short and lets a job survive the loss of
 executors. The test for convergence is measured during that same write.
 """
 
@@ -18,7 +18,7 @@ from itinera.session import materialize, materialize_measured
 def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in some columns by their ``label``; a node that has none stays."""
     for column in columns:
-        joined = join_hot(rows, labels.select(F.col("node").alias(column), F.col("label").alias("_new")), [column], "left")
+        joined = join_hot(rows, labels.select("node", "label").toDF(column, "_new"), [column], "left")
         rows = joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
     return rows
 
@@ -47,7 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the label of the
     neighbour with the lowest hash. That shrinks any graph by a constant factor, so even a long chain
-    needs only a logarithmic number of rounds.
+    needs only a logarithmic number of passes.
     """
     levels = []
     edges = both_directions(edges.select("src", "dst"))
@@ -64,7 +64,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def spread(start: DataFrame, offers: Callable[[DataFrame], DataFrame], order: Sequence[str]) -> DataFrame:
     """Spread labels from some nodes until no ``node`` gets an offer that comes first in ``order``.
 
-    ``offers`` turns the rows that changed in the last round into rows for their neighbours. Of two
+    ``offers`` turns the rows that changed in the last pass into rows for their neighbours. Of two
     equal rows the newer wins, which carries changes in the other columns down the line.
     """
     labels = start.withColumn("settled", F.lit(False))

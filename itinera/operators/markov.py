@@ -1,16 +1,16 @@
 """Amounts handed from node to node, step after step: products of a sparse matrix and a vector."""
 
-from collections.abc import Callable
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itinera.functions.numeric import sum_where
 from itinera.operators.joins import join_hot
 from itinera.session import materialize, materialize_measured
 
-STEPS_PER_CHECKPOINT = 8
+# Steps between two writes to the shared folder. Longer plans cost more to optimise than they save.
+STEPS_PER_WRITE = 6
 # Up to this many nodes, even one with an edge to every other has few enough for one task.
 _NODES_WITHOUT_HOT_KEYS = 2_000_000
 
@@ -21,79 +21,65 @@ def amount(step: int) -> str:
 
 
 def walk(
-    amounts: DataFrame, matrix: DataFrame, weight: Callable[[int], Column], n_steps: int, n_nodes: int
+    amounts: DataFrame, matrix: DataFrame, weights: Sequence[Column], n_nodes: int, added: float = 0.0
 ) -> DataFrame:
-    """Hand on ``amount_0`` several times, and add the amounts after each step as further columns.
+    """Hand on ``amount_0`` once per weight, and add the amounts after each step as further columns.
 
-    ``matrix`` has ``src``, ``dst`` and, from ``weight(step)``, the share handed along each edge. It
-    has one loop per node that ``carries`` the node's other columns, so a step reads the last only
-    once. Its output is already partitioned as the next join needs it: one shuffle per step.
+    ``matrix`` has ``src``, ``dst`` and, for each step, the share handed along the edge. It has one
+    loop per node that ``carries`` the node's earlier amounts, so a step reads the last only once.
+    ``added`` comes to every node from outside at every step.
     """
-    for step in range(n_steps):
+    for step, weight in enumerate(weights):
         senders = amounts.withColumnRenamed("node", "src")
         if n_nodes <= _NODES_WITHOUT_HOT_KEYS:
+            # The senders already lie as this join needs them, which leaves one shuffle per step.
             edges = matrix.join(senders.hint("shuffle_hash"), "src")
         else:
             edges = join_hot(matrix, senders, ["src"])
-        carried = [F.expr(f"max(IF(carries, {name}, NULL)) AS {name}") for name in amounts.columns if name != "node"]
-        handed_on = F.sum(weight(step) * F.col(amount(step))).alias(amount(step + 1))
-        amounts = edges.groupBy(F.col("dst").alias("node")).agg(*carried, handed_on)
+        carried = [F.expr(f"max(IF(carries, {name}, NULL)) AS {name}") for name in map(amount, range(step + 1))]
+        received = (added + F.sum(weight * F.col(amount(step)))).alias(amount(step + 1))
+        amounts = edges.groupBy(F.col("dst").alias("node")).agg(*carried, received)
     return amounts
 
 
-def _combination(factors: np.ndarray) -> Column:
-    return sum(float(factor) * F.col(amount(step)) for step, factor in enumerate(factors))
+def _arrivals(nodes: DataFrame, matrix: DataFrame, n_nodes: int, tolerance: float) -> DataFrame:
+    """The ``arrivals`` that equal 1 plus what the matrix hands on of them.
 
-
-def _solve_arrivals(nodes: DataFrame, matrix: DataFrame, n_nodes: int, tolerance: float) -> DataFrame:
-    """The ``arrivals`` that equal 1 plus what the matrix hands on of them, to a relative tolerance.
-
-    Each round walks the residual a few steps and takes the mix of those steps that leaves the least
-    residual (restarted GMRES), which needs about a third of the steps of plain iteration. Should that
-    ever stall, plain iteration takes over, for it always converges.
+    The largest change of the last step bounds the relative error of every node.
     """
-    size = STEPS_PER_CHECKPOINT + 1
-    pairs = list(combinations_with_replacement(range(size), 2))
-    products = F.expr(f"array({', '.join(f'sum({amount(i)} * {amount(j)})' for i, j in pairs)})")
-    first = np.eye(size)[0]
-    differences = np.eye(size, size - 1) - np.eye(size, size - 1, -1)
-    state = nodes.select("node", F.lit(0.0).alias("arrivals"), F.lit(1.0).alias(amount(0)))
-    accelerate = True
-    while n_nodes:
-        walked = walk(state, matrix, lambda _: F.col("weight"), STEPS_PER_CHECKPOINT, n_nodes)
-        walked, measured = materialize_measured(walked, products=products)
-        gram = np.zeros((size, size))
-        gram[np.triu_indices(size)] = gram.T[np.triu_indices(size)] = measured["products"]
-        mix = np.linalg.lstsq(differences.T @ gram @ differences, differences.T @ gram @ first, rcond=1e-14)[0]
-        left = first - differences @ mix
-        accelerate = accelerate and left @ gram @ left < gram[0, 0] / 4
-        if not accelerate:
-            mix = np.ones(size - 1)
-            left = first - differences @ mix
-        state = walked.select(
-            "node", (F.col("arrivals") + _combination(mix)).alias("arrivals"), _combination(left).alias(amount(0))
+    before, last = (F.col(amount(step)) for step in (STEPS_PER_WRITE - 1, STEPS_PER_WRITE))
+    state = nodes.select("node", F.lit(1.0).alias("arrivals"))
+    while True:
+        start = state.select("node", F.col("arrivals").alias(amount(0)))
+        walked = walk(start, matrix, [F.col("weight")] * STEPS_PER_WRITE, n_nodes, added=1.0)
+        state, measured = materialize_measured(
+            walked.select("node", last.alias("arrivals"), F.abs(last - before).alias("change")),
+            # A hub's large value changes in its last digits for ever.
+            change=F.max(F.col("change") - 1e-12 * F.col("arrivals")),
         )
-        rounding = 1e-14 * (abs(left) @ abs(gram) @ abs(left))
-        if left @ gram @ left + rounding <= tolerance**2:
-            break
-    return state.select("node", "arrivals")
+        if (measured["change"] or 0.0) <= tolerance:
+            return state.drop("change")
 
 
 def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
     """Each node's long-run ``share`` of a walk that follows an edge, by ``weight``, with chance ``damping``.
 
     Otherwise, and from nodes without edges, the walk jumps to any node. Most people stay where they
-    are, so loops are solved in closed form and only the moves between nodes are iterated.
+    are, so loops are solved in closed form: only the arrivals from elsewhere are iterated, and each
+    is then multiplied by the mean length of a stay.
     """
     is_loop = F.col("src") == F.col("dst")
-    total, loop = F.sum("weight"), F.sum(F.when(is_loop, F.col("weight")).otherwise(0))
-    origins = edges.groupBy(F.col("src").alias("node")).agg(total.alias("total"), (total - damping * loop).alias("exit"))
+    origins = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("total"), (F.sum("weight") - damping * sum_where(is_loop, "weight")).alias("leaving")
+    )
     nodes, counted = materialize_measured(nodes.join(origins, "node", "left"), n=F.count("*"))
     moves = join_hot(edges.where(~is_loop), nodes.withColumnRenamed("node", "src"), ["src"]).select(
-        "src", "dst", (damping * F.col("weight") / F.col("exit")).alias("weight"), F.lit(False).alias("carries")
+        "src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("weight"), F.lit(False).alias("carries")
     )
     matrix = materialize(moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))))
-    visits = F.col("arrivals") * F.coalesce(F.col("total") / F.col("exit"), F.lit(1.0))
-    arrivals = _solve_arrivals(nodes, matrix, counted["n"], tolerance).join(nodes, "node")
-    visited, measured = materialize_measured(arrivals.select("node", visits.alias("visits")), total=F.sum("visits"))
-    return visited.select("node", (F.col("visits") / F.lit(measured["total"])).alias("share"))
+    stay = F.coalesce(F.col("total") / F.col("leaving"), F.lit(1.0))
+    arrivals = _arrivals(nodes, matrix, counted["n"], tolerance).join(nodes, "node")
+    visits, measured = materialize_measured(
+        arrivals.select("node", (F.col("arrivals") * stay).alias("visits")), total=F.sum("visits")
+    )
+    return visits.select("node", (F.col("visits") / F.lit(measured["total"])).alias("share"))

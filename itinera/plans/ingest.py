@@ -5,7 +5,7 @@ Beside each table ``T`` a load writes ``T_quarantine``, the lines that are not w
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from itinera.functions.file_names import INDICATORS, base_name
 from itinera.operators.cleaning import check, clean, expected_health_files
-from itinera.operators.csv_lines import ITEM, checked_lines, health_lines, later_copies
+from itinera.operators.csv_lines import ITEM, checked_lines, health_lines, later_copies, raw_rows
+from itinera.operators.places import region_places, tile_places
 from itinera.session import run_together
-from itinera.sources.datasets import DATASETS, FILE_ORDER, HEALTH, Dataset
+from itinera.sources.datasets import COLOCATION, DATASETS, FILE_ORDER, HEALTH, TILE_POPULATION, Dataset
 from itinera.sources.deliveries import DeliveredFiles, DeliveryFolder
 from itinera.sources.lookups import LOOKUP_TABLE
 from itinera.sources.warehouse import Warehouse
 
+REGIONS_TABLE = "ref_adm"
+TILES_TABLE = "ref_tile"
 DUPLICATE = "duplicate"
 
 log = logging.getLogger(__name__)
@@ -112,6 +115,17 @@ def load_distinct_files(
     return load_files(files, dataset, warehouse, with_file_path=True, leave_out=warehouse.read(table, copies.schema))
 
 
+def health_table(indicator: str) -> str:
+    """The name of one indicator's typed table."""
+    return f"{HEALTH.table}_{indicator}"
+
+
+def by_indicator(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables of several indicators as one, with the column ``indicator``."""
+    labelled = [table.select(F.lit(indicator).alias("indicator"), "*") for indicator, table in tables.items()]
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def load_health(
     delivery: DeliveryFolder, allow_list: DataFrame, warehouse: Warehouse, dataset: Dataset = HEALTH
 ) -> dict[str, DataFrame]:
@@ -122,7 +136,7 @@ def load_health(
 
     def store(series: DataFrame, indicator: str) -> DataFrame:
         rows = series.where(F.col("indicator") == indicator).drop("indicator")
-        return warehouse.replace(f"{dataset.table}_{indicator}", rows)
+        return warehouse.replace(health_table(indicator), rows)
 
     lines = health_lines(_files(delivery, dataset), allow_list, dataset)
     columns = ["indicator", "province", "date_time", "cases"]
@@ -134,6 +148,19 @@ def load_health(
     return dict(zip(INDICATORS, tables))
 
 
+def load_places(
+    delivery: DeliveryFolder, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS
+) -> dict[str, DataFrame]:
+    """Rebuild the names and positions of polygons and tiles, from those of the datasets that describe them."""
+    tables = {}
+    for dataset in datasets:
+        if dataset.table == COLOCATION.table:
+            tables[REGIONS_TABLE] = region_places(raw_rows(delivery.files(dataset), dataset), dataset)
+        elif dataset.table == TILE_POPULATION.table:
+            tables[TILES_TABLE] = tile_places(raw_rows(delivery.files(dataset), dataset), dataset)
+    return warehouse.replace_all(tables)
+
+
 def load_rows(raw: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
     """Rebuild a mobility dataset's typed table and its quarantine from a table of raw rows."""
     rejected = check(raw, dataset).where(F.isnotnull("defect"))
@@ -165,18 +192,21 @@ def load_delivery(
     allow_list: DataFrame,
     warehouse: Warehouse,
     datasets: Sequence[Dataset] = DATASETS,
+    skip_copies: bool = False,
 ) -> DataFrame:
     """Rebuild the lookup and the typed tables of the enabled datasets.
 
     Returns one row per table: whether its folder was there, its rows and the times they span.
+    With ``skip_copies``, a mobility CSV counts once however often it was delivered.
     """
+    load_mobility = load_distinct_files if skip_copies else load_dataset
 
     def load(dataset: Dataset) -> list[DataFrame]:
         if dataset.table == HEALTH.table:
             series = load_health(delivery, allow_list, warehouse, dataset)
-            tables = {f"{dataset.table}_{indicator}": table for indicator, table in series.items()}
+            tables = {health_table(indicator): table for indicator, table in series.items()}
         else:
-            tables = {dataset.table: load_dataset(delivery, dataset, warehouse)}
+            tables = {dataset.table: load_mobility(delivery, dataset, warehouse)}
         loaded = delivery.has_files(dataset)
         return [_table_summary(name, table, loaded) for name, table in tables.items()]
 

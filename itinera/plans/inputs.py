@@ -1,17 +1,20 @@
-"""The cleaned and consolidated frames that a folder of raw tables gives, all lazy."""
+"""What the queries start from: the cleaned and consolidated frames of a folder, all lazy."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from itinera.functions.file_names import INDICATORS
 from itinera.operators import cleaning, places, provinces
+from itinera.plans import ingest, prepare
 from itinera.sources.datasets import COLOCATION, HEALTH, MOVEMENT, POPULATION, TILE_POPULATION, Dataset
+from itinera.sources.lookups import LOOKUP_TABLE
 from itinera.sources.raw_tables import RawTables
+from itinera.sources.warehouse import Warehouse
 
 
-class Inputs(RawTables):
-    """Raw tables, with the steps that nearly every query starts from."""
+class RawInputs(RawTables):
+    """Computes each frame from a folder of raw tables."""
 
     def cleaned(self, dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:
         """A dataset's typed table, with any raw columns named in ``carry``."""
@@ -40,3 +43,37 @@ class Inputs(RawTables):
     def tiles(self) -> DataFrame:
         """The position of each map tile."""
         return places.tile_places(self.rows(TILE_POPULATION))
+
+
+class StoredInputs(Warehouse):
+    """Reads the same frames from a warehouse that the cleaning and preparation stages have filled."""
+
+    def lookup(self) -> DataFrame:
+        return self.read(LOOKUP_TABLE)
+
+    def cleaned(self, dataset: Dataset) -> DataFrame:
+        return self.read(dataset.table).select(*dataset.columns)
+
+    def health(self, indicators: Sequence[str] = INDICATORS) -> DataFrame:
+        return ingest.by_indicator({indicator: self.read(ingest.health_table(indicator)) for indicator in indicators})
+
+    def flows(self) -> DataFrame:
+        return self.read(prepare.FLOWS_TABLE)
+
+    def population(self) -> DataFrame:
+        return self.read(prepare.POPULATION_TABLE)
+
+    def cases(self) -> DataFrame:
+        return self.read(prepare.CASES_TABLE)
+
+    def regions(self) -> DataFrame:
+        return self.read(ingest.REGIONS_TABLE)
+
+    def tiles(self) -> DataFrame:
+        return self.read(ingest.TILES_TABLE)
+
+
+def inputs_at(spark: SparkSession, folder: str) -> RawInputs | StoredInputs:
+    """The inputs of a warehouse, which is known by its stored lookup, or else of a folder of raw tables."""
+    stored = StoredInputs(spark, folder)
+    return stored if stored.exists(LOOKUP_TABLE) else RawInputs(spark, folder)

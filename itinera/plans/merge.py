@@ -38,10 +38,14 @@ def current_movement(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse, "movement_current", f"{MOVEMENT.schema}, action string, date date", "date")
 
 
+def latest_movement(movement: DataFrame) -> DataFrame:
+    """Of cleaned rows that carry their origin, the last to arrive for each time and pair of polygons."""
+    return _latest(movement, MOVEMENT_KEY, MOVEMENT.measures, ARRIVAL_ORDER)
+
+
 def store_movement(movement: DataFrame, table: MergedTable) -> None:
     """Start the table from cleaned rows that carry their origin: the last to arrive for each key."""
-    latest = _latest(movement, MOVEMENT_KEY, MOVEMENT.measures, ARRIVAL_ORDER)
-    table.create(latest.select("*", F.lit("kept").alias("action"), by_date()))
+    table.create(latest_movement(movement).select("*", F.lit("kept").alias("action"), by_date()))
 
 
 def merge_movement(files: DeliveredFiles, table: MergedTable, dataset: Dataset = MOVEMENT) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from itinera.operators import flows, provinces
 from itinera.operators.provinces import ALIAS_KINDS, POLYGON_IDS, alias_table
-from itinera.plans.ingest import load_dataset
-from itinera.sources.datasets import HEALTH, MOVEMENT, POPULATION, Dataset
+from itinera.plans.ingest import health_table, load_dataset
+from itinera.sources.datasets import MOVEMENT, POPULATION, Dataset
 from itinera.sources.deliveries import DeliveryFolder
 from itinera.sources.lookups import LOOKUP_TABLE
 from itinera.sources.warehouse import Warehouse
@@ -34,6 +34,16 @@ def publish_view(name: str, province_flows: DataFrame) -> DataFrame:
     return view
 
 
+def publish_warehouse(warehouse: Warehouse) -> None:
+    """Make all stored tables, and the movement views if the flows are among them, available to a session's SQL."""
+    for table in warehouse.tables():
+        warehouse.read(table).createOrReplaceTempView(f"`{table}`")
+    if warehouse.exists(FLOWS_TABLE):
+        province_flows = warehouse.read(FLOWS_TABLE)
+        for name in MOVEMENT_VIEWS:
+            publish_view(name, province_flows)
+
+
 def alias_tables(lookup: DataFrame) -> dict[str, DataFrame]:
     """The three conversion tables from a provider's ids or names to province codes, by table name."""
     return {kind.table: alias_table(lookup, kind) for kind in ALIAS_KINDS}
@@ -70,7 +80,7 @@ def prepare(
 
 def prepare_warehouse(typed: Warehouse, output: Warehouse) -> DataFrame:
     """:func:`prepare` from the tables that the cleaning stage wrote; both may be one warehouse."""
-    names = (MOVEMENT.table, POPULATION.table, f"{HEALTH.table}_positivi", LOOKUP_TABLE)
+    names = (MOVEMENT.table, POPULATION.table, health_table("positivi"), LOOKUP_TABLE)
     return prepare(*[typed.read(name) for name in names], output)
 
 

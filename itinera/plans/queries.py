@@ -10,23 +10,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera.operators.provinces import ALIAS_KINDS
+from itinera.operators.flows import daily
+from itinera.operators.provinces import ALIAS_KINDS, consolidate_flows
 from itinera.plans import export, ingest, merge, prepare, refresh
-from itinera.plans.inputs import Inputs
+from itinera.plans.inputs import RawInputs, inputs_at
 from itinera.sources.datasets import ARRIVAL_ORDER, MOVEMENT, POPULATION, TILE_MOVEMENT
 from itinera.sources.warehouse import Warehouse
 
 
 def prepare_analysis_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the six province tables, publish the six movement views and report their sizes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     typed = inputs.cleaned(MOVEMENT), inputs.cleaned(POPULATION), inputs.health(["positivi"])
     return prepare.prepare(*typed, inputs.lookup(), Warehouse.at(spark, output_dir))
 
 
 def province_alias_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the lookup's cells into the three tables that convert provider ids and names to provinces."""
-    lookup = Inputs(spark, data_dir).lookup()
+    lookup = inputs_at(spark, data_dir).lookup()
     tables = Warehouse.at(spark, output_dir).replace_all(prepare.alias_tables(lookup))
     labelled = [
         tables[kind.table].select(F.lit(kind.name), kind.column, "province_id") for kind in ALIAS_KINDS
@@ -36,68 +37,78 @@ def province_alias_tables(spark: SparkSession, data_dir: str, output_dir: str |
 
 def province_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole-number flows between provinces per time slot."""
-    return Warehouse.at(spark, output_dir).replace(prepare.FLOWS_TABLE, Inputs(spark, data_dir).flows())
+    return Warehouse.at(spark, output_dir).replace(prepare.FLOWS_TABLE, inputs_at(spark, data_dir).flows())
 
 
 def province_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the population of each province per time slot."""
-    return Warehouse.at(spark, output_dir).replace(prepare.POPULATION_TABLE, Inputs(spark, data_dir).population())
+    return Warehouse.at(spark, output_dir).replace(prepare.POPULATION_TABLE, inputs_at(spark, data_dir).population())
 
 
 def province_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole-number daily cases of each province."""
-    return Warehouse.at(spark, output_dir).replace(prepare.CASES_TABLE, Inputs(spark, data_dir).cases())
+    return Warehouse.at(spark, output_dir).replace(prepare.CASES_TABLE, inputs_at(spark, data_dir).cases())
 
 
 def slot_outflow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the people starting from each province in each time slot."""
-    return prepare.publish_view("movement_prov_totalfrom", Inputs(spark, data_dir).flows())
+    return prepare.publish_view("movement_prov_totalfrom", inputs_at(spark, data_dir).flows())
 
 
 def daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flows between provinces per calendar day."""
-    return prepare.publish_view("movement_prov_totalday", Inputs(spark, data_dir).flows())
+    return prepare.publish_view("movement_prov_totalday", inputs_at(spark, data_dir).flows())
 
 
 def daily_outflow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the people starting from each province on each day."""
-    return prepare.publish_view("movement_prov_totalday_totalfrom", Inputs(spark, data_dir).flows())
+    return prepare.publish_view("movement_prov_totalday_totalfrom", inputs_at(spark, data_dir).flows())
 
 
 def daily_movement_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's probability of moving from one province to another."""
-    return prepare.publish_view("movement_daily_probabilities", Inputs(spark, data_dir).flows())
+    return prepare.publish_view("movement_daily_probabilities", inputs_at(spark, data_dir).flows())
 
 
 def overall_movement_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the probability of moving from one province to another over the whole period."""
-    return prepare.publish_view("movement_total_probabilities", Inputs(spark, data_dir).flows())
+    return prepare.publish_view("movement_total_probabilities", inputs_at(spark, data_dir).flows())
 
 
 def centred_week_flow_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's flow as a share of the same pair's flow in the seven days around it."""
-    return prepare.publish_view("movement_weekra_probabilities", Inputs(spark, data_dir).flows())
+    return prepare.publish_view("movement_weekra_probabilities", inputs_at(spark, data_dir).flows())
+
+
+def corrected_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily province flows with each record counted once, in its latest version.
+
+    The stored flows add up every delivery, so a file that came twice doubles its day there.
+    """
+    inputs = RawInputs(spark, data_dir)
+    records = merge.latest_movement(inputs.cleaned(MOVEMENT, carry=ARRIVAL_ORDER))
+    return daily(consolidate_flows(records, inputs.lookup()))
 
 
 def clean_tile_movement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the typed movement between map tiles, and quarantine the rows that are not well-formed."""
-    raw = Inputs(spark, data_dir).rows(TILE_MOVEMENT)
+    raw = RawInputs(spark, data_dir).rows(TILE_MOVEMENT)
     return ingest.load_rows(raw, TILE_MOVEMENT, Warehouse.at(spark, output_dir))
 
 
 def region_reference_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the name and position of each polygon."""
-    return Warehouse.at(spark, output_dir).replace("ref_adm", Inputs(spark, data_dir).regions())
+    return Warehouse.at(spark, output_dir).replace(ingest.REGIONS_TABLE, RawInputs(spark, data_dir).regions())
 
 
 def tile_reference_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the position of each map tile."""
-    return Warehouse.at(spark, output_dir).replace("ref_tile", Inputs(spark, data_dir).tiles())
+    return Warehouse.at(spark, output_dir).replace(ingest.TILES_TABLE, RawInputs(spark, data_dir).tiles())
 
 
 def upsert_movement_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly delivered files into the stored movement table, which the raw rows start if it is new."""
-    inputs, table = Inputs(spark, data_dir), merge.current_movement(Warehouse.at(spark, output_dir))
+    inputs, table = RawInputs(spark, data_dir), merge.current_movement(Warehouse.at(spark, output_dir))
     if not table.is_created():
         merge.store_movement(inputs.cleaned(MOVEMENT, carry=ARRIVAL_ORDER), table)
     return merge.merge_movement(inputs.files(), table)
@@ -105,7 +116,7 @@ def upsert_movement_deliveries(spark: SparkSession, data_dir: str, output_dir: s
 
 def merge_health_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a new publication into the stored health series, and show which values it revised."""
-    inputs, table = Inputs(spark, data_dir), merge.current_health(Warehouse.at(spark, output_dir))
+    inputs, table = RawInputs(spark, data_dir), merge.current_health(Warehouse.at(spark, output_dir))
     if not table.is_created():
         merge.store_health(inputs.health(carry=ARRIVAL_ORDER), table)
     return merge.merge_health(inputs.files(), inputs.allow_list(), table)
@@ -118,7 +129,7 @@ def refresh_changed_flow_days(
 
     A table that does not exist yet is first built from the rows delivered before that moment.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
+    inputs, warehouse = RawInputs(spark, data_dir), Warehouse.at(spark, output_dir)
     raw, lookup = inputs.rows(MOVEMENT), inputs.lookup()
     if not warehouse.is_complete(refresh.DAILY_TABLE):
         refresh.rebuild_daily_flows(raw.where(~refresh.delivered_since(since)), lookup, warehouse)
@@ -128,4 +139,4 @@ def refresh_changed_flow_days(
 
 def export_daily_transfer_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each day's matrix of movement probabilities to a folder of its own, with a manifest."""
-    return export.export_transfer_matrices(Inputs(spark, data_dir).flows(), Warehouse.at(spark, output_dir))
+    return export.export_transfer_matrices(inputs_at(spark, data_dir).flows(), Warehouse.at(spark, output_dir))

@@ -11,9 +11,11 @@ from itinera.operators.cleaning import expected_health_files
 from itinera.operators.csv_lines import ITEM, checked_lines
 from itinera.operators.joins import with_group_totals
 from itinera.session import materialize
-from itinera.sources.archives import CSV, OTHER, ZIP
 from itinera.sources.datasets import DATASETS, HEALTH, MOBILITY_DATASETS, Dataset
 from itinera.sources.deliveries import DeliveredFiles, file_verdict
+from itinera.sources.unpacking import CSV, OTHER, ZIP
+
+INVENTORY_TABLE = "delivery_files"
 
 
 def inventory(files: DeliveredFiles, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -64,3 +66,13 @@ def health_file_problems(files: DeliveredFiles, allow_list: DataFrame, dataset:
     )
     compared = expected_health_files(allow_list).join(delivered, ["province", "indicator"], "full")
     return compared.select("province", "indicator", problem.alias("problem")).dropna(subset="problem")
+
+
+def audits(files: DeliveredFiles, allow_list: DataFrame, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
+    """Every audit that applies to some datasets' files, by the name of its table."""
+    found = {INVENTORY_TABLE: inventory(files, datasets), "delivery_duplicates": duplicates(files)}
+    if mobility := [dataset for dataset in datasets if dataset.table != HEALTH.table]:
+        found["delivery_csv_checks"] = validate_csvs(files, mobility)
+    if health := [dataset for dataset in datasets if dataset.table == HEALTH.table]:
+        found["delivery_health_problems"] = health_file_problems(files, allow_list, *health)
+    return found

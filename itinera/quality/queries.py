@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itinera.plans.inputs import Inputs
+from itinera.plans.inputs import RawInputs, inputs_at
 from itinera.quality import files, mapping, rows
 from itinera.sources.datasets import ARRIVAL_ORDER, DATASETS, MOVEMENT, POPULATION
 from itinera.sources.warehouse import Warehouse
@@ -10,28 +10,28 @@ from itinera.sources.warehouse import Warehouse
 
 def duplicate_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all copies of files that were delivered more than once, loose or inside archives."""
-    return files.duplicates(Inputs(spark, data_dir).files())
+    return files.duplicates(RawInputs(spark, data_dir).files())
 
 
 def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivered file and archive member: what a load reads, and why it skips the rest."""
-    return files.inventory(Inputs(spark, data_dir).files())
+    return files.inventory(RawInputs(spark, data_dir).files())
 
 
 def csv_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each mobility CSV before loading it: its header, absent columns and bad lines."""
-    return files.validate_csvs(Inputs(spark, data_dir).files())
+    return files.validate_csvs(RawInputs(spark, data_dir).files())
 
 
 def missing_health_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the delivered health files with those that the allow-list calls for."""
-    inputs = Inputs(spark, data_dir)
+    inputs = RawInputs(spark, data_dir)
     return files.health_file_problems(inputs.files(), inputs.allow_list())
 
 
 def rejected_row_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the raw rows that cleaning keeps and drops, by reason, and quarantine the malformed ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = RawInputs(spark, data_dir)
     outcomes = rows.row_outcomes({dataset: inputs.rows(dataset) for dataset in DATASETS}, inputs.allow_list())
     warehouse = Warehouse.at(spark, output_dir)
     warehouse.report("raw_rows_quarantine", rows.malformed_rows(outcomes), "rows are not well-formed")
@@ -40,34 +40,34 @@ def rejected_row_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def unmapped_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the polygon ids and names that the province mapping drops, with the volume lost."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return mapping.unmapped_keys(inputs.cleaned(MOVEMENT), inputs.cleaned(POPULATION), inputs.health(), inputs.lookup())
 
 
 def suggest_alias_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a province for each name that the lookup misses through case, accents, blanks or a slip."""
-    inputs = Inputs(spark, data_dir)
+    inputs = RawInputs(spark, data_dir)
     return mapping.alias_suggestions(inputs.rows(POPULATION), inputs.lookup())
 
 
 def lookup_alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the entries of the lookup and the allow-list that would double or lose data."""
-    inputs = Inputs(spark, data_dir)
+    inputs = RawInputs(spark, data_dir)
     return mapping.alias_conflicts(inputs.lookup(), inputs.allow_list())
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movement records that were delivered more than once, and how much they inflate the sums."""
-    return rows.repeated_keys(Inputs(spark, data_dir).cleaned(MOVEMENT, carry=ARRIVAL_ORDER))
+    return rows.repeated_keys(RawInputs(spark, data_dir).cleaned(MOVEMENT, carry=ARRIVAL_ORDER))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of time slots in which a province reported no population."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return rows.silent_stretches(inputs.cleaned(POPULATION), inputs.lookup())
 
 
 def flow_mass_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each day's raw movement with the province flows: what is lost, doubled and rounded."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs_at(spark, data_dir)
     return rows.mass_balance(inputs.cleaned(MOVEMENT), inputs.lookup())

@@ -16,10 +16,16 @@ T = TypeVar("T")
 
 # Jobs give the same results under any settings; these make them fast and safe against hot keys.
 RECOMMENDED_SETTINGS = {
+    # Split the partitions of hot keys in joins, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw text compresses so well that even a small Parquet file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Let repeated steps and streaming batches reuse the code that was compiled for earlier ones.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -40,6 +40,11 @@ class Dataset:
         time = (self.time_field,) if self.time_field else ()
         return (*country, *time, *self.keys, *self.measures)
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """All columns of a CSV that some job reads."""
+        return (*self.needed_columns, *self.attributes)
+
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns of the typed table."""
@@ -54,7 +59,7 @@ class Dataset:
     @property
     def raw_schema(self) -> str:
         """The schema of the table of untyped rows."""
-        fields = ", ".join(f"{name} string" for name in (*self.needed_columns, *self.attributes))
+        fields = ", ".join(f"{name} string" for name in self.fields)
         return f"file_name string, line_no bigint, delivered_at timestamp_ntz, {fields}"
 
 

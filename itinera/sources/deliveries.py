@@ -8,17 +8,17 @@ tasks, and so are the few files whose names Spark's sources hide or cannot open.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera.functions.csv_text import blank_first_line, first_line
 from itinera.functions.file_names import base_name, is_health_file, parent_folder
 from itinera.functions.periods import utc_wall_time
-from itinera.sources import archives, filesystem, large_text
-from itinera.sources.archives import CSV, OTHER, ZIP
+from itinera.sources import filesystem, large_text, unpacking
+from itinera.sources.unpacking import CSV, OTHER, ZIP
 from itinera.sources.datasets import DATASETS, HEALTH, Dataset
 
 WRONG_FOLDER = "wrong_folder"
@@ -90,12 +90,9 @@ class DeliveredFiles:
         The files that ``verdict`` calls ``zip`` are opened. ``digests`` adds ``content_md5``.
         """
         verdict = file_verdict(DATASETS) if verdict is None else verdict
-        loose, zipped = self._loose_and_zipped(verdict)
-        if digests:
-            loose = loose.withColumn("content_md5", F.md5("file_bytes"))
-        items = loose.drop("file_bytes").unionByName(archives.list_items(zipped, digests))
+        items = unpacking.list_items(self._whole_with(verdict), digests)
         if self.unread:
-            items = items.unionByName(archives.list_items(self._in_parts(self.unread, verdict), digests))
+            items = items.unionByName(unpacking.list_items(self._in_parts(self.unread, verdict), digests))
         return items
 
     def lines(self, dataset: Dataset, per_item: Callable[[DataFrame], DataFrame] = lambda items: items) -> DataFrame:
@@ -109,7 +106,7 @@ class DeliveredFiles:
         readable = F.col("verdict") == CSV
         text = F.when(readable, F.col("text")).otherwise("")
         lines = (
-            per_item(self._blocks(dataset, verdict))
+            per_item(self._blocks(verdict))
             .select("*", F.posexplode(F.split(text, "\n")).alias("position", "line"))
             .withColumn("line_no", F.coalesce("first_line_no", F.lit(1)) + F.col("position"))
             .drop("text", "first_line_no", "position")
@@ -122,23 +119,15 @@ class DeliveredFiles:
             "line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
         )
 
-    def _loose_and_zipped(self, verdict: Column) -> tuple[DataFrame, DataFrame]:
-        files = self.whole.withColumns({"n_bytes": F.octet_length("file_bytes").cast("bigint"), "verdict": verdict})
-        is_zip = F.col("verdict") == ZIP
-        return files.where(~is_zip).withColumn("member", F.lit("")), files.where(is_zip)
-
-    def _blocks(self, dataset: Dataset, verdict: Column) -> DataFrame:
-        loose, zipped = self._loose_and_zipped(verdict)
-        text = F.when(F.col("verdict") == CSV, F.col("file_bytes").cast("string"))
-        blocks = loose.withColumns(
-            {"header_line": first_line(text), "first_line_no": F.lit(1).cast("bigint"), "text": blank_first_line(text)}
-        ).drop("file_bytes")
-        if dataset.table != HEALTH.table:
-            blocks = blocks.unionByName(archives.read_blocks(zipped))
+    def _whole_with(self, verdict: Column) -> DataFrame:
+        return self.whole.withColumns({"n_bytes": F.octet_length("file_bytes"), "verdict": verdict})
+
+    def _blocks(self, verdict: Column) -> DataFrame:
+        blocks = unpacking.read_blocks(self._whole_with(verdict))
         if in_place := [file for file in self.unread if not file.splittable]:
-            block_bytes = min(archives.BLOCK_BYTES, self.part_bytes)
+            block_bytes = min(unpacking.BLOCK_BYTES, self.part_bytes)
             # One member can dwarf the rest, so its blocks are dealt out before they are parsed.
-            dealt = archives.read_blocks(self._in_parts(in_place, verdict), block_bytes).hint("rebalance")
+            dealt = unpacking.read_blocks(self._in_parts(in_place, verdict), block_bytes).hint("rebalance")
             blocks = blocks.unionByName(dealt)
         return blocks
 
@@ -220,6 +209,12 @@ class DeliveryFolder:
             whole = whole.coalesce(max(n_tasks, self.spark.sparkContext.defaultParallelism))
         return DeliveredFiles(whole, unread, self.whole_file_bytes)
 
+    def all_files(self, datasets: Sequence[Dataset] = DATASETS) -> DeliveredFiles:
+        """The files under the folders of several datasets."""
+        parts = [self.files(dataset) for dataset in datasets]
+        whole = reduce(DataFrame.union, [part.whole for part in parts])
+        return DeliveredFiles(whole, [file for part in parts for file in part.unread], self.whole_file_bytes)
+
     def watch(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
         """A stream of the ``name`` of each file that appears under a dataset's folder, unless it is hidden."""
         folder = self.path(dataset)

@@ -7,6 +7,7 @@ from itinera.functions.fields import text_or_null
 from itinera.sources.filesystem import literal
 
 LOOKUP_TABLE = "province_lookup"
+ALLOW_LIST_TABLE = "province_allow_list"
 LOOKUP_COLUMNS = ("fb_province_id", "fb_province_name", "iss_province_name", "province_id")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from itinera.sources.datasets import Dataset
 from itinera.sources.deliveries import ANY_AGE, DeliveredFiles
 from itinera.sources.filesystem import as_glob, literal
-from itinera.sources.lookups import LOOKUP_COLUMNS, LOOKUP_TABLE
+from itinera.sources.lookups import ALLOW_LIST_TABLE, LOOKUP_COLUMNS, LOOKUP_TABLE
 
 LOOKUP_SCHEMA = ", ".join(f"{name} string" for name in LOOKUP_COLUMNS)
 ALLOW_LIST_SCHEMA = "name_list string"
@@ -37,7 +37,7 @@ class RawTables:
 
     def allow_list(self) -> DataFrame:
         """Comma-separated names of the provinces whose health series are loaded."""
-        return self._read("province_allow_list", ALLOW_LIST_SCHEMA)
+        return self._read(ALLOW_LIST_TABLE, ALLOW_LIST_SCHEMA)
 
     def files(self) -> DeliveredFiles:
         """Delivered files that have not been opened yet."""

@@ -1,6 +1,6 @@
-"""Unpacking of zip archives inside tasks, the one step of a load that Spark has no source for.
+"""Opening delivered files inside tasks, since Spark has no source for zip archives.
 
-Python only inflates members and cuts them into blocks of whole lines, so its memory does not grow
+Python only inflates members and cuts CSVs into blocks of whole lines, so its memory does not grow
 with a member. Splitting, checking and typing the lines is left to the JVM.
 """
 

@@ -1,8 +1,9 @@
 """The folder of Parquet tables that the jobs write."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,11 @@ from itinera.sources import filesystem
 log = logging.getLogger(__name__)
 
 
+def _in_few_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, while a large partition is still written by many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Table ``name`` is the plain Parquet folder ``{folder}/{name}``. Nothing else in it is touched."""
@@ -35,8 +41,7 @@ class Warehouse:
 
     def require_sole_writer(self, table: str, writer: str) -> None:
         """Refuse to append to a table filled by another kind of load, which would double its rows."""
-        entries = filesystem.names_in(self.spark, self.path(table))
-        if any(not entry.startswith(("_", ".", f"batch={writer}-")) for entry in entries):
+        if any(not entry.startswith(f"batch={writer}-") for entry in self._visible(self.path(table))):
             raise ValueError(f"{self.path(table)} was filled by another kind of load; use a new warehouse.")
 
     def path(self, table: str) -> str:
@@ -44,8 +49,8 @@ class Warehouse:
         return f"{self.folder}/{table}" + (f"/batch={self.batch}" if self.batch else "")
 
     def tables(self) -> list[str]:
-        """The tables' names. Folders that start with ``_`` hold the jobs' own state."""
-        return [name for name in filesystem.names_in(self.spark, self.folder) if not name.startswith(("_", "."))]
+        """The tables that have files. Folders that start with ``_`` hold the jobs' own state."""
+        return [name for name in self._visible(self.folder) if self._visible(self.path(name))]
 
     def exists(self, table: str) -> bool:
         """Whether a table's folder is there."""
@@ -64,9 +69,19 @@ class Warehouse:
         reader = self.spark.read.schema(schema)
         return reader.parquet(path).select(*schema.names) if self.exists(table) else reader.parquet().limit(0)
 
+    def read_dates(self, table: str, schema: str, dates: Iterable[date]) -> DataFrame:
+        """Some dates of a table that is partitioned by ``date`` first, without listing its other dates."""
+        folder = self.path(table)
+        stored = {f"date={day}" for day in dates}.intersection(self._visible(folder))
+        reader = self.spark.read.schema(schema)
+        if not stored:
+            return reader.parquet().limit(0)
+        paths = [filesystem.literal(f"{folder}/{partition}") for partition in sorted(stored)]
+        return reader.option("basePath", folder).parquet(*paths)
+
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table."""
-        self._write(table, rows, partition_by, "static")
+        self._write(table, _in_few_files(rows, partition_by), partition_by, "static")
         # A cluster may have switched off Spark's own mark, which is_complete relies on.
         filesystem.touch(self.spark, f"{self.path(table)}/_SUCCESS")
 
@@ -82,7 +97,18 @@ class Warehouse:
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
-        self._write(table, rows, partition_by, "dynamic")
+        self._write(table, _in_few_files(rows, partition_by), partition_by, "dynamic")
+
+    def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> list[date]:
+        """Add rows to a table that is partitioned by ``date`` and ``batch``, and name their dates.
+
+        A batch that is repeated replaces its own partitions, so its rows count once.
+        """
+        seen = Observation()
+        batch = _in_few_files(rows, ["date"]).withColumn("batch", F.lit(batch_id))
+        observed = batch.observe(seen, F.collect_set(F.col("date").cast("string")).alias("dates"))
+        self._write(table, observed, ["date", "batch"], "dynamic")
+        return sorted(map(date.fromisoformat, seen.get["dates"]))
 
     def report(self, table: str, findings: DataFrame, what: str) -> None:
         """Store what a job found wrong, and warn if there is anything."""
@@ -91,9 +117,9 @@ class Warehouse:
         if counted.get["n"]:
             log.warning("%d %s; see %s", counted.get["n"], what, self.path(table))
 
+    def _visible(self, folder: str) -> list[str]:
+        return [name for name in filesystem.names_in(self.spark, folder) if not name.startswith(("_", "."))]
+
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> None:
-        if partition_by:
-            # Few files per partition, yet a large partition is still written by many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path(table), partitionBy=list(partition_by) or None)

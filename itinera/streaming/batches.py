@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from itinera.operators.flows import by_date
 from itinera.operators.provinces import round_measures, sums
-from itinera.sources.merged import MergedTable
 from itinera.sources.warehouse import Warehouse
 
 
@@ -32,7 +31,7 @@ def start(
 
 @dataclass(frozen=True)
 class SlotSums:
-    """Unrounded sums per time and key. Rounding must wait until a slot's late rows have been added."""
+    """Unrounded sums per time and key, one set per batch. Rounding must wait for a slot's late rows."""
 
     warehouse: Warehouse
     name: str
@@ -40,20 +39,18 @@ class SlotSums:
     measures: Sequence[str]
 
     def add(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Add a batch's rows, unless they were added before, and name the dates that they touch."""
-        keys = ["date_time", *self.keys]
-
-        def combine(stored: DataFrame, update: DataFrame) -> DataFrame:
-            return sums(stored.unionByName(update), ["date", *keys], self.measures)
-
-        return self._table.merge(sums(rows, keys, self.measures).select("*", by_date()), combine, batch_id)
+        """Store a batch's sums, and name the dates that they touch."""
+        return self.warehouse.append_batch(self._table, self._sums(rows).select("*", by_date()), batch_id)
 
     def rounded(self, dates: Collection[date]) -> DataFrame:
         """The whole-number totals of some dates, over all batches so far."""
-        return round_measures(self._table.read(dates).drop("date"), self.measures)
+        columns = [*(f"{key} string" for key in self.keys), *(f"{name} double" for name in self.measures)]
+        stored = self.warehouse.read_dates(self._table, ", ".join(["date_time timestamp_ntz", *columns]), dates)
+        return round_measures(self._sums(stored), self.measures)
 
     @property
-    def _table(self) -> MergedTable:
-        columns = [*(f"{key} string" for key in self.keys), *(f"{name} double" for name in self.measures)]
-        schema = ", ".join(["date date", "date_time timestamp_ntz", *columns])
-        return MergedTable(self.warehouse, f"{self.name}_sums", schema, "date")
+    def _table(self) -> str:
+        return f"_slot_sums/{self.name}"
+
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        return sums(rows, ["date_time", *self.keys], self.measures)

@@ -83,11 +83,10 @@ def append_distinct_records(raw: DataFrame, warehouse: Warehouse, every: str | N
         records = batch.distinct().select("*", flows.by_date()).persist()
         try:
             dates = [row.date for row in records.select("date").distinct().collect()]
-            stored = warehouse.read(DISTINCT_RECORDS, f"{MOVEMENT.schema}, date date, batch bigint")
-            earlier = stored.where(F.col("date").isin(dates) & (F.col("batch") < batch_id))
+            stored = warehouse.read_dates(DISTINCT_RECORDS, f"{MOVEMENT.schema}, batch bigint", dates)
+            earlier = stored.where(F.col("batch") < batch_id)
             is_copy = [records[name].eqNullSafe(earlier[name]) for name in MOVEMENT.columns]
-            unseen = records.join(earlier, is_copy, "left_anti").withColumn("batch", F.lit(batch_id))
-            warehouse.replace_partitions(DISTINCT_RECORDS, unseen, ["date", "batch"])
+            warehouse.append_batch(DISTINCT_RECORDS, records.join(earlier, is_copy, "left_anti"), batch_id)
         finally:
             records.unpersist()
 

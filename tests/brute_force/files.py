@@ -77,7 +77,7 @@ def header_and_lines(item: Item) -> tuple[list[str], list[list[str]]]:
     return (lines[0], lines[1:]) if lines else ([], [])
 
 
-def _number(text: str) -> float | None:
+def number(text: str) -> float | None:
     if text and not (re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?", text) and abs(float(text)) < 1e9):
         raise ValueError(text)
     return float(np.float32(text)) if text else None
@@ -98,7 +98,7 @@ def checked_lines(item: Item, dataset: Dataset) -> Iterator[Line]:
             typed = (
                 _time(time, "%Y-%m-%d" if dataset.daily else "%Y-%m-%d %H:%M"),
                 *[fields[key] or None for key in dataset.keys],
-                *[_number(fields[measure]) for measure in dataset.measures],
+                *[number(fields[measure]) for measure in dataset.measures],
             )
         except ValueError:
             yield Line(None, False)

@@ -161,20 +161,20 @@ class _Provider:
 
     def rows(self, dataset: Dataset, records: Iterable[dict]) -> list[tuple]:
         """The records as delivered rows: some files come late, twice at once, or again with other values."""
-        rows, fields = [], (*dataset.needed_columns, *dataset.attributes)
+        rows = []
         for name, lines in _by_file(records).items():
             delay = timedelta(hours=self.random.choice([-1, 30, 30, 72, 400]), microseconds=self.random.choice([0, 5]))
             for hours in self.random.choice([[0]] * 12 + [[0, 0], [0, 50], [0, 99]]):
                 for line_no, line in enumerate(lines, 2):
                     line = line | ({dataset.main_measure: self.number(20)} if hours == 99 else {})
                     delivered_at = line["time"] + delay + timedelta(hours=hours)
-                    rows.append((name, line_no, delivered_at, *[line[field] for field in fields]))
+                    rows.append((name, line_no, delivered_at, *[line[field] for field in dataset.fields]))
         self.random.shuffle(rows)
         return rows
 
     def csv_bytes(self, dataset: Dataset, lines: Sequence[dict], without: str | None = None) -> bytes:
         """The records as a CSV with its own column order, quoting, line ends and ragged lines."""
-        header = [name for name in (*dataset.needed_columns, *dataset.attributes, "note, extra") if name != without]
+        header = [name for name in (*dataset.fields, "note, extra") if name != without]
         self.random.shuffle(header)
         text = io.StringIO(newline="")
         quoting, ending = self.random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), self.random.choice(["\n", "\r\n"])

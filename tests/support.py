@@ -4,9 +4,11 @@ import io
 import math
 import os
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -38,6 +40,35 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stopping(owner: type, method: str, before: str | None = None, after: str | None = None) -> AbstractContextManager:
+    """Make a job stop just before, or just after, a method has written a table."""
+    write = getattr(owner, method)
+
+    def write_or_stop(self, table, *arguments, **keywords):
+        result = None if table == before else write(self, table, *arguments, **keywords)
+        if table in (before, after):
+            raise Stop
+        return result
+
+    return mock.patch.object(owner, method, write_or_stop)
+
+
 def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
