@@ -1,7 +1,8 @@
-"""Every query that runs on a folder of raw tables, by name."""
+"""Every query that runs on a folder of tables, by name."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +12,14 @@ from itinera.quality import queries as quality
 from itinera.streaming import queries as streaming
 
 
-def queries() -> dict[str, Callable[..., DataFrame]]:
-    """The queries, each a function of a session and a folder. Those that store tables take ``output_dir``."""
+def queries(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules of queries, by default of all.
+
+    Each takes a session and a folder. Those that store tables also take ``output_dir``.
+    """
     return {
         name: member
-        for module in (plans, quality, analysis, streaming)
+        for module in modules or (plans, quality, analysis, streaming)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -18,6 +18,10 @@ from itinera.session import materialize, materialize_measured
 # Each phase ends when all the steps still open to it could add less modularity than this.
 NEGLIGIBLE_GAIN = 0.005
 _MAX_FRUITLESS_MOVES = 2
+# A group up to this degree is light: placing it wrongly costs next to nothing.
+_LIGHT_DEGREE = 0.005
+# The degree of the followers that one group takes on at a time. The others are weighed again afterwards.
+_FOLLOWER_DEGREE = 0.05
 
 
 def _chance(seed: int, *columns: Column | str) -> Column:
@@ -45,21 +49,24 @@ def _best_partners(edges: DataFrame, seed: int) -> DataFrame:
     return best.select("node", "choice.*", "open_gain")
 
 
-def _merges(best: DataFrame) -> DataFrame:
+def _merges(best: DataFrame, seed: int) -> DataFrame:
     """The labels after groups that chose each other have merged.
 
-    A light group may follow its partner into such a pair if its claim is nearly as good or it is
-    much the smaller. Without that, a hub would take on its satellites one at a time.
+    A group may follow its partner into such a pair if it is much the smaller, or if it is light and
+    its claim is nearly as good. Without that, a hub would take on its satellites one at a time.
     """
     theirs = best.select(F.col("node").alias("partner"), F.struct("partner", "score", "degree").alias("their"))
     choices = join_hot(best, theirs, ["partner"])
     is_mutual = (F.col("their.partner") == F.col("node")) & (F.col("score") > 0)
-    pairs = choices.where(is_mutual).select("partner", F.least("node", "partner").alias("pair"))
-    degree = F.col("degree")
-    has_claim = (F.col("score") >= 0.85 * F.col("their.score")) | (10 * degree <= F.col("their.degree"))
-    follows = (F.col("score") > 0) & (degree <= 0.005) & has_claim
-    label = F.coalesce(F.when(is_mutual | follows, F.col("pair")), "node")
-    return join_hot(choices, pairs, ["partner"], "left").select("node", label.alias("label"))
+    degree, score = F.col("degree"), F.col("score")
+    is_close_second = (degree <= _LIGHT_DEGREE) & (score >= 0.85 * F.col("their.score"))
+    has_claim = (score > 0) & (is_close_second | (10 * degree <= F.col("their.degree")))
+    pairs = choices.groupBy("partner").agg(
+        F.bool_or(is_mutual).alias("is_paired"), sum_where(has_claim & ~is_mutual, degree).alias("claimed")
+    )
+    follows = F.col("is_paired") & has_claim & (_chance(seed, "node") * F.col("claimed") < _FOLLOWER_DEGREE)
+    label = F.when(is_mutual | follows, F.least("partner", "their.partner")).otherwise(F.col("node"))
+    return join_hot(choices, pairs, ["partner"]).select("node", label.alias("label"))
 
 
 def _agglomerate(edges: DataFrame) -> list[DataFrame]:
@@ -68,7 +75,7 @@ def _agglomerate(edges: DataFrame) -> list[DataFrame]:
         best, open_to = materialize_measured(_best_partners(edges, seed), gain=F.sum("open_gain"))
         if (open_to["gain"] or 0) < NEGLIGIBLE_GAIN:
             return levels
-        levels.append(materialize(_merges(best)))
+        levels.append(materialize(_merges(best, seed)))
         edges = materialize(sums(relabel(edges, levels[-1], "src", "dst"), ["src", "dst"], ["weight"]))
 
 

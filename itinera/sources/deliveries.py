@@ -149,7 +149,7 @@ class DeliveredFiles:
     ) -> DataFrame:
         text = large_text.read_splits(self.whole.sparkSession, [file.location for file in files])
         splits = text.splits.join(self._described(files, verdict), "location").drop("location")
-        return text.numbered_lines(per_item(splits))
+        return text.numbered_lines(per_item(splits.withColumn("member", F.lit(""))))
 
 
 @dataclass(frozen=True)
@@ -174,8 +174,7 @@ class DeliveryFolder:
 
     def listing(self, dataset: Dataset) -> DataFrame:
         """The ``file_path`` of everything directly in a dataset's folder, empty files included."""
-        paths = [f"{dataset.folder}/{name}" for name in filesystem.names_in(self.spark, self.path(dataset))]
-        return self.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+        return self._file_paths(dataset, filesystem.names_in(self.spark, self.path(dataset)))
 
     def hidden_names(self, dataset: Dataset) -> list[str]:
         """The names directly in a dataset's folder that Spark's sources pass over."""
@@ -189,16 +188,7 @@ class DeliveryFolder:
             names, paths = filesystem.names_in(self.spark, folder), [folder] if size.n_files else []
         else:
             paths = [f"{folder}/{name}" for name in names if not _is_awkward(name)]
-        reader = self.spark.read.format("binaryFile").schema(_SCAN_SCHEMA).option("recursiveFileLookup", True)
-        scan = reader.load([filesystem.literal(path) for path in paths])
-        scan = scan.where(~F.col("_metadata.file_name").contains(":")).select(
-            F.concat(F.lit(f"{dataset.folder}/"), _name_under(folder)).alias("file_path"),
-            F.col("path").alias("location"),
-            F.col("length").alias("n_bytes"),
-            utc_wall_time("modificationTime").alias("delivered_at"),
-            F.col("content").alias("file_bytes"),
-        )
-        is_large = F.col("n_bytes") > self.whole_file_bytes
+        scan, is_large = self._scan(dataset, paths), F.col("n_bytes") > self.whole_file_bytes
         unread = [self._unread(dataset, name) for name in names if _is_awkward(name) and self.is_file(dataset, name)]
         if size.n_bytes > self.whole_file_bytes:
             unread += [UnreadFile(*row) for row in scan.where(is_large).select(*UnreadFile._fields).collect()]
@@ -207,7 +197,8 @@ class DeliveryFolder:
             # By default Spark budgets 4 MB for opening a file, which makes far too many tasks of tiny ones.
             n_tasks = size.n_files // _FILES_PER_TASK + size.n_bytes // self.whole_file_bytes
             whole = whole.coalesce(max(n_tasks, self.spark.sparkContext.defaultParallelism))
-        return DeliveredFiles(whole, unread, self.whole_file_bytes)
+        empty = self._empty_files(dataset, [name for name in names if not _is_awkward(name)], scan)
+        return DeliveredFiles(whole.unionByName(empty, allowMissingColumns=True), unread, self.whole_file_bytes)
 
     def all_files(self, datasets: Sequence[Dataset] = DATASETS) -> DeliveredFiles:
         """The files under the folders of several datasets."""
@@ -223,6 +214,28 @@ class DeliveryFolder:
         )
         return reader.load(filesystem.as_glob(folder)).select(_name_under(folder).alias("name"))
 
+    def _file_paths(self, dataset: Dataset, names: Sequence[str]) -> DataFrame:
+        paths = pa.array([f"{dataset.folder}/{name}" for name in names], pa.string())
+        return self.spark.createDataFrame(pa.table({"file_path": paths}))
+
+    def _scan(self, dataset: Dataset, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").schema(_SCAN_SCHEMA).option("recursiveFileLookup", True)
+        scan = reader.load([filesystem.literal(path) for path in paths])
+        return scan.where(~F.col("_metadata.file_name").contains(":")).select(
+            F.concat(F.lit(f"{dataset.folder}/"), _name_under(self.path(dataset))).alias("file_path"),
+            F.col("path").alias("location"),
+            F.col("length").alias("n_bytes"),
+            utc_wall_time("modificationTime").alias("delivered_at"),
+            F.col("content").alias("file_bytes"),
+        )
+
+    def _empty_files(self, dataset: Dataset, names: Sequence[str], scan: DataFrame) -> DataFrame:
+        """The names under which the scan finds nothing. Spark passes over empty files, but reports need them."""
+        entry = F.substring_index("file_path", "/", dataset.folder.count("/") + 2)
+        found = scan.select(F.explode(F.array("file_path", entry)).alias("file_path"))
+        empty = self._file_paths(dataset, names).join(found, "file_path", "left_anti")
+        return empty.hint("rebalance").withColumn("file_bytes", F.lit(b""))
+
     def _unread(self, dataset: Dataset, name: str) -> UnreadFile:
         location = f"{self.path(dataset)}/{name}"
         return UnreadFile(f"{dataset.folder}/{name}", location, *filesystem.size_and_time(self.spark, location))

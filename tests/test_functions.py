@@ -1,7 +1,6 @@
 """The column expressions, on the values that are easiest to get wrong."""
 
 import csv
-import random
 from collections.abc import Callable
 from datetime import datetime
 from fractions import Fraction

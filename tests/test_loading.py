@@ -53,6 +53,7 @@ def test_a_load_accounts_for_every_line_and_file(delivery, root, warehouse):
         "cut.zip": damaged[:-9],
         "narrow.csv": b"country,date_time,n_crisis,n_baseline\nIT,2024-02-05 08:00,1,1",
         "notes.txt": b"x",
+        "void.csv": b"",
         "old/a.csv": movement_csv(8),
     }
     write_tree(root / MOVEMENT.folder, files)
@@ -70,6 +71,7 @@ def test_a_load_accounts_for_every_line_and_file(delivery, root, warehouse):
             ("cut.zip", "", "unreadable_zip"),
             ("narrow.csv", "", "absent_columns"),
             ("notes.txt", "", "other"),
+            ("void.csv", "", "empty"),
             ("old/a.csv", "", "wrong_folder"),
         ],
     )
