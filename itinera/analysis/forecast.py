@@ -45,7 +45,8 @@ def _features(history: DataFrame) -> DataFrame:
     steps = logs.withColumn("step", (F.col("log_cases") - _before("log_cases", 2)) / 2)
     trends = steps.withColumn("trend", F.coalesce(_recent_median("step", 5), F.lit(0.0)))
     carried_forward = F.array(*[_before("log_cases", age) + age * F.col("trend") for age in range(3)])
-    later = F.when(F.isnotnull("log_cases"), F.struct(F.col("date").alias("later"), F.col("log_cases").alias("outcome")))
+    outcome = F.struct(F.col("date").alias("later"), F.col("log_cases").alias("outcome"))
+    later = F.when(F.isnotnull("log_cases"), outcome)
     province = calendar(["province_id"])
     features = trends.withColumns(
         {

@@ -30,15 +30,22 @@ def _t_quantile_95(degrees: Column) -> Column:
     return z + sum(term * F.pow(inverse, power) for power, term in enumerate(terms, 1))
 
 
-def _week_of_travel(days_before: int) -> Column:
-    return F.avg("mobility_ratio").over(calendar(["province_id"]).rangeBetween(-days_before - 6, -days_before))
+def _panel(flows: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per date and province, the ``cases`` and the mean mobility ratio of the week up to it as ``travel``."""
+    days = side_by_side(daily_cases(cases), mobility_ratios(flows).select(*PROVINCE_DAY, "mobility_ratio"))
+    travel = F.avg("mobility_ratio").over(calendar(["province_id"]).rangeBetween(-6, 0))
+    return days.select(*PROVINCE_DAY, "cases", travel.alias("travel"))
+
+
+def _before(name: str, days: int) -> Column:
+    return days_apart(name, -days, ["province_id"])
 
 
 def _weekly_changes(panel: DataFrame, lags: Sequence[int]) -> DataFrame:
     """Per province, date and lag: the change in travel ``x``, that in daily growth ``y``, and its precision."""
-    now, last_week, week_before = (positive(days_apart("cases", -days, ["province_id"])) for days in (0, 7, 14))
+    now, last_week, week_before = (positive(_before("cases", days)) for days in (0, 7, 14))
     per_lag = [
-        F.struct(F.lit(lag).alias("lag_days"), (_week_of_travel(lag) - _week_of_travel(lag + 7)).alias("x"))
+        F.struct(F.lit(lag).alias("lag_days"), (_before("travel", lag) - _before("travel", lag + 7)).alias("x"))
         for lag in lags
     ]
     changes = panel.select(
@@ -52,28 +59,18 @@ def _weekly_changes(panel: DataFrame, lags: Sequence[int]) -> DataFrame:
 
 def _typical_fall(panel: DataFrame, population: DataFrame) -> float | None:
     """How far below usual travel was in each province's quietest week, averaged over the residents."""
-    weeks = panel.withColumn("fall", 1 - _week_of_travel(0)).groupBy("province_id").agg(F.max("fall").alias("fall"))
+    weeks = panel.groupBy("province_id").agg((1 - F.min("travel")).alias("fall"))
     residents = population.groupBy("province_id").agg(positive(F.avg(F.coalesce("n_baseline", "n_crisis"))).alias("n"))
     known = weeks.join(residents, "province_id").dropna()
     return known.select(ratio(F.sum(F.col("fall") * F.col("n")), F.sum("n"))).first()[0]
 
 
-def lockdown_effect(
-    flows: DataFrame, population: DataFrame, cases: DataFrame, lags: Sequence[int] = (3, 5, 7, 10, 14)
-) -> DataFrame:
-    """One row per assumed delay between travel and reported cases.
-
-    ``effect`` is the daily growth rate of cases that usual travel adds over none at all, with a
-    ``std_error`` clustered by province. ``growth_reduction`` is that times the actual ``travel_fall``,
-    with its 95% interval. ``r_squared`` shows which delay fits best.
-    """
-    panel = materialize(side_by_side(daily_cases(cases), mobility_ratios(flows).select(*PROVINCE_DAY, "mobility_ratio")))
+def _fits(changes: DataFrame) -> DataFrame:
+    """Per lag, the weighted slope of ``y`` on ``x`` within dates, with its error clustered by province."""
     weight = F.col("weight")
     means = {f"mean_{name}": F.sum(weight * F.col(name)) / F.sum(weight) for name in "xy"}
     x, y = (F.col(name) - F.col(f"mean_{name}") for name in "xy")
-    provinces = with_group_totals(_weekly_changes(panel, lags), ["lag_days", "date"], **means).groupBy(
-        "lag_days", "province_id"
-    ).agg(
+    provinces = with_group_totals(changes, ["lag_days", "date"], **means).groupBy("lag_days", "province_id").agg(
         F.count("*").alias("n"),
         F.sum(weight * x * x).alias("xx"),
         F.sum(weight * x * y).alias("xy"),
@@ -82,18 +79,31 @@ def lockdown_effect(
     xx, xy, n_provinces = F.col("xx"), F.col("xy"), F.count("*")
     variation = F.when(F.sum(xx) > 1e-12, F.sum(xx))
     effect = F.sum(xy) / variation
+    # The sum over provinces of (xy - effect * xx) squared, expanded so that one aggregation gives it.
     scatter = F.abs(F.sum(xy * xy) - 2 * effect * F.sum(xx * xy) + effect * effect * F.sum(xx * xx))
-    fits = provinces.groupBy("lag_days").agg(
+    return provinces.groupBy("lag_days").agg(
         n_provinces.alias("n_provinces"),
         F.sum("n").alias("n_observations"),
         effect.alias("effect"),
         (F.sqrt(scatter * ratio(n_provinces, n_provinces - 1)) / variation).alias("std_error"),
         ratio(effect * F.sum(xy), F.sum("yy")).alias("r_squared"),
     )
+
+
+def lockdown_effect(
+    flows: DataFrame, population: DataFrame, cases: DataFrame, lags: Sequence[int] = (3, 5, 7, 10, 14)
+) -> DataFrame:
+    """One row per assumed delay between travel and reported cases.
+
+    ``effect`` is the daily growth rate of cases that usual travel adds over none at all, with a
+    ``std_error`` clustered by province. ``growth_reduction`` is that times the actual ``travel_fall``,
+    with its 95% interval. ``r_squared`` shows which delay fits best.
+    """
+    panel = materialize(_panel(flows, cases))
     fall = F.lit(_typical_fall(panel, population)).cast("double")
     reduction = fall * F.col("effect")
     margin = F.abs(fall) * _t_quantile_95(F.col("n_provinces") - 1) * F.col("std_error")
-    return fits.withColumns(
+    return _fits(materialize(_weekly_changes(panel, lags))).withColumns(
         {
             "travel_fall": fall,
             "growth_reduction": reduction,

@@ -7,7 +7,7 @@ from itinera.functions.numeric import positive, ratio, sum_where
 from itinera.operators.flows import PAIR, by_date, by_week, daily_series, is_away, positive_totals
 from itinera.operators.joins import join_hot, with_group_totals
 from itinera.operators.provinces import FLOW_MEASURES, sums
-from itinera.operators.series import calendar, days_apart, with_run
+from itinera.operators.series import calendar, with_run
 from itinera.session import materialize
 
 

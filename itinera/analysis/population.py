@@ -99,4 +99,5 @@ def hotspots(tile_population: DataFrame) -> DataFrame:
         F.sum(crisis).alias("area_crisis"),
     )
     quadkey = F.lpad(F.conv(code.cast("string"), 10, 4), TILE_ZOOM, "0").alias("quadkey")
-    return areas.where(crisis > F.col("to_beat")).select("date_time", quadkey, "n_crisis", "n_neighbours", "area_crisis")
+    peaks = areas.where(crisis > F.col("to_beat"))
+    return peaks.select("date_time", quadkey, "n_crisis", "n_neighbours", "area_crisis")

@@ -39,7 +39,8 @@ def flow_quantiles(movement: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.percentile_approx(F.col("n_crisis").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("found"),
     )
-    return days.select("date", "n_rows", *[F.col("found")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
+    quantiles = [F.col("found")[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))]
+    return days.select("date", "n_rows", *quantiles)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: str, share: float, error: float) -> DataFrame:

@@ -48,9 +48,11 @@ presence_typed AS (
         CASE WHEN regexp_full_match(r.n_crisis, '-?\d+(\.\d+)?([eE][-+]?\d+)?')
             AND abs(TRY_CAST(r.n_crisis AS DOUBLE)) < 1e9 THEN TRY_CAST(r.n_crisis AS REAL) END AS n_crisis,
         CASE WHEN regexp_full_match(r.density_baseline, '-?\d+(\.\d+)?([eE][-+]?\d+)?')
-            AND abs(TRY_CAST(r.density_baseline AS DOUBLE)) < 1e9 THEN TRY_CAST(r.density_baseline AS REAL) END AS density_baseline,
+            AND abs(TRY_CAST(r.density_baseline AS DOUBLE)) < 1e9
+            THEN TRY_CAST(r.density_baseline AS REAL) END AS density_baseline,
         CASE WHEN regexp_full_match(r.density_crisis, '-?\d+(\.\d+)?([eE][-+]?\d+)?')
-            AND abs(TRY_CAST(r.density_crisis AS DOUBLE)) < 1e9 THEN TRY_CAST(r.density_crisis AS REAL) END AS density_crisis,
+            AND abs(TRY_CAST(r.density_crisis AS DOUBLE)) < 1e9
+            THEN TRY_CAST(r.density_crisis AS REAL) END AS density_crisis,
         coalesce(r.country = 'IT', false) AS in_scope,
         coalesce(r.n_crisis, '') <> '' AS has_measure,
         (coalesce(r.n_baseline, '') <> '')::INT + (coalesce(r.n_crisis, '') <> '')::INT
@@ -78,9 +80,11 @@ tile_presence_typed AS (
         CASE WHEN regexp_full_match(r.n_crisis, '-?\d+(\.\d+)?([eE][-+]?\d+)?')
             AND abs(TRY_CAST(r.n_crisis AS DOUBLE)) < 1e9 THEN TRY_CAST(r.n_crisis AS REAL) END AS n_crisis,
         CASE WHEN regexp_full_match(r.density_baseline, '-?\d+(\.\d+)?([eE][-+]?\d+)?')
-            AND abs(TRY_CAST(r.density_baseline AS DOUBLE)) < 1e9 THEN TRY_CAST(r.density_baseline AS REAL) END AS density_baseline,
+            AND abs(TRY_CAST(r.density_baseline AS DOUBLE)) < 1e9
+            THEN TRY_CAST(r.density_baseline AS REAL) END AS density_baseline,
         CASE WHEN regexp_full_match(r.density_crisis, '-?\d+(\.\d+)?([eE][-+]?\d+)?')
-            AND abs(TRY_CAST(r.density_crisis AS DOUBLE)) < 1e9 THEN TRY_CAST(r.density_crisis AS REAL) END AS density_crisis,
+            AND abs(TRY_CAST(r.density_crisis AS DOUBLE)) < 1e9
+            THEN TRY_CAST(r.density_crisis AS REAL) END AS density_crisis,
         coalesce(r.country = 'IT', false) AS in_scope,
         coalesce(r.n_crisis, '') <> '' AS has_measure,
         (coalesce(r.n_baseline, '') <> '')::INT + (coalesce(r.n_crisis, '') <> '')::INT
@@ -151,7 +155,8 @@ health_typed AS (
         CASE WHEN regexp_full_match(r.data, '\d{4}-\d{2}-\d{2}')
             THEN TRY_CAST(r.data AS TIMESTAMP) END AS date_time,
         CASE WHEN regexp_full_match(r.casi_media7gg, '-?\d+(\.\d+)?([eE][-+]?\d+)?')
-            AND abs(TRY_CAST(r.casi_media7gg AS DOUBLE)) < 1e9 THEN TRY_CAST(r.casi_media7gg AS REAL) END AS casi_media7gg,
+            AND abs(TRY_CAST(r.casi_media7gg AS DOUBLE)) < 1e9
+            THEN TRY_CAST(r.casi_media7gg AS REAL) END AS casi_media7gg,
         regexp_extract(file_name, '(?s)^iss_bydate_(.+)_(positivi|ricoveri|terapia_intensiva|deceduti)\.csv$', 1)
             AS province,
         regexp_extract(file_name, '(?s)^iss_bydate_(.+)_(positivi|ricoveri|terapia_intensiva|deceduti)\.csv$', 2)

@@ -26,11 +26,15 @@ def text_or_null(field: Column) -> Column:
     return F.when(field != "", field)
 
 
-def parse_number(field: Column) -> Column:
-    """The nearest 32-bit float of a decimal number below a billion in size, else null."""
+def is_number(field: Column) -> Column:
+    """True for a decimal number below a billion in size, with or without an exponent."""
     in_range = F.abs(field.try_cast("double")) < NUMBER_LIMIT
-    is_number = field.rlike(_SHORT_NUMBER) | (field.rlike(_NUMBER) & in_range)
-    return F.when(is_number, field.try_cast("float"))
+    return field.rlike(_SHORT_NUMBER) | (field.rlike(_NUMBER) & in_range)
+
+
+def parse_number(field: Column) -> Column:
+    """The nearest 32-bit float of a number, else null."""
+    return F.when(is_number(field), field.try_cast("float"))
 
 
 def parse_time(field: Column) -> Column:

@@ -6,12 +6,12 @@ of rows, delivered files and streams.
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.fields import is_missing, parse_date, parse_number, parse_time, text_or_null
+from itinera.functions.fields import is_missing, is_number, parse_date, parse_time, text_or_null
 from itinera.functions.file_names import INDICATORS, date_in_name, health_file_name, health_indicator, health_province
 from itinera.operators.joins import join_hot
 from itinera.sources.datasets import HEALTH, Dataset
@@ -28,7 +28,7 @@ def evaluated_once(*columns: Column) -> Column:
     """Select several columns so that a later filter reuses them.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse every field two or three times. It does not push filters below a generator.
+    would compute them two or three times. It does not push filters below a generator.
     """
     return F.inline(F.array(F.struct(*columns)))
 
@@ -38,30 +38,32 @@ def in_country(dataset: Dataset) -> Column:
     return F.col("country") == dataset.country if dataset.country else F.lit(True)
 
 
+def _time_text(dataset: Dataset) -> Column:
+    return F.col(dataset.time_field) if dataset.time_field else date_in_name(F.col("file_name"))
+
+
 def row_time(dataset: Dataset) -> Column:
     """The time of a raw row, or null if it has no valid one."""
-    field = F.col(dataset.time_field) if dataset.time_field else date_in_name(F.col("file_name"))
-    return parse_date(field) if dataset.daily else parse_time(field)
+    return (parse_date if dataset.daily else parse_time)(_time_text(dataset))
 
 
-def _with_typed(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    typed = F.struct(
-        row_time(dataset).alias("date_time"),
-        *[text_or_null(F.col(key)).alias(key) for key in dataset.keys],
-        *[parse_number(F.col(measure)).alias(measure) for measure in dataset.measures],
-    )
-    return raw.select("*", evaluated_once(typed.alias("typed")))
+def _has_valid_measures(dataset: Dataset) -> Column:
+    return reduce(and_, [is_missing(F.col(name)) | is_number(F.col(name)) for name in dataset.measures])
 
 
-def _defect(dataset: Dataset) -> Column:
-    junk = [~is_missing(F.col(name)) & F.col(f"typed.{name}").isNull() for name in dataset.measures]
-    return F.when(F.col("typed.date_time").isNull(), BAD_TIME).when(reduce(or_, junk), BAD_NUMBER)
+def typed_columns(dataset: Dataset) -> list[Column]:
+    """The columns of the typed table, for raw rows that are known to be well-formed."""
+    return [
+        _time_text(dataset).try_cast("timestamp_ntz").alias("date_time"),
+        *[text_or_null(F.col(key)).alias(key) for key in dataset.keys],
+        *[text_or_null(F.col(name)).try_cast("float").alias(name) for name in dataset.measures],
+    ]
 
 
 def well_formed(raw: DataFrame, dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:
     """The typed form of the country's rows whose time is valid and whose measures are numbers or missing."""
-    typed = _with_typed(raw.where(in_country(dataset)), dataset)
-    return typed.where(_defect(dataset).isNull()).select(*carry, "typed.*")
+    is_valid = row_time(dataset).isNotNull() & _has_valid_measures(dataset)
+    return raw.where(in_country(dataset) & is_valid).select(*carry, *typed_columns(dataset))
 
 
 def clean(raw: DataFrame, dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:
@@ -77,20 +79,20 @@ def check(
 ) -> DataFrame:
     """Every raw row with what :func:`clean` makes of it.
 
-    Adds ``typed`` (a struct of the typed columns), ``defect`` (why the row is not well-formed, null
-    if it is) and ``outcome`` (the first reason to drop it, or ``kept``). ``in_scope`` replaces the
-    test of the country, and ``whole`` is false for a line with the wrong number of fields.
+    Adds ``defect`` (why the row is not well-formed, null if it is) and ``outcome`` (the first reason
+    to drop it, or ``kept``). ``in_scope`` replaces the test of the country, and ``whole`` is false for
+    a line with the wrong number of fields.
     """
     in_scope = in_country(dataset) if in_scope is None else in_scope
-    defect = _defect(dataset)
+    defect = F.when(row_time(dataset).isNull(), BAD_TIME).when(~_has_valid_measures(dataset), BAD_NUMBER)
     if whole is not None:
         defect = F.when(whole, defect).otherwise(BAD_SHAPE)
     outcome = (
         F.when(~in_scope.eqNullSafe(True), OUT_OF_SCOPE)
         .when(is_missing(F.col(dataset.main_measure)), NO_MEASURE)
-        .otherwise(F.coalesce(defect, F.lit(KEPT)))
+        .otherwise(F.coalesce("defect", F.lit(KEPT)))
     )
-    return _with_typed(raw, dataset).withColumns({"defect": defect, "outcome": outcome})
+    return raw.select("*", evaluated_once(defect.alias("defect"))).withColumn("outcome", outcome)
 
 
 def allowed_provinces(allow_list: DataFrame) -> DataFrame:

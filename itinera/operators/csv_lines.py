@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.csv_text import column_names, split_fields, unquote
 from itinera.functions.file_names import base_name
-from itinera.operators.cleaning import KEPT, check, evaluated_once, row_time, with_health_source
+from itinera.operators.cleaning import KEPT, check, evaluated_once, row_time, typed_columns, with_health_source
 from itinera.operators.joins import join_hot
 from itinera.operators.ranking import first_per_key
 from itinera.session import materialize
@@ -85,7 +85,7 @@ def checked_lines(files: DeliveredFiles, dataset: Dataset, screen: Screen = _uns
     lines = _bound_lines(files, dataset, screen)
     return check(lines, dataset, whole=F.col("whole")).select(
         *lines.drop(*dataset.fields, "whole", "file_name").columns,
-        "typed.*",
+        *typed_columns(dataset),
         F.when(_is_data_line(), F.col("defect")).alias("defect"),
         (_is_data_line() & (F.col("outcome") == KEPT)).alias("kept"),
     )

@@ -1,10 +1,10 @@
 """Delivered files, from a folder tree or a table, opened into archive members and lines.
 
-Most files are read whole by Spark's ``binaryFile`` source, many to a task. Larger CSVs are read in
-splits by the text source. Larger archives are opened where they lie, their members shared between
-tasks, and so are the few files whose names Spark's sources hide or cannot open.
+Most files are read whole by Spark's ``binaryFile`` source, many to a task. Larger ones are opened where
+they lie and shared between tasks. The few whose names Spark's sources hide or cannot open go that way too.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from itinera.functions.file_names import base_name, is_health_file, parent_folder
 from itinera.functions.periods import utc_wall_time
-from itinera.sources import filesystem, large_text, unpacking
-from itinera.sources.unpacking import CSV, OTHER, ZIP
+from itinera.sources import filesystem, unpacking
 from itinera.sources.datasets import DATASETS, HEALTH, Dataset
+from itinera.sources.unpacking import CSV, OTHER, ZIP
 
 WRONG_FOLDER = "wrong_folder"
 
@@ -27,6 +27,8 @@ WRONG_FOLDER = "wrong_folder"
 ANY_AGE = "36500d"
 WHOLE_FILE_BYTES = 32 << 20
 _FILES_PER_TASK = 500
+_PARTS_PER_TASK = 4
+_PARTS_IN_BULKY_MEMBER = 16
 _HIDDEN = ("_", ".")
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -63,10 +65,6 @@ class UnreadFile(NamedTuple):
     n_bytes: int
     delivered_at: datetime
 
-    @property
-    def splittable(self) -> bool:
-        return self.file_path.endswith(".csv") and not _is_awkward(self.file_path)
-
 
 @dataclass(frozen=True)
 class DeliveredFiles:
@@ -76,7 +74,7 @@ class DeliveredFiles:
     """``file_path``, ``delivered_at`` and ``file_bytes`` of the files that are read whole."""
     unread: Sequence[UnreadFile] = ()
     part_bytes: int = WHOLE_FILE_BYTES
-    """How much of a large archive one task takes on."""
+    """The size of the parts in which a large file is shared between tasks."""
 
     def in_folder(self, dataset: Dataset) -> "DeliveredFiles":
         """The files at any depth under a dataset's folder."""
@@ -92,7 +90,8 @@ class DeliveredFiles:
         verdict = file_verdict(DATASETS) if verdict is None else verdict
         items = unpacking.list_items(self._whole_with(verdict), digests)
         if self.unread:
-            items = items.unionByName(unpacking.list_items(self._in_parts(self.unread, verdict), digests))
+            parts = self._dealt_out(self._parts(verdict, ZIP))
+            items = items.unionByName(unpacking.list_items(parts, digests))
         return items
 
     def lines(self, dataset: Dataset, per_item: Callable[[DataFrame], DataFrame] = lambda items: items) -> DataFrame:
@@ -102,18 +101,13 @@ class DeliveredFiles:
         item itself. ``per_item`` sees the items with their ``header_line`` before they multiply
         into lines. It may add columns, and change the ``verdict`` to keep a CSV from being read.
         """
-        verdict = file_verdict([dataset])
-        readable = F.col("verdict") == CSV
-        text = F.when(readable, F.col("text")).otherwise("")
+        text = F.when(F.col("verdict") == CSV, F.col("text")).otherwise("")
         lines = (
-            per_item(self._blocks(verdict))
+            per_item(self._blocks(file_verdict([dataset])))
             .select("*", F.posexplode(F.split(text, "\n")).alias("position", "line"))
             .withColumn("line_no", F.coalesce("first_line_no", F.lit(1)) + F.col("position"))
             .drop("text", "first_line_no", "position")
         )
-        if large := [file for file in self.unread if file.splittable]:
-            split_lines = self._split_lines(large, verdict, per_item)
-            lines = lines.unionByName(split_lines.where(readable | (F.col("line_no") == 1)))
         line = F.col("line")
         return lines.where((F.col("line_no") == 1) | ~line.isin("", "\r")).withColumn(
             "line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -124,33 +118,28 @@ class DeliveredFiles:
 
     def _blocks(self, verdict: Column) -> DataFrame:
         blocks = unpacking.read_blocks(self._whole_with(verdict))
-        if in_place := [file for file in self.unread if not file.splittable]:
-            block_bytes = min(unpacking.BLOCK_BYTES, self.part_bytes)
-            # One member can dwarf the rest, so its blocks are dealt out before they are parsed.
-            dealt = unpacking.read_blocks(self._in_parts(in_place, verdict), block_bytes).hint("rebalance")
-            blocks = blocks.unionByName(dealt)
+        if self.unread:
+            parts, bulky = self._parts(verdict, ZIP, CSV), _PARTS_IN_BULKY_MEMBER * self.part_bytes
+            usual = unpacking.read_blocks(self._dealt_out(unpacking.with_line_offsets(parts)), (0, bulky))
+            # Only one task can inflate a member, so a bulky one's blocks are shuffled before they are parsed.
+            archives = self._dealt_out(parts.where(F.col("verdict") == ZIP))
+            blocks = blocks.union(usual).union(unpacking.read_blocks(archives, (bulky, math.inf)).hint("rebalance"))
         return blocks
 
-    def _described(self, files: Sequence[UnreadFile], verdict: Column) -> DataFrame:
-        listing = pa.Table.from_pylist([file._asdict() for file in files])
+    def _parts(self, verdict: Column, *divisible: str) -> DataFrame:
+        """One row per part of each unread file. Only files with some verdicts have several."""
+        listing = pa.Table.from_pylist([file._asdict() for file in self.unread])
         schema = "file_path string, location string, n_bytes bigint, delivered_at timestamp_ntz"
-        return self.whole.sparkSession.createDataFrame(listing, schema).withColumn("verdict", verdict)
-
-    def _in_parts(self, files: Sequence[UnreadFile], verdict: Column) -> DataFrame:
-        n_parts = F.when(F.col("verdict") == ZIP, F.floor(F.col("n_bytes") / self.part_bytes) + 1).otherwise(1)
-        parts = self._described(files, verdict).select(
-            "*", n_parts.alias("n_parts"), F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
-        )
-        n_tasks = len(files) + sum(file.n_bytes for file in files) // (4 * self.part_bytes)
+        files = self.whole.sparkSession.createDataFrame(listing, schema).withColumn("verdict", verdict)
+        n_parts = F.when(F.col("verdict").isin(*divisible), F.ceil(F.col("n_bytes") / self.part_bytes))
+        counted = files.withColumn("n_parts", F.greatest(n_parts, F.lit(1)))
+        return counted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+
+    def _dealt_out(self, parts: DataFrame) -> DataFrame:
+        n_bytes = sum(file.n_bytes for file in self.unread)
+        n_tasks = len(self.unread) + n_bytes // (_PARTS_PER_TASK * self.part_bytes)
         return parts.repartition(n_tasks, "file_path", "part")
 
-    def _split_lines(
-        self, files: Sequence[UnreadFile], verdict: Column, per_item: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        text = large_text.read_splits(self.whole.sparkSession, [file.location for file in files])
-        splits = text.splits.join(self._described(files, verdict), "location").drop("location")
-        return text.numbered_lines(per_item(splits.withColumn("member", F.lit(""))))
-
 
 @dataclass(frozen=True)
 class DeliveryFolder:

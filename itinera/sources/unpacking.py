@@ -1,11 +1,16 @@
 """Opening delivered files inside tasks, since Spark has no source for zip archives.
 
 Python only inflates members and cuts CSVs into blocks of whole lines, so its memory does not grow
-with a member. Splitting, checking and typing the lines is left to the JVM.
+with a file. Splitting, checking and typing the lines is left to the JVM.
+
+A row of ``files`` has ``file_path``, ``delivered_at``, ``n_bytes`` and ``verdict``, and either the
+``file_bytes`` or a ``location`` to open. Rows with ``part`` and ``n_parts`` share one large file
+between them: an archive by members, a CSV by ranges of bytes.
 """
 
 import hashlib
 import io
+import math
 import re
 import zipfile
 import zlib
@@ -15,7 +20,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -48,6 +53,9 @@ _ITEMS = pa.schema(
     }
 )
 
+Opener = Callable[[], BinaryIO]
+Reader = Callable[[dict, Opener], Iterator[dict]]
+
 
 def _open_file(file: dict) -> BinaryIO:
     if "file_bytes" in file:
@@ -57,30 +65,35 @@ def _open_file(file: dict) -> BinaryIO:
     return io.BufferedReader(file_system.open_input_file(root.rstrip("/") + path), 1 << 20)
 
 
-def _blocks(stream: BinaryIO, block_bytes: int) -> Iterator[dict]:
-    """Blocks of whole lines, each with the header. In the first one the header's line is empty."""
+def _byte_range(item: dict) -> tuple[int, float]:
+    """The bytes of a loose CSV that one of its parts covers. Any other item is covered whole."""
+    if item.get("member") or "part" not in item:
+        return 0, math.inf
+    start, end = (item["n_bytes"] * part // item["n_parts"] for part in (item["part"], item["part"] + 1))
+    return start, end
+
+
+def _blocks(item: dict, stream: BinaryIO) -> Iterator[dict]:
+    """Blocks of whole lines, each with the header. In a file's first block the header's line is empty."""
     text, header = b"\n", stream.readline().removeprefix(_BYTE_ORDER_MARK)
     while header and not header.strip(b"\r\n"):
         text, header = text + b"\n", stream.readline()
-    line_no = 1
-    while text := text + stream.read(block_bytes) + stream.readline():
-        yield {"header_line": header.rstrip(b"\r\n"), "first_line_no": line_no, "text": text}
-        line_no, text = line_no + text.count(b"\n"), b""
-
-
-def _as_listed(item: dict, _: Callable[[], BinaryIO]) -> Iterator[dict]:
-    yield item
-
-
-def _with_digest(item: dict, open_item: Callable[[], BinaryIO]) -> Iterator[dict]:
-    try:
-        with open_item() as stream:
-            yield item | {"content_md5": hashlib.file_digest(stream, "md5").hexdigest()}
-    except _DAMAGE:
-        yield item | {"verdict": UNREADABLE_MEMBER}
-
-
-def _is_intact(open_member: Callable[[], BinaryIO]) -> bool:
+    (start, end), line_no = _byte_range(item), 1
+    if start:
+        # The line that holds a range's first byte belongs to the range before.
+        stream.seek(start)
+        stream.readline()
+        text, line_no = b"", item["line_ends_before"] + 2
+    while True:
+        if (left := end - stream.tell()) >= 0:
+            text += stream.read(min(BLOCK_BYTES, left)) + stream.readline()
+        if not text:
+            return
+        yield item | {"header_line": header.rstrip(b"\r\n"), "first_line_no": line_no, "text": text}
+        text, line_no = b"", line_no + text.count(b"\n")
+
+
+def _is_intact(open_member: Opener) -> bool:
     try:
         with open_member() as stream:
             while stream.read(BLOCK_BYTES):
@@ -90,7 +103,23 @@ def _is_intact(open_member: Callable[[], BinaryIO]) -> bool:
     return True
 
 
-def _with_blocks(block_bytes: int, item: dict, open_item: Callable[[], BinaryIO]) -> Iterator[dict]:
+def _as_listed(item: dict, _: Opener) -> Iterator[dict]:
+    yield item
+
+
+def _with_digest(item: dict, open_item: Opener) -> Iterator[dict]:
+    if item["verdict"] not in (ZIP, UNREADABLE_ZIP):
+        try:
+            with open_item() as stream:
+                item = item | {"content_md5": hashlib.file_digest(stream, "md5").hexdigest()}
+        except _DAMAGE:
+            item = item | {"verdict": UNREADABLE_MEMBER}
+    yield item
+
+
+def _with_blocks(wanted: Callable[[dict], bool], item: dict, open_item: Opener) -> Iterator[dict]:
+    if not wanted(item):
+        return
     if item["verdict"] != CSV:
         yield item
     # A member's checksum comes last, so it is read through once before any line is passed on.
@@ -98,23 +127,23 @@ def _with_blocks(block_bytes: int, item: dict, open_item: Callable[[], BinaryIO]
         yield item | {"verdict": UNREADABLE_MEMBER}
     else:
         with open_item() as stream:
-            yield from (item | block for block in _blocks(stream, block_bytes))
+            yield from _blocks(item, stream)
 
 
-def _file_items(file: dict, read: Callable) -> Iterator[dict]:
-    own = {name: file[name] for name in ("file_path", "delivered_at", "n_bytes", "verdict")} | {"member": ""}
+def _file_items(file: dict, read: Reader) -> Iterator[dict]:
+    own, open_own = file | {"member": ""}, partial(_open_file, file)
     if file["verdict"] != ZIP:
-        yield from read(own, partial(_open_file, file))
+        yield from read(own, open_own)
         return
     part, n_parts = file.get("part", 0), file.get("n_parts", 1)
-    with _open_file(file) as stream:
+    with open_own() as stream:
         try:
             archive = zipfile.ZipFile(stream)
             members = [entry for entry in archive.infolist() if not entry.is_dir()]
         except _DAMAGE:
             own["verdict"], members = UNREADABLE_ZIP, []
         if part == 0:
-            yield own
+            yield from read(own, open_own)
         for entry in members[part::n_parts]:
             name = entry.filename
             verdict = NESTED if "/" in name else CSV if name.endswith(".csv") else OTHER
@@ -122,12 +151,12 @@ def _file_items(file: dict, read: Callable) -> Iterator[dict]:
             yield from read(item, partial(archive.open, entry))
 
 
-def _unpack(files: DataFrame, read: Callable) -> DataFrame:
+def _unpack(files: DataFrame, read: Reader) -> DataFrame:
     def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, held_bytes = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for item in _file_items(file, read):
-                items.append(item)
+        for batch in batches:
+            for item in (item for file in batch.to_pylist() for item in _file_items(file, read)):
+                items.append({name: item.get(name) for name in _ITEMS.names})
                 held_bytes += len(item.get("text", b"")) + len(item["file_path"])
                 if held_bytes >= BLOCK_BYTES:
                     yield pa.RecordBatch.from_pylist(items, _ITEMS)
@@ -140,19 +169,44 @@ def _unpack(files: DataFrame, read: Callable) -> DataFrame:
 
 
 def list_items(files: DataFrame, digests: bool = False) -> DataFrame:
-    """One row per file and per member of a readable archive, with ``content_md5`` if asked for.
-
-    ``files`` has ``file_path``, ``delivered_at``, ``n_bytes`` and ``verdict``, and either
-    ``file_bytes`` or a ``location`` to open. With ``part`` and ``n_parts``, several rows share the
-    members of one archive between them.
-    """
+    """One row per file and per member of a readable archive, with ``content_md5`` if asked for."""
     items = _unpack(files, _with_digest if digests else _as_listed)
     return items.drop("header_line", "first_line_no", "text", *([] if digests else ["content_md5"]))
 
 
-def read_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Like :func:`list_items`, with one row per block of a CSV's ``text``."""
-    return _unpack(files, partial(_with_blocks, block_bytes)).drop("content_md5")
+def read_blocks(files: DataFrame, member_bytes: tuple[float, float] = (0, math.inf)) -> DataFrame:
+    """Like :func:`list_items`, with one row per block of a CSV's ``text``.
+
+    Gives only the items whose unpacked size lies in the half-open range ``member_bytes``, where all
+    that is no member counts as 0.
+    """
+    least, limit = member_bytes
+
+    def wanted(item: dict) -> bool:
+        return least <= (item["n_bytes"] if item["member"] else 0) < limit
+
+    return _unpack(files, partial(_with_blocks, wanted)).drop("content_md5")
+
+
+def _line_ends(part: dict) -> int:
+    if part["verdict"] != CSV or part["part"] + 1 == part["n_parts"]:
+        return 0
+    start, end = _byte_range(part)
+    with _open_file(part) as stream:
+        stream.seek(start)
+        return stream.read(end - start).count(b"\n")
+
+
+def with_line_offsets(parts: DataFrame) -> DataFrame:
+    """Add ``line_ends_before``, which each part of a CSV needs to number its lines."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("line_ends", pa.array(map(_line_ends, batch.to_pylist()), pa.int64()))
+
+    counted = parts.mapInArrow(count, f"{parts.schema.toNullable().toDDL()}, line_ends bigint")
+    so_far = F.sum("line_ends").over(Window.partitionBy("file_path").orderBy("part"))
+    return counted.withColumn("line_ends_before", so_far - F.col("line_ends"))
 
 
 ship_with_tasks(__name__)

@@ -51,7 +51,7 @@ ALLOW_LIST = [("napoli,forli_cesena,,cesena,napoli",), ("aosta,sud_terapia_inten
 
 _POLYGONS = ["1", "2", "3", "4", "5", "6", "007", "8", "9", "10", "7", "1 "]
 _NAMES = ["Napoli", "Ischia, l'isola", 'Forlì "alta"', "Aosta", "Courmayeur", "Sud\U0001f600", " Bari", "Enna", "Lodi"]
-_MISSPELT = ["NAPOLI ", 'Forlì "alta"', "Aostaa", "osta", "Sud\U0001f601", "Bari", "Ennaaa", "Loid", " ", "É"]
+_MISSPELT = ["NAPOLI ", 'Forli\u0300 "alta"', "Aostaa", "osta", "Sud\U0001f601", "Bari", "Ennaaa", "Loid", " ", "É"]
 _HEALTH_NAMES = ["napoli", "forli_cesena", "cesena", "aosta", "sud_terapia_intensiva", "enna", "bari", "atlantide"]
 _BAD_NUMBERS = ["\\N", "NaN", "12,5", "<10", "1e9", " 4", "4\t", "+3", ".5", "5.", "1d", "Infinity", "0x1F", "٣"]
 _RARE_NUMBERS = ["0", "-0", "-3.5", "2.5e1", "1E-2", "0012", "12.0", "0.5", "1.5", "2.5", "16777217", "0000000001"]
@@ -123,8 +123,10 @@ class _Provider:
     def tile_population(self, days: Iterable[int]) -> Iterator[dict]:
         for _, time in self.times(days):
             for index, tile in enumerate(self.tiles):
-                position = {"lat": self.sometimes(f"{44 + index / 8}", ["91", "n/a"]), "lon": f"{179.9 - index % 3 / 9}"}
-                yield self.record(TILE_POPULATION, time, [tile], 3, 3) | position
+                yield self.record(TILE_POPULATION, time, [tile], 3, 3) | {
+                    "lat": self.sometimes(f"{44 + index / 8}", ["91", "n/a"]),
+                    "lon": f"{179.9 - index % 3 / 9}",
+                }
 
     def tile_movement(self, days: Iterable[int]) -> Iterator[dict]:
         for _, time in self.times(days):
@@ -137,12 +139,13 @@ class _Provider:
             time = FIRST_DAY + timedelta(days=day)
             name = f"colocation_{'2024-02-30' if day == 17 else time.date()}.csv"
             for index, polygon in enumerate(_POLYGONS):
+                latitude = f"{44 + index // 2 * index / 40}"
                 for other in self.random.sample(_POLYGONS, 4):
                     yield self.record(COLOCATION, time, (polygon, other), 1, 1) | {
                         "file_name": name,
                         "link_value": self.sometimes(f"{self.random.random() / 1e4:.3e}", _BAD_NUMBERS),
                         "polygon1_name": self.sometimes(_NAMES[index % len(_NAMES)], []),
-                        "latitude_1": "n/a" if index == 7 else self.sometimes(f"{44 + index // 2 * index / 40}", ["91"]),
+                        "latitude_1": "n/a" if index == 7 else self.sometimes(latitude, ["91"]),
                         "longitude_1": ["179.95", "-179.99"][index % 2],
                     }
 
@@ -181,9 +184,9 @@ class _Provider:
         writer = csv.writer(text, quoting=quoting, lineterminator=ending)
         writer.writerow(header)
         for line in lines:
-            fields = [line.get(name, self.random.choice(["", 'a "b", c', "\\", " "])) or "" for name in header]
+            fields = [line.get(name, self.random.choice(["", 'a "b", c', "\\", "\u2028"])) or "" for name in header]
             writer.writerow(self.random.choice([fields] * 30 + [fields[:-1], [*fields, ""], []]))
-        content = self.random.choice(["", "﻿"]) + text.getvalue()
+        content = self.random.choice(["", "\ufeff"]) + text.getvalue()
         return self.random.choice([content, content, content.rstrip("\r\n"), content[:-6]]).encode()
 
     def delivered_files(self, dataset: Dataset, records: Iterable[dict]) -> dict[str, bytes]:

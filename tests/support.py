@@ -30,7 +30,7 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.session.timeZone": "Europe/Rome",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -49,7 +49,8 @@ def test_sql_sees_the_tables_and_views(site, capsys):
 def test_check_audits_a_delivery_without_loading_it(site, warehouse):
     options = [f"--raw={site}/raw", f"--allow-list={site}/names.txt", f"--warehouse={warehouse.folder}"]
     cli.main(["check", *options, "--datasets", "movement_adm", "iss"])
-    assert warehouse.tables() == [f"delivery_{name}" for name in ("csv_checks", "duplicates", "files", "health_problems")]
+    audits = ["csv_checks", "duplicates", "files", "health_problems"]
+    assert warehouse.tables() == [f"delivery_{name}" for name in audits]
     problems = warehouse.read("delivery_health_problems").where("province = 'napoli'")
     assert_rows(problems, [("napoli", "deceduti", "empty")])
 

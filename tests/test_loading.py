@@ -20,7 +20,7 @@ from itinera.sources.lookups import read_allow_list, read_lookup_csv
 from itinera.sources.merged import MergedTable
 from itinera.sources.warehouse import Warehouse
 from itinera.streaming.movement import ingest_files
-from tests.support import Stop, assert_rows, at, frame, settings, stopping, write_tree, zipped
+from tests.support import Stop, assert_rows, at, frame, stopping, write_tree, zipped
 
 HEADER = "country,date_time,start_polygon_id,end_polygon_id,n_baseline,n_crisis"
 
@@ -82,8 +82,7 @@ def test_large_files_are_shared_between_tasks_and_keep_their_line_numbers(spark,
     text = b"\xef\xbb\xbf" + movement_csv(*counts).replace(b"\n", b"\r\n")
     files = {"5% + [a].csv": text, "b.zip": zipped({"1.csv": text, "2.csv": text}), "c.txt": text, "old/d.csv": text}
     write_tree(root / MOVEMENT.folder, files | {"small.csv": movement_csv(1)})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        table = ingest.load_dataset(DeliveryFolder(spark, str(root), whole_file_bytes=2000), MOVEMENT, warehouse)
+    table = ingest.load_dataset(DeliveryFolder(spark, str(root), whole_file_bytes=2000), MOVEMENT, warehouse)
     assert len(table.inputFiles()) > 5
     assert counts_in(table) == sorted([1] + 3 * [count for count in counts if count != "junk"])
     quarantined = warehouse.read("movement_adm_quarantine").select("line_no")
@@ -115,8 +114,8 @@ def test_absent_health_files_are_told_from_empty_ones(spark, delivery, root, war
 
 
 def test_hand_kept_files_are_read_as_written(spark, tmp_path):
-    lookup = '﻿province_id,fb_province_id,fb_province_name,iss_province_name\r\nNA,007," L\'Aquila, ""x""",\r\n'
-    write_tree(tmp_path, {"lookup.csv": lookup.encode(), "names.txt": "﻿roma,forlì\r\n".encode()})
+    lookup = '\ufeffprovince_id,fb_province_id,fb_province_name,iss_province_name\r\nNA,007," L\'Aquila, ""x""",\r\n'
+    write_tree(tmp_path, {"lookup.csv": lookup.encode(), "names.txt": "\ufeffroma,forlì\r\n".encode()})
     assert_rows(read_lookup_csv(spark, str(tmp_path / "lookup.csv")), [("007", ' L\'Aquila, "x"', None, "NA")])
     assert_rows(read_allow_list(spark, str(tmp_path / "names.txt")), [("roma,forlì",)])
 

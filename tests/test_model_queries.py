@@ -27,7 +27,9 @@ def test_approx_distinct_routes(spark, data_dir):
 
 
 def test_approx_flow_quantiles(spark, data_dir):
-    statement = "SELECT date_time::DATE, list(n_crisis) FROM movement WHERE start_polygon_id <> end_polygon_id GROUP BY 1"
+    statement = """
+        SELECT date_time::DATE, list(n_crisis) FROM movement WHERE start_polygon_id <> end_polygon_id GROUP BY ALL
+    """
     sizes = {date: np.array(values) for date, values in cleaned_rows(data_dir, statement)}
     found = rows_of(queries.approx_flow_quantiles(spark, data_dir))
     assert_rows([row[:2] for row in found], [(date, len(values)) for date, values in sizes.items()])
@@ -129,7 +131,9 @@ def test_mobility_regimes(spark, data_dir):
 def test_case_forecast_model(spark, data_dir, warehouse):
     statement = """
         WITH cut AS (SELECT max(date) - 7 AS cut_off FROM day_cases),
-        known AS (SELECT province_id, arg_max(cases, date) AS naive FROM day_cases, cut WHERE date <= cut_off GROUP BY 1)
+        known AS (
+            SELECT province_id, arg_max(cases, date) AS naive FROM day_cases, cut WHERE date <= cut_off GROUP BY ALL
+        )
         SELECT province_id, date, cases, naive FROM day_cases JOIN known USING (province_id), cut WHERE date > cut_off
     """
     found = rows_of(queries.case_forecast_model(spark, data_dir, warehouse.folder))

@@ -25,7 +25,8 @@ def epidemic(spark, effect: float, delay: int = 7, n_days: int = 56):
             level += own_growth + 0.02 * math.sin(day / 5) + effect * (low if day - delay >= locked_from else 1)
             flows.append((at(day), province, "elsewhere", round(1000 * (low if day >= locked_from else 1)), 1000))
             cases.append((province, at(day), int(chance.poisson(math.exp(level)))))
-    return frame(spark, flows, FLOW_SCHEMA), frame(spark, population, POPULATION_SCHEMA), frame(spark, cases, CASES_SCHEMA)
+    tables = [(flows, FLOW_SCHEMA), (population, POPULATION_SCHEMA), (cases, CASES_SCHEMA)]
+    return [frame(spark, rows, schema) for rows, schema in tables]
 
 
 def test_the_lockdown_effect_and_its_delay_are_recovered(spark):
@@ -83,10 +84,15 @@ def test_completed_outflows_add_to_the_daily_totals(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("leaving", "phases"),
-    [([1, 1], [1, 2]), ([1] * 5, [1, 2, 3, 3, 3]), ([1, 1, 1, 6, 6], [1, 2, 2, 3, 3]), ([1, 1, 6, 6, 2], [1, 1, 2, 2, 3])],
+    [
+        ([1, 1], [1, 2]),
+        ([1, 1, 1, 1, 1], [1, 2, 3, 3, 3]),
+        ([1, 1, 1, 6, 6], [1, 2, 2, 3, 3]),
+        ([1, 1, 6, 6, 2], [1, 1, 2, 2, 3]),
+    ],
 )
 def test_equally_good_phases_are_cut_as_early_as_possible(spark, leaving, phases):
-    rows = [(at(2 * day), "A", end, n, None) for day, count in enumerate(leaving) for end, n in (("A", 2), ("B", count))]
+    rows = [(at(2 * day), "A", end, n, None) for day, away in enumerate(leaving) for end, n in (("A", 2), ("B", away))]
     expected = [(on(2 * day), phase) for day, phase in enumerate(phases)]
     assert_rows(regimes.phases(frame(spark, rows, FLOW_SCHEMA)), expected)
 

@@ -36,7 +36,7 @@ def test_days_add_up_the_whole_numbers_of_their_slots(spark):
 
 
 def test_a_shared_name_counts_fully_in_both_provinces(spark):
-    rows = [(at(0), "Ischia", 1.0, 2.0, 3.0, None), (at(0), "Napoli", 1.0, 1.5, 4.0, None), (at(0), "forlì", 1, 1, 1, 1)]
+    rows = [(at(0), "Ischia", 1, 2, 3, None), (at(0), "Napoli", 1, 1.5, 4, None), (at(0), "forlì", 1, 1, 1, 1)]
     found = provinces.consolidate_population(frame(spark, rows, POPULATION.schema), frame(spark, LOOKUP, LOOKUP_SCHEMA))
     assert_rows(found, [(at(0), "NA", 2, 4, 7, None), (at(0), "FC", 1, 2, 3, None)])
 
@@ -44,10 +44,8 @@ def test_a_shared_name_counts_fully_in_both_provinces(spark):
 def test_probabilities_are_ratios_of_sums_and_null_without_a_total(spark):
     rows = [(at(0), "A", "A", 3, None), (at(0), "A", "B", 1, 5), (at(1), "A", "B", 4, 5), (at(0), "B", "A", 0, None)]
     slots = frame(spark, rows, FLOW_SCHEMA)
-    assert_rows(
-        flows.daily_probabilities(slots),
-        [(on(0), "A", "A", 0.75, None), (on(0), "A", "B", 0.25, 1), (on(1), "A", "B", 1, 1), (on(0), "B", "A", None, None)],
-    )
+    first_day = [(on(0), "A", "A", 0.75, None), (on(0), "A", "B", 0.25, 1), (on(0), "B", "A", None, None)]
+    assert_rows(flows.daily_probabilities(slots), [*first_day, (on(1), "A", "B", 1, 1)])
     overall = [("A", "A", 0.375, None), ("A", "B", 0.625, 1), ("B", "A", None, None)]
     assert_rows(flows.overall_probabilities(slots), overall)
 

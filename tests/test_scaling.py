@@ -4,7 +4,6 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from itinera import catalog, session
 from itinera.operators import flows, provinces
