@@ -1,18 +1,14 @@
 """The provinces as a network of travel. Every function takes the province flows per time slot."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.numeric import sum_where
 from itinera.operators import graphs, markov
 from itinera.operators.communities import find_communities
 from itinera.operators.flows import PAIR, by_date, is_away, positive_totals, with_origin_share
-from itinera.operators.markov import STEPS_PER_WRITE, amount
 from itinera.operators.provinces import sums
-from itinera.session import materialize, materialize_measured
-from itinera.sources.warehouse import Warehouse
+from itinera.operators.series import with_dates
+from itinera.session import materialize
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
@@ -68,47 +64,20 @@ def travel_communities(flows: DataFrame) -> DataFrame:
     return named.toDF("province_id", "community_id", "modularity")
 
 
-def _daily_matrices(days: DataFrame, nodes: DataFrame, dates: list[int]) -> DataFrame:
-    """The daily transfer matrices as a table, with the ``weights`` of a ``stretch`` of dates in each row.
-
-    Besides its flows, each province has a loop that weighs 1 on the days on which nobody starts there.
-    """
-    day = (F.array_position(F.lit(dates), F.unix_date("date")) - 1).alias("day")
-    cells = days.where(F.col("n_crisis") > 0).select(day, *PAIR, "n_crisis")
-    moving = with_origin_share(cells, "day").select("day", *PAIR, F.lit(False), "share")
-    every_day = F.explode(F.sequence(F.lit(0), F.lit(len(dates) - 1)))
-    staying = nodes.select(every_day, "node", "node", F.lit(True), F.lit(1.0))
-    leaving = cells.select("day", "start_id").distinct().select("*", "start_id", F.lit(True), F.lit(-1.0))
-    entries = moving.union(staying).union(leaving).toDF("day", "src", "dst", "carries", "weight")
-    weights = [sum_where(F.col("day") % STEPS_PER_WRITE == step, "weight") for step in range(STEPS_PER_WRITE)]
-    stretch = F.floor(F.col("day") / STEPS_PER_WRITE).alias("stretch")
-    matrices = entries.groupBy(stretch, "src", "dst", "carries").agg(F.array(*weights).alias("weights"))
-    return Warehouse.at(days.sparkSession).replace("daily_matrices", matrices, partition_by=["stretch"])
+def _first_amounts(days: DataFrame, population: DataFrame) -> DataFrame:
+    """The earliest population of every ``node`` that has one or is in a flow, else 0."""
+    reports = population.select(F.col("province_id").alias("node"), "date_time", "n_crisis")
+    earliest = F.coalesce(F.min_by("n_crisis", "date_time").cast("double"), F.lit(0.0))
+    return reports.unionByName(_ends(days), allowMissingColumns=True).groupBy("node").agg(earliest.alias("amount"))
 
 
 def propagated_population(flows: DataFrame, population: DataFrame) -> DataFrame:
     """Where each date's flows, taken in turn, would put the people that each province first reported."""
-    days, seen = materialize_measured(
-        sums(flows, [by_date(), *PAIR], ["n_crisis"]), dates=F.sort_array(F.collect_set(F.unix_date("date")))
-    )
-    dates = list(seen["dates"])
-    if not dates:
-        return days.select("date", F.col("start_id").alias("province_id"), F.lit(0.0).alias("expected"))
-    reports = population.select(F.col("province_id").alias("node"), "date_time", "n_crisis")
-    first_report = F.coalesce(F.min_by("n_crisis", "date_time").cast("double"), F.lit(0.0))
-    amounts, counted = materialize_measured(
-        reports.unionByName(_ends(days), allowMissingColumns=True).groupBy("node").agg(first_report.alias(amount(0))),
-        n=F.count("*"),
-    )
-    matrices = _daily_matrices(days, amounts, dates)
-    results = []
-    for stretch, first in enumerate(range(0, len(dates), STEPS_PER_WRITE)):
-        its_dates = dates[first : first + STEPS_PER_WRITE]
-        matrix = matrices.where(F.col("stretch") == stretch)
-        weights = [F.col("weights")[step] for step in range(len(its_dates))]
-        walked = materialize(markov.walk(amounts, matrix, weights, counted["n"]))
-        after_each = F.array(*[amount(step + 1) for step in range(len(its_dates))])
-        results.append(walked.select("node", F.explode(F.map_from_arrays(F.lit(its_dates), after_each))))
-        amounts = walked.select("node", F.col(amount(len(its_dates))).alias(amount(0)))
-    expected = reduce(DataFrame.union, results).select(F.date_from_unix_date("key"), "node", "value")
-    return expected.toDF("date", "province_id", "expected")
+    days, dates = with_dates(sums(flows, [by_date(), *PAIR], ["n_crisis"]))
+    calendar = F.lit(dates).cast("array<date>")
+    shares = with_origin_share(days.where(F.col("n_crisis") > 0), "date")
+    transitions = shares.select(F.array_position(calendar, F.col("date")), *PAIR, "share")
+    edges = transitions.toDF("step", "src", "dst", "weight")
+    amounts = markov.chain(_first_amounts(days, population), edges, len(dates))
+    dated = amounts.select(F.element_at(calendar, F.col("step")), "node", "amount")
+    return dated.toDF("date", "province_id", "expected")

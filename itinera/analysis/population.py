@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from itinera.functions.geo import TILE_ZOOM, enclosing_tile, is_quadkey, tile_code, tile_column, tile_row
+from itinera.functions.geo import enclosing_tile, is_quadkey, tile_code, tile_column, tile_quadkey, tile_row
 from itinera.functions.numeric import positive, ratio
 from itinera.functions.periods import is_slot, slot_number, slot_time
 from itinera.operators.flows import by_date
 from itinera.operators.joins import with_group_totals
 from itinera.operators.provinces import POPULATION_KEYS, population_by_province, sums
 
+# Neighbourhoods are worked out in square blocks of 2**6 tiles a side.
+_BLOCK_BITS = 6
+
 
 def filled_series(population: DataFrame) -> DataFrame:
     """Each province's ``n_crisis`` in every slot from its first report to its last.
@@ -80,24 +83,37 @@ def pyramid(tile_population: DataFrame, zooms: Sequence[int] = (6, 8, 10, 12)) -
     )
 
 
-def hotspots(tile_population: DataFrame) -> DataFrame:
-    """The tiles that hold more people than each of the eight around them, per time.
+def _neighbourhoods(tiles: DataFrame) -> GroupedData:
+    """For each time and cell of the grid, the tiles on and around it; ``is_centre`` marks its own.
 
-    Every tile reports to the nine cells of its surroundings, so one aggregation replaces a join.
+    Tiles are shuffled once, to the blocks that they lie in or border on. Only there is each one
+    repeated for the nine cells of its surroundings.
     """
-    code = F.col("code")
+
+    def block(place: Column) -> Column:
+        return F.shiftright(place, _BLOCK_BITS)
+
+    axes = {"column": "block_column", "row": "block_row"}
+    for axis, its_block in axes.items():
+        tiles = tiles.withColumn(its_block, F.explode(F.sequence(block(F.col(axis) - 1), block(F.col(axis) + 1))))
+    tiles = tiles.repartition("date_time", *axes.values())
+    for axis, its_block in axes.items():
+        tiles = tiles.withColumn(f"cell_{axis}", F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+        tiles = tiles.where(block(F.col(f"cell_{axis}")) == F.col(its_block))
+    is_centre = (F.col("cell_column") == F.col("column")) & (F.col("cell_row") == F.col("row"))
+    return tiles.withColumn("is_centre", is_centre).groupBy("date_time", *axes.values(), "cell_column", "cell_row")
+
+
+def hotspots(tile_population: DataFrame) -> DataFrame:
+    """The tiles that hold more people than each of the eight around them, per time."""
+    code, crisis, is_centre = F.col("code"), F.col("n_crisis"), F.col("is_centre")
     tiles = _tile_totals(tile_population).withColumn("code", tile_code(F.col("quadkey")))
-    placed = tiles.withColumns({"column": tile_column(code), "row": tile_row(code)})
-    steps = F.lit([-1, 0, 1])
-    reports = placed.withColumn("east", F.explode(steps)).withColumn("south", F.explode(steps))
-    is_centre, crisis = (F.col("east") == 0) & (F.col("south") == 0), F.col("n_crisis")
-    areas = reports.groupBy("date_time", F.col("column") + F.col("east"), F.col("row") + F.col("south")).agg(
+    areas = _neighbourhoods(tiles.withColumns({"column": tile_column(code), "row": tile_row(code)})).agg(
         F.max(F.when(is_centre, code)).alias("code"),
         F.max(F.when(is_centre, crisis)).alias("n_crisis"),
         F.max(F.when(~is_centre, crisis).otherwise(0)).alias("to_beat"),
         F.count_if(~is_centre).cast("int").alias("n_neighbours"),
         F.sum(crisis).alias("area_crisis"),
     )
-    quadkey = F.lpad(F.conv(code.cast("string"), 10, 4), TILE_ZOOM, "0").alias("quadkey")
     peaks = areas.where(crisis > F.col("to_beat"))
-    return peaks.select("date_time", quadkey, "n_crisis", "n_neighbours", "area_crisis")
+    return peaks.select("date_time", tile_quadkey(code).alias("quadkey"), "n_crisis", "n_neighbours", "area_crisis")

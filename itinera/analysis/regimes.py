@@ -5,6 +5,7 @@ up over all pairs of provinces; what is left to search is a table of dates by da
 """
 
 from collections.abc import Iterable, Iterator
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -12,56 +13,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.operators.flows import PAIR, by_date, positive_totals, with_origin_share
-from itinera.session import materialize_measured, ship_with_tasks
+from itinera.operators.series import with_dates
+from itinera.session import ship_with_tasks
 
 # Costs this close, relative to the spread of all dates, differ only by rounding.
 _TIE = 1e-11
 
 
-def _inner_products(shares: DataFrame, dates: list[int]) -> np.ndarray:
-    size = len(dates)
+def _inner_products(shares: DataFrame, dates: list[date]) -> np.ndarray:
+    """The inner product of every two dates' vectors of shares. Each task adds up those of its own pairs."""
+    size, calendar = len(dates), np.array(dates, "datetime64[D]")
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((size, size))
         for batch in batches:
-            day, share = (field.to_numpy() for field in batch["series"].flatten().flatten())
+            day, share = (field.to_numpy(zero_copy_only=False) for field in batch["series"].flatten().flatten())
             vectors = np.zeros((len(batch), size))
-            vectors[batch["series"].value_parent_indices().to_numpy(), np.searchsorted(dates, day)] = share
+            vectors[batch["series"].value_parent_indices().to_numpy(), np.searchsorted(calendar, day)] = share
             # Shifting a pair's whole series changes no cost, and keeps the products small.
             vectors -= vectors[:, :1].copy()
             products += vectors.T @ vectors
         yield pa.RecordBatch.from_pydict({"cell": np.arange(size * size), "product": products.ravel()})
 
-    pairs = shares.groupBy(*PAIR).agg(F.collect_list(F.struct(F.unix_date("date"), "share")).alias("series"))
+    pairs = shares.groupBy(*PAIR).agg(F.collect_list(F.struct("date", "share")).alias("series"))
     partial_sums = pairs.select("series").mapInArrow(accumulate, "cell bigint, product double")
     cells = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
     return cells["product"].to_numpy().reshape(size, size)
 
 
-def best_cuts(products: np.ndarray, n_phases: int) -> list[int]:
-    """Where each later phase starts, for the least squared distance to the phases' means; earliest on ties."""
-    size = len(products)
+def _phase_costs(products: np.ndarray) -> np.ndarray:
+    """At ``[start, end]``, the squared distances of the dates from start up to end from their mean."""
     corner = np.pad(products.cumsum(0).cumsum(1), (1, 0))
     squares, diagonal = np.pad(np.diag(products).cumsum(), (1, 0)), np.diag(corner)
     start, end = np.indices(corner.shape)
-    block = diagonal[start] + diagonal[end] - 2 * corner
-    cost = np.where(end > start, squares[end] - squares[start] - block / np.maximum(end - start, 1), np.inf)
-    rest = [cost[:, size]]
+    square_of_sum = diagonal[start] + diagonal[end] - 2 * corner
+    return np.where(end > start, squares[end] - squares[start] - square_of_sum / np.maximum(end - start, 1), np.inf)
+
+
+def best_cuts(products: np.ndarray, n_phases: int) -> list[int]:
+    """Where each later phase starts, for the least squared distance to the phases' means; earliest on ties."""
+    cost = _phase_costs(products)
+    # rest[k][start] is the least cost of cutting the dates from start onwards into k + 1 phases.
+    rest = [cost[:, -1]]
     for _ in range(n_phases - 2):
         rest.append((cost + rest[-1]).min(axis=1))
     cuts = [0]
     for cost_of_rest in reversed(rest[: n_phases - 1]):
         totals = cost[cuts[-1]] + cost_of_rest
-        cuts.append(int(np.argmax(totals <= totals.min() + _TIE * squares[-1])))
+        cuts.append(int(np.argmax(totals <= totals.min() + _TIE * np.trace(products))))
     return cuts[1:]
 
 
 def phases(flows: DataFrame, n_phases: int = 3) -> DataFrame:
     """The ``phase`` of each date with travel, counted from 1. With too few dates, each is a phase."""
-    totals, seen = materialize_measured(
-        positive_totals(flows, by_date()), dates=F.sort_array(F.collect_set(F.unix_date("date")))
-    )
-    dates = list(seen["dates"])
+    totals, dates = with_dates(positive_totals(flows, by_date()))
     if len(dates) > n_phases:
         cuts = best_cuts(_inner_products(with_origin_share(totals, "date"), dates), n_phases)
     else:

@@ -14,7 +14,7 @@ from itinera.plans.resumable import ResumableLoad
 from itinera.quality import files
 from itinera.session import build_session
 from itinera.sources.datasets import COUNTRY, DATASETS, MOBILITY_DATASETS, Dataset
-from itinera.sources.deliveries import DeliveryFolder
+from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import read_allow_list, read_lookup_csv
 from itinera.sources.warehouse import Warehouse
 from itinera.streaming.movement import ingest_files
@@ -70,8 +70,8 @@ def _lookups(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFram
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Audit delivered files without loading them."""
-    delivered = DeliveryFolder(spark, options.raw).all_files(_datasets(options))
-    audits = files.audits(delivered, read_allow_list(spark, options.allow_list), _datasets(options))
+    delivery = DeliveryFolder(spark, options.raw)
+    audits = files.audits(delivery, read_allow_list(spark, options.allow_list), _datasets(options))
     return Warehouse(spark, options.warehouse).replace_all(audits)[files.INVENTORY_TABLE].groupBy("verdict").count()
 
 

@@ -50,6 +50,11 @@ def tile_code(quadkey: Column) -> Column:
     return F.conv(quadkey, 4, 10).cast("int")
 
 
+def tile_quadkey(code: Column) -> Column:
+    """The quadkey that a :func:`tile_code` stands for."""
+    return F.lpad(F.conv(code.cast("string"), 10, 4), TILE_ZOOM, "0")
+
+
 def _alternate_bits(code: Column) -> Column:
     return reduce(add, [F.shiftright(code, bit).bitwiseAND(1 << bit) for bit in range(TILE_ZOOM)])
 

@@ -19,7 +19,6 @@ from itinera.sources.datasets import HEALTH, Dataset
 KEPT = "kept"
 OUT_OF_SCOPE = "out_of_scope"
 NO_MEASURE = "no_measure"
-BAD_SHAPE = "bad_shape"
 BAD_TIME = "bad_time"
 BAD_NUMBER = "bad_number"
 
@@ -74,25 +73,28 @@ def clean(raw: DataFrame, dataset: Dataset, carry: Sequence[str] = ()) -> DataFr
     return well_formed(raw.where(F.col(dataset.main_measure) != ""), dataset, carry)
 
 
-def check(
-    raw: DataFrame, dataset: Dataset, in_scope: Column | None = None, whole: Column | None = None
-) -> DataFrame:
-    """Every raw row with what :func:`clean` makes of it.
+def defect(dataset: Dataset) -> Column:
+    """Why a raw row is not well-formed; null if it is."""
+    return F.when(row_time(dataset).isNull(), BAD_TIME).when(~_has_valid_measures(dataset), BAD_NUMBER)
+
+
+def outcome(dataset: Dataset, in_scope: Column | None = None) -> Column:
+    """The first reason to drop a raw row that has its ``defect``, or ``kept``.
 
-    Adds ``defect`` (why the row is not well-formed, null if it is) and ``outcome`` (the first reason
-    to drop it, or ``kept``). ``in_scope`` replaces the test of the country, and ``whole`` is false for
-    a line with the wrong number of fields.
+    ``in_scope`` replaces the test of the country.
     """
     in_scope = in_country(dataset) if in_scope is None else in_scope
-    defect = F.when(row_time(dataset).isNull(), BAD_TIME).when(~_has_valid_measures(dataset), BAD_NUMBER)
-    if whole is not None:
-        defect = F.when(whole, defect).otherwise(BAD_SHAPE)
-    outcome = (
+    return (
         F.when(~in_scope.eqNullSafe(True), OUT_OF_SCOPE)
         .when(is_missing(F.col(dataset.main_measure)), NO_MEASURE)
         .otherwise(F.coalesce("defect", F.lit(KEPT)))
     )
-    return raw.select("*", evaluated_once(defect.alias("defect"))).withColumn("outcome", outcome)
+
+
+def check(raw: DataFrame, dataset: Dataset, in_scope: Column | None = None) -> DataFrame:
+    """Every raw row with what :func:`clean` makes of it: its :func:`defect` and its :func:`outcome`."""
+    judged = raw.select("*", evaluated_once(defect(dataset).alias("defect")))
+    return judged.withColumn("outcome", outcome(dataset, in_scope))
 
 
 def allowed_provinces(allow_list: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """From delivered files to checked and typed lines, binding each CSV's columns by its own header."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions.csv_text import column_names, split_fields, unquote
-from itinera.functions.file_names import base_name
-from itinera.operators.cleaning import KEPT, check, evaluated_once, row_time, typed_columns, with_health_source
+from itinera.functions.file_names import base_name, parent_folder
+from itinera.operators import cleaning
+from itinera.operators.cleaning import KEPT, evaluated_once, with_health_source
 from itinera.operators.joins import join_hot
 from itinera.operators.ranking import first_per_key
 from itinera.session import materialize
@@ -15,6 +16,7 @@ from itinera.sources.datasets import HEALTH, Dataset
 from itinera.sources.deliveries import DeliveredFiles, file_verdict
 from itinera.sources.unpacking import CSV, ZIP
 
+BAD_SHAPE = "bad_shape"
 EMPTY = "empty"
 ABSENT_COLUMNS = "absent_columns"
 NO_VALID_DATE = "no_valid_date"
@@ -29,36 +31,52 @@ def _unscreened(items: DataFrame) -> DataFrame:
     return items
 
 
-def _bind_header(items: DataFrame, dataset: Dataset) -> DataFrame:
-    names = F.col("names")
-    absent = F.array_except(F.lit(sorted(dataset.needed_columns)), names)
-    file_name = F.when(F.col("member") == "", base_name(F.col("file_path"))).otherwise(F.col("member"))
+def _per_dataset(datasets: Sequence[Dataset], expression: Callable[[Dataset], Column]) -> Column:
+    """The expression of the dataset in whose ``folder`` a row's file lies."""
+    return F.coalesce(*[F.when(F.col("folder") == dataset.folder, expression(dataset)) for dataset in datasets])
+
+
+def _field_names(datasets: Sequence[Dataset]) -> list[str]:
+    return sorted({name for dataset in datasets for name in dataset.fields})
+
+
+def _is_undated(dataset: Dataset) -> Column:
+    return F.lit(False) if dataset.time_field else cleaning.row_time(dataset).isNull()
+
+
+def _bind_header(items: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Add what an item's name and header say: what it lacks, and the ``positions`` of the fields."""
+    path, names = F.col("file_path"), F.col("names")
+    absent = F.array_except(_per_dataset(datasets, lambda dataset: F.lit(sorted(dataset.needed_columns))), names)
     problem = (
         F.when(F.col("verdict") != CSV, F.nullif("verdict", F.lit(ZIP)))
         .when(F.col("header_line") == "", EMPTY)
         .when(F.size(absent) > 0, ABSENT_COLUMNS)
+        .when(_per_dataset(datasets, _is_undated), NO_VALID_DATE)
+    )
+    named = items.select(
+        "*",
+        parent_folder(path).alias("folder"),
+        F.when(F.col("member") == "", base_name(path)).otherwise(F.col("member")).alias("file_name"),
+        column_names(F.col("header_line")).alias("names"),
     )
-    if dataset.time_field is None:
-        problem = problem.when(row_time(dataset).isNull(), NO_VALID_DATE)
-    named = items.withColumns({"names": column_names(F.col("header_line")), "file_name": file_name})
-    return named.withColumns(
-        {
-            "header": F.array_join(names, ","),
-            "absent_columns": F.array_join(absent, ","),
-            "problem": problem,
-            "n_columns": F.size(names),
-            "positions": F.array(*[F.array_position(names, name) - 1 for name in dataset.fields]),
-        }
+    return named.select(
+        "*",
+        F.array_join(names, ",").alias("header"),
+        F.array_join(absent, ",").alias("absent_columns"),
+        problem.alias("problem"),
+        F.size(names).alias("n_columns"),
+        F.transform(F.lit(_field_names(datasets)), lambda name: F.array_position(names, name) - 1).alias("positions"),
     ).drop("names", "header_line")
 
 
-def _bound_lines(files: DeliveredFiles, dataset: Dataset, screen: Screen) -> DataFrame:
-    """The lines with the dataset's fields as text, and whether they are ``whole``: as wide as their header."""
-    lines = files.lines(dataset, lambda items: _bind_header(screen(items), dataset))
+def _bound_lines(files: DeliveredFiles, datasets: Sequence[Dataset], screen: Screen) -> DataFrame:
+    """The lines with their fields as text, and whether they are ``whole``: as wide as their header."""
+    lines = files.lines(datasets, lambda items: _bind_header(screen(items), datasets))
     split = lines.select("*", evaluated_once(split_fields(F.col("line")).alias("fields")))
     fields = {
         name: unquote(F.get("fields", F.col("positions")[index].cast("int")))
-        for index, name in enumerate(dataset.fields)
+        for index, name in enumerate(_field_names(datasets))
     }
     bound = split.withColumns({**fields, "whole": F.size("fields") == F.col("n_columns")})
     return bound.drop("fields", "positions", "n_columns")
@@ -70,36 +88,40 @@ def _is_data_line() -> Column:
 
 def raw_rows(files: DeliveredFiles, dataset: Dataset) -> DataFrame:
     """The lines whose fields can be told apart, neither filtered nor typed, in the dataset's raw schema."""
-    lines = _bound_lines(files, dataset, _unscreened).where(_is_data_line() & F.col("whole"))
+    lines = _bound_lines(files, [dataset], _unscreened).where(_is_data_line() & F.col("whole"))
     return lines.select("file_name", "line_no", "delivered_at", *dataset.fields)
 
 
-def checked_lines(files: DeliveredFiles, dataset: Dataset, screen: Screen = _unscreened) -> DataFrame:
-    """One row per line of a dataset's CSVs, and one with ``line_no`` 1 per item, CSV or not.
+def checked_lines(files: DeliveredFiles, datasets: Sequence[Dataset], screen: Screen = _unscreened) -> DataFrame:
+    """One row per line of some datasets' CSVs, and one with ``line_no`` 1 per item, CSV or not.
 
     Of the item: ``file_path``, ``member``, ``delivered_at``, ``verdict``, ``header``,
     ``absent_columns`` and ``problem`` (why it gives no rows, else null). Of the line: ``line_no``,
-    ``line``, the dataset's typed columns, ``defect`` (why it is not well-formed, else null) and
-    ``kept``. ``screen`` may add columns to the items, and change their verdict to skip them.
+    ``line``, its fields as text, ``defect`` (why it is not well-formed, else null) and ``kept``.
+    ``screen`` may add columns to the items, and change their verdict to skip them.
     """
-    lines = _bound_lines(files, dataset, screen)
-    return check(lines, dataset, whole=F.col("whole")).select(
-        *lines.drop(*dataset.fields, "whole", "file_name").columns,
-        *typed_columns(dataset),
-        F.when(_is_data_line(), F.col("defect")).alias("defect"),
-        (_is_data_line() & (F.col("outcome") == KEPT)).alias("kept"),
-    )
+    defect = F.when(F.col("whole"), _per_dataset(datasets, cleaning.defect)).otherwise(BAD_SHAPE)
+    lines = _bound_lines(files, datasets, screen)
+    judged = lines.select("*", evaluated_once(F.when(_is_data_line(), defect).alias("defect")))
+    return judged.withColumn("kept", _is_data_line() & (_per_dataset(datasets, cleaning.outcome) == KEPT))
+
+
+def typed_lines(files: DeliveredFiles, dataset: Dataset, screen: Screen = _unscreened) -> DataFrame:
+    """:func:`checked_lines` with the typed columns, which hold for ``kept`` lines, in place of the text."""
+    lines = checked_lines(files, [dataset], screen)
+    return lines.select(*lines.drop(*dataset.fields).columns, *cleaning.typed_columns(dataset))
 
 
 def health_lines(files: DeliveredFiles, allow_list: DataFrame, dataset: Dataset = HEALTH) -> DataFrame:
-    """:func:`checked_lines` of the allow-listed health files, with ``indicator``, ``province`` and ``cases``."""
+    """:func:`typed_lines` of the allow-listed health files, with ``indicator``, ``province`` and ``cases``."""
 
     def screen(items: DataFrame) -> DataFrame:
         sourced = with_health_source(items.withColumn("file_name", base_name(F.col("file_path"))), allow_list)
         unlisted = (F.col("verdict") == CSV) & ~F.col("listed")
-        return sourced.withColumn("verdict", F.when(unlisted, NOT_LISTED).otherwise(F.col("verdict")))
+        verdict = F.when(unlisted, NOT_LISTED).otherwise(F.col("verdict"))
+        return sourced.withColumn("verdict", verdict).drop("file_name", "listed")
 
-    return checked_lines(files, dataset, screen).withColumnRenamed(dataset.main_measure, "cases")
+    return typed_lines(files, dataset, screen).withColumnRenamed(dataset.main_measure, "cases")
 
 
 def later_copies(files: DeliveredFiles, dataset: Dataset, delivery_log: DataFrame | None = None) -> DataFrame:

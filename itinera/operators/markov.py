@@ -1,6 +1,8 @@
 """Amounts handed from node to node, step after step: products of a sparse matrix and a vector."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from itinera.session import materialize, materialize_measured
 STEPS_PER_WRITE = 6
 # Up to this many nodes, even one with an edge to every other has few enough for one task.
 _NODES_WITHOUT_HOT_KEYS = 2_000_000
+# Halves the steps to convergence where most travel is returned, as it is between provinces.
+_MOMENTUM = 0.18
 
 
 def amount(step: int) -> str:
@@ -21,44 +25,103 @@ def amount(step: int) -> str:
 
 
 def walk(
-    amounts: DataFrame, matrix: DataFrame, weights: Sequence[Column], n_nodes: int, added: float = 0.0
+    amounts: DataFrame,
+    matrix: DataFrame,
+    weights: Sequence[Column],
+    n_nodes: int,
+    adjust: Callable[[int], Column] | None = None,
 ) -> DataFrame:
     """Hand on ``amount_0`` once per weight, and add the amounts after each step as further columns.
 
     ``matrix`` has ``src``, ``dst`` and, for each step, the share handed along the edge. It has one
-    loop per node that ``carries`` the node's earlier amounts, so a step reads the last only once.
-    ``added`` comes to every node from outside at every step.
+    loop per ``node`` that ``carries`` the node's other columns, so a step reads the last only once.
+    ``adjust(step)`` may replace the amounts that a step has led to.
     """
-    for step, weight in enumerate(weights):
+    for step, weight in enumerate(weights, 1):
         senders = amounts.withColumnRenamed("node", "src")
         if n_nodes <= _NODES_WITHOUT_HOT_KEYS:
             # The senders already lie as this join needs them, which leaves one shuffle per step.
             edges = matrix.join(senders.hint("shuffle_hash"), "src")
         else:
             edges = join_hot(matrix, senders, ["src"])
-        carried = [F.expr(f"max(IF(carries, {name}, NULL)) AS {name}") for name in map(amount, range(step + 1))]
-        received = (added + F.sum(weight * F.col(amount(step)))).alias(amount(step + 1))
+        carried = [F.expr(f"max(IF(carries, {name}, NULL)) AS {name}") for name in amounts.columns if name != "node"]
+        received = F.sum(weight * F.col(amount(step - 1))).alias(amount(step))
         amounts = edges.groupBy(F.col("dst").alias("node")).agg(*carried, received)
+        if adjust:
+            amounts = amounts.withColumn(amount(step), adjust(step))
     return amounts
 
 
+def _by_stretch(nodes: DataFrame, edges: DataFrame, n_stretches: int) -> DataFrame:
+    """The matrices for :func:`walk`: per ``stretch`` of steps and edge, the array of its ``weights``.
+
+    Each node's carrying loop weighs 1 at the steps in which the node has no edge, and so keeps its amount.
+    """
+    offsets = range(STEPS_PER_WRITE)
+    placed = edges.withColumns(
+        {"stretch": F.floor((F.col("step") - 1) / STEPS_PER_WRITE), "offset": (F.col("step") - 1) % STEPS_PER_WRITE}
+    )
+    weights = F.array(*[sum_where(F.col("offset") == offset, "weight") for offset in offsets])
+    moves = placed.groupBy("stretch", "src", "dst").agg(weights.alias("weights"), F.lit(False).alias("carries"))
+    sent = placed.groupBy("stretch", "src").agg(weights.alias("sent"))
+    senders = nodes.select(F.explode(F.lit(list(range(n_stretches)))).alias("stretch"), F.col("node").alias("src"))
+    kept = F.array(*[F.when(F.col("sent")[offset] > 0, 0.0).otherwise(1.0) for offset in offsets])
+    loops = senders.join(sent, ["stretch", "src"], "left").select(
+        "stretch", "src", F.col("src").alias("dst"), kept.alias("weights"), F.lit(True).alias("carries")
+    )
+    return materialize(moves.unionByName(loops), partition_by="stretch")
+
+
+def chain(start: DataFrame, edges: DataFrame, n_steps: int) -> DataFrame:
+    """Each node's ``amount`` after each ``step`` of a chain whose edges change from step to step.
+
+    ``start`` has every ``node`` with its ``amount``. Steps count from 1. The ``weight`` of a node's
+    edges adds up to 1 at each step at which it has any; at the others the node keeps its amount.
+    """
+    if not n_steps:
+        return start.select("node", F.lit(1).alias("step"), "amount").limit(0)
+    amounts, counted = materialize_measured(start.select("node", F.col("amount").alias(amount(0))), n=F.count("*"))
+    stretches = range(0, n_steps, STEPS_PER_WRITE)
+    matrices, results = _by_stretch(amounts, edges, len(stretches)), []
+    for stretch, steps_done in enumerate(stretches):
+        length = min(STEPS_PER_WRITE, n_steps - steps_done)
+        weights = [F.col("weights")[offset] for offset in range(length)]
+        walked = materialize(walk(amounts, matrices.where(F.col("stretch") == stretch), weights, counted["n"]))
+        after_each = F.array(*[amount(offset + 1) for offset in range(length)])
+        steps = walked.select("node", F.posexplode(after_each).alias("offset", "amount"))
+        results.append(steps.select("node", (steps_done + 1 + F.col("offset")).alias("step"), "amount"))
+        amounts = walked.select("node", F.col(amount(length)).alias(amount(0)))
+    return reduce(DataFrame.union, results)
+
+
 def _arrivals(nodes: DataFrame, matrix: DataFrame, n_nodes: int, tolerance: float) -> DataFrame:
     """The ``arrivals`` that equal 1 plus what the matrix hands on of them.
 
-    The largest change of the last step bounds the relative error of every node.
+    The largest amount by which that equation fails bounds the relative error of every node. Momentum
+    can diverge on one-way circuits, so it gives way to plain iteration once it stops paying.
     """
-    before, last = (F.col(amount(step)) for step in (STEPS_PER_WRITE - 1, STEPS_PER_WRITE))
-    state = nodes.select("node", F.lit(1.0).alias("arrivals"))
+    momentum, last_misfit = _MOMENTUM, math.inf
+
+    def with_momentum(step: int) -> Column:
+        plain = 1 + F.col(amount(step))
+        return plain + momentum * (plain - F.col(amount(step - 2) if step > 1 else "before"))
+
+    earlier, before, last = (F.col(amount(STEPS_PER_WRITE - back)) for back in (2, 1, 0))
+    state = nodes.select("node", F.lit(1.0).alias("before"), F.lit(1.0).alias(amount(0)))
     while True:
-        start = state.select("node", F.col("arrivals").alias(amount(0)))
-        walked = walk(start, matrix, [F.col("weight")] * STEPS_PER_WRITE, n_nodes, added=1.0)
+        walked = walk(state.drop("misfit"), matrix, [F.col("weight")] * STEPS_PER_WRITE, n_nodes, with_momentum)
+        misfit = F.abs((last + momentum * earlier) / (1 + momentum) - before)
         state, measured = materialize_measured(
-            walked.select("node", last.alias("arrivals"), F.abs(last - before).alias("change")),
-            # A hub's large value changes in its last digits for ever.
-            change=F.max(F.col("change") - 1e-12 * F.col("arrivals")),
+            walked.select("node", before.alias("before"), last.alias(amount(0)), misfit.alias("misfit")),
+            # The last digits of a hub's large value never settle.
+            worst=F.max(F.col("misfit") - 1e-12 * F.col("before")),
+            total=F.sum("misfit"),
         )
-        if (measured["change"] or 0.0) <= tolerance:
-            return state.drop("change")
+        if (measured["worst"] or 0.0) <= tolerance:
+            return state.select("node", F.col("before").alias("arrivals"))
+        if measured["total"] > last_misfit / 4:
+            momentum = 0.0
+        last_misfit = measured["total"]
 
 
 def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:

@@ -1,10 +1,19 @@
 """Operations along time series. A series has one row per step, so the calendar bounds its size."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from itinera.session import materialize_measured
+
+
+def with_dates(rows: DataFrame) -> tuple[DataFrame, list[datetime.date]]:
+    """The rows computed once, and the distinct values of their ``date`` in ascending order."""
+    stored, seen = materialize_measured(rows, dates=F.collect_set(F.col("date").cast("string")))
+    return stored, sorted(map(datetime.date.fromisoformat, seen["dates"]))
+
 
 def calendar(keys: Sequence[str], date: str = "date") -> WindowSpec:
     """A window along each series in which ranges count calendar days."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from itinera.operators.csv_lines import raw_rows
 from itinera.sources.datasets import DATASETS, Dataset
-from itinera.sources.deliveries import DeliveryFolder
+from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import ALLOW_LIST_TABLE, LOOKUP_TABLE
 from itinera.sources.raw_tables import RawTables
 from itinera.sources.warehouse import Warehouse

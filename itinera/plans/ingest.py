@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from itinera.functions.file_names import INDICATORS, base_name
 from itinera.operators.cleaning import check, clean, expected_health_files
-from itinera.operators.csv_lines import ITEM, checked_lines, health_lines, later_copies, raw_rows
+from itinera.operators.csv_lines import ITEM, health_lines, later_copies, raw_rows, typed_lines
 from itinera.operators.places import region_places, tile_places
 from itinera.session import run_together
 from itinera.sources.datasets import COLOCATION, DATASETS, FILE_ORDER, HEALTH, TILE_POPULATION, Dataset
-from itinera.sources.deliveries import DeliveredFiles, DeliveryFolder
+from itinera.sources.deliveries import DeliveredFiles
+from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import LOOKUP_TABLE
 from itinera.sources.warehouse import Warehouse
 
@@ -81,7 +82,7 @@ def load_files(
         return marked.withColumn("verdict", F.coalesce("mark", "verdict")).drop("mark")
 
     columns = ["file_path", *dataset.columns] if with_file_path else dataset.columns
-    with _accounted_for(checked_lines(files, dataset, screen), columns, dataset.table, warehouse) as kept:
+    with _accounted_for(typed_lines(files, dataset, screen), columns, dataset.table, warehouse) as kept:
         return warehouse.replace(dataset.table, kept)
 
 

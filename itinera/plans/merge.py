@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.operators.csv_lines import ITEM, checked_lines, health_lines
+from itinera.operators.csv_lines import ITEM, health_lines, typed_lines
 from itinera.operators.flows import by_date
 from itinera.operators.ranking import last_per_key
 from itinera.sources.datasets import ARRIVAL_ORDER, HEALTH, MOVEMENT, Dataset
@@ -60,7 +60,7 @@ def merge_movement(files: DeliveredFiles, table: MergedTable, dataset: Dataset =
         both = _old_and_new(stored, update, MOVEMENT_KEY, MOVEMENT.measures)
         return both.select(*MOVEMENT_KEY, "current.*", action.alias("action"), by_date())
 
-    lines = checked_lines(files.in_folder(dataset), dataset).where("kept")
+    lines = typed_lines(files.in_folders(dataset), dataset).where("kept")
     update = _latest(lines, MOVEMENT_KEY, MOVEMENT.measures, _LINE_ORDER).select("*", by_date())
     was_merged = F.col("date").isin(table.merge(update, combine))
     return table.read().withColumn("action", F.when(was_merged, F.col("action")).otherwise("kept")).drop("date")
@@ -98,7 +98,7 @@ def merge_health(
             *HEALTH_KEY, "current.cases", F.col("old.cases").alias("previous_cases"), action.alias("action")
         )
 
-    lines = health_lines(files.in_folder(dataset), allow_list, dataset).where("kept")
+    lines = health_lines(files.in_folders(dataset), allow_list, dataset).where("kept")
     update = _latest(lines.select("*", by_date()), HEALTH_KEY, ["cases"], ["line_no"])
     was_merged = F.col("indicator").isin(table.merge(update, combine))
     return table.read().withColumns(

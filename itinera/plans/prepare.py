@@ -9,7 +9,7 @@ from itinera.operators import flows, provinces
 from itinera.operators.provinces import ALIAS_KINDS, POLYGON_IDS, alias_table
 from itinera.plans.ingest import health_table, load_dataset
 from itinera.sources.datasets import MOVEMENT, POPULATION, Dataset
-from itinera.sources.deliveries import DeliveryFolder
+from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import LOOKUP_TABLE
 from itinera.sources.warehouse import Warehouse
 

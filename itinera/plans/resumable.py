@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from itinera.functions.file_names import base_name
 from itinera.plans.ingest import load_files
 from itinera.sources.datasets import Dataset
-from itinera.sources.deliveries import DeliveryFolder
+from itinera.sources.folders import DeliveryFolder
 from itinera.sources.warehouse import Warehouse
 
 _WRITER = "load"

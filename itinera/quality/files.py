@@ -1,7 +1,6 @@
 """Audits of delivered files, to be read before they are loaded."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from itinera.operators.joins import with_group_totals
 from itinera.session import materialize
 from itinera.sources.datasets import DATASETS, HEALTH, MOBILITY_DATASETS, Dataset
 from itinera.sources.deliveries import DeliveredFiles, file_verdict
+from itinera.sources.folders import DeliveryFolder
 from itinera.sources.unpacking import CSV, OTHER, ZIP
 
 INVENTORY_TABLE = "delivery_files"
@@ -35,14 +35,9 @@ def duplicates(files: DeliveredFiles) -> DataFrame:
 def validate_csvs(files: DeliveredFiles, datasets: Sequence[Dataset] = MOBILITY_DATASETS) -> DataFrame:
     """Per CSV: its header, the columns it lacks, and how many lines it has, loses and keeps."""
     described = (*ITEM, "header", "absent_columns")
-    lines = [
-        checked_lines(files.in_folder(dataset), dataset)
-        .where(F.col("verdict") == CSV)
-        .select(*described, "line_no", "defect", "kept")
-        for dataset in datasets
-    ]
+    lines = checked_lines(files.in_folders(*datasets), datasets).where(F.col("verdict") == CSV)
     complete = F.col("absent_columns") == ""
-    counts = reduce(DataFrame.unionByName, lines).groupBy(*described).agg(
+    counts = lines.groupBy(*described).agg(
         F.count_if(F.col("line_no") > 1).alias("n_lines"),
         F.when(complete, F.count("defect")).alias("n_malformed"),
         F.when(complete, F.count_if("kept")).alias("n_kept"),
@@ -53,7 +48,7 @@ def validate_csvs(files: DeliveredFiles, datasets: Sequence[Dataset] = MOBILITY_
 def health_file_problems(files: DeliveredFiles, allow_list: DataFrame, dataset: Dataset = HEALTH) -> DataFrame:
     """The health files that are ``absent``, ``empty`` or ``not_listed``, by province and indicator."""
     name = base_name(F.col("file_path"))
-    lines = files.in_folder(dataset).lines(dataset).where(F.col("verdict") == CSV)
+    lines = files.in_folders(dataset).lines([dataset]).where(F.col("verdict") == CSV)
     delivered = (
         lines.groupBy("file_path")
         .agg((F.max("line_no") > 1).alias("has_lines"))
@@ -68,11 +63,12 @@ def health_file_problems(files: DeliveredFiles, allow_list: DataFrame, dataset:
     return compared.select("province", "indicator", problem.alias("problem")).dropna(subset="problem")
 
 
-def audits(files: DeliveredFiles, allow_list: DataFrame, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
-    """Every audit that applies to some datasets' files, by the name of its table."""
+def audits(delivery: DeliveryFolder, allow_list: DataFrame, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
+    """Every audit that applies to some datasets' folders, by the name of its table."""
+    files = delivery.all_files(datasets)
     found = {INVENTORY_TABLE: inventory(files, datasets), "delivery_duplicates": duplicates(files)}
     if mobility := [dataset for dataset in datasets if dataset.table != HEALTH.table]:
-        found["delivery_csv_checks"] = validate_csvs(files, mobility)
+        found["delivery_csv_checks"] = validate_csvs(delivery.all_files(mobility), mobility)
     if health := [dataset for dataset in datasets if dataset.table == HEALTH.table]:
-        found["delivery_health_problems"] = health_file_problems(files, allow_list, *health)
+        found["delivery_health_problems"] = health_file_problems(delivery.all_files(health), allow_list, *health)
     return found

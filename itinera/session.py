@@ -60,7 +60,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once into a table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a table is compressed, can be read column by column and tells Spark its true
@@ -68,7 +68,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = work_folder(spark, "step")
-    frame.write.parquet(path)
+    (frame.hint("rebalance", partition_by) if partition_by else frame).write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(literal(path))
 
 

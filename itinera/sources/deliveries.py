@@ -1,36 +1,27 @@
-"""Delivered files, from a folder tree or a table, opened into archive members and lines.
-
-Most files are read whole by Spark's ``binaryFile`` source, many to a task. Larger ones are opened where
-they lie and shared between tasks. The few whose names Spark's sources hide or cannot open go that way too.
-"""
+"""Delivered files, from a folder tree or a table, opened into archive members and lines."""
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions.file_names import base_name, is_health_file, parent_folder
-from itinera.functions.periods import utc_wall_time
-from itinera.sources import filesystem, unpacking
+from itinera.sources import unpacking
 from itinera.sources.datasets import DATASETS, HEALTH, Dataset
 from itinera.sources.unpacking import CSV, OTHER, ZIP
 
 WRONG_FOLDER = "wrong_folder"
 
-# By default a stream ignores a file dated a week before its newest one, as a late copy may well be.
-ANY_AGE = "36500d"
 WHOLE_FILE_BYTES = 32 << 20
-_FILES_PER_TASK = 500
 _PARTS_PER_TASK = 4
 _PARTS_IN_BULKY_MEMBER = 16
-_HIDDEN = ("_", ".")
-_SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_verdict(datasets: Sequence[Dataset]) -> Column:
@@ -47,16 +38,6 @@ def file_verdict(datasets: Sequence[Dataset]) -> Column:
     )
 
 
-def _is_awkward(path: str) -> bool:
-    """True for a name that Spark takes as hidden, or whose colon Hadoop takes for the end of a scheme."""
-    name = path.rsplit("/", 1)[-1]
-    return name.startswith(_HIDDEN) or ":" in name
-
-
-def _name_under(folder: str) -> Column:
-    return F.substr("path", F.lit(len(folder) + 2))
-
-
 class UnreadFile(NamedTuple):
     """A file that is not read whole."""
 
@@ -76,11 +57,11 @@ class DeliveredFiles:
     part_bytes: int = WHOLE_FILE_BYTES
     """The size of the parts in which a large file is shared between tasks."""
 
-    def in_folder(self, dataset: Dataset) -> "DeliveredFiles":
-        """The files at any depth under a dataset's folder."""
-        prefix = f"{dataset.folder}/"
-        unread = [file for file in self.unread if file.file_path.startswith(prefix)]
-        return DeliveredFiles(self.whole.where(F.col("file_path").startswith(prefix)), unread, self.part_bytes)
+    def in_folders(self, *datasets: Dataset) -> "DeliveredFiles":
+        """The files at any depth under the folders of some datasets."""
+        prefixes = tuple(f"{dataset.folder}/" for dataset in datasets)
+        whole = self.whole.where(reduce(or_, map(F.col("file_path").startswith, prefixes)))
+        return replace(self, whole=whole, unread=[file for file in self.unread if file.file_path.startswith(prefixes)])
 
     def items(self, verdict: Column | None = None, digests: bool = False) -> DataFrame:
         """One row per item: ``file_path``, ``member``, ``delivered_at``, ``n_bytes``, ``verdict``.
@@ -94,7 +75,9 @@ class DeliveredFiles:
             items = items.unionByName(unpacking.list_items(parts, digests))
         return items
 
-    def lines(self, dataset: Dataset, per_item: Callable[[DataFrame], DataFrame] = lambda items: items) -> DataFrame:
+    def lines(
+        self, datasets: Sequence[Dataset], per_item: Callable[[DataFrame], DataFrame] = lambda items: items
+    ) -> DataFrame:
         """Each item's columns with its ``line_no`` and ``line``, for every line that is not blank.
 
         Every item, CSV or not, also has a row for line 1 whose ``line`` is empty; it stands for the
@@ -103,7 +86,7 @@ class DeliveredFiles:
         """
         text = F.when(F.col("verdict") == CSV, F.col("text")).otherwise("")
         lines = (
-            per_item(self._blocks(file_verdict([dataset])))
+            per_item(self._blocks(file_verdict(datasets)))
             .select("*", F.posexplode(F.split(text, "\n")).alias("position", "line"))
             .withColumn("line_no", F.coalesce("first_line_no", F.lit(1)) + F.col("position"))
             .drop("text", "first_line_no", "position")
@@ -139,92 +122,3 @@ class DeliveredFiles:
         n_bytes = sum(file.n_bytes for file in self.unread)
         n_tasks = len(self.unread) + n_bytes // (_PARTS_PER_TASK * self.part_bytes)
         return parts.repartition(n_tasks, "file_path", "part")
-
-
-@dataclass(frozen=True)
-class DeliveryFolder:
-    """A folder tree of deliveries, with one folder per dataset."""
-
-    spark: SparkSession
-    root: str
-    whole_file_bytes: int = WHOLE_FILE_BYTES
-
-    def path(self, dataset: Dataset) -> str:
-        """Where a dataset's files lie."""
-        return f"{filesystem.qualified(self.spark, self.root).rstrip('/')}/{dataset.folder}"
-
-    def has_files(self, dataset: Dataset) -> bool:
-        """Whether any file lies anywhere under a dataset's folder."""
-        return filesystem.folder_size(self.spark, self.path(dataset)).n_files > 0
-
-    def is_file(self, dataset: Dataset, name: str) -> bool:
-        """Whether a name in a dataset's folder is that of a file."""
-        return filesystem.is_file(self.spark, f"{self.path(dataset)}/{name}")
-
-    def listing(self, dataset: Dataset) -> DataFrame:
-        """The ``file_path`` of everything directly in a dataset's folder, empty files included."""
-        return self._file_paths(dataset, filesystem.names_in(self.spark, self.path(dataset)))
-
-    def hidden_names(self, dataset: Dataset) -> list[str]:
-        """The names directly in a dataset's folder that Spark's sources pass over."""
-        return [name for name in filesystem.names_in(self.spark, self.path(dataset)) if name.startswith(_HIDDEN)]
-
-    def files(self, dataset: Dataset, names: Sequence[str] | None = None) -> DeliveredFiles:
-        """All files under a dataset's folder, or only those with the given names."""
-        folder = self.path(dataset)
-        size = filesystem.folder_size(self.spark, folder)
-        if names is None:
-            names, paths = filesystem.names_in(self.spark, folder), [folder] if size.n_files else []
-        else:
-            paths = [f"{folder}/{name}" for name in names if not _is_awkward(name)]
-        scan, is_large = self._scan(dataset, paths), F.col("n_bytes") > self.whole_file_bytes
-        unread = [self._unread(dataset, name) for name in names if _is_awkward(name) and self.is_file(dataset, name)]
-        if size.n_bytes > self.whole_file_bytes:
-            unread += [UnreadFile(*row) for row in scan.where(is_large).select(*UnreadFile._fields).collect()]
-        whole = scan.where(~is_large).select("file_path", "delivered_at", "file_bytes")
-        if size.n_files > _FILES_PER_TASK:
-            # By default Spark budgets 4 MB for opening a file, which makes far too many tasks of tiny ones.
-            n_tasks = size.n_files // _FILES_PER_TASK + size.n_bytes // self.whole_file_bytes
-            whole = whole.coalesce(max(n_tasks, self.spark.sparkContext.defaultParallelism))
-        empty = self._empty_files(dataset, [name for name in names if not _is_awkward(name)], scan)
-        return DeliveredFiles(whole.unionByName(empty, allowMissingColumns=True), unread, self.whole_file_bytes)
-
-    def all_files(self, datasets: Sequence[Dataset] = DATASETS) -> DeliveredFiles:
-        """The files under the folders of several datasets."""
-        parts = [self.files(dataset) for dataset in datasets]
-        whole = reduce(DataFrame.union, [part.whole for part in parts])
-        return DeliveredFiles(whole, [file for part in parts for file in part.unread], self.whole_file_bytes)
-
-    def watch(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
-        """A stream of the ``name`` of each file that appears under a dataset's folder, unless it is hidden."""
-        folder = self.path(dataset)
-        reader = self.spark.readStream.format("binaryFile").schema(_SCAN_SCHEMA).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
-        )
-        return reader.load(filesystem.as_glob(folder)).select(_name_under(folder).alias("name"))
-
-    def _file_paths(self, dataset: Dataset, names: Sequence[str]) -> DataFrame:
-        paths = pa.array([f"{dataset.folder}/{name}" for name in names], pa.string())
-        return self.spark.createDataFrame(pa.table({"file_path": paths}))
-
-    def _scan(self, dataset: Dataset, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").schema(_SCAN_SCHEMA).option("recursiveFileLookup", True)
-        scan = reader.load([filesystem.literal(path) for path in paths])
-        return scan.where(~F.col("_metadata.file_name").contains(":")).select(
-            F.concat(F.lit(f"{dataset.folder}/"), _name_under(self.path(dataset))).alias("file_path"),
-            F.col("path").alias("location"),
-            F.col("length").alias("n_bytes"),
-            utc_wall_time("modificationTime").alias("delivered_at"),
-            F.col("content").alias("file_bytes"),
-        )
-
-    def _empty_files(self, dataset: Dataset, names: Sequence[str], scan: DataFrame) -> DataFrame:
-        """The names under which the scan finds nothing. Spark passes over empty files, but reports need them."""
-        entry = F.substring_index("file_path", "/", dataset.folder.count("/") + 2)
-        found = scan.select(F.explode(F.array("file_path", entry)).alias("file_path"))
-        empty = self._file_paths(dataset, names).join(found, "file_path", "left_anti")
-        return empty.hint("rebalance").withColumn("file_bytes", F.lit(b""))
-
-    def _unread(self, dataset: Dataset, name: str) -> UnreadFile:
-        location = f"{self.path(dataset)}/{name}"
-        return UnreadFile(f"{dataset.folder}/{name}", location, *filesystem.size_and_time(self.spark, location))

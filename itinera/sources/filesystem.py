@@ -6,6 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# How the names start that Spark's sources pass over.
+HIDDEN = ("_", ".")
+# By default a stream ignores a file dated a week before its newest one, as a late copy may well be.
+ANY_AGE = "36500d"
+
 
 class FolderSize(NamedTuple):
     n_files: int

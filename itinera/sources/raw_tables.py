@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.sources.datasets import Dataset
-from itinera.sources.deliveries import ANY_AGE, DeliveredFiles
-from itinera.sources.filesystem import as_glob, literal
+from itinera.sources.deliveries import DeliveredFiles
+from itinera.sources.filesystem import ANY_AGE, as_glob, literal
 from itinera.sources.lookups import ALLOW_LIST_TABLE, LOOKUP_COLUMNS, LOOKUP_TABLE
 
 LOOKUP_SCHEMA = ", ".join(f"{name} string" for name in LOOKUP_COLUMNS)

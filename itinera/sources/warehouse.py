@@ -118,7 +118,7 @@ class Warehouse:
             log.warning("%d %s; see %s", counted.get["n"], what, self.path(table))
 
     def _visible(self, folder: str) -> list[str]:
-        return [name for name in filesystem.names_in(self.spark, folder) if not name.startswith(("_", "."))]
+        return [name for name in filesystem.names_in(self.spark, folder) if not name.startswith(filesystem.HIDDEN)]
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)

@@ -11,7 +11,7 @@ from itinera.operators.cleaning import clean, row_time
 from itinera.operators.provinces import FLOW_MEASURES, movement_by_province
 from itinera.plans.ingest import load_files
 from itinera.sources.datasets import MOVEMENT, Dataset
-from itinera.sources.deliveries import DeliveryFolder
+from itinera.sources.folders import DeliveryFolder
 from itinera.sources.warehouse import Warehouse
 from itinera.streaming.batches import SlotSums, start
 
@@ -101,24 +101,31 @@ def stored_distinct_records(warehouse: Warehouse) -> DataFrame:
 def monitor_delays(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep count of the rows delivered in the 24 hours from each slot, and of how late they were.
 
-    The state is three small rows per day, so it lives in Spark's state store and the whole table is
-    rewritten with each batch.
+    The state is one small row per slot, so it lives in Spark's state store. Each batch adds the slots
+    up to their overlapping days and rewrites the whole table.
     """
     timed = raw.select("delivered_at", row_time(MOVEMENT).alias("date_time"))
-    delay = F.col("delivered_at") - F.col("date_time")
-    windows = timed.groupBy(F.window("delivered_at", "24 hours", f"{SLOT_HOURS} hours")).agg(
+    delay, slot = F.col("delivered_at") - F.col("date_time"), f"{SLOT_HOURS} hours"
+    slots = timed.groupBy(F.window("delivered_at", slot).alias("slot")).agg(
         F.count("date_time").alias("n_rows"),
         F.count_if(delay > F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")).alias("n_late"),
-        F.floor(F.max(delay).cast("decimal(19,6)")).cast("bigint").alias("max_delay_seconds"),
+        F.max(delay).alias("max_delay"),
         F.min("date_time").alias("oldest_time"),
         F.max("date_time").alias("newest_time"),
     )
-    report = windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        warehouse.write(DELAYS, batch.where(F.col("n_rows") > 0).hint("rebalance"))
-
-    return start(report, warehouse, DELAYS, on_batch, every, output_mode="complete")
+    def on_batch(all_slots: DataFrame, _: int) -> None:
+        days = all_slots.where(F.col("n_rows") > 0).withColumn("day", F.window("slot.start", "24 hours", slot))
+        report = days.groupBy(F.col("day.start").alias("window_start")).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_late").alias("n_late"),
+            F.floor(F.max("max_delay").cast("decimal(19,6)")).cast("bigint").alias("max_delay_seconds"),
+            F.min("oldest_time").alias("oldest_time"),
+            F.max("newest_time").alias("newest_time"),
+        )
+        warehouse.write(DELAYS, report)
+
+    return start(slots, warehouse, DELAYS, on_batch, every, output_mode="complete")
 
 
 def stored_delays(warehouse: Warehouse) -> DataFrame:

@@ -1,8 +1,11 @@
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from itinera import catalog
 from itinera.sources.warehouse import Warehouse
 from tests.made_up_tables import FOLDER_KINDS, raw_folder
 from tests.support import local_session
@@ -26,6 +29,24 @@ def dirty_dir(spark, tmp_path_factory) -> str:
     return raw_folder("dirty", tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="session")
+def query_runs(request, spark, data_dir) -> dict[str, Future]:
+    """The finished runs of all queries that the selected tests name. Side by side, they fill the cores."""
+
+    def run(name: str) -> pa.Table:
+        return catalog.queries()[name](spark, data_dir).toArrow()
+
+    names = {marker.args[0]: None for item in request.session.items for marker in item.iter_markers("query")}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def result(request, query_runs) -> pa.Table:
+    """What the query named by the test's marker returns on ``data_dir``."""
+    return query_runs[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware [house]"))

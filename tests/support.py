@@ -22,6 +22,8 @@ from itinera.sql_equivalents import over_cleaned_tables
 FLOW_SCHEMA = "date_time timestamp_ntz, start_id string, end_id string, n_crisis bigint, n_baseline bigint"
 MONDAY = datetime(2024, 2, 5)
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def local_session(checkpoint_dir: Path) -> SparkSession:
     """A small session, in a time zone whose clocks change within the test data's weeks."""
@@ -114,7 +116,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
@@ -147,7 +149,7 @@ def _same(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """The same rows, repeats included, in any order, with doubles equal to nine digits."""
     found, wanted = (sorted(rows_of(result), key=_sort_key) for result in (actual, expected))
     for one, other in zip(found, wanted):
@@ -155,9 +157,10 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Ta
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
     """The same columns, types and rows as a statement gives."""
-    found, wanted = result.toArrow(), run_sql(folder, statement)
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    wanted = run_sql(folder, statement)
     columns = [list(zip(table.schema.names, table.schema.types)) for table in (found, wanted)]
     assert columns[0] == columns[1], f"found {columns[0]}, expected {columns[1]}"
     assert_rows(found, wanted)

@@ -3,15 +3,17 @@
 import hashlib
 from collections import Counter
 
+import pytest
+
 from itinera.functions.file_names import INDICATORS
 from itinera.plans import queries as plans
-from itinera.quality import queries as quality
 from itinera.sources.datasets import HEALTH, MOBILITY_DATASETS, MOVEMENT
 from tests.brute_force import files
 from tests.support import assert_rows, cleaned_rows
 
 
-def test_delivery_file_report(spark, data_dir):
+@pytest.mark.query("delivery_file_report")
+def test_delivery_file_report(result, data_dir):
     expected = []
     for file in files.delivered(data_dir):
         verdict = "wrong_folder"
@@ -25,10 +27,11 @@ def test_delivery_file_report(spark, data_dir):
         for item in files.members(file) if verdict == "zip" else []:
             kind = "nested" if "/" in item.member else "csv" if item.member.endswith(".csv") else "other"
             expected.append((item.file_path, item.member, len(item.content), kind))
-    assert_rows(quality.delivery_file_report(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_duplicate_delivery_files(spark, data_dir):
+@pytest.mark.query("duplicate_delivery_files")
+def test_duplicate_delivery_files(result, data_dir):
     items = []
     for file in files.delivered(data_dir):
         items += (files.members(file) or []) if file.name.endswith(".zip") else [file]
@@ -38,10 +41,11 @@ def test_duplicate_delivery_files(spark, data_dir):
         for item in items
         if copies[item.content] > 1
     ]
-    assert_rows(quality.duplicate_delivery_files(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_csv_load_validation(spark, data_dir):
+@pytest.mark.query("csv_load_validation")
+def test_csv_load_validation(result, data_dir):
     expected = []
     for dataset in MOBILITY_DATASETS:
         for item in files.data_csvs(data_dir, dataset):
@@ -52,10 +56,11 @@ def test_csv_load_validation(spark, data_dir):
             n_kept = None if absent else sum(line.kept for line in checked)
             described = (item.file_path, item.member, ",".join(header), ",".join(absent))
             expected.append((*described, len(lines), n_malformed, n_kept, n_malformed == 0))
-    assert_rows(quality.csv_load_validation(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_missing_health_files(spark, data_dir):
+@pytest.mark.query("missing_health_files")
+def test_missing_health_files(result, data_dir):
     wanted = {(name, indicator) for name in files.allowed_names(data_dir) for indicator in INDICATORS}
     came = {files.health_source(item)[::-1]: item for item in files.data_csvs(data_dir, HEALTH)}
     expected = [
@@ -63,7 +68,7 @@ def test_missing_health_files(spark, data_dir):
         *[(*key, "not_listed") for key in set(came) - wanted],
         *[(*key, "empty") for key in wanted & set(came) if not files.header_and_lines(came[key])[1]],
     ]
-    assert_rows(quality.missing_health_files(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def test_upsert_movement_deliveries_and_its_repeat(spark, data_dir, warehouse):

@@ -15,7 +15,7 @@ from itinera.operators.provinces import sums
 from itinera.plans import ingest
 from itinera.plans.resumable import ResumableLoad
 from itinera.sources.datasets import COLOCATION, HEALTH, MOVEMENT
-from itinera.sources.deliveries import DeliveryFolder
+from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import read_allow_list, read_lookup_csv
 from itinera.sources.merged import MergedTable
 from itinera.sources.warehouse import Warehouse

@@ -12,13 +12,14 @@ from itinera.analysis import queries
 from tests.support import assert_rows, cleaned_rows, great_circle_km, rows_of
 
 
-def test_approx_distinct_routes(spark, data_dir):
+@pytest.mark.query("approx_distinct_routes")
+def test_approx_distinct_routes(result, data_dir):
     rows = cleaned_rows(data_dir, "SELECT date_time::DATE, start_polygon_id, end_polygon_id FROM movement")
     routes = defaultdict(list)
     for date, *route in rows:
         if None not in route:
             routes[date].append(tuple(route))
-    found = rows_of(queries.approx_distinct_routes(spark, data_dir))
+    found = rows_of(result)
     assert_rows([row[:2] for row in found], [(date, len(used)) for date, used in routes.items()])
     for date, _, day_routes, week_routes in found:
         week = {route for back in range(7) for route in routes.get(date - timedelta(back), [])}
@@ -26,12 +27,13 @@ def test_approx_distinct_routes(spark, data_dir):
         assert week_routes == pytest.approx(len(week), rel=0.03)
 
 
-def test_approx_flow_quantiles(spark, data_dir):
+@pytest.mark.query("approx_flow_quantiles")
+def test_approx_flow_quantiles(result, data_dir):
     statement = """
         SELECT date_time::DATE, list(n_crisis) FROM movement WHERE start_polygon_id <> end_polygon_id GROUP BY ALL
     """
     sizes = {date: np.array(values) for date, values in cleaned_rows(data_dir, statement)}
-    found = rows_of(queries.approx_flow_quantiles(spark, data_dir))
+    found = rows_of(result)
     assert_rows([row[:2] for row in found], [(date, len(values)) for date, values in sizes.items()])
     for date, _, *quantiles in found:
         for level, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -40,7 +42,8 @@ def test_approx_flow_quantiles(spark, data_dir):
             assert (sizes[date] <= value).mean() >= level - 0.005
 
 
-def test_approx_heavy_tile_routes(spark, data_dir):
+@pytest.mark.query("approx_heavy_tile_routes")
+def test_approx_heavy_tile_routes(result, data_dir):
     statement = """
         SELECT start_quadkey, end_quadkey, sum(n_crisis) FROM tile_movement
         WHERE n_crisis > 0 AND start_quadkey <> end_quadkey
@@ -48,14 +51,15 @@ def test_approx_heavy_tile_routes(spark, data_dir):
         GROUP BY ALL
     """
     volumes = Counter({row[:2]: row[2] for row in cleaned_rows(data_dir, statement)})
-    found = {row[:2]: row[2] for row in rows_of(queries.approx_heavy_tile_routes(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows_of(result)}
     assert {route for route, volume in volumes.items() if volume >= 0.005 * volumes.total()} <= set(found)
     for route, volume in found.items():
         assert volumes[route] >= 0.004 * volumes.total()
         assert volume == pytest.approx(volumes[route], abs=0.001 * volumes.total())
 
 
-def test_gravity_model_fit(spark, data_dir):
+@pytest.mark.query("gravity_model_fit")
+def test_gravity_model_fit(result, data_dir):
     statement = """
         SELECT date_trunc('week', date_time)::DATE, start_polygon_id, end_polygon_id, avg(n_crisis)
         FROM movement WHERE n_crisis > 0 GROUP BY ALL
@@ -74,7 +78,7 @@ def test_gravity_model_fit(spark, data_dir):
         if rank == 4:
             r_squared = 1 - (target - features @ coefficients).var() / target.var()
             expected.append((week, len(logs), *coefficients.tolist(), float(r_squared)))
-    assert_rows(queries.gravity_model_fit(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def scatter(points: np.ndarray) -> float:
@@ -93,7 +97,8 @@ def least_scatter(points: np.ndarray, n_clusters: int) -> float:
     return best
 
 
-def test_province_mobility_clusters(spark, data_dir):
+@pytest.mark.query("province_mobility_clusters")
+def test_province_mobility_clusters(result, data_dir):
     statement = """
         SELECT start_id, 3 * (isodow(date_time) > 5)::INT + hour(date_time) // 8, sum(n_baseline)::BIGINT
         FROM flows WHERE start_id <> end_id AND n_baseline > 0 GROUP BY ALL
@@ -102,7 +107,7 @@ def test_province_mobility_clusters(spark, data_dir):
     for province, period, total in cleaned_rows(data_dir, statement):
         usual[province][period] = total
     profiles = {province: totals / totals.sum() for province, totals in usual.items()}
-    found, clusters = rows_of(queries.province_mobility_clusters(spark, data_dir)), defaultdict(list)
+    found, clusters = rows_of(result), defaultdict(list)
     for province, cluster, _ in found:
         clusters[cluster].append(province)
     assert sorted(row[0] for row in found) == sorted(profiles)
@@ -116,7 +121,8 @@ def test_province_mobility_clusters(spark, data_dir):
         assert sum(row[2] ** 2 for row in found) <= least_scatter(points, len(clusters)) + 0.03 * scatter(points)
 
 
-def test_mobility_regimes(spark, data_dir):
+@pytest.mark.query("mobility_regimes")
+def test_mobility_regimes(result, data_dir):
     shares = cleaned_rows(data_dir, "SELECT date, dense_rank() OVER (ORDER BY start_id, end_id), share FROM day_shares")
     dates = sorted({row[0] for row in shares})
     vectors = np.zeros((len(dates), max((row[1] for row in shares), default=0)))
@@ -125,7 +131,7 @@ def test_mobility_regimes(spark, data_dir):
     all_cuts = combinations(range(1, len(dates)), 2)
     best = min(all_cuts, key=lambda cuts: sum(map(scatter, np.split(vectors, cuts))), default=())
     expected = [(date, 1 + sum(cut <= index for cut in best)) for index, date in enumerate(dates)]
-    assert_rows(queries.mobility_regimes(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def test_case_forecast_model(spark, data_dir, warehouse):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from itinera.analysis import clusters, forecast, imputation, lockdown, queries, regimes
+from itinera.analysis import clusters, forecast, imputation, lockdown, regimes
 from itinera.sources.datasets import MOVEMENT
 from tests.support import FLOW_SCHEMA, assert_rows, at, cleaned_rows, frame, on, rows_of
 
@@ -42,8 +42,9 @@ def test_a_lockdown_without_effect_is_not_credited_with_one(spark):
     assert fit.reduction_low < 0 < fit.reduction_high
 
 
-def test_the_lockdown_query_gives_ordered_intervals(spark, data_dir):
-    for fit in queries.lockdown_effect_on_cases(spark, data_dir).collect():
+@pytest.mark.query("lockdown_effect_on_cases")
+def test_the_lockdown_query_gives_ordered_intervals(result):
+    for fit in result.to_pandas().itertuples():
         assert fit.reduction_low < fit.growth_reduction < fit.reduction_high
 
 
@@ -74,8 +75,9 @@ def test_withheld_counts_are_estimated_better_than_by_simple_rules(spark):
     assert abs(estimate - actual).mean() < 0.75 * min(abs(guess - actual).mean() for guess in (0, 5, usual))
 
 
-def test_completed_outflows_add_to_the_daily_totals(spark, data_dir):
-    completed = queries.withheld_flow_imputation(spark, data_dir).collect()
+@pytest.mark.query("withheld_flow_imputation")
+def test_completed_outflows_add_to_the_daily_totals(result, data_dir):
+    completed = list(result.to_pandas().itertuples(index=False))
     totals = cleaned_rows(data_dir, "SELECT date, start_id, sum(n_crisis)::BIGINT FROM flows GROUP BY ALL")
     assert_rows([row[:3] for row in completed if row.observed], [row for row in totals if row[2]])
     assert all(row.completed == row.observed + row.imputed for row in completed)

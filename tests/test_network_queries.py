@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 
-from itinera.analysis import queries
 from tests.brute_force import graphs
 from tests.support import assert_rows, cleaned_rows, rows_of
 
@@ -14,14 +13,16 @@ def totals(data_dir: str, where: str = "true", having: str = "total > 0") -> dic
     return {(start, end): total for start, end, total in cleaned_rows(data_dir, f"{sums} HAVING {having}")}
 
 
-def test_stationary_distribution(spark, data_dir):
-    assert_rows(queries.stationary_distribution(spark, data_dir), graphs.stationary(totals(data_dir)).items())
+@pytest.mark.query("stationary_distribution")
+def test_stationary_distribution(result, data_dir):
+    assert_rows(result, graphs.stationary(totals(data_dir)).items())
 
 
-def test_effective_distance_from_hub(spark, data_dir):
+@pytest.mark.query("effective_distance_from_hub")
+def test_effective_distance_from_hub(result, data_dir):
     trips = totals(data_dir, "start_id <> end_id")
     hub, lengths = graphs.busiest(trips), graphs.effective_lengths(trips)
-    expected, found = graphs.distances(lengths, hub), rows_of(queries.effective_distance_from_hub(spark, data_dir))
+    expected, found = graphs.distances(lengths, hub), rows_of(result)
     assert_rows([row[:2] for row in found], expected.items())
     for province, distance, previous in found:
         if province == hub:
@@ -30,15 +31,17 @@ def test_effective_distance_from_hub(spark, data_dir):
             assert expected[previous] + lengths[previous, province] == pytest.approx(distance)
 
 
-def test_earliest_arrival_from_hub(spark, data_dir):
+@pytest.mark.query("earliest_arrival_from_hub")
+def test_earliest_arrival_from_hub(result, data_dir):
     hub = graphs.busiest(totals(data_dir, "start_id <> end_id", having="true"))
     links = cleaned_rows(
         data_dir, "SELECT date, start_id, end_id FROM day_flows WHERE start_id <> end_id AND n_crisis >= 200"
     )
-    assert_rows(queries.earliest_arrival_from_hub(spark, data_dir), graphs.arrivals(links, hub))
+    assert_rows(result, graphs.arrivals(links, hub))
 
 
-def test_propagate_population(spark, data_dir):
+@pytest.mark.query("propagate_population")
+def test_propagate_population(result, data_dir):
     flows = cleaned_rows(data_dir, "SELECT date, start_id, end_id, n_crisis FROM day_flows")
     first = cleaned_rows(data_dir, "SELECT province_id, arg_min(n_crisis, date_time) FROM populations GROUP BY ALL")
     amounts = dict.fromkeys(graphs.nodes_of(row[1:3] for row in flows), 0) | dict(first)
@@ -50,11 +53,12 @@ def test_propagate_population(spark, data_dir):
             handed[end] += amounts[start] * count / leaving[start]
         amounts = {node: handed[node] + (0.0 if leaving[node] else amount) for node, amount in amounts.items()}
         expected += [(date, *entry) for entry in amounts.items()]
-    assert_rows(queries.propagate_population(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_mobility_communities_are_connected_and_nearly_the_best(spark, data_dir):
-    trips, found = totals(data_dir, "start_id <> end_id"), rows_of(queries.mobility_communities(spark, data_dir))
+@pytest.mark.query("mobility_communities")
+def test_mobility_communities_are_connected_and_nearly_the_best(result, data_dir):
+    trips, found = totals(data_dir, "start_id <> end_id"), rows_of(result)
     labels = {province: community for province, community, _ in found}
     assert sorted(row[0] for row in found) == graphs.nodes_of(trips)
     assert labels == graphs.components(labels, [edge for edge in trips if labels[edge[0]] == labels[edge[1]]])

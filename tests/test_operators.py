@@ -117,6 +117,12 @@ def test_arrivals_count_their_steps_along_the_final_route(spark):
     assert_rows(found, plain.arrivals(direct + detour, "hub"))
 
 
+def test_stationary_shares_converge_on_a_one_way_circuit(spark):
+    edges = {edge: 1.0 for edge in zip("abcdee", "bcdaaf")}
+    shares = markov.stationary_shares(node_frame(spark, "abcdef"), edge_frame(spark, edges), 0.85, tolerance=1e-3)
+    assert dict(rows_of(shares)) == pytest.approx(plain.stationary(edges), rel=2e-3)
+
+
 def test_a_walk_is_the_same_on_a_graph_large_enough_for_hot_keys(spark):
     rows = [("a", "a", 0.5, True), ("a", "b", 0.5, False), ("b", "b", 0.0, True), ("b", "a", 1.0, False)]
     matrix = frame(spark, rows, f"{EDGE_SCHEMA}, carries boolean")
