@@ -35,22 +35,16 @@ def _accounted_for(
     lines: DataFrame, columns: Sequence[str], table: str, warehouse: Warehouse
 ) -> Iterator[DataFrame]:
     """Give the kept rows to store, then store the rest; the files are unpacked and parsed once."""
-    is_rejected = F.isnotnull("defect")
-    is_skipped_item = (F.col("line_no") == 1) & F.isnotnull("problem")
-    outcomes = lines.where(F.col("kept") | is_rejected | is_skipped_item).select(
-        *dict.fromkeys([*ITEM, *columns]),
-        "kept",
-        "line_no",
-        "defect",
-        "problem",
-        "absent_columns",
-        F.when(is_rejected, F.col("line")).alias("line"),
-    )
+    reason = F.when(F.col("line_no") == 1, F.col("problem")).otherwise(F.col("defect"))
+    # Only the few rows with a finding carry its details, which keeps the cached rows narrow.
+    finding = F.when(reason.isNotNull(), F.struct(*ITEM, "line_no", reason.alias("reason"), "line", "absent_columns"))
+    outcomes = lines.where(F.col("kept") | reason.isNotNull()).select(*columns, "kept", finding.alias("finding"))
     outcomes.persist()
     try:
         yield outcomes.where("kept").select(*columns)
-        rejected = outcomes.where(is_rejected).select(*ITEM, "line_no", F.col("defect").alias("reason"), "line")
-        skipped = outcomes.where(is_skipped_item).select(*ITEM, F.col("problem").alias("reason"), "absent_columns")
+        findings = outcomes.where(~F.col("kept")).select("finding.*")
+        rejected = findings.where(F.col("line_no") > 1).drop("absent_columns")
+        skipped = findings.where(F.col("line_no") == 1).drop("line_no", "line")
         run_together(
             warehouse.spark,
             [
