@@ -1,72 +1,100 @@
 """A week's forecast of each province's cases from their recent trend and from changes in travel.
 
-It is the mean, in logarithms, of two forecasts. One lets the recent trend fade out. The other is a
-regression per horizon, pooled over all provinces and past days, on the trend, its change and the
-changes in travel. Trends are medians, because a file delivered twice doubles single days.
+Cases keep growing at their recent rate, unless travel has changed in a way that has not reached them
+yet. How strongly and how late travel acts is learnt by one regression over all provinces and past
+days. Levels and trends are medians, because a file delivered twice doubles single days.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from itinera.analysis.epidemic import PROVINCE_DAY, daily_cases, side_by_side
 from itinera.analysis.mobility import mobility_ratios
-from itinera.operators.regression import fitted_value, least_squares
+from itinera.operators.regression import least_squares
 from itinera.operators.series import calendar, days_apart, median_of
 from itinera.session import materialize, materialize_measured
 from itinera.sources.warehouse import Warehouse
 
 HORIZON_DAYS = 7
-TREND_DAMPING = 0.9
-FEATURES = ("trend", "trend_change", "travel_change", "earlier_travel_change")
-# No epidemic sustains more than a doubling every other day; steeper forecasts are noise.
+# The delays, in days, among which the regression spreads the effect of travel.
+TRAVEL_DELAYS = (1, 4, 7)
+FEATURES = tuple(f"travel_change_{delay}" for delay in TRAVEL_DELAYS)
+# No epidemic sustains more than a doubling every other day; steeper changes are noise.
 _MAX_DAILY_LOG_GROWTH = 0.35
 
 log = logging.getLogger(__name__)
 
 
-def _before(value: Column | str, days: int) -> Column:
-    return days_apart(value, -days, ["province_id"])
+def _before(name: str, days: int) -> Column:
+    return days_apart(name, -days, ["province_id"])
+
+
+def _last_days(days: int) -> WindowSpec:
+    return calendar(["province_id"]).rangeBetween(1 - days, 0)
 
 
 def _recent_median(value: Column | str, days: int) -> Column:
-    return median_of(F.collect_list(value).over(calendar(["province_id"]).rangeBetween(1 - days, 0)))
+    return median_of(F.collect_list(value).over(_last_days(days)))
 
 
-def _features(history: DataFrame) -> DataFrame:
-    """For each day with cases, its smoothed log ``level`` and the features, all from that day and before."""
+def _situations(history: DataFrame) -> DataFrame:
+    """What was known on each day with cases, and the ``outcomes`` that followed.
+
+    Known are the smoothed log ``level``, its daily ``trend``, and ``travels``, from that day backwards.
+    """
+    ratio = F.col("mobility_ratio")
     logs = history.withColumns(
         {
             "log_cases": F.when(F.isnotnull("cases"), F.log1p(F.greatest("cases", F.lit(0)))),
-            "travel": _recent_median(F.when(F.col("mobility_ratio").between(0, 3), F.col("mobility_ratio")), 3),
+            "steady_ratio": _recent_median(F.when(ratio.between(0, 3), ratio), 3),
         }
     )
-    steps = logs.withColumn("step", (F.col("log_cases") - _before("log_cases", 2)) / 2)
+    steps = logs.withColumns(
+        {"step": F.col("log_cases") - _before("log_cases", 1), "travel": F.avg("steady_ratio").over(_last_days(5))}
+    )
     trends = steps.withColumn("trend", F.coalesce(_recent_median("step", 5), F.lit(0.0)))
     carried_forward = F.array(*[_before("log_cases", age) + age * F.col("trend") for age in range(3)])
-    outcome = F.struct(F.col("date").alias("later"), F.col("log_cases").alias("outcome"))
-    later = F.when(F.isnotnull("log_cases"), outcome)
-    province = calendar(["province_id"])
-    features = trends.withColumns(
+    known = trends.withColumns(
         {
             "level": median_of(F.array_compact(carried_forward)),
-            "trend_change": F.col("trend") - _before("trend", 3),
-            "travel_change": F.col("travel") - _before("travel", 5),
-            "earlier_travel_change": _before("travel", 5) - _before("travel", 10),
-            "outcomes": F.collect_list(later).over(province.rangeBetween(1, HORIZON_DAYS)),
+            "travels": F.array(*[_before("travel", age) for age in range(max(TRAVEL_DELAYS) + 2)]),
         }
     )
-    days = features.dropna(subset="cases").fillna(0.0, list(FEATURES))
-    return days.withColumn("is_latest", F.lead("date").over(province).isNull())
+    province, outcome = calendar(["province_id"]), F.struct(F.col("date").alias("later"), "log_cases")
+    return known.dropna(subset="cases").select(
+        *PROVINCE_DAY,
+        "cases",
+        "level",
+        "trend",
+        "travels",
+        F.collect_list(outcome).over(province.rangeBetween(1, HORIZON_DAYS)).alias("outcomes"),
+        F.lead("date").over(province).isNull().alias("is_latest"),
+    )
 
 
-def _train(features: DataFrame) -> DataFrame:
-    """One fit per horizon. Days weigh by their cases, as errors are counted in cases too."""
-    examples = features.select("*", F.inline("outcomes")).withColumns(
-        {"horizon": F.datediff("later", "date"), "growth": F.col("outcome") - F.col("level"), "weight": F.exp("level")}
-    )
-    return least_squares(examples, ["horizon"], FEATURES, "growth", weight="weight", ridge=0.01)
+def _with_features(situations: DataFrame, horizon: Column) -> DataFrame:
+    """Add, per delay, the travel that will act up to the horizon less the travel behind the current trend."""
+    travels, days_ahead = F.col("travels"), range(1, HORIZON_DAYS + 1)
+
+    def change(delay: int) -> Column:
+        acting = [F.when(F.col("horizon") >= day, travels[max(delay - day, 0)]).otherwise(0) for day in days_ahead]
+        return F.coalesce(sum(acting) / F.col("horizon") - travels[delay + 1], F.lit(0.0))
+
+    return situations.withColumn("horizon", horizon).withColumns(dict(zip(FEATURES, map(change, TRAVEL_DELAYS))))
+
+
+def _learn_turn(situations: DataFrame) -> Column:
+    """How far daily growth will depart from the trend, as an expression of the features.
+
+    Days weigh by their cases, as errors are counted in cases too. With nothing to learn from, it is 0.
+    """
+    examples = _with_features(situations.select("*", F.inline("outcomes")), F.datediff("later", "date"))
+    turn = (F.col("log_cases") - F.col("level")) / F.col("horizon") - F.col("trend")
+    credible = examples.withColumns({"turn": turn, "weight": F.exp("level")}).where(F.abs(turn) < _MAX_DAILY_LOG_GROWTH)
+    fit = least_squares(credible, [], FEATURES, "turn", weight="weight", ridge=0.01).first()
+    return fit.intercept + sum(fit.slopes[name] * F.col(name) for name in FEATURES) if fit else F.lit(0.0)
 
 
 def forecast(history: DataFrame, targets: DataFrame) -> DataFrame:
@@ -74,18 +102,13 @@ def forecast(history: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``history`` has ``cases`` and ``mobility_ratio`` per date and province, either of which may be null.
     """
-    features = materialize(_features(history))
-    latest = features.where("is_latest").select(
-        "province_id", F.col("date").alias("known_until"), F.col("cases").alias("naive"), "level", *FEATURES
-    )
+    situations = materialize(_situations(history))
+    latest = situations.where("is_latest").withColumnsRenamed({"date": "known_until", "cases": "naive"})
     horizon = F.least(F.datediff("date", "known_until"), F.lit(HORIZON_DAYS))
-    # One row per horizon, so the broadcast does not grow with the data.
-    fits = F.broadcast(_train(features))
-    rows = targets.join(latest, "province_id").withColumn("horizon", horizon).join(fits, "horizon", "left")
-    faded = F.col("trend") * TREND_DAMPING * (1 - F.pow(TREND_DAMPING, "horizon")) / (1 - TREND_DAMPING)
-    growth = (faded + F.coalesce(fitted_value(FEATURES), faded)) / 2
-    limit = _MAX_DAILY_LOG_GROWTH * F.col("horizon")
-    predicted = F.greatest(F.expm1(F.col("level") + F.least(F.greatest(growth, -limit), limit)), F.lit(0.0))
+    rows = _with_features(targets.join(latest, "province_id"), horizon)
+    limit = F.lit(_MAX_DAILY_LOG_GROWTH)
+    growth = F.least(F.greatest(F.col("trend") + _learn_turn(situations), -limit), limit)
+    predicted = F.greatest(F.expm1(F.col("level") + growth * F.col("horizon")), F.lit(0.0))
     return rows.select(*targets.columns, "naive", predicted.alias("predicted"))
 
 

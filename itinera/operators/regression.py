@@ -82,9 +82,4 @@ def least_squares(
     )
 
 
-def fitted_value(features: Sequence[str]) -> Column:
-    """The prediction for a row that has the features and has been joined to its fit."""
-    return F.col("intercept") + sum(F.col(f"slopes.{name}") * F.col(name) for name in features)
-
-
 ship_with_tasks(__name__)
