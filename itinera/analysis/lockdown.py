@@ -21,6 +21,8 @@ from itinera.session import materialize
 _NORMAL_95 = 1.959964
 # Noise in a change of log growth that does not shrink with the number of cases.
 _BASE_VARIANCE = 0.1
+# Two provinces mirror each other around their mean, so their agreement says nothing about the error.
+_MIN_PROVINCES = 3
 
 
 def _t_quantile_95(degrees: Column) -> Column:
@@ -81,11 +83,12 @@ def _fits(changes: DataFrame) -> DataFrame:
     effect = F.sum(xy) / variation
     # The sum over provinces of (xy - effect * xx) squared, expanded so that one aggregation gives it.
     scatter = F.abs(F.sum(xy * xy) - 2 * effect * F.sum(xx * xy) + effect * effect * F.sum(xx * xx))
+    std_error = F.sqrt(scatter * ratio(n_provinces, n_provinces - 1)) / variation
     return provinces.groupBy("lag_days").agg(
         n_provinces.alias("n_provinces"),
         F.sum("n").alias("n_observations"),
         effect.alias("effect"),
-        (F.sqrt(scatter * ratio(n_provinces, n_provinces - 1)) / variation).alias("std_error"),
+        F.when(F.count_if(xx > 1e-12) >= _MIN_PROVINCES, std_error).alias("std_error"),
         ratio(effect * F.sum(xy), F.sum("yy")).alias("r_squared"),
     )
 
@@ -97,7 +100,7 @@ def lockdown_effect(
 
     ``effect`` is the daily growth rate of cases that usual travel adds over none at all, with a
     ``std_error`` clustered by province. ``growth_reduction`` is that times the actual ``travel_fall``,
-    with its 95% interval. ``r_squared`` shows which delay fits best.
+    with its 95% interval, which is null for too few provinces. ``r_squared`` shows which delay fits best.
     """
     panel = materialize(_panel(flows, cases))
     fall = F.lit(_typical_fall(panel, population)).cast("double")

@@ -112,7 +112,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+            connection.execute(f"""CREATE VIEW "{table.stem}" AS SELECT * FROM '{files}'""")
         return pa.table(connection.sql(statement))
 
 

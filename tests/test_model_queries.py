@@ -129,7 +129,7 @@ def test_mobility_regimes(result, data_dir):
     for date, pair, share in shares:
         vectors[dates.index(date), pair - 1] = share
     all_cuts = combinations(range(1, len(dates)), 2)
-    best = min(all_cuts, key=lambda cuts: sum(map(scatter, np.split(vectors, cuts))), default=())
+    best = min(all_cuts, key=lambda cuts: sum(map(scatter, np.split(vectors, cuts))), default=range(1, len(dates)))
     expected = [(date, 1 + sum(cut <= index for cut in best)) for index, date in enumerate(dates)]
     assert_rows(result, expected)
 

@@ -42,6 +42,12 @@ def test_a_lockdown_without_effect_is_not_credited_with_one(spark):
     assert fit.reduction_low < 0 < fit.reduction_high
 
 
+def test_two_provinces_give_no_claim_of_certainty(spark):
+    flows, population, cases = epidemic(spark, effect=0.12)
+    fit = lockdown.lockdown_effect(flows, population, cases.where("province_id IN ('0', '1')"), lags=[7]).first()
+    assert (fit.n_provinces, fit.std_error, fit.reduction_low) == (2, None, None)
+
+
 @pytest.mark.query("lockdown_effect_on_cases")
 def test_the_lockdown_query_gives_ordered_intervals(result):
     for fit in result.to_pandas().itertuples():
