@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itinera.functions.evaluation import evaluated_once
 from itinera.functions.numeric import positive, ratio, sum_where
 from itinera.operators.flows import PAIR, by_date, by_week, daily_series, is_away, positive_totals
 from itinera.operators.joins import join_hot, with_group_totals
@@ -153,10 +154,13 @@ def anomalies(flows: DataFrame, factor: int = 2, min_neighbours: int = 4) -> Dat
     )
     days = mobility_ratios(flows).withColumn("around", F.sort_array(F.concat(before, after)))
     count = F.size("around")
-    medians = days.where(count >= min_neighbours).withColumns(
-        {"lower": F.get("around", F.shiftright(count - 1, 1)), "upper": F.get("around", F.shiftright(count, 1))}
+    middle_two = evaluated_once(
+        F.get("around", F.shiftright(count - 1, 1)).alias("lower"),
+        F.get("around", F.shiftright(count, 1)).alias("upper"),
     )
+    medians = days.where(count >= min_neighbours).select("*", middle_two)
     lower, upper, usual = F.col("lower"), F.col("upper"), F.col("usual")
+    # The day's ratio and the mean of the middle two, both times twice the product of the denominators.
     own = 2 * _exact_product(F.col("observed"), lower.usual, upper.usual)
     typical = _exact_product(usual, lower.observed, upper.usual) + _exact_product(usual, lower.usual, upper.observed)
     direction = F.when(own > factor * typical, "up").when(factor * own < typical, "down")

@@ -11,6 +11,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itinera.functions.evaluation import evaluated_once
 from itinera.functions.fields import is_missing, is_number, parse_date, parse_time, text_or_null
 from itinera.functions.file_names import INDICATORS, date_in_name, health_file_name, health_indicator, health_province
 from itinera.operators.joins import join_hot
@@ -23,15 +24,6 @@ BAD_TIME = "bad_time"
 BAD_NUMBER = "bad_number"
 
 
-def evaluated_once(*columns: Column) -> Column:
-    """Select several columns so that a later filter reuses them.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would compute them two or three times. It does not push filters below a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def in_country(dataset: Dataset) -> Column:
     """True for raw rows of the dataset's country."""
     return F.col("country") == dataset.country if dataset.country else F.lit(True)

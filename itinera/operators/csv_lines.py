@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions.csv_text import column_names, split_fields, unquote
+from itinera.functions.evaluation import evaluated_once
 from itinera.functions.file_names import base_name, parent_folder
 from itinera.operators import cleaning
-from itinera.operators.cleaning import KEPT, evaluated_once, with_health_source
+from itinera.operators.cleaning import KEPT, with_health_source
 from itinera.operators.joins import join_hot
 from itinera.operators.ranking import first_per_key
 from itinera.session import materialize

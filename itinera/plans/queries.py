@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.operators.flows import daily
-from itinera.operators.provinces import ALIAS_KINDS, consolidate_flows
+from itinera.operators.provinces import ALIAS_KINDS, consolidate_cases, consolidate_flows, consolidate_population
 from itinera.plans import export, ingest, merge, prepare, refresh
 from itinera.plans.inputs import RawInputs, inputs_at
 from itinera.sources.datasets import ARRIVAL_ORDER, MOVEMENT, POPULATION, TILE_MOVEMENT
@@ -37,17 +37,23 @@ def province_alias_tables(spark: SparkSession, data_dir: str, output_dir: str |
 
 def province_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole-number flows between provinces per time slot."""
-    return Warehouse.at(spark, output_dir).replace(prepare.FLOWS_TABLE, inputs_at(spark, data_dir).flows())
+    inputs = inputs_at(spark, data_dir)
+    flows = consolidate_flows(inputs.cleaned(MOVEMENT), inputs.lookup())
+    return Warehouse.at(spark, output_dir).replace(prepare.FLOWS_TABLE, flows)
 
 
 def province_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the population of each province per time slot."""
-    return Warehouse.at(spark, output_dir).replace(prepare.POPULATION_TABLE, inputs_at(spark, data_dir).population())
+    inputs = inputs_at(spark, data_dir)
+    population = consolidate_population(inputs.cleaned(POPULATION), inputs.lookup())
+    return Warehouse.at(spark, output_dir).replace(prepare.POPULATION_TABLE, population)
 
 
 def province_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole-number daily cases of each province."""
-    return Warehouse.at(spark, output_dir).replace(prepare.CASES_TABLE, inputs_at(spark, data_dir).cases())
+    inputs = inputs_at(spark, data_dir)
+    cases = consolidate_cases(inputs.health(["positivi"]), inputs.lookup())
+    return Warehouse.at(spark, output_dir).replace(prepare.CASES_TABLE, cases)
 
 
 def slot_outflow_totals(spark: SparkSession, data_dir: str) -> DataFrame:

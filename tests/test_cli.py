@@ -39,6 +39,13 @@ def test_a_warehouse_and_raw_tables_give_the_same_results(spark, site, name):
     assert_rows(stored, catalog.queries()[name](spark, f"{site}/tables"))
 
 
+def test_one_province_table_can_be_rebuilt_within_its_warehouse(spark, site):
+    stored = Warehouse(spark, f"{site}/warehouse")
+    before = rows_of(stored.read("movement_prov"))
+    cli.main(["run", "province_flows", f"--data={stored.folder}", f"--output={stored.folder}"])
+    assert_rows(stored.read("movement_prov"), before)
+
+
 def test_sql_sees_the_tables_and_views(site, capsys):
     total = "(SELECT sum(n_crisis) FROM {})".format
     statement = f"SELECT {total('movement_prov')} = {total('movement_prov_totalday')} AS agree"
