@@ -20,6 +20,7 @@ from itinera.sources.unpacking import CSV, OTHER, ZIP
 WRONG_FOLDER = "wrong_folder"
 
 WHOLE_FILE_BYTES = 32 << 20
+# With parts of that size, a task reads about 128 MB, and a member is bulky from 512 MB unpacked.
 _PARTS_PER_TASK = 4
 _PARTS_IN_BULKY_MEMBER = 16
 
