@@ -30,6 +30,13 @@ def _table_and_folder(text: str) -> tuple[str, str]:
     return table, folder.strip("/")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 _OPTIONS = {
     "--raw": dict(required=True, help="root folder of the delivered files"),
     "--folder": dict(
@@ -49,6 +56,14 @@ _OPTIONS = {
     "--every": dict(help='keep running at an interval such as "10 minutes", rather than stop when caught up'),
     "--data": dict(required=True, help="folder of raw tables, or a prepared warehouse"),
     "--output": dict(help="folder to store the results in"),
+    "--show": dict(type=int, default=20, metavar="ROWS", help="rows of the result to print (default: %(default)s)"),
+    "--conf": dict(
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which overrides the recommended ones; may be repeated",
+    ),
     "query": dict(choices=catalog.queries(), metavar="QUERY", help="a name that the command 'list' shows"),
     "statement": dict(help="Spark SQL over the warehouse's tables and the movement views"),
 }
@@ -143,9 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the queries.")
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__, allow_abbrev=False)
-        for option in options:
+        for option in (*options, "--show", "--conf"):
             command.add_argument(option, **_OPTIONS[option])
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.set_defaults(action=action)
     return parser
 
@@ -159,6 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("itinera").setLevel(logging.INFO)
-    result = options.action(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
+    result = options.action(spark, options)
     if result is not None:
         result.show(options.show, truncate=False)

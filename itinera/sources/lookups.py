@@ -17,7 +17,7 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     Every cell stays text as written, so ``NA`` is a province code and ``007`` keeps its zeros.
     Only an empty cell becomes null.
     """
-    cells = spark.read.csv(literal(path), header=True, enforceSchema=False, escape='"')
+    cells = spark.read.csv(literal(path), header=True, enforceSchema=False, escape='"', multiLine=True)
     return cells.select(*[text_or_null(F.col(name)).alias(name) for name in LOOKUP_COLUMNS])
 
 

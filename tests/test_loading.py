@@ -114,9 +114,9 @@ def test_absent_health_files_are_told_from_empty_ones(spark, delivery, root, war
 
 
 def test_hand_kept_files_are_read_as_written(spark, tmp_path):
-    lookup = '\ufeffprovince_id,fb_province_id,fb_province_name,iss_province_name\r\nNA,007," L\'Aquila, ""x""",\r\n'
+    lookup = '\ufeffprovince_id,fb_province_id,fb_province_name,iss_province_name\r\nNA,007," L\'Aquila,\n""x""",\r\n'
     write_tree(tmp_path, {"lookup.csv": lookup.encode(), "names.txt": "\ufeffroma,forlì\r\n".encode()})
-    assert_rows(read_lookup_csv(spark, str(tmp_path / "lookup.csv")), [("007", ' L\'Aquila, "x"', None, "NA")])
+    assert_rows(read_lookup_csv(spark, str(tmp_path / "lookup.csv")), [("007", ' L\'Aquila,\n"x"', None, "NA")])
     assert_rows(read_allow_list(spark, str(tmp_path / "names.txt")), [("roma,forlì",)])
 
 
