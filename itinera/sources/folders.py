@@ -114,7 +114,7 @@ class DeliveryFolder:
         entry = F.substring_index("file_path", "/", dataset.folder.count("/") + 2)
         found = scan.select(F.explode(F.array("file_path", entry)).alias("file_path"))
         empty = self._file_paths(dataset, names).join(found, "file_path", "left_anti")
-        return empty.hint("rebalance").withColumn("file_bytes", F.lit(b""))
+        return empty.coalesce(len(names) // _FILES_PER_TASK + 1).withColumn("file_bytes", F.lit(b""))
 
     def _unread(self, dataset: Dataset, name: str) -> UnreadFile:
         location = f"{self.path(dataset)}/{name}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from itinera.session import materialize_measured
 from itinera.sources import filesystem
 from itinera.sources.warehouse import Warehouse
 
@@ -28,7 +29,7 @@ class MergedTable:
     partition: str | None = None
     """A column with few values, such as the date. Without one, each change rewrites the whole table."""
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of some."""
         rows = self.warehouse.read(self.name, self.schema)
         return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
@@ -44,15 +45,12 @@ class MergedTable:
 
     def merge(
         self, update: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> list:
+    ) -> list[str]:
         """Replace the partitions that ``update`` touches by ``combine(stored, update)``, and name them."""
-        update = update.persist()
-        try:
-            touched = sorted(row[0] for row in update.select(self.partition).distinct().collect())
-            if touched:
-                self.change(lambda: combine(self.read(touched), update), batch_id)
-        finally:
-            update.unpersist()
+        update, seen = materialize_measured(update, partitions=F.collect_set(F.col(self.partition).cast("string")))
+        touched = sorted(seen["partitions"])
+        if touched:
+            self.change(lambda: combine(self.read(touched), update), batch_id)
         return touched
 
     def change(self, new_rows: Callable[[], DataFrame], batch_id: int | None = None) -> None:
