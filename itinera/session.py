@@ -1,16 +1,19 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate results."""
 
+import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from itinera.sources.filesystem import literal
+from itinera.sources.filesystem import literal, qualified, resolve
 
 T = TypeVar("T")
 
@@ -32,6 +35,9 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``settings`` adds to them or overrides them."""
@@ -44,15 +50,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out, since there every folder is shared.
+    Without that setting it lies in the temporary folder of the session's default file system,
+    provided that the executors share this file system.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        root = qualified(spark, tempfile.gettempdir())
+        if root.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="itinera-"))
-    return context.getCheckpointDir()
+    return qualified(spark, f"{root}/itinera-{context.applicationId}")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -60,6 +67,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop an action's shuffle files when it ends, unless the user has decided otherwise."""
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES)
+
+
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once into a table in the shared folder, where it outlives any executor.
 
@@ -68,8 +88,22 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = work_folder(spark, "step")
-    (frame.hint("rebalance", partition_by) if partition_by else frame).write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(literal(path))
+    with _freeing_shuffles(spark):
+        (frame.hint("rebalance", partition_by) if partition_by else frame).write.parquet(path, partitionBy=partition_by)
+    step = spark.read.schema(frame.schema).parquet(literal(path))
+    _STEP_FOLDERS[step] = path
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other frame is passed over, so only folders that this process made can be removed.
+    """
+    for step in steps:
+        if path := _STEP_FOLDERS.pop(step, None):
+            file_system, hadoop_path = resolve(step.sparkSession, path)
+            file_system.delete(hadoop_path, True)
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -17,7 +17,8 @@ class FolderSize(NamedTuple):
     n_bytes: int
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -35,31 +36,31 @@ def as_glob(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's file sources report it."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, not a folder, at a path."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.isFile(hadoop_path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty file as a mark, unless it is there already."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.createNewFile(hadoop_path)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """What lies directly in a folder, with the empty and hidden files that Spark's sources omit."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.isDirectory(hadoop_path):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
@@ -70,7 +71,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def folder_size(spark: SparkSession, folder: str) -> FolderSize:
     """The files at any depth under a folder; none if the folder is absent."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.isDirectory(hadoop_path):
         return FolderSize(0, 0)
     summary = file_system.getContentSummary(hadoop_path)
@@ -79,6 +80,6 @@ def folder_size(spark: SparkSession, folder: str) -> FolderSize:
 
 def size_and_time(spark: SparkSession, path: str) -> tuple[int, datetime]:
     """A file's bytes, and the time in UTC at which it was last changed."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     status = file_system.getFileStatus(hadoop_path)
     return status.getLen(), datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
