@@ -27,12 +27,16 @@ class LabelModel:
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a span is true, for each row of votes.
 
-        It is zero unless more labelers speak for the span than against it. That keeps the model from
-        calling one of two sorts of false spans true in a corpus that has few true ones.
+        It is zero if no labeler speaks for the span. That keeps the model from calling one of two
+        sorts of false spans true in a corpus that has no true ones.
         """
         evidence = np.log(self.reliabilities[:, 1] / self.reliabilities[:, 0])
         logits = np.log(self.prevalence / (1 - self.prevalence)) + evidence[np.arange(len(evidence)), votes].sum(axis=1)
-        return sigmoid(logits) * ((votes == IN_FAVOUR).sum(axis=1) > (votes == AGAINST).sum(axis=1))
+        return sigmoid(logits) * (votes == IN_FAVOUR).any(axis=1)
+
+    def training_labels(self, votes: np.ndarray) -> np.ndarray:
+        """The posteriors, but zero for a disputed span: boilerplate that recurs can make the model sure of it."""
+        return self.posteriors(votes) * ((votes == IN_FAVOUR).sum(axis=1) > (votes == AGAINST).sum(axis=1))
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":

@@ -104,7 +104,7 @@ class SpanClassifier:
         weights = np.array([*(counts[value] for value in sorted(counts)), *np.ones(len(all_votes))])
         votes, bits = features[:, None] >> 2 * labelers & 3, features[:, None] >> np.arange(_N_FEATURES) & 1
         label_model = LabelModel.fit(votes[: len(counts)], weights[: len(counts)])
-        return cls(label_model, *fit_logistic(bits.astype(float), label_model.posteriors(votes), weights, _PENALTY))
+        return cls(label_model, *fit_logistic(bits.astype(float), label_model.training_labels(votes), weights, _PENALTY))
 
 
 def fit_span_classifiers(docs: DataFrame, text: str = "text") -> dict[str, SpanClassifier]:
