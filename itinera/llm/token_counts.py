@@ -18,8 +18,8 @@ from itinera.llm.tables import tokenizer_file
 from itinera.llm.tasks import WorkerCache, per_worker, text_chunks, text_function
 
 _CHUNK_BYTES = 1 << 20
-# Of each document that helps to choose the table's entries, so many characters are collected.
-_CHARS_PER_DOC = 4000
+# A document longer than this is less likely to be drawn for the table, in proportion, which bounds the bytes drawn.
+_USUAL_DOC_BYTES = 4000
 _MAX_LENGTH = np.iinfo(np.uint8).max
 
 
@@ -104,7 +104,9 @@ def with_token_counts(
     """
     spark = docs.sparkSession
     splitter = splitter_for(tokenizer, tokenizer_file(spark, tokenizer))
-    drawn = docs.select(text).sample(min(1.0, table_docs / max(docs.count(), 1)), seed=0)
-    texts = drawn.select(F.substring(F.col(text).cast("string"), 1, _CHARS_PER_DOC)).toArrow()[0].combine_chunks()
+    content = F.col(text).cast("string")
+    n_usual = F.greatest(F.octet_length(content) / _USUAL_DOC_BYTES, F.lit(1))
+    drawn = docs.where(F.rand(0) * n_usual < min(1, table_docs / max(docs.count(), 1)))
+    texts = drawn.select(content).toArrow()[0].combine_chunks()
     counter = per_worker(spark, TokenCounter(splitter, texts, table_entries))
     return docs.withColumn("n_tokens", text_function(lambda chunk: counter().count(chunk), "long", _CHUNK_BYTES)(text))
