@@ -35,6 +35,8 @@ _VARIANTS_AT_ONCE = 1 << 16
 _MIN_ROUTE_BITS = 12
 # Routes are added until each is the own route of about this many fingerprints.
 _FINGERPRINTS_PER_ROUTE = 2048
+# Few, because each becomes some hundred rows.
+_FINGERPRINTS_PER_TASK = 50_000
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -152,7 +154,8 @@ def near_duplicate_groups(
     )
     route_bits = max(_MIN_ROUTE_BITS, math.ceil(math.log2(1 + counted["n"] / _FINGERPRINTS_PER_ROUTE)))
     nodes = distinct.withColumnRenamed("fingerprint", "node")
-    labels = connected_components(nodes, fingerprint_links(distinct, max_distance, route_bits))
+    emitting = distinct.repartition(counted["n"] // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
+    labels = connected_components(nodes, fingerprint_links(emitting, max_distance, route_bits))
     named = with_group_totals(nodes.join(labels, "node"), ["label"], component_id=F.min("first_id"))
     components = materialize(named.select(F.col("node").alias("fingerprint"), "component_id"))
     discard(distinct, labels)
