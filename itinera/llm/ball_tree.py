@@ -52,7 +52,8 @@ class Ball:
         else:
             pole = points[distances.argmax()]
             axis = points[np.linalg.norm(points - pole, axis=1).argmax()] - pole
-            self.halves = [Ball(ids[half], vectors[half]) for half in np.array_split(np.lexsort((ids, points @ axis)), 2)]
+            along_axis = np.lexsort((ids, points @ axis))
+            self.halves = [Ball(ids[half], vectors[half]) for half in np.array_split(along_axis, 2)]
 
     def products(self, queries: np.ndarray, max_norm: float) -> np.ndarray:
         """The exact products of some queries with a leaf's vectors: in doubles, unless those could round."""

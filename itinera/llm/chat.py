@@ -13,6 +13,7 @@ stands before a bar, before a backslash or at the end, so that no content can sp
 two parts. Taking that backslash away restores the content.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,10 +47,13 @@ def unescape(text: Column) -> Column:
 def content_part(kind: str, **fields: Column) -> Column:
     """A part of some type, from those of ``PART_FIELDS`` that it uses."""
     given = {"type": F.lit(kind), **fields}
-    return F.struct(*[given.get(name, F.lit(None)).cast(sql_type).alias(name) for name, sql_type in PART_FIELDS.items()])
+    values = [F.lit(given.get(name)).cast(sql_type).alias(name) for name, sql_type in PART_FIELDS.items()]
+    return F.struct(*values)
 
 
-def _piece(markup: Column, kind: Column | None = None, ref: Column | None = None, n_tokens: Column | None = None) -> Column:
+def _piece(
+    markup: Column, kind: Column | None = None, ref: Column | None = None, n_tokens: Column | None = None
+) -> Column:
     """A stretch of the output: a mark of the template (no kind), a text, or an attachment (no markup yet)."""
     fields = {"markup": markup, "type": kind, "ref": ref}
     texts = [F.lit(value).cast("string").alias(name) for name, value in fields.items()]
@@ -103,35 +107,45 @@ class PartVisitor:
         return _piece(F.lit(None), F.lit(kind), part["ref"], plausible)
 
 
-def _assembled(pieces: Column) -> Column:
-    """The text of a list of pieces, with numbered placeholders, and where its losses and attachments lie."""
+def _with_totals(
+    pieces: Column, measure: Callable[[Column], Column], update: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """Update each piece with the sum of a measure over the pieces before it, and over those up to it."""
+
+    def updated(pieces: Column) -> Column:
+        totals = running_totals(F.transform(pieces, measure))
+        return let(totals, lambda sums: F.transform(pieces, lambda piece, n: update(piece, sums[n], sums[n + 1])))
+
+    return let(pieces, updated)
+
 
-    def numbered(pieces: Column, counts: Column) -> Column:
-        def with_markup(piece: Column, index: Column) -> Column:
-            placeholder = F.format_string("<|%s_%d|>", piece["type"], counts[index + 1])
-            return piece.withField("markup", F.coalesce(piece["markup"], placeholder))
+def _with_placeholder(piece: Column, _: Column, number: Column) -> Column:
+    placeholder = F.format_string("<|%s_%d|>", piece["type"], number)
+    return piece.withField("markup", F.coalesce(piece["markup"], placeholder))
 
-        return F.transform(pieces, with_markup)
 
-    def placed(pieces: Column, offsets: Column) -> Column:
-        return F.transform(pieces, lambda piece, n: piece.withField("start", offsets[n]).withField("end", offsets[n + 1]))
+def _with_place(piece: Column, start: Column, end: Column) -> Column:
+    return piece.withField("start", start).withField("end", end)
 
-    def with_totals(pieces: Column, measure, use) -> Column:
-        return let(pieces, lambda known: let(running_totals(F.transform(known, measure)), lambda sums: use(known, sums)))
 
-    def listed(pieces: Column, wanted, *fields: str) -> Column:
-        return F.transform(F.filter(pieces, wanted), lambda piece: F.struct(*[piece[name].alias(name) for name in fields]))
+def _only_fields(pieces: Column, *fields: str) -> Column:
+    return F.transform(pieces, lambda piece: F.struct(*[piece[name].alias(name) for name in fields]))
+
+
+def _assembled(pieces: Column) -> Column:
+    """The text of a list of pieces, with numbered placeholders, and where its losses and attachments lie."""
 
     def outputs(pieces: Column) -> Column:
-        attachments = listed(pieces, lambda piece: piece["type"] != "text", "turn", "type", "ref", "start", "end", "n_tokens")
+        trained = F.filter(pieces, lambda piece: piece["trained"] & (piece["type"] == "text"))
+        attached = F.filter(pieces, lambda piece: piece["type"] != "text")
         return F.struct(
             F.array_join(pieces["markup"], "").alias("formatted"),
-            listed(pieces, lambda piece: piece["trained"] & (piece["type"] == "text"), "start", "end").alias("loss_spans"),
-            attachments.alias("attachments"),
+            _only_fields(trained, "start", "end").alias("loss_spans"),
+            _only_fields(attached, "turn", "type", "ref", "start", "end", "n_tokens").alias("attachments"),
         )
 
-    pieces = with_totals(pieces, lambda piece: F.isnull(piece["markup"]).cast("int"), numbered)
-    return let(with_totals(pieces, lambda piece: F.length(piece["markup"]), placed), outputs)
+    numbered = _with_totals(pieces, lambda piece: F.isnull(piece["markup"]).cast("int"), _with_placeholder)
+    return let(_with_totals(numbered, lambda piece: F.length(piece["markup"]), _with_place), outputs)
 
 
 def format_conversations(

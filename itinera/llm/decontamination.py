@@ -103,7 +103,8 @@ def _bitmap(seeds: DataFrame, n_cells: int) -> np.ndarray:
 
 def _agreement(one: str, other: str) -> Column:
     """One bit for each place at which two lists of words agree."""
-    agrees = (F.when(F.col(one)[place] == F.col(other)[place], 1 << place).otherwise(0) for place in range(len(_AROUND)))
+    places = range(len(_AROUND))
+    agrees = (F.when(F.col(one)[place] == F.col(other)[place], 1 << place).otherwise(0) for place in places)
     return reduce(add, agrees)
 
 

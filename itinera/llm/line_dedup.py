@@ -69,7 +69,8 @@ def _profiles(lines: DataFrame, levels: np.ndarray, threshold: Fraction) -> Data
     def profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chunks = text_chunks(batch["text"])
-            yield pa.concat_batches([set_filters.profile(batch[rows], part, shared(), threshold) for rows, part in chunks])
+            parts = [set_filters.profile(batch[rows], texts, shared(), threshold) for rows, texts in chunks]
+            yield pa.concat_batches(parts)
 
     return lines.mapInArrow(profiles, set_filters.PROFILE_SCHEMA)
 
@@ -123,9 +124,11 @@ def _across_blocks(hot: DataFrame, unmatched: DataFrame, block_words: int) -> Da
 def _near_repeats(distinct: DataFrame, lines: DataFrame, threshold: Fraction, block_words: int) -> list[DataFrame]:
     """Tables of the places of those distinct lines that are similar to an earlier one."""
     postings = _postings(distinct)
-    hot_words, hot = materialize_measured(_blocks(postings, block_words, "n_blocks").where("n_blocks > 1"), n=F.count("*"))
+    hot_words = _blocks(postings, block_words, "n_blocks").where("n_blocks > 1")
+    hot_words, hot = materialize_measured(hot_words, n=F.count("*"))
     columns = ["group", "position", "size", *_PLACE, "sketch"]
-    screened = _within_groups(postings.join(hot_words, "group", "left_anti"), threshold, Postings.with_candidates, columns)
+    usual_postings = postings.join(hot_words, "group", "left_anti")
+    screened = _within_groups(usual_postings, threshold, Postings.with_candidates, columns)
     hot_postings = postings.select(columns).join(hot_words, "group")
     candidates = materialize(screened.withColumn("n_blocks", F.lit(1)).unionByName(hot_postings))
 
@@ -201,4 +204,5 @@ def dedup_lines(
     rewritten = joined.select("row", F.inline(F.array(result)))
     added = ["n_lines", "removed_lines"]
     kept = [name for name in docs.columns if name.lower() not in added]
-    return rewritten.select(*[(F.col("text") if name == text else F.col("row")[name]).alias(name) for name in kept], *added)
+    columns = {name: F.col("row")[name] for name in kept} | {text: F.col("text")}
+    return rewritten.select(*[column.alias(name) for name, column in columns.items()], *added)

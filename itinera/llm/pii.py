@@ -74,10 +74,12 @@ def _candidates(text: Column) -> Column:
                 F.left(parts[index + 1], F.lit(1)).alias("after"),
             )
             features = let(seen, lambda seen: _features(number, seen)).alias("features")
-            return F.struct(number.alias("kind"), offsets[index].alias("start"), offsets[index + 1].alias("end"), features)
+            start, end = offsets[index].alias("start"), offsets[index + 1].alias("end")
+            return F.struct(number.alias("kind"), start, end, features)
 
         def all_of(offsets: Column) -> Column:
-            return F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), lambda index: candidate(offsets, index))
+            every_second = F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2))
+            return F.transform(every_second, lambda index: candidate(offsets, index))
 
         return F.when(F.size(parts) > 1, let(running_totals(F.transform(parts, lambda part: F.length(part))), all_of))
 
@@ -104,7 +106,8 @@ class SpanClassifier:
         weights = np.array([*(counts[value] for value in sorted(counts)), *np.ones(len(all_votes))])
         votes, bits = features[:, None] >> 2 * labelers & 3, features[:, None] >> np.arange(_N_FEATURES) & 1
         label_model = LabelModel.fit(votes[: len(counts)], weights[: len(counts)])
-        return cls(label_model, *fit_logistic(bits.astype(float), label_model.training_labels(votes), weights, _PENALTY))
+        labels = label_model.training_labels(votes)
+        return cls(label_model, *fit_logistic(bits.astype(float), labels, weights, _PENALTY))
 
 
 def fit_span_classifiers(docs: DataFrame, text: str = "text") -> dict[str, SpanClassifier]:
@@ -169,6 +172,7 @@ def redact(text: Column, spans: Column) -> Column:
 
     def in_order(spans: Column) -> Column:
         starts = F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["kind"].alias("kind")))
-        return let(F.sort_array(starts), lambda by_start: rewritten(by_start, F.sort_array(F.array_append(spans["end"], 0))))
+        ends = F.sort_array(F.array_append(spans["end"], 0))
+        return let(F.sort_array(starts), lambda by_start: rewritten(by_start, ends))
 
     return let(spans, in_order)

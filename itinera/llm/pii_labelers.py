@@ -21,15 +21,17 @@ GIVEN_NAMES = """Alessandro Alice Andrea Andreas Andrew Anna Anne Antonio Barbar
     Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Luca Lucía Luis Manuel Marco Margaret Maria María Marie Mario
     Mark Mary Matthew Michael Michel Miguel Monika Nathalie Nicolas Olivia Paolo Patricia Paul Peter Philippe Pierre
     Richard Robert Sabine Sarah Sofia Sophie Stefan Susan Thomas Ursula William Wolfgang""".split()
-FAMILY_NAMES = """Anderson Becker Bernard Bianchi Brown Colombo Davis Doe Dubois Dupont Durand Esposito Fernández Ferrari
-    Fischer Garcia García González Hoffmann Jackson Johnson Jones Lefebvre Leroy López Martin Martínez Meyer Miller Moore
-    Moreau Müller Pérez Petit Ricci Rodríguez Romano Rossi Russo Sánchez Schmidt Schneider Schulz Smith Taylor Thompson
-    Wagner Weber Williams Wilson""".split()
+FAMILY_NAMES = """Anderson Becker Bernard Bianchi Brown Colombo Davis Doe Dubois Dupont Durand Esposito Fernández
+    Ferrari Fischer Garcia García González Hoffmann Jackson Johnson Jones Lefebvre Leroy López Martin Martínez Meyer
+    Miller Moore Moreau Müller Pérez Petit Ricci Rodríguez Romano Rossi Russo Sánchez Schmidt Schneider Schulz Smith
+    Taylor Thompson Wagner Weber Williams Wilson""".split()
 # Words that make a capitalised phrase the name of something other than a person.
-INSTITUTIONS = "Airport Bank College Company Foundation Hospital Hotel Inc Institute License Ltd Museum University".split()
+INSTITUTIONS = """Airport Bank College Company Foundation Hospital Hotel Inc Institute License Ltd Museum
+    University""".split()
 STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Terrace Way".split()
 # What is said before a person's name.
-TITLES = "dear doctor dr frau herr madame miss mme monsieur mr mrs ms name prof señor señora signed signor signora".split()
+TITLES = """dear doctor dr frau herr madame miss mme monsieur mr mrs ms name prof señor señora signed signor
+    signora""".split()
 TOP_LEVEL_DOMAINS = "at be ca ch com de edu es eu fr gov info io it net nl org uk us".split()
 FILE_ENDINGS = "css gif jpeg jpg js png svg webp".split()
 # How addresses start that belong to nobody: unspecified, loopback and broadcast.
@@ -55,7 +57,8 @@ def _vote(in_favour: str | None = None, against: str | None = None) -> Callable[
     """A labeler that votes by which pattern it finds in a text; the one against comes first."""
 
     def labeler(text: Column) -> Column:
-        votes = [F.when(text.rlike(pattern), vote) for pattern, vote in ((against, False), (in_favour, True)) if pattern]
+        rules = ((against, False), (in_favour, True))
+        votes = [F.when(text.rlike(pattern), vote) for pattern, vote in rules if pattern]
         return F.coalesce(*votes)
 
     return labeler

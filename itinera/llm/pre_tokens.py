@@ -106,7 +106,8 @@ def _from_json(content: bytes) -> SpaceSplitter:
     tokenizer.no_padding()
     first_step = {"use_regex": True} | (settings["pre_tokenizer"] or {})
     byte_level = first_step.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
-    verbatim = not any(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
+    flags = ("lstrip", "rstrip", "single_word")
+    verbatim = not any(token[flag] for token in settings["added_tokens"] for flag in flags)
     return (ByteLevelSplitter if byte_level and verbatim and not settings["normalizer"] else SpaceSplitter)(tokenizer)
 
 
@@ -114,7 +115,8 @@ def splitter_for(path: str, content: bytes) -> SpaceSplitter:
     """The splitter for a ``.json`` or ``.model`` file. A tokenizer whose counts would not add up is refused."""
     if not path.endswith((".json", ".model")):
         raise ValueError(f"Expected a .json or .model tokenizer, not {path}.")
-    splitter = _from_json(content) if path.endswith(".json") else SpaceSplitter(SentencePieceProcessor(model_proto=content))
+    is_json = path.endswith(".json")
+    splitter = _from_json(content) if is_json else SpaceSplitter(SentencePieceProcessor(model_proto=content))
     parts = [_TRIAL_TEXT[start:end] for start, end in zip(*splitter.spans([_TRIAL_TEXT]))]
     if sum(map(splitter.count, parts)) != splitter.count(_TRIAL_TEXT):
         raise ValueError(f"The tokens of {path} reach across words, so they cannot be counted word by word.")

@@ -16,7 +16,12 @@ from itinera.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, index_rules, with_
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
 
 def _is_held_out() -> Column:
@@ -43,7 +48,8 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     encoded = encoded.select("doc_id", "token_ids", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
     restored = F.md5("text") == F.col("digest")
     n_tokens = F.size("token_ids").cast("long")
-    return decode_pieces(encoded, model).select("doc_id", "token_ids", n_tokens.alias("n_tokens"), restored.alias("round_trip"))
+    decoded = decode_pieces(encoded, model)
+    return decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), restored.alias("round_trip"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +74,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and digest of the base kinds of personal data, and all its spans as text."""
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     def count(name: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == name)).cast("long").alias(f"n_{name}")
@@ -120,7 +127,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the rule that fits them, and whether the page is allowed."""
     rules = index_rules(spark.createDataFrame(URL_RULES, RULE_SCHEMA))
-    return with_url_verdicts(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    judged = with_url_verdicts(read_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

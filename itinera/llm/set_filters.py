@@ -100,7 +100,8 @@ class Postings:
         data, offsets = bytes_of(self.rows["sketch"])
         self._lanes, self._first_lanes, self._widths = data.view(np.uint64), offsets[:-1] // 8, np.diff(offsets) // 8
         narrow = _MIN_SKETCH_BITS // 64
-        self._narrow = [np.bitwise_xor.reduceat(self._lanes[n::narrow], offsets[:-1] // 8 // narrow) for n in range(narrow)]
+        firsts = self._first_lanes // narrow
+        self._narrow = [np.bitwise_xor.reduceat(self._lanes[lane::narrow], firsts) for lane in range(narrow)]
 
     def _folded(self, rows: np.ndarray, width: int) -> np.ndarray:
         """Sketches folded to ``width`` lanes of 64 bits."""

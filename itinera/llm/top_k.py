@@ -39,7 +39,8 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
 
 def _search_shard(k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
     query_ids = queries["query_id"].to_numpy()
-    leaders = Leaders(k, queries["kth_score"].fill_null(LOWEST).to_numpy(), queries["kth_id"].fill_null(HIGHEST).to_numpy())
+    floor = queries["kth_score"].fill_null(LOWEST).to_numpy(), queries["kth_id"].fill_null(HIGHEST).to_numpy()
+    leaders = Leaders(k, *floor)
     if len(rows) and len(queries):
         vectors, query_vectors = _matrices(rows["vector"], queries["query"])
         Ball(rows["vec_id"].to_numpy(), vectors).search(query_ids, query_vectors, leaders)
@@ -80,7 +81,7 @@ def top_k_by_inner_product(
     rows, counted = materialize_measured(
         _usable(vectors, key, vector).groupBy("vec_id", "vector").count(), n=F.sum(F.least("count", F.lit(k)))
     )
-    asking = _usable(queries, key, vector).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("query"))
+    asking = _usable(queries, key, vector).groupBy("vec_id").agg(F.min("vector")).toDF("query_id", "query")
     asking, asked = materialize_measured(asking, n=F.count("*"))
     n_shards, n_blocks = math.ceil((counted["n"] or 0) / shard_rows), math.ceil(asked["n"] / block_rows)
     copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))))
@@ -93,7 +94,7 @@ def top_k_by_inner_product(
     first = 0
     while n_blocks and first < n_shards:
         end = min(n_shards, max(1, first * _WAVE_GROWTH))
-        kth = best.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("query_id", "kth_score", "kth_id")
+        kth = best.where(F.col("rank") == k).selectExpr("query_id", "score AS kth_score", "vec_id AS kth_id")
         wave = shards.where(F.col("shard").between(first, end - 1)).withColumn("block", _each(0, n_blocks))
         visitors = blocks.join(kth, "query_id", "left").withColumn("shard", _each(first, end))
         cells = wave.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))

@@ -26,7 +26,8 @@ def digests(rows: list[tuple]) -> list[tuple]:
     for key, turns in conversations.items():
         whole = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         trained = "".join(text for role, text in turns if role == "assistant")
-        expected.append((key, len(turns), whole.hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest()))
+        loss = hashlib.sha256(trained.encode())
+        expected.append((key, len(turns), whole.hexdigest(), len(trained), loss.hexdigest()))
     return expected
 
 
@@ -38,7 +39,7 @@ def test_the_sample_conversations_are_read_back_with_one_shuffle_and_no_python(s
 
 def test_no_text_or_role_breaks_out_of_its_turn(spark):
     generator = random.Random(0)
-    marks = ["<", "|", "\\", "\n", ">", "<|im_end|>", "<|im_start|>", "<|line_break|>", "assistant", "🙂", "\ufeff", "$1"]
+    marks = [*"<|\\\n>🙂\ufeff", "<|im_end|>", "<|im_start|>", "<|line_break|>", "assistant", "$1"]
     texts = [*ODD_TEXTS, *("".join(generator.choices(marks, k=generator.randrange(6))) for _ in range(1500))]
     rows = [(n % 40, n, generator.choice(["assistant", generator.choice(texts)]), text) for n, text in enumerate(texts)]
     shuffled = frame(spark, generator.sample(rows, len(rows)), ROWS)
@@ -93,7 +94,8 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
 
 
 def test_running_totals_of_every_length(spark):
-    found = rows_of(frame(spark, [(list(range(n)),) for n in range(40)], "v array<int>").select(running_totals(F.col("v"))))
+    arrays = frame(spark, [(list(range(n)),) for n in range(40)], "v array<int>")
+    found = rows_of(arrays.select(running_totals(F.col("v"))))
     assert sorted(found) == [([sum(range(end)) for end in range(n + 1)],) for n in range(40)]
 
 

@@ -50,7 +50,7 @@ def test_overlaps_are_those_of_brute_force_even_if_the_bitmap_is_full(spark, bit
         rate = generator.choice([0, 0.1, 0.25, 0.4])
         before, after = (made_up_words(generator, generator.choice([0, 1, 9]), 60) for _ in range(2))
         docs.append(before + ["other" if generator.random() < rate else word for word in passage] + after)
-    agreeing = [(key, number, most_agreeing(doc, item)) for key, doc in enumerate(docs) for number, item in enumerate(items)]
+    agreeing = [(key, n, most_agreeing(doc, item)) for key, doc in enumerate(docs) for n, item in enumerate(items)]
     expected = [(key, number, n) for key, number, n in agreeing if n >= min(MIN_AGREEING, len(items[number]))]
     assert 50 < len(expected) < 200
     benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)

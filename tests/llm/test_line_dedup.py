@@ -18,7 +18,8 @@ def brute_force(texts: list[str | None], threshold: str = "0.8") -> list[tuple]:
         lines, removed = text.split("\n") if text else [], {}
         for number, line in enumerate(lines):
             if words := frozenset(line.encode().lower().split()):
-                if words in earlier or any(len(words & other) * whole >= len(words | other) * shared for other in earlier):
+                similar = (len(words & other) * whole >= len(words | other) * shared for other in earlier)
+                if words in earlier or any(similar):
                     removed[number] = line
                 earlier.add(words)
         rest = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -54,7 +55,8 @@ def test_the_query_equals_brute_force(spark):
 @pytest.mark.parametrize(("threshold", "block_words"), [("0.8", 250_000), ("0.8", 600), ("0.5", 250_000), ("1", 100)])
 def test_families_of_edits_equal_brute_force_however_hot_words_are_cut(spark, threshold, block_words):
     texts = families_of_lines(block_words)
-    assert_rows(dedup_lines(numbered(spark, texts), float(threshold), block_words=block_words), brute_force(texts, threshold))
+    found = dedup_lines(numbered(spark, texts), float(threshold), block_words=block_words)
+    assert_rows(found, brute_force(texts, threshold))
 
 
 def test_a_template_in_a_third_of_all_lines_leaves_its_first_instance(spark):

@@ -76,7 +76,8 @@ def test_the_query_finds_the_base_spans_with_no_shuffle_and_no_python(spark):
 
 def test_base_spans_of_jumbled_texts_are_those_of_the_plain_patterns(spark):
     generator = random.Random(0)
-    parts = [*"a@..-+ ()_%\n🙂\x000", "1", "25", "256", "007", "b.c", "x@y.z", "4111 1111", "11111111", "1.2.3.4", "+39 02"]
+    parts = [*"a@..-+ ()_%\n🙂\x000", "1", "25", "256", "007", "b.c", "x@y.z"]
+    parts += ["4111 1111", "11111111", "1.2.3.4", "+39 02"]
     texts = [*ODD_TEXTS, *("".join(generator.choices(parts, k=generator.randrange(25))) for _ in range(6000))]
     expected = list(map(base_spans, texts))
     assert {span[0] for spans in expected for span in spans} == set(BASE)

@@ -33,7 +33,8 @@ def decoder() -> PieceDecoder:
 
 def unigram_model(scores: dict[str, float]) -> bytes:
     """A model file with made-up pieces and no byte fallback, in the wire format of protocol buffers."""
-    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((piece, score, 1) for piece, score in scores.items())]
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    pieces += [(piece, score, 1) for piece, score in scores.items()]
     records = [
         bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
         for piece, score, kind in pieces

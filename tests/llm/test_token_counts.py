@@ -71,7 +71,8 @@ def test_the_table_finds_entries_that_share_a_slot():
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    docs = frame(spark, [(None, "a b", "x"), (None, "a b", "x"), (1, None, None)], "doc_id long, text string, n_tokens string")
+    rows = [(None, "a b", "x"), (None, "a b", "x"), (1, None, None)]
+    docs = frame(spark, rows, "doc_id long, text string, n_tokens string")
     assert_rows(with_token_counts(docs, BYTE_LEVEL), [(None, "a b", 2), (None, "a b", 2), (1, None, 0)])
 
 

@@ -20,10 +20,13 @@ def brute_force(rows: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
     def score(one: list[int], other: list[int]) -> int:
         return max(LOWEST, min(HIGHEST, sum(a * b for a, b in zip(one, other))))
 
+    def ranking(query_id: int, query: list[int]) -> list[tuple]:
+        return sorted((-score(query, vector), key) for key, vector in rows if key != query_id)
+
     return [
         (query_id, rank, key, -negated)
         for query_id, query in asked
-        for rank, (negated, key) in enumerate(sorted((-score(query, v), key) for key, v in rows if key != query_id)[:k], 1)
+        for rank, (negated, key) in enumerate(ranking(query_id, query)[:k], 1)
     ]
 
 
@@ -34,7 +37,7 @@ def test_the_query_equals_its_sql(spark):
 @pytest.mark.parametrize("shard_rows", [60, 700])
 def test_ties_and_a_common_vector_over_several_waves_and_blocks(spark, shard_rows):
     generator = random.Random(0)
-    rows = [(key, [3, -3, 3] if key % 3 == 0 else [generator.randint(-3, 3) for _ in range(3)]) for key in range(-50, 1400)]
+    rows = [(key, generator.choices(range(-3, 4), k=3) if key % 3 else [3, -3, 3]) for key in range(-50, 1400)]
     asked = [*rows[::20], (5000, [0, 0, 0])]
     tables = frame(spark, rows, VECTORS), frame(spark, asked, VECTORS)
     assert_rows(top_k_by_inner_product(*tables, 7, shard_rows=shard_rows, block_rows=30), brute_force(rows, asked, 7))

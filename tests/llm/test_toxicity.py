@@ -47,7 +47,8 @@ def test_held_out_labels_and_other_columns_do_not_change_a_score(spark, tmp_path
     for row in labels:
         row["toxic"] ^= zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts_only = pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts_only, tmp_path / "documents.parquet")
     assert_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, folder))
 
 

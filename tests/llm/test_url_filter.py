@@ -56,13 +56,15 @@ def test_many_rules_in_several_shards_even_if_their_keys_collide(spark, monkeypa
         fits = [rule for rule in listed if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fits, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         expected.append((f"https://{host}{path}", host, path, best and "".join(best), listed.get(best, "block")))
-    index = index_rules(frame(spark, [(*rule, verdict) for rule, verdict in listed.items()], RULE_SCHEMA), key_bits=key_bits)
+    table = frame(spark, [(*rule, verdict) for rule, verdict in listed.items()], RULE_SCHEMA)
+    index = index_rules(table, key_bits=key_bits)
     assert len(index.entries.files) > 1
     assert_rows(with_url_verdicts(frame(spark, [row[:1] for row in expected], "url string"), index, "block"), expected)
 
 
 def test_odd_and_repeated_rules(spark):
-    odd = [("A.it", None, "block"), ("b.it", "/", "allow"), ("b.it", "/", "block"), (None, "/", "block"), ("c.it", "/", None)]
+    odd = [("A.it", None, "block"), ("b.it", "/", "allow"), ("b.it", "/", "block")]
+    odd += [(None, "/", "block"), ("c.it", "/", None)]
     pages = frame(spark, [("x://a.it",), ("x://b.it/",), ("x://c.it/",)], "url string")
     result = with_url_verdicts(pages, index_rules(frame(spark, odd * 2, RULE_SCHEMA)))
     assert_rows(result.select("rule", "verdict"), [("a.it", "block"), ("b.it/", "block"), (None, "allow")])
@@ -75,7 +77,8 @@ def test_repeated_rows_and_clashing_columns(spark, rules):
 
 def test_empty_tables(spark, rules):
     assert rows_of(with_url_verdicts(frame(spark, [], "url string"), rules)) == []
-    judged = with_url_verdicts(frame(spark, [("x://a.net/",)], "url string"), index_rules(frame(spark, [], RULE_SCHEMA)))
+    no_rules = index_rules(frame(spark, [], RULE_SCHEMA))
+    judged = with_url_verdicts(frame(spark, [("x://a.net/",)], "url string"), no_rules)
     assert rows_of(judged.select("rule", "verdict")) == [(None, "allow")]
 
 
