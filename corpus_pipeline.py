@@ -24,9 +24,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if nothing is left of it; repeated rows get the same text.
     """
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct(*others).alias("others")))
-    columns = {name: F.col("others")[name] for name in others} | {name: F.col(name) for name in ("doc_id", "text")}
+    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(columns["n_chars"])
     return cleaned.select(*[columns[name].alias(name) for name in docs.columns])
