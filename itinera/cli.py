@@ -5,15 +5,18 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itinera import catalog
-from itinera.plans import extract, ingest, prepare
+from itinera.plans import database, extract, ingest, merge, prepare, queries
 from itinera.plans.resumable import ResumableLoad
 from itinera.quality import files
 from itinera.session import build_session
-from itinera.sources.datasets import COUNTRY, DATASETS, MOBILITY_DATASETS, Dataset
+from itinera.sources.datasets import COUNTRY, DATASETS, HEALTH, MOBILITY_DATASETS, MOVEMENT, Dataset
 from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import read_allow_list, read_lookup_csv
 from itinera.sources.warehouse import Warehouse
@@ -55,6 +58,9 @@ _OPTIONS = {
     "--skip-copies": dict(action="store_true", help="load a mobility CSV once, however often it was delivered"),
     "--every": dict(help='keep running at an interval such as "10 minutes", rather than stop when caught up'),
     "--data": dict(required=True, help="folder of raw tables, or a prepared warehouse"),
+    "--database": dict(required=True, help="name of the database in the session's catalog"),
+    "--since": dict(type=datetime.fromisoformat, required=True, help="deliveries from this moment on are new"),
+    "--days": dict(type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="read only these days"),
     "--output": dict(help="folder to store the results in"),
     "--show": dict(type=int, default=20, metavar="ROWS", help="rows of the result to print (default: %(default)s)"),
     "--conf": dict(
@@ -92,7 +98,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the typed tables, the lookup and the tables of places from delivered files."""
-    delivery, warehouse = DeliveryFolder(spark, options.raw), Warehouse(spark, options.warehouse)
+    delivery, warehouse = DeliveryFolder(spark, options.raw).listed(), Warehouse(spark, options.warehouse)
     datasets = _datasets(options)
     summary = ingest.load_delivery(delivery, *_lookups(spark, options), warehouse, datasets, options.skip_copies)
     ingest.load_places(delivery, warehouse, datasets)
@@ -124,6 +130,34 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return prepare.prepare_warehouse(typed, output)
 
 
+def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run both stages, and register their tables and views in a database that outlasts the session."""
+    delivery, warehouse = DeliveryFolder(spark, options.raw), Warehouse(spark, options.warehouse)
+    database.build_database(delivery, *_lookups(spark, options), warehouse, options.database, _datasets(options))
+    return database.report(spark, options.database)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Merge delivered movement and health files into the tables that hold each record's latest version."""
+    delivery, warehouse = DeliveryFolder(spark, options.raw), Warehouse(spark, options.warehouse)
+    allow_list, merged = read_allow_list(spark, options.allow_list), {}
+    for dataset in _datasets(options):
+        if dataset.table == MOVEMENT.table:
+            table = merge.current_movement(warehouse)
+            merged[table.name] = merge.merge_movement(delivery.files(dataset), table, dataset)
+        elif dataset.table == HEALTH.table:
+            table = merge.current_health(warehouse)
+            merged[table.name] = merge.merge_health(delivery.files(dataset), allow_list, table, dataset)
+    counts = [rows.groupBy(F.lit(name).alias("table_name"), "action").count() for name, rows in merged.items()]
+    return reduce(DataFrame.union, counts) if counts else None
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite the days of the stored daily flows that raw rows delivered since a moment touch."""
+    daily = queries.refresh_changed_flow_days(spark, options.data, options.warehouse, options.since)
+    return daily.where("refreshed").groupBy("date").count().orderBy("date")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a query. With --output, its tables are kept there and its result in _results/QUERY."""
     query = catalog.queries()[options.query]
@@ -136,7 +170,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Query a warehouse in SQL."""
-    prepare.publish_warehouse(Warehouse(spark, options.warehouse))
+    prepare.publish_warehouse(Warehouse(spark, options.warehouse, days=options.days))
     return spark.sql(options.statement)
 
 
@@ -147,8 +181,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], DataFram
     "watch": (_watch, [*_DELIVERY, "--dataset", "--warehouse", "--every"]),
     "extract": (_extract, [*_DELIVERY, "--datasets", "--lookup", "--allow-list", "--data"]),
     "prepare": (_prepare, ["--warehouse", "--output"]),
+    "build": (_build, [*_DELIVERY, "--datasets", "--lookup", "--allow-list", "--warehouse", "--database"]),
+    "merge": (_merge, [*_DELIVERY, "--datasets", "--allow-list", "--warehouse"]),
+    "refresh": (_refresh, ["--data", "--warehouse", "--since"]),
     "run": (_run, ["query", "--data", "--output"]),
-    "sql": (_sql, ["statement", "--warehouse"]),
+    "sql": (_sql, ["statement", "--warehouse", "--days"]),
 }
 
 

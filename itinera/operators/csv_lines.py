@@ -87,10 +87,16 @@ def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("absent_columns") == "")
 
 
-def raw_rows(files: DeliveredFiles, dataset: Dataset) -> DataFrame:
-    """The lines whose fields can be told apart, neither filtered nor typed, in the dataset's raw schema."""
-    lines = _bound_lines(files, [dataset], _unscreened).where(_is_data_line() & F.col("whole"))
-    return lines.select("file_name", "line_no", "delivered_at", *dataset.fields)
+def raw_lines(files: DeliveredFiles, dataset: Dataset) -> DataFrame:
+    """Like :func:`checked_lines`, but every line whose fields can be told apart is ``kept``, whatever they say."""
+    lines = _bound_lines(files, [dataset], _unscreened)
+    return lines.withColumns(
+        {
+            "problem": F.nullif("problem", F.lit(NO_VALID_DATE)),
+            "defect": F.when(_is_data_line() & ~F.col("whole"), BAD_SHAPE),
+            "kept": _is_data_line() & F.col("whole"),
+        }
+    )
 
 
 def checked_lines(files: DeliveredFiles, datasets: Sequence[Dataset], screen: Screen = _unscreened) -> DataFrame:
@@ -125,18 +131,23 @@ def health_lines(files: DeliveredFiles, allow_list: DataFrame, dataset: Dataset
     return typed_lines(files, dataset, screen).withColumnRenamed(dataset.main_measure, "cases")
 
 
+def with_logged_times(rows: DataFrame, delivery_log: DataFrame | None) -> DataFrame:
+    """Replace ``delivered_at`` wherever a log of ``file_path`` and ``delivered_at`` knows the row's file."""
+    if delivery_log is None:
+        return rows
+    logged = delivery_log.groupBy("file_path").agg(F.min("delivered_at").alias("logged_at"))
+    joined = join_hot(rows, logged, ["file_path"], "left")
+    return joined.withColumn("delivered_at", F.coalesce("logged_at", "delivered_at")).select(*rows.columns)
+
+
 def later_copies(files: DeliveredFiles, dataset: Dataset, delivery_log: DataFrame | None = None) -> DataFrame:
     """The CSVs whose bytes were delivered before, each with the ``original`` that it repeats.
 
     The original has the earliest delivery time, then the smallest path and member name. Times are
-    those of ``delivery_log`` (``file_path``, ``delivered_at``) where it has one, else the file's.
+    those of :func:`with_logged_times`.
     """
     csvs = files.items(file_verdict([dataset]), digests=True).where(F.col("verdict") == CSV)
-    if delivery_log is not None:
-        logged = delivery_log.groupBy("file_path").agg(F.min("delivered_at").alias("logged_at"))
-        csvs = join_hot(csvs, logged, ["file_path"], "left")
-        csvs = csvs.withColumn("delivered_at", F.coalesce("logged_at", "delivered_at"))
-    csvs = materialize(csvs.select("content_md5", "delivered_at", *ITEM))
+    csvs = materialize(with_logged_times(csvs.select("content_md5", "delivered_at", *ITEM), delivery_log))
     originals = first_per_key(csvs, ["content_md5"], ["delivered_at", *ITEM])
     paired = join_hot(csvs, originals.select("content_md5", F.struct(*ITEM).alias("original")), ["content_md5"])
     return paired.where(F.struct(*ITEM) != F.col("original")).select(*ITEM, "content_md5", "original")

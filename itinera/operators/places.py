@@ -1,8 +1,11 @@
 """Names and positions of polygons and map tiles, and the search for the nearest place."""
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import product
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.functions.fields import parse_number, text_or_null
@@ -10,21 +13,24 @@ from itinera.functions.geo import cartesian_km, great_circle_km, is_position
 from itinera.operators.cleaning import in_country
 from itinera.operators.joins import join_hot
 from itinera.operators.ranking import first_per_key
-from itinera.session import materialize
+from itinera.session import materialize, materialize_measured
 from itinera.sources.datasets import COLOCATION, FILE_ORDER, TILE_POPULATION, Dataset
 
-SITES_PER_CELL = 512
-_SMALLEST_RADIUS_KM = 0.01
+SITES_PER_CELL = 32
+# Each level of the grid cuts a cell's side in four; on the last it is under a millionth of the radius.
+_MAX_LEVEL = 11
+_AXES = ("x", "y", "z")
+_ROUNDING_KM = 1e-6
 
 
-def _first_description(raw: DataFrame, dataset: Dataset, key: str) -> DataFrame:
+def _first_description(raw: DataFrame, dataset: Dataset, key: str, order: Sequence[str]) -> DataFrame:
     described = raw.where(in_country(dataset) & (F.col(key) != ""))
-    return first_per_key(described.select(key, *FILE_ORDER, *dataset.attributes), [key], FILE_ORDER)
+    return first_per_key(described.select(key, *order, *dataset.attributes), [key], order)
 
 
-def region_places(colocation_rows: DataFrame, dataset: Dataset = COLOCATION) -> DataFrame:
-    """Each polygon's name and position, all from its first raw colocation row in file order."""
-    return _first_description(colocation_rows, dataset, "polygon1_id").select(
+def region_places(raw: DataFrame, dataset: Dataset = COLOCATION, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """Each polygon's name and position, all from its first raw colocation row."""
+    return _first_description(raw, dataset, "polygon1_id", order).select(
         F.col("polygon1_id").alias("polygon_id"),
         text_or_null(F.col("polygon1_name")).alias("polygon_name"),
         parse_number(F.col("latitude_1")).alias("latitude"),
@@ -32,9 +38,9 @@ def region_places(colocation_rows: DataFrame, dataset: Dataset = COLOCATION) ->
     )
 
 
-def tile_places(tile_population_rows: DataFrame, dataset: Dataset = TILE_POPULATION) -> DataFrame:
-    """Each tile's position, from its first raw population row in file order."""
-    return _first_description(tile_population_rows, dataset, "quadkey").select(
+def tile_places(raw: DataFrame, dataset: Dataset = TILE_POPULATION, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """Each tile's position, from its first raw population row."""
+    return _first_description(raw, dataset, "quadkey", order).select(
         "quadkey",
         parse_number(F.col("lat")).alias("latitude"),
         parse_number(F.col("lon")).alias("longitude"),
@@ -58,38 +64,61 @@ def with_trip_length(routes: DataFrame, regions: DataFrame) -> DataFrame:
     return routes.withColumn("distance_km", distance).drop("start_position", "end_position")
 
 
-def _sites_by_cell(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Each site in the eight cubes, of twice the radius a side, that its surroundings can touch."""
-    lowest = [F.floor(axis / (2 * radius_km) - 0.5) for axis in cartesian_km(F.col("site"))]
-    cells = [
-        F.xxhash64(*[F.col("lowest")[axis] + shift for axis, shift in enumerate(corner)])
-        for corner in product((0, 1), repeat=3)
-    ]
-    anchored = sites.withColumn("lowest", F.array(*lowest))
-    return anchored.select("site_id", "site", F.explode(F.array(*cells)).alias("cell"))
-
-
-def _nearest_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    cell = F.xxhash64(*[F.floor(axis / (2 * radius_km)) for axis in cartesian_km(F.col("position"))])
-    distance = great_circle_km(F.col("position"), F.col("site"))
-    candidates = (
-        points.withColumn("cell", cell)
-        .join(_sites_by_cell(sites, radius_km), "cell")
-        .select("position", distance.alias("distance_km"), "site_id")
-        .where(F.col("distance_km") <= radius_km)
-    )
-    return first_per_key(candidates, ["position"], ["distance_km", "site_id"])
+def _with_axes(rows: DataFrame, position: str) -> DataFrame:
+    return rows.withColumns(dict(zip(_AXES, cartesian_km(F.col(position)))))
+
+
+def _cell(side_km: float, level: int) -> Column:
+    """The cube that holds a row on some level of a grid whose largest cubes have a given side."""
+    return F.xxhash64(*[F.floor(F.col(axis) / side_km * 4**level) for axis in _AXES])
+
+
+def _summaries(sites: DataFrame, side_km: float, level: int) -> tuple[DataFrame, int]:
+    """Each ``cell`` of a level with its ``parent``, the box around its sites and one of them; and the top count."""
+    extremes = {"low": F.min, "high": F.max}
+    bounds = [extreme(axis).alias(f"{name}_{axis}") for axis in _AXES for name, extreme in extremes.items()]
+    cells = sites.groupBy(_cell(side_km, level - 1).alias("parent"), _cell(side_km, level).alias("cell"))
+    cells = cells.agg(*bounds, F.min(F.struct(*_AXES)).alias("one_site"), F.count("*").alias("n_sites"))
+    cells, most = materialize_measured(cells, n_sites=F.max("n_sites"))
+    return cells, most["n_sites"] or 0
+
+
+def _descend(visits: DataFrame, cells: DataFrame, radius_km: float) -> DataFrame:
+    """Go from each point's cells to those of their parts that can hold a site as near as one that is known."""
 
+    def length(sides: list[Column]) -> Column:
+        return F.sqrt(reduce(add, [side * side for side in sides]))
 
-def _search_radii(sites: DataFrame, radius_km: float, sites_per_cell: int) -> list[float]:
-    """Growing radii up to the full one, starting from one at which no cell is crowded."""
-    radii = [radius_km]
-    while radii[0] > _SMALLEST_RADIUS_KM:
-        cells = _sites_by_cell(sites, radii[0]).groupBy("cell").count()
-        if cells.where(F.col("count") > sites_per_cell).isEmpty():
+    def gap(axis: str) -> Column:
+        return F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0))
+
+    at_least = length([gap(axis) for axis in _AXES])
+    to_one_site = length([F.col("one_site")[axis] - F.col(axis) for axis in _AXES])
+    known = F.min(to_one_site).over(Window.partitionBy("position"))
+    parts = visits.withColumnRenamed("cell", "parent").join(cells, "parent").where(at_least <= radius_km)
+    promising = parts.withColumn("known", known).where(at_least <= F.col("known") + _ROUNDING_KM)
+    return promising.select(*visits.columns)
+
+
+def nearby_pairs(
+    points: DataFrame, sites: DataFrame, radius_km: float, sites_per_cell: int = SITES_PER_CELL
+) -> DataFrame:
+    """Pairs of a ``position`` and a ``site``, among which are each position's nearest sites within the radius.
+
+    Points start in the eight cubes that their surroundings touch. They descend a grid of ever smaller cubes
+    until none is crowded, and on the way leave every cube whose nearest corner is farther than a known site.
+    Only then do they meet sites. Straight lines through the Earth order distances as great circles do.
+    """
+    side_km, sites = 2 * radius_km, _with_axes(sites, "site")
+    lowest = [F.floor(F.col(axis) / side_km - 0.5) for axis in _AXES]
+    around = [F.xxhash64(*map(add, lowest, corner)) for corner in product((0, 1), repeat=3)]
+    visits = _with_axes(points, "position").withColumn("cell", F.explode(F.array(*around)))
+    for level in range(1, _MAX_LEVEL + 1):
+        cells, most_sites = _summaries(sites, side_km, level)
+        visits = _descend(visits, cells, radius_km)
+        if most_sites <= sites_per_cell:
             break
-        radii.insert(0, radii[0] / 4)
-    return radii
+    return visits.drop(*_AXES).join(sites.withColumn("cell", _cell(side_km, level)).drop(*_AXES), "cell")
 
 
 def with_nearest_site(
@@ -97,22 +126,16 @@ def with_nearest_site(
 ) -> DataFrame:
     """Add to each point the nearest site within the radius and its ``distance_km``, else nulls.
 
-    Both sides have a ``position``; among equally near sites the smallest key wins. Points meet only
-    the sites of their own grid cell, and equal positions are searched once. Where sites crowd, the
-    search starts on a finer grid, and only the points without a hit go on to the next coarser one.
-    The result is exact either way.
+    Both sides have a ``position``; among equally near sites the smallest key wins. Equal positions are
+    searched once, and only among their :func:`nearby_pairs`. The result is exact.
     """
     located = F.isnotnull("position")
     distinct_sites = materialize(
         sites.where(located).groupBy(F.col("position").alias("site")).agg(F.min(site_key).alias("site_id"))
     )
     points = materialize(points)
-    open_points = points.where(located).select("position").distinct()
-    found = []
-    for radius in _search_radii(distinct_sites, radius_km, sites_per_cell)[:-1]:
-        found.append(materialize(_nearest_within(open_points, distinct_sites, radius)))
-        open_points = open_points.join(found[-1], "position", "left_anti")
-    nearest = _nearest_within(open_points, distinct_sites, radius_km)
-    for hits in found:
-        nearest = nearest.unionByName(hits)
+    pairs = nearby_pairs(points.where(located).select("position").distinct(), distinct_sites, radius_km, sites_per_cell)
+    distance = great_circle_km(F.col("position"), F.col("site")).alias("distance_km")
+    within = pairs.select("position", distance, "site_id").where(F.col("distance_km") <= radius_km)
+    nearest = first_per_key(within, ["position"], ["distance_km", "site_id"])
     return join_hot(points, nearest.withColumnRenamed("site_id", site_key), ["position"], "left")

@@ -1,10 +1,13 @@
 """From a folder tree of delivered files to raw tables, which the audits, merges and streams read."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from itinera.operators.csv_lines import raw_rows
+from itinera.operators.csv_lines import raw_lines
+from itinera.plans.ingest import accounted_for
+from itinera.session import run_together
 from itinera.sources.datasets import DATASETS, Dataset
 from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import ALLOW_LIST_TABLE, LOOKUP_TABLE
@@ -19,8 +22,18 @@ def extract_raw_tables(
     folder: str,
     datasets: Sequence[Dataset] = DATASETS,
 ) -> RawTables:
-    """Replace the raw tables in a folder by the lines of a delivery, as text and with their origin."""
-    tables = {dataset.raw_table: raw_rows(delivery.files(dataset), dataset) for dataset in datasets}
-    tables |= {LOOKUP_TABLE: lookup, ALLOW_LIST_TABLE: allow_list}
-    Warehouse(delivery.spark, folder).replace_all({f"{name}.parquet": rows for name, rows in tables.items()})
+    """Replace the raw tables in a folder by the lines of a delivery, as text and with their origin.
+
+    A line of the wrong width has no fields to store, and goes to ``T_quarantine`` beside raw table ``T``.
+    The files that gave no rows go to ``T_skipped_files``.
+    """
+    delivery, output = delivery.listed(), Warehouse(delivery.spark, folder)
+
+    def extract(dataset: Dataset) -> None:
+        columns = ["file_name", "line_no", "delivered_at", *dataset.fields]
+        with accounted_for(raw_lines(delivery.files(dataset), dataset), columns, dataset.raw_table, output) as kept:
+            output.write(f"{dataset.raw_table}.parquet", kept)
+
+    run_together(delivery.spark, [partial(extract, dataset) for dataset in datasets])
+    output.replace_all({f"{LOOKUP_TABLE}.parquet": lookup, f"{ALLOW_LIST_TABLE}.parquet": allow_list})
     return RawTables(delivery.spark, folder)

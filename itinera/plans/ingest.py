@@ -7,6 +7,7 @@ Beside each table ``T`` a load writes ``T_quarantine``, the lines that are not w
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,46 +15,43 @@ from pyspark.sql import functions as F
 
 from itinera.functions.file_names import INDICATORS, base_name
 from itinera.operators.cleaning import check, clean, expected_health_files
-from itinera.operators.csv_lines import ITEM, health_lines, later_copies, raw_rows, typed_lines
+from itinera.operators.csv_lines import ITEM, health_lines, later_copies, raw_lines, typed_lines, with_logged_times
 from itinera.operators.places import region_places, tile_places
-from itinera.session import run_together
+from itinera.session import discard, materialize, run_together
 from itinera.sources.datasets import COLOCATION, DATASETS, FILE_ORDER, HEALTH, TILE_POPULATION, Dataset
-from itinera.sources.deliveries import DeliveredFiles
-from itinera.sources.folders import DeliveryFolder
+from itinera.sources.deliveries import WRONG_FOLDER, DeliveredFiles
+from itinera.sources.folders import DeliveryFolder, FolderFiles
 from itinera.sources.lookups import LOOKUP_TABLE
 from itinera.sources.warehouse import Warehouse
 
 REGIONS_TABLE = "ref_adm"
 TILES_TABLE = "ref_tile"
+STRAYS_TABLE = "delivery_skipped_files"
 DUPLICATE = "duplicate"
 
 log = logging.getLogger(__name__)
 
 
 @contextmanager
-def _accounted_for(
-    lines: DataFrame, columns: Sequence[str], table: str, warehouse: Warehouse
-) -> Iterator[DataFrame]:
-    """Give the kept rows to store, then store the rest; the files are unpacked and parsed once."""
+def accounted_for(lines: DataFrame, columns: Sequence[str], table: str, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """Give the kept rows to store, then report the rest. The lines are parsed once, into the shared folder."""
     reason = F.when(F.col("line_no") == 1, F.col("problem")).otherwise(F.col("defect"))
-    # Only the few rows with a finding carry its details, which keeps the cached rows narrow.
+    # Only the few rows with a finding carry its details, which keeps the stored rows narrow.
     finding = F.when(reason.isNotNull(), F.struct(*ITEM, "line_no", reason.alias("reason"), "line", "absent_columns"))
     outcomes = lines.where(F.col("kept") | reason.isNotNull()).select(*columns, "kept", finding.alias("finding"))
-    outcomes.persist()
-    try:
-        yield outcomes.where("kept").select(*columns)
-        findings = outcomes.where(~F.col("kept")).select("finding.*")
-        rejected = findings.where(F.col("line_no") > 1).drop("absent_columns")
-        skipped = findings.where(F.col("line_no") == 1).drop("line_no", "line")
-        run_together(
-            warehouse.spark,
-            [
-                partial(warehouse.report, f"{table}_quarantine", rejected, "lines are not well-formed"),
-                partial(warehouse.report, f"{table}_skipped_files", skipped, "files were skipped or unreadable"),
-            ],
-        )
-    finally:
-        outcomes.unpersist()
+    outcomes = materialize(outcomes)
+    yield outcomes.where("kept").select(*columns)
+    findings = outcomes.where(~F.col("kept")).select("finding.*")
+    rejected = findings.where(F.col("line_no") > 1).drop("absent_columns")
+    skipped = findings.where(F.col("line_no") == 1).drop("line_no", "line")
+    run_together(
+        warehouse.spark,
+        [
+            partial(warehouse.report, f"{table}_quarantine", rejected, "lines are not well-formed"),
+            partial(warehouse.report, f"{table}_skipped_files", skipped, "files were skipped or unreadable"),
+        ],
+    )
+    discard(outcomes)
 
 
 def load_files(
@@ -76,8 +74,8 @@ def load_files(
         return marked.withColumn("verdict", F.coalesce("mark", "verdict")).drop("mark")
 
     columns = ["file_path", *dataset.columns] if with_file_path else dataset.columns
-    with _accounted_for(typed_lines(files, dataset, screen), columns, dataset.table, warehouse) as kept:
-        return warehouse.replace(dataset.table, kept)
+    with accounted_for(typed_lines(files, dataset, screen), columns, dataset.table, warehouse) as kept:
+        return warehouse.replace_by_day(dataset.table, kept)
 
 
 def rows_with_file_path(dataset: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -85,10 +83,15 @@ def rows_with_file_path(dataset: Dataset, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(dataset.table, f"file_path string, {dataset.schema}")
 
 
-def _files(delivery: DeliveryFolder, dataset: Dataset) -> DeliveredFiles:
-    if not delivery.has_files(dataset):
+def _has_files(files: FolderFiles, dataset: Dataset) -> bool:
+    return files.manifest.totals(dataset.folder).n_files > 0
+
+
+def _files(delivery: DeliveryFolder, dataset: Dataset) -> FolderFiles:
+    files = delivery.files(dataset)
+    if not _has_files(files, dataset):
         log.warning("No files in %s; its table is left empty.", delivery.path(dataset))
-    return delivery.files(dataset)
+    return files
 
 
 def load_dataset(delivery: DeliveryFolder, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -133,27 +136,41 @@ def load_health(
         rows = series.where(F.col("indicator") == indicator).drop("indicator")
         return warehouse.replace(health_table(indicator), rows)
 
-    lines = health_lines(_files(delivery, dataset), allow_list, dataset)
+    files = _files(delivery, dataset)
+    lines = health_lines(files, allow_list, dataset)
     columns = ["indicator", "province", "date_time", "cases"]
-    with _accounted_for(lines, columns, dataset.table, warehouse) as kept:
+    with accounted_for(lines, columns, dataset.table, warehouse) as kept:
         tables = run_together(warehouse.spark, [partial(store, kept, indicator) for indicator in INDICATORS])
-    delivered = delivery.listing(dataset).select(base_name(F.col("file_path")).alias("file_name"))
+    delivered = files.listing().select(base_name(F.col("file_path")).alias("file_name"))
     absent = expected_health_files(allow_list).join(delivered, "file_name", "left_anti")
     warehouse.report(f"{dataset.table}_absent_files", absent, "expected health files are absent")
     return dict(zip(INDICATORS, tables))
 
 
 def load_places(
-    delivery: DeliveryFolder, warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS
+    delivery: DeliveryFolder,
+    warehouse: Warehouse,
+    datasets: Sequence[Dataset] = DATASETS,
+    delivery_log: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Rebuild the names and positions of polygons and tiles, from those of the datasets that describe them."""
-    tables = {}
-    for dataset in datasets:
-        if dataset.table == COLOCATION.table:
-            tables[REGIONS_TABLE] = region_places(raw_rows(delivery.files(dataset), dataset), dataset)
-        elif dataset.table == TILE_POPULATION.table:
-            tables[TILES_TABLE] = tile_places(raw_rows(delivery.files(dataset), dataset), dataset)
-    return warehouse.replace_all(tables)
+    """Rebuild the names and positions of polygons and tiles, from those of the datasets that describe them.
+
+    A CSV needs only the country, the key and the describing columns. A place is described by its first
+    line: by the CSV's own name, then by delivery time, path and position. ``delivery_log``
+    (``file_path``, ``delivered_at``) says when files came, where their modification times cannot be trusted.
+    """
+    kinds = {
+        COLOCATION.table: (REGIONS_TABLE, region_places),
+        TILE_POPULATION.table: (TILES_TABLE, tile_places),
+    }
+    order, tables = ("file_name", "delivered_at", "file_path", "line_no"), {}
+    for dataset in (dataset for dataset in datasets if dataset.table in kinds):
+        (table, first_descriptions), needed = kinds[dataset.table], ("country", dataset.keys[0], *dataset.attributes)
+        lines = raw_lines(delivery.files(dataset), replace(dataset, needs_only=needed))
+        with accounted_for(lines, [*order, *needed], table, warehouse) as kept:
+            places = first_descriptions(with_logged_times(kept, delivery_log), dataset, order)
+            tables[table] = warehouse.replace(table, places)
+    return tables
 
 
 def load_rows(raw: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -163,7 +180,7 @@ def load_rows(raw: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFra
     table, _ = run_together(
         warehouse.spark,
         [
-            partial(warehouse.replace, dataset.table, clean(raw, dataset)),
+            partial(warehouse.replace_by_day, dataset.table, clean(raw, dataset)),
             partial(warehouse.report, f"{dataset.table}_quarantine", quarantine, "rows are not well-formed"),
         ],
     )
@@ -192,8 +209,10 @@ def load_delivery(
     """Rebuild the lookup and the typed tables of the enabled datasets.
 
     Returns one row per table: whether its folder was there, its rows and the times they span.
-    With ``skip_copies``, a mobility CSV counts once however often it was delivered.
+    With ``skip_copies``, a mobility CSV counts once however often it was delivered. The files that
+    lie outside the enabled datasets' folders go to ``delivery_skipped_files``.
     """
+    delivery = delivery.listed()
     load_mobility = load_distinct_files if skip_copies else load_dataset
 
     def load(dataset: Dataset) -> list[DataFrame]:
@@ -202,11 +221,14 @@ def load_delivery(
             tables = {health_table(indicator): table for indicator, table in series.items()}
         else:
             tables = {dataset.table: load_mobility(delivery, dataset, warehouse)}
-        loaded = delivery.has_files(dataset)
+        loaded = _has_files(delivery.files(dataset), dataset)
         return [_table_summary(name, table, loaded) for name, table in tables.items()]
 
-    def copy_lookup() -> list[DataFrame]:
+    def copy_lookup_and_report_strays() -> list[DataFrame]:
+        strays = delivery.strays(datasets).select("file_path", F.lit(WRONG_FOLDER).alias("reason"))
+        warehouse.report(STRAYS_TABLE, strays, "files lie outside the folders of the enabled datasets")
         return [_table_summary(LOOKUP_TABLE, warehouse.replace(LOOKUP_TABLE, lookup), loaded=True)]
 
-    summaries = run_together(warehouse.spark, [*(partial(load, dataset) for dataset in datasets), copy_lookup])
+    loads = [partial(load, dataset) for dataset in datasets]
+    summaries = run_together(warehouse.spark, [*loads, copy_lookup_and_report_strays])
     return reduce(DataFrame.unionByName, [summary for group in summaries for summary in group])

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itinera.functions.file_names import INDICATORS
 from itinera.operators import cleaning, places, provinces
+from itinera.operators.joins import with_group_totals
+from itinera.operators.ranking import last_per_key
 from itinera.plans import ingest, prepare
-from itinera.sources.datasets import COLOCATION, HEALTH, MOVEMENT, POPULATION, TILE_POPULATION, Dataset
+from itinera.sources.datasets import ARRIVAL_ORDER, COLOCATION, HEALTH, MOVEMENT, POPULATION, TILE_POPULATION, Dataset
 from itinera.sources.lookups import LOOKUP_TABLE
 from itinera.sources.raw_tables import RawTables
 from itinera.sources.warehouse import Warehouse
@@ -36,6 +39,25 @@ class RawInputs(RawTables):
         """Cases per province and day."""
         return provinces.consolidate_cases(self.health(["positivi"]), self.lookup())
 
+    def latest(self, dataset: Dataset) -> DataFrame:
+        """A dataset's typed table with each record counted once, as it arrived last."""
+        rows = self.cleaned(dataset, carry=ARRIVAL_ORDER)
+        return last_per_key(rows, ["date_time", *dataset.keys], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+
+    def latest_population(self) -> DataFrame:
+        """The typed population with, for each time and name, only the lines of the last file that has it.
+
+        Two polygons may share a name, so one file may rightly have several such lines.
+        """
+        lines, file = self.cleaned(POPULATION, carry=ARRIVAL_ORDER).distinct(), F.struct("delivered_at", "file_name")
+        marked = with_group_totals(lines, ["date_time", *POPULATION.keys], last_file=F.max(file))
+        return marked.where(file == F.col("last_file")).select(*POPULATION.columns)
+
+    def latest_cases(self) -> DataFrame:
+        """Cases per province and day, with each published value counted once, as it arrived last."""
+        series = last_per_key(self.health(["positivi"], ARRIVAL_ORDER), ["province", "date_time"], ARRIVAL_ORDER)
+        return provinces.consolidate_cases(series, self.lookup())
+
     def regions(self) -> DataFrame:
         """The name and position of each polygon."""
         return places.region_places(self.rows(COLOCATION))

@@ -1,5 +1,6 @@
 """The preparation stage: from typed tables to the province tables and the views over the flows."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ MOVEMENT_VIEWS = {
     "movement_total_probabilities": flows.overall_probabilities,
     "movement_weekra_probabilities": flows.week_shares,
 }
+_SAME_ROWS = {"movement_prov_totalday": ("movement_daily_probabilities", "movement_weekra_probabilities")}
 
 
 def publish_view(name: str, province_flows: DataFrame) -> DataFrame:
@@ -49,14 +51,23 @@ def alias_tables(lookup: DataFrame) -> dict[str, DataFrame]:
     return {kind.table: alias_table(lookup, kind) for kind in ALIAS_KINDS}
 
 
-def _object_summary(name: str, kind: str, rows: DataFrame) -> DataFrame:
-    measure = next((column for column in ("n_crisis", "cases") if column in rows.columns), None)
-    return rows.select(
-        F.lit(name).alias("object_name"),
-        F.lit(kind).alias("kind"),
-        F.count("*").alias("n_rows"),
-        (F.sum(measure) if measure else F.lit(None).cast("bigint")).alias("total"),
-    )
+def summarise(objects: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``kind``, rows and ``total`` of people or cases of some tables and of the six movement views.
+
+    The views that have a row for each daily flow are counted along with those flows.
+    """
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        measure = next((column for column in ("n_crisis", "cases") if column in rows.columns), None)
+        total = F.sum(measure) if measure else F.lit(None).cast("bigint")
+        counted = rows.select(F.count("*").alias("n_rows"), total.alias("total"))
+        named = counted.withColumn("object_name", F.explode(F.lit([name, *_SAME_ROWS.get(name, ())])))
+        kind = F.lit("view" if name in MOVEMENT_VIEWS else "table").alias("kind")
+        own_total = F.when(F.col("object_name") == name, F.col("total"))
+        return named.select("object_name", kind, "n_rows", own_total.alias("total"))
+
+    counted_along = {name for names in _SAME_ROWS.values() for name in names}
+    return reduce(DataFrame.union, [summary(name, rows) for name, rows in objects.items() if name not in counted_along])
 
 
 def prepare(
@@ -71,11 +82,8 @@ def prepare(
         POPULATION_TABLE: provinces.consolidate_population(population, lookup),
         CASES_TABLE: provinces.consolidate_cases(cases, lookup),
     }
-    tables = warehouse.replace_all(consolidated | alias_tables(lookup))
-    views = {name: publish_view(name, tables[FLOWS_TABLE]) for name in MOVEMENT_VIEWS}
-    summaries = [_object_summary(name, "table", rows) for name, rows in tables.items()]
-    summaries += [_object_summary(name, "view", rows) for name, rows in views.items()]
-    return reduce(DataFrame.unionByName, summaries)
+    tables = warehouse.replace_all(consolidated | alias_tables(lookup), by_day=consolidated)
+    return summarise(tables | {name: publish_view(name, tables[FLOWS_TABLE]) for name in MOVEMENT_VIEWS})
 
 
 def prepare_warehouse(typed: Warehouse, output: Warehouse) -> DataFrame:
@@ -93,4 +101,4 @@ def files_to_week_shares(
         FLOWS_TABLE: provinces.consolidate_flows(movement, lookup),
         POLYGON_IDS.table: alias_table(lookup, POLYGON_IDS),
     }
-    return flows.daily_with_week_shares(warehouse.replace_all(tables)[FLOWS_TABLE])
+    return flows.daily_with_week_shares(warehouse.replace_all(tables, by_day=[FLOWS_TABLE])[FLOWS_TABLE])

@@ -39,21 +39,21 @@ def province_flows(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the whole-number flows between provinces per time slot."""
     inputs = inputs_at(spark, data_dir)
     flows = consolidate_flows(inputs.cleaned(MOVEMENT), inputs.lookup())
-    return Warehouse.at(spark, output_dir).replace(prepare.FLOWS_TABLE, flows)
+    return Warehouse.at(spark, output_dir).replace_by_day(prepare.FLOWS_TABLE, flows)
 
 
 def province_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the population of each province per time slot."""
     inputs = inputs_at(spark, data_dir)
     population = consolidate_population(inputs.cleaned(POPULATION), inputs.lookup())
-    return Warehouse.at(spark, output_dir).replace(prepare.POPULATION_TABLE, population)
+    return Warehouse.at(spark, output_dir).replace_by_day(prepare.POPULATION_TABLE, population)
 
 
 def province_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole-number daily cases of each province."""
     inputs = inputs_at(spark, data_dir)
     cases = consolidate_cases(inputs.health(["positivi"]), inputs.lookup())
-    return Warehouse.at(spark, output_dir).replace(prepare.CASES_TABLE, cases)
+    return Warehouse.at(spark, output_dir).replace_by_day(prepare.CASES_TABLE, cases)
 
 
 def slot_outflow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,7 @@ def corrected_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored flows add up every delivery, so a file that came twice doubles its day there.
     """
     inputs = RawInputs(spark, data_dir)
-    records = merge.latest_movement(inputs.cleaned(MOVEMENT, carry=ARRIVAL_ORDER))
-    return daily(consolidate_flows(records, inputs.lookup()))
+    return daily(consolidate_flows(inputs.latest(MOVEMENT), inputs.lookup()))
 
 
 def clean_tile_movement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

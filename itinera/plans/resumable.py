@@ -1,20 +1,19 @@
 """A load that can stop at any moment and be started again, with every file loaded exactly once."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.file_names import base_name
 from itinera.plans.ingest import load_files
+from itinera.session import discard, materialize
 from itinera.sources.datasets import Dataset
+from itinera.sources.deliveries import file_verdict
 from itinera.sources.folders import DeliveryFolder
+from itinera.sources.unpacking import CSV, ZIP
 from itinera.sources.warehouse import Warehouse
 
-_WRITER = "load"
-
 
 @dataclass(frozen=True)
 class ResumableLoad:
@@ -28,31 +27,37 @@ class ResumableLoad:
     dataset: Dataset
     warehouse: Warehouse
     files_per_batch: int = 10_000
+    writer: str = "load"
+    """Names the batches, so that two kinds of load cannot fill one table."""
 
     def finished_files(self) -> DataFrame:
-        """The ``file_path`` of every file that has been loaded."""
-        return self._ledger().where("is_file").select("file_path")
+        """The ``file_path`` of every CSV and archive that has been loaded."""
+        return self._ledger().where(file_verdict([self.dataset]).isin(CSV, ZIP))
 
     def rows(self) -> DataFrame:
         """The typed rows of the finished files, each with its ``file_path``."""
         return self._of_finished_batches(self.dataset.table, f"file_path string, {self.dataset.schema}")
 
-    def pending(self) -> DataFrame:
-        """The ``file_path`` of the CSVs and archives that are still to be loaded."""
-        delivered = self.delivery.listing(self.dataset).where(F.col("file_path").rlike(r"\.(csv|zip)\z"))
-        return delivered.join(self._ledger(), "file_path", "left_anti")
-
     def run(self, max_batches: int | None = None) -> int:
-        """Load pending files, at most ``max_batches`` batches of them, and return how many."""
-        self.warehouse.require_sole_writer(self.dataset.table, _WRITER)
-        n_files = 0
+        """Take the files that the ledger lacks, in at most ``max_batches`` batches, and return how many.
+
+        The folder is listed once. Files that cannot be loaded are reported by their batch, once.
+        """
+        self.warehouse.require_sole_writer(self.dataset.table, self.writer)
+        files = self.delivery.files(self.dataset)
+        pending = materialize(files.listing().select("file_path").join(self._ledger(), "file_path", "left_anti"))
+        n_files, last_path = 0, ""
         for _ in count() if max_batches is None else range(max_batches):
-            in_order = self.pending().select(base_name(F.col("file_path")).alias("name")).orderBy("name")
-            names = [row.name for row in in_order.take(self.files_per_batch)]
-            if names:
-                n_files += self._load_batch(names)
-            if len(names) < self.files_per_batch:
+            in_order = pending.where(F.col("file_path") > last_path).orderBy("file_path")
+            paths = [row.file_path for row in in_order.take(self.files_per_batch)]
+            if paths:
+                batch, its_files = self._open_batch(), replace(files, paths=paths)
+                load_files(its_files, self.dataset, batch, with_file_path=True)
+                batch.write(self._ledger_table, its_files.listing().select("file_path"))
+                n_files, last_path = n_files + len(paths), paths[-1]
+            if len(paths) < self.files_per_batch:
                 break
+        discard(pending)
         return n_files
 
     def totals_per_file(self) -> DataFrame:
@@ -66,22 +71,12 @@ class ResumableLoad:
         return f"{self.dataset.table}_loaded_files"
 
     def _ledger(self) -> DataFrame:
-        return self._of_finished_batches(self._ledger_table, "file_path string, is_file boolean")
+        return self._of_finished_batches(self._ledger_table, "file_path string")
 
     def _open_batch(self) -> Warehouse:
-        batches = (self.warehouse.for_batch(_WRITER, number) for number in count())
+        batches = (self.warehouse.for_batch(self.writer, number) for number in count())
         return next(batch for batch in batches if not batch.is_complete(self._ledger_table))
 
     def _of_finished_batches(self, table: str, schema: str) -> DataFrame:
         rows = self.warehouse.read(table, f"{schema}, batch string")
         return rows.where(F.col("batch") < self._open_batch().batch).drop("batch")
-
-    def _load_batch(self, names: list[str]) -> int:
-        batch = self._open_batch()
-        # A subfolder may be named like a file. The ledger notes it, so that it is not tried again.
-        is_file = [self.delivery.is_file(self.dataset, name) for name in names]
-        files = self.delivery.files(self.dataset, [name for name, wanted in zip(names, is_file) if wanted])
-        load_files(files, self.dataset, batch, with_file_path=True)
-        entries = pa.table({"file_path": [f"{self.dataset.folder}/{name}" for name in names], "is_file": is_file})
-        batch.write(self._ledger_table, batch.spark.createDataFrame(entries).hint("rebalance"))
-        return sum(is_file)

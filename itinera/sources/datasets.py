@@ -32,10 +32,14 @@ class Dataset:
     """The country whose rows are kept; None if the files have no such column."""
     attributes: tuple[str, ...] = ()
     """Descriptive fields, which are neither checked nor stored in the typed table."""
+    needs_only: tuple[str, ...] = ()
+    """If given, the only columns that a CSV must have, for a job that does not build the typed table."""
 
     @property
     def needed_columns(self) -> tuple[str, ...]:
         """The columns without which a CSV cannot be loaded."""
+        if self.needs_only:
+            return self.needs_only
         country = ("country",) if self.country else ()
         time = (self.time_field,) if self.time_field else ()
         return (*country, *time, *self.keys, *self.measures)

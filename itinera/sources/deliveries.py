@@ -1,28 +1,29 @@
 """Delivered files, from a folder tree or a table, opened into archive members and lines."""
 
-import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.functions.file_names import base_name, is_health_file, parent_folder
+from itinera.operators.joins import join_hot
+from itinera.session import materialize
 from itinera.sources import unpacking
 from itinera.sources.datasets import DATASETS, HEALTH, Dataset
 from itinera.sources.unpacking import CSV, OTHER, ZIP
 
 WRONG_FOLDER = "wrong_folder"
 
-WHOLE_FILE_BYTES = 32 << 20
-# With parts of that size, a task reads about 128 MB, and a member is bulky from 512 MB unpacked.
-_PARTS_PER_TASK = 4
-_PARTS_IN_BULKY_MEMBER = 16
+PerItem = Callable[[DataFrame], DataFrame]
+
+
+def in_folders(datasets: Sequence[Dataset]) -> Column:
+    """Whether ``file_path`` lies at any depth under the folder of one of some datasets."""
+    return reduce(or_, [F.col("file_path").startswith(f"{dataset.folder}/") for dataset in datasets], F.lit(False))
 
 
 def file_verdict(datasets: Sequence[Dataset]) -> Column:
@@ -39,87 +40,104 @@ def file_verdict(datasets: Sequence[Dataset]) -> Column:
     )
 
 
-class UnreadFile(NamedTuple):
-    """A file that is not read whole."""
+def _has_text() -> Column:
+    return ~F.col("line").isin("", "\r")
 
-    file_path: str
-    location: str
-    n_bytes: int
-    delivered_at: datetime
 
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    return lines.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
 
-@dataclass(frozen=True)
-class DeliveredFiles:
-    """A set of delivered files. An *item* is a file or a member of an archive."""
 
-    whole: DataFrame
-    """``file_path``, ``delivered_at`` and ``file_bytes`` of the files that are read whole."""
-    unread: Sequence[UnreadFile] = ()
-    part_bytes: int = WHOLE_FILE_BYTES
-    """The size of the parts in which a large file is shared between tasks."""
+def block_lines(blocks: DataFrame) -> DataFrame:
+    """The lines of items that come in blocks of ``text``, as :meth:`DeliveredFiles.lines` gives them."""
+    text = F.when(F.col("verdict") == CSV, F.col("text")).otherwise("")
+    lines = (
+        blocks.select("*", F.posexplode(F.split(text, "\n")).alias("position", "line"))
+        .withColumn("line_no", F.coalesce("first_line_no", F.lit(1)) + F.col("position"))
+        .drop("text", "first_line_no", "position")
+    )
+    return _without_line_ends(lines.where((F.col("line_no") == 1) | _has_text()))
+
+
+def numbered_lines(scanned: DataFrame, describe: PerItem, per_item: PerItem) -> DataFrame:
+    """The lines of CSVs that tasks read split by split, as :meth:`DeliveredFiles.lines` gives them.
+
+    ``scanned`` has ``location``, ``split`` and a line as ``content``; ``describe`` adds a location's
+    ``file_path`` and ``delivered_at``. A split knows neither its file's header nor how many lines came
+    before it. So the lines are stored with their order, and a row per split supplies both.
+    """
+    rows = materialize(scanned.withColumnRenamed("content", "line").withColumn("row", F.monotonically_increasing_id()))
+    per_split = [name for name in scanned.columns if name != "content"]
+    splits = rows.groupBy(*per_split).agg(
+        F.count("*").alias("n_lines"),
+        F.min("row").alias("first_row"),
+        F.min(F.when(_has_text(), F.col("row"))).alias("row"),
+    )
+    in_order = Window.partitionBy("location").orderBy("split")
+    shift = F.sum("n_lines").over(in_order) - F.col("n_lines") + 1 - F.col("first_row")
+    opening = F.when(F.isnotnull("line"), F.struct((F.col("row") + F.col("shift")).alias("line_no"), "line"))
+    openings = rows.select("row", "line").join(splits.select("row"), "row", "left_semi")
+    splits = _without_line_ends(splits.join(openings, "row", "left")).withColumn("shift", shift)
+    splits = describe(splits.withColumn("header", F.min(opening).over(Window.partitionBy("location")))).select(
+        "location",
+        "split",
+        "shift",
+        F.col("header.line_no").alias("header_no"),
+        F.coalesce("header.line", F.lit("")).alias("header_line"),
+        "file_path",
+        "delivered_at",
+        F.lit("").alias("member"),
+        F.lit(CSV).alias("verdict"),
+    )
+    splits = materialize(per_item(splits))
+    lines = rows.select("location", "split", "row", "line").where(_has_text())
+    lines = join_hot(lines, splits.where(F.col("verdict") == CSV), ["location", "split"])
+    lines = lines.withColumn("line_no", F.col("row") + F.col("shift")).where(F.col("line_no") > F.col("header_no"))
+    items = splits.where(F.col("split") == 0).withColumns({"line_no": F.lit(1), "line": F.lit("")})
+    return _without_line_ends(lines.drop("row")).unionByName(items).drop("location", "split", "shift", "header_no")
+
 
+class DeliveredFiles(ABC):
+    """A set of delivered files. An *item* is a file or a member of an archive."""
+
+    @abstractmethod
     def in_folders(self, *datasets: Dataset) -> "DeliveredFiles":
         """The files at any depth under the folders of some datasets."""
-        prefixes = tuple(f"{dataset.folder}/" for dataset in datasets)
-        whole = self.whole.where(reduce(or_, map(F.col("file_path").startswith, prefixes)))
-        return replace(self, whole=whole, unread=[file for file in self.unread if file.file_path.startswith(prefixes)])
 
-    def items(self, verdict: Column | None = None, digests: bool = False) -> DataFrame:
-        """One row per item: ``file_path``, ``member``, ``delivered_at``, ``n_bytes``, ``verdict``.
+    @abstractmethod
+    def whole(self) -> DataFrame:
+        """Each file's ``file_path``, ``delivered_at`` and ``file_bytes``."""
 
-        The files that ``verdict`` calls ``zip`` are opened. ``digests`` adds ``content_md5``.
-        """
-        verdict = file_verdict(DATASETS) if verdict is None else verdict
-        items = unpacking.list_items(self._whole_with(verdict), digests)
-        if self.unread:
-            parts = self._dealt_out(self._parts(verdict, ZIP))
-            items = items.unionByName(unpacking.list_items(parts, digests))
-        return items
-
-    def lines(
-        self, datasets: Sequence[Dataset], per_item: Callable[[DataFrame], DataFrame] = lambda items: items
-    ) -> DataFrame:
+    @abstractmethod
+    def lines(self, datasets: Sequence[Dataset], per_item: PerItem = lambda items: items) -> DataFrame:
         """Each item's columns with its ``line_no`` and ``line``, for every line that is not blank.
 
         Every item, CSV or not, also has a row for line 1 whose ``line`` is empty; it stands for the
         item itself. ``per_item`` sees the items with their ``header_line`` before they multiply
         into lines. It may add columns, and change the ``verdict`` to keep a CSV from being read.
         """
-        text = F.when(F.col("verdict") == CSV, F.col("text")).otherwise("")
-        lines = (
-            per_item(self._blocks(file_verdict(datasets)))
-            .select("*", F.posexplode(F.split(text, "\n")).alias("position", "line"))
-            .withColumn("line_no", F.coalesce("first_line_no", F.lit(1)) + F.col("position"))
-            .drop("text", "first_line_no", "position")
-        )
-        line = F.col("line")
-        return lines.where((F.col("line_no") == 1) | ~line.isin("", "\r")).withColumn(
-            "line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        )
-
-    def _whole_with(self, verdict: Column) -> DataFrame:
-        return self.whole.withColumns({"n_bytes": F.octet_length("file_bytes"), "verdict": verdict})
-
-    def _blocks(self, verdict: Column) -> DataFrame:
-        blocks = unpacking.read_blocks(self._whole_with(verdict))
-        if self.unread:
-            parts, bulky = self._parts(verdict, ZIP, CSV), _PARTS_IN_BULKY_MEMBER * self.part_bytes
-            usual = unpacking.read_blocks(self._dealt_out(unpacking.with_line_offsets(parts)), (0, bulky))
-            # Only one task can inflate a member, so a bulky one's blocks are shuffled before they are parsed.
-            archives = self._dealt_out(parts.where(F.col("verdict") == ZIP))
-            blocks = blocks.union(usual).union(unpacking.read_blocks(archives, (bulky, math.inf)).hint("rebalance"))
-        return blocks
-
-    def _parts(self, verdict: Column, *divisible: str) -> DataFrame:
-        """One row per part of each unread file. Only files with some verdicts have several."""
-        listing = pa.Table.from_pylist([file._asdict() for file in self.unread])
-        schema = "file_path string, location string, n_bytes bigint, delivered_at timestamp_ntz"
-        files = self.whole.sparkSession.createDataFrame(listing, schema).withColumn("verdict", verdict)
-        n_parts = F.when(F.col("verdict").isin(*divisible), F.ceil(F.col("n_bytes") / self.part_bytes))
-        counted = files.withColumn("n_parts", F.greatest(n_parts, F.lit(1)))
-        return counted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-
-    def _dealt_out(self, parts: DataFrame) -> DataFrame:
-        n_bytes = sum(file.n_bytes for file in self.unread)
-        n_tasks = len(self.unread) + n_bytes // (_PARTS_PER_TASK * self.part_bytes)
-        return parts.repartition(n_tasks, "file_path", "part")
+
+    def items(self, verdict: Column | None = None, digests: bool = False) -> DataFrame:
+        """One row per item: ``file_path``, ``member``, ``delivered_at``, ``n_bytes``, ``verdict``.
+
+        The files that ``verdict`` calls ``zip`` are opened. ``digests`` adds ``content_md5``.
+        """
+        verdict = file_verdict(DATASETS) if verdict is None else verdict
+        return unpacking.list_items(self.whole().withColumn("verdict", verdict), digests)
+
+
+@dataclass(frozen=True)
+class StoredFiles(DeliveredFiles):
+    """Files that are the rows of a table."""
+
+    table: DataFrame
+
+    def in_folders(self, *datasets: Dataset) -> "StoredFiles":
+        return StoredFiles(self.table.where(in_folders(datasets)))
+
+    def whole(self) -> DataFrame:
+        return self.table
+
+    def lines(self, datasets: Sequence[Dataset], per_item: PerItem = lambda items: items) -> DataFrame:
+        return block_lines(per_item(unpacking.read_blocks(self.table.withColumn("verdict", file_verdict(datasets)))))

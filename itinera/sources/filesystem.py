@@ -1,8 +1,7 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads from."""
 
 import re
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +11,6 @@ HIDDEN = ("_", ".")
 ANY_AGE = "36500d"
 
 
-class FolderSize(NamedTuple):
-    n_files: int
-    n_bytes: int
-
-
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,12 +40,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file, not a folder, at a path."""
-    file_system, hadoop_path = resolve(spark, path)
-    return file_system.isFile(hadoop_path)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty file as a mark, unless it is there already."""
     file_system, hadoop_path = resolve(spark, path)
@@ -69,17 +57,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rsplit("/", 1)[-1] for path in joined.split("\0") if path)
 
 
-def folder_size(spark: SparkSession, folder: str) -> FolderSize:
-    """The files at any depth under a folder; none if the folder is absent."""
-    file_system, hadoop_path = resolve(spark, folder)
-    if not file_system.isDirectory(hadoop_path):
-        return FolderSize(0, 0)
-    summary = file_system.getContentSummary(hadoop_path)
-    return FolderSize(summary.getFileCount(), summary.getLength())
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file that is not there yet."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
 
 
-def size_and_time(spark: SparkSession, path: str) -> tuple[int, datetime]:
-    """A file's bytes, and the time in UTC at which it was last changed."""
-    file_system, hadoop_path = resolve(spark, path)
-    status = file_system.getFileStatus(hadoop_path)
-    return status.getLen(), datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, whatever its name, to a path that is not there yet."""
+    hadoop, (file_system, hadoop_path) = spark._jvm.org.apache.hadoop, resolve(spark, source)
+    # The local file system cannot name the checksum of a file with a colon; the one beneath it keeps none.
+    reading = file_system.getRawFileSystem() if source.startswith("file:") else file_system
+    hadoop.fs.FileUtil.copy(reading, hadoop_path, *resolve(spark, target), False, False, file_system.getConf())

@@ -1,121 +1,166 @@
 """The folder tree into which providers deliver their files.
 
-Most files are read whole by Spark's ``binaryFile`` source, many to a task. Larger ones are opened where
-they lie and shared between tasks. The few whose names Spark's sources hide or cannot open go that way too.
+A manifest says which files there are. Their type alone says how they are read: CSVs by Spark's text
+source, which shares a large one between tasks, and archives whole by its ``binaryFile`` source, which
+takes up to 2 GB. Every byte goes through the session's Hadoop file systems and their settings.
 """
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.functions.periods import utc_wall_time
-from itinera.sources import filesystem
+from itinera.session import work_folder
+from itinera.sources import filesystem, unpacking
 from itinera.sources.datasets import DATASETS, Dataset
-from itinera.sources.deliveries import WHOLE_FILE_BYTES, DeliveredFiles, UnreadFile
-from itinera.sources.filesystem import ANY_AGE, HIDDEN
+from itinera.sources.deliveries import DeliveredFiles, PerItem, block_lines, file_verdict, in_folders, numbered_lines
+from itinera.sources.manifest import AWKWARD_PATH, Manifest
+from itinera.sources.unpacking import CSV, UNREADABLE_ZIP, ZIP
 
-_FILES_PER_TASK = 500
-_SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default Spark budgets 4 MB for opening a file, which makes far too many tasks of tiny ones.
+_FILES_PER_TASK, _BYTES_PER_TASK = 500, 32 << 20
+_SCHEMAS = {
+    "text": "value string",
+    "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
+}
+# What a path's copy has in place of these characters; each of its names also gets a letter in front.
+_SPELLED_OUT = {ord("%"): "%25", ord(":"): "%3A"}
 
 
-def _is_awkward(path: str) -> bool:
-    """True for a name that Spark takes as hidden, or whose colon Hadoop takes for the end of a scheme."""
-    name = path.rsplit("/", 1)[-1]
-    return name.startswith(HIDDEN) or ":" in name
+def _decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _name_under(folder: str) -> Column:
-    return F.substr("path", F.lit(len(folder) + 2))
+def _path_under(root: str) -> Column:
+    return F.substr(_decoded(F.col("location")), F.lit(len(root) + 2))
+
+
+def _scan(spark: SparkSession, source: str, paths: Sequence[str], names: str) -> DataFrame:
+    """The ``content`` that a source makes of the files at some paths whose names match a glob, and its origin."""
+    reader = spark.read.format(source).schema(_SCHEMAS[source])
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=names, lineSep="\n")
+    rows = reader.load([filesystem.literal(path) for path in paths])
+    return rows.select(
+        F.col("_metadata.file_path").alias("location"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col(rows.columns[-1]).alias("content"),
+    )
+
+
+@dataclass(frozen=True)
+class FolderFiles(DeliveredFiles):
+    """The files of a manifest that lie under some datasets' folders; with ``paths``, only those."""
+
+    root: str
+    manifest: Manifest
+    datasets: Sequence[Dataset]
+    paths: Sequence[str] | None = None
+
+    def in_folders(self, *datasets: Dataset) -> "FolderFiles":
+        folders = {dataset.folder for dataset in datasets}
+        return replace(self, datasets=[dataset for dataset in self.datasets if dataset.folder in folders])
+
+    def listing(self) -> DataFrame:
+        """The ``file_path``, ``n_bytes`` and ``delivered_at`` of each file."""
+        listed = self.manifest.files.where(in_folders(self.datasets))
+        if self.paths is None:
+            return listed
+        chosen = listed.sparkSession.range(1).select(F.explode(F.split(F.lit("\0".join(self.paths)), "\0")))
+        return listed.join(chosen.toDF("file_path"), "file_path", "left_semi")
+
+    def whole(self) -> DataFrame:
+        empty = self.listing().where(F.col("n_bytes") == 0).select("file_path", "delivered_at", F.lit(b""))
+        return self._read_whole("", F.lit(True)).union(empty)
+
+    def lines(self, datasets: Sequence[Dataset], per_item: PerItem = lambda items: items) -> DataFrame:
+        verdict = file_verdict(datasets)
+        archives = unpacking.read_blocks(self._read_whole(".zip", verdict == ZIP).withColumn("verdict", F.lit(ZIP)))
+        unopened = self.listing().where(~verdict.isin(CSV, ZIP) | (F.col("n_bytes") == 0))
+        unopened = unopened.withColumns(
+            {
+                "verdict": F.when(verdict == ZIP, UNREADABLE_ZIP).otherwise(verdict),
+                "header_line": F.when(verdict == CSV, ""),
+                "member": F.lit(""),
+                "text": F.lit(""),
+            }
+        )
+        blocks = archives.unionByName(unopened, allowMissingColumns=True).drop("n_bytes")
+        loose = numbered_lines(*self._read("text", ".csv", verdict == CSV), per_item)
+        return block_lines(per_item(blocks)).unionByName(loose)
+
+    def _read_whole(self, ending: str, wanted: Column) -> DataFrame:
+        rows, describe = self._read("binaryFile", ending, wanted)
+        return describe(rows).select("file_path", "delivered_at", F.col("content").alias("file_bytes"))
+
+    def _read(self, source: str, ending: str, wanted: Column) -> tuple[DataFrame, PerItem]:
+        """A scan of the files with some ending that are not empty, and a step that describes its rows.
+
+        That step adds ``file_path`` and ``delivered_at``, and leaves only the wanted files.
+        """
+        spark, is_awkward = self.manifest.files.sparkSession, F.col("file_path").rlike(AWKWARD_PATH)
+        totals = {dataset.folder: self.manifest.totals(dataset.folder) for dataset in self.datasets}
+        chosen = [folder for folder, its in totals.items() if its.n_files] if self.paths is None else self.paths
+        paths = [f"{self.root}/{path}" for path in chosen if not re.search(AWKWARD_PATH, path)]
+        copies = work_folder(spark, "copies")
+        if any(its.n_awkward for its in totals.values()):
+            paths += self._copy(self.listing().where(wanted & is_awkward), copies, ending)
+
+        def describe(rows: DataFrame) -> DataFrame:
+            is_copy, copy = _decoded(F.col("location")).startswith(copies), _path_under(copies)
+            original = _decoded(F.regexp_replace(copy, r"^[^/]*/x|(/)x|/content[^/]*$", "$1"))
+            stamp = F.substring_index(copy, "/", 1)
+            time = F.when(is_copy, F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd-HH-mm-ss.SSSSSS")))
+            described = {
+                "file_path": F.when(is_copy, original).otherwise(_path_under(self.root)),
+                "delivered_at": time.otherwise(utc_wall_time("modified")),
+            }
+            return rows.withColumns(described).where(wanted & (is_copy | ~is_awkward))
+
+        n_tasks = sum(its.n_files // _FILES_PER_TASK + its.n_bytes // _BYTES_PER_TASK for its in totals.values())
+        rows = _scan(spark, source, paths, f"*{ending}").where(~F.substring_index("location", "/", -1).contains(":"))
+        return rows.coalesce(n_tasks + spark.sparkContext.defaultParallelism), describe
+
+    def _copy(self, awkward: DataFrame, copies: str, ending: str) -> list[str]:
+        """Copy files that no source would open to harmless paths that start with their time; name their folder."""
+        spark = awkward.sparkSession
+        for path, time in awkward.select("file_path", "delivered_at").toLocalIterator():
+            harmless = "/".join(f"x{name}" for name in path.translate(_SPELLED_OUT).split("/"))
+            filesystem.copy(spark, f"{self.root}/{path}", f"{copies}/{time:%F-%H-%M-%S.%f}/{harmless}/content{ending}")
+        return [copies] if filesystem.exists(spark, copies) else []
 
 
 @dataclass(frozen=True)
 class DeliveryFolder:
-    """A folder tree of deliveries, with one folder per dataset."""
+    """A folder tree of deliveries, with one folder per dataset. Each use lists it anew, unless :meth:`listed`."""
 
     spark: SparkSession
     root: str
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    snapshot: Manifest | None = None
 
     def path(self, dataset: Dataset) -> str:
         """Where a dataset's files lie."""
-        return f"{filesystem.qualified(self.spark, self.root).rstrip('/')}/{dataset.folder}"
-
-    def has_files(self, dataset: Dataset) -> bool:
-        """Whether any file lies anywhere under a dataset's folder."""
-        return filesystem.folder_size(self.spark, self.path(dataset)).n_files > 0
-
-    def is_file(self, dataset: Dataset, name: str) -> bool:
-        """Whether a name in a dataset's folder is that of a file."""
-        return filesystem.is_file(self.spark, f"{self.path(dataset)}/{name}")
-
-    def listing(self, dataset: Dataset) -> DataFrame:
-        """The ``file_path`` of everything directly in a dataset's folder, empty files included."""
-        return self._file_paths(dataset, filesystem.names_in(self.spark, self.path(dataset)))
-
-    def hidden_names(self, dataset: Dataset) -> list[str]:
-        """The names directly in a dataset's folder that Spark's sources pass over."""
-        return [name for name in filesystem.names_in(self.spark, self.path(dataset)) if name.startswith(HIDDEN)]
-
-    def files(self, dataset: Dataset, names: Sequence[str] | None = None) -> DeliveredFiles:
-        """All files under a dataset's folder, or only those with the given names."""
-        folder = self.path(dataset)
-        size = filesystem.folder_size(self.spark, folder)
-        if names is None:
-            names, paths = filesystem.names_in(self.spark, folder), [folder] if size.n_files else []
-        else:
-            paths = [f"{folder}/{name}" for name in names if not _is_awkward(name)]
-        scan, is_large = self._scan(dataset, paths), F.col("n_bytes") > self.whole_file_bytes
-        unread = [self._unread(dataset, name) for name in names if _is_awkward(name) and self.is_file(dataset, name)]
-        if size.n_bytes > self.whole_file_bytes:
-            unread += [UnreadFile(*row) for row in scan.where(is_large).select(*UnreadFile._fields).collect()]
-        whole = scan.where(~is_large).select("file_path", "delivered_at", "file_bytes")
-        if size.n_files > _FILES_PER_TASK:
-            # By default Spark budgets 4 MB for opening a file, which makes far too many tasks of tiny ones.
-            n_tasks = size.n_files // _FILES_PER_TASK + size.n_bytes // self.whole_file_bytes
-            whole = whole.coalesce(max(n_tasks, self.spark.sparkContext.defaultParallelism))
-        empty = self._empty_files(dataset, [name for name in names if not _is_awkward(name)], scan)
-        return DeliveredFiles(whole.unionByName(empty, allowMissingColumns=True), unread, self.whole_file_bytes)
-
-    def all_files(self, datasets: Sequence[Dataset] = DATASETS) -> DeliveredFiles:
+        return f"{self._root()}/{dataset.folder}"
+
+    def listed(self) -> "DeliveryFolder":
+        """The tree as one listing of all of it finds it now."""
+        return replace(self, snapshot=self.snapshot or Manifest.take(self.spark, self._root(), self._root()))
+
+    def files(self, dataset: Dataset) -> FolderFiles:
+        """All files at any depth under a dataset's folder."""
+        manifest = self.snapshot or Manifest.take(self.spark, self._root(), self.path(dataset))
+        return FolderFiles(self._root(), manifest, [dataset])
+
+    def all_files(self, datasets: Sequence[Dataset] = DATASETS) -> FolderFiles:
         """The files under the folders of several datasets."""
-        parts = [self.files(dataset) for dataset in datasets]
-        whole = reduce(DataFrame.union, [part.whole for part in parts])
-        return DeliveredFiles(whole, [file for part in parts for file in part.unread], self.whole_file_bytes)
-
-    def watch(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
-        """A stream of the ``name`` of each file that appears under a dataset's folder, unless it is hidden."""
-        folder = self.path(dataset)
-        reader = self.spark.readStream.format("binaryFile").schema(_SCAN_SCHEMA).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
-        )
-        return reader.load(filesystem.as_glob(folder)).select(_name_under(folder).alias("name"))
-
-    def _file_paths(self, dataset: Dataset, names: Sequence[str]) -> DataFrame:
-        paths = pa.array([f"{dataset.folder}/{name}" for name in names], pa.string())
-        return self.spark.createDataFrame(pa.table({"file_path": paths}))
-
-    def _scan(self, dataset: Dataset, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").schema(_SCAN_SCHEMA).option("recursiveFileLookup", True)
-        scan = reader.load([filesystem.literal(path) for path in paths])
-        return scan.where(~F.col("_metadata.file_name").contains(":")).select(
-            F.concat(F.lit(f"{dataset.folder}/"), _name_under(self.path(dataset))).alias("file_path"),
-            F.col("path").alias("location"),
-            F.col("length").alias("n_bytes"),
-            utc_wall_time("modificationTime").alias("delivered_at"),
-            F.col("content").alias("file_bytes"),
-        )
+        return FolderFiles(self._root(), self.listed().snapshot, datasets)
 
-    def _empty_files(self, dataset: Dataset, names: Sequence[str], scan: DataFrame) -> DataFrame:
-        """The names under which the scan finds nothing. Spark passes over empty files, but reports need them."""
-        entry = F.substring_index("file_path", "/", dataset.folder.count("/") + 2)
-        found = scan.select(F.explode(F.array("file_path", entry)).alias("file_path"))
-        empty = self._file_paths(dataset, names).join(found, "file_path", "left_anti")
-        return empty.coalesce(len(names) // _FILES_PER_TASK + 1).withColumn("file_bytes", F.lit(b""))
+    def strays(self, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+        """The manifest's rows of the files that lie under none of some datasets' folders."""
+        return self.listed().snapshot.files.where(~in_folders(datasets))
 
-    def _unread(self, dataset: Dataset, name: str) -> UnreadFile:
-        location = f"{self.path(dataset)}/{name}"
-        return UnreadFile(f"{dataset.folder}/{name}", location, *filesystem.size_and_time(self.spark, location))
+    def _root(self) -> str:
+        return filesystem.qualified(self.spark, self.root).rstrip("/")

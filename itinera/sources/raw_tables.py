@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.sources.datasets import Dataset
-from itinera.sources.deliveries import DeliveredFiles
+from itinera.sources.deliveries import StoredFiles
 from itinera.sources.filesystem import ANY_AGE, as_glob, literal
 from itinera.sources.lookups import ALLOW_LIST_TABLE, LOOKUP_COLUMNS, LOOKUP_TABLE
 
@@ -39,9 +39,9 @@ class RawTables:
         """Comma-separated names of the provinces whose health series are loaded."""
         return self._read(ALLOW_LIST_TABLE, ALLOW_LIST_SCHEMA)
 
-    def files(self) -> DeliveredFiles:
+    def files(self) -> StoredFiles:
         """Delivered files that have not been opened yet."""
-        return DeliveredFiles(self._read("drop_files", FILES_SCHEMA))
+        return StoredFiles(self._read("drop_files", FILES_SCHEMA))
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal(f"{self.folder}/{table}.parquet"))

@@ -1,17 +1,13 @@
 """Opening delivered files inside tasks, since Spark has no source for zip archives.
 
-Python only inflates members and cuts CSVs into blocks of whole lines, so its memory does not grow
-with a file. Splitting, checking and typing the lines is left to the JVM.
+Python only inflates members and cuts CSVs into blocks of whole lines, so no member is ever held
+whole. Splitting, checking and typing the lines is left to the JVM.
 
-A row of ``files`` has ``file_path``, ``delivered_at``, ``n_bytes`` and ``verdict``, and either the
-``file_bytes`` or a ``location`` to open. Rows with ``part`` and ``n_parts`` share one large file
-between them: an archive by members, a CSV by ranges of bytes.
+A row of ``files`` has ``file_path``, ``delivered_at``, ``file_bytes`` and ``verdict``.
 """
 
 import hashlib
 import io
-import math
-import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -19,8 +15,7 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,8 +31,7 @@ UNREADABLE_MEMBER = "unreadable_member"
 BLOCK_BYTES = 4 << 20
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-# What zipfile raises for damaged, encrypted or oddly packed data. Failures of the storage itself
-# are not among them: those must fail the task, so that Spark tries it again.
+# What zipfile raises for damaged, encrypted or oddly packed data.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError)
 _ITEMS = pa.schema(
     {
@@ -57,38 +51,12 @@ Opener = Callable[[], BinaryIO]
 Reader = Callable[[dict, Opener], Iterator[dict]]
 
 
-def _open_file(file: dict) -> BinaryIO:
-    if "file_bytes" in file:
-        return io.BytesIO(file["file_bytes"])
-    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", file["location"]).groups("")
-    file_system, root = pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
-    return io.BufferedReader(file_system.open_input_file(root.rstrip("/") + path), 1 << 20)
-
-
-def _byte_range(item: dict) -> tuple[int, float]:
-    """The bytes of a loose CSV that one of its parts covers. Any other item is covered whole."""
-    if item.get("member") or "part" not in item:
-        return 0, math.inf
-    start, end = (item["n_bytes"] * part // item["n_parts"] for part in (item["part"], item["part"] + 1))
-    return start, end
-
-
 def _blocks(item: dict, stream: BinaryIO) -> Iterator[dict]:
     """Blocks of whole lines, each with the header. In a file's first block the header's line is empty."""
-    text, header = b"\n", stream.readline().removeprefix(_BYTE_ORDER_MARK)
+    text, header, line_no = b"\n", stream.readline().removeprefix(_BYTE_ORDER_MARK), 1
     while header and not header.strip(b"\r\n"):
         text, header = text + b"\n", stream.readline()
-    (start, end), line_no = _byte_range(item), 1
-    if start:
-        # The line that holds a range's first byte belongs to the range before.
-        stream.seek(start)
-        stream.readline()
-        text, line_no = b"", item["line_ends_before"] + 2
-    while True:
-        if (left := end - stream.tell()) >= 0:
-            text += stream.read(min(BLOCK_BYTES, left)) + stream.readline()
-        if not text:
-            return
+    while text := text + stream.read(BLOCK_BYTES) + stream.readline():
         yield item | {"header_line": header.rstrip(b"\r\n"), "first_line_no": line_no, "text": text}
         text, line_no = b"", line_no + text.count(b"\n")
 
@@ -117,9 +85,7 @@ def _with_digest(item: dict, open_item: Opener) -> Iterator[dict]:
     yield item
 
 
-def _with_blocks(wanted: Callable[[dict], bool], item: dict, open_item: Opener) -> Iterator[dict]:
-    if not wanted(item):
-        return
+def _with_blocks(item: dict, open_item: Opener) -> Iterator[dict]:
     if item["verdict"] != CSV:
         yield item
     # A member's checksum comes last, so it is read through once before any line is passed on.
@@ -131,20 +97,19 @@ def _with_blocks(wanted: Callable[[dict], bool], item: dict, open_item: Opener)
 
 
 def _file_items(file: dict, read: Reader) -> Iterator[dict]:
-    own, open_own = file | {"member": ""}, partial(_open_file, file)
+    own = file | {"member": "", "n_bytes": len(file["file_bytes"])}
+    open_own = partial(io.BytesIO, file["file_bytes"])
     if file["verdict"] != ZIP:
         yield from read(own, open_own)
         return
-    part, n_parts = file.get("part", 0), file.get("n_parts", 1)
     with open_own() as stream:
         try:
             archive = zipfile.ZipFile(stream)
             members = [entry for entry in archive.infolist() if not entry.is_dir()]
         except _DAMAGE:
             own["verdict"], members = UNREADABLE_ZIP, []
-        if part == 0:
-            yield from read(own, open_own)
-        for entry in members[part::n_parts]:
+        yield from read(own, open_own)
+        for entry in members:
             name = entry.filename
             verdict = NESTED if "/" in name else CSV if name.endswith(".csv") else OTHER
             item = own | {"member": name, "n_bytes": entry.file_size, "verdict": verdict}
@@ -174,39 +139,9 @@ def list_items(files: DataFrame, digests: bool = False) -> DataFrame:
     return items.drop("header_line", "first_line_no", "text", *([] if digests else ["content_md5"]))
 
 
-def read_blocks(files: DataFrame, member_bytes: tuple[float, float] = (0, math.inf)) -> DataFrame:
-    """Like :func:`list_items`, with one row per block of a CSV's ``text``.
-
-    Gives only the items whose unpacked size lies in the half-open range ``member_bytes``, where all
-    that is no member counts as 0.
-    """
-    least, limit = member_bytes
-
-    def wanted(item: dict) -> bool:
-        return least <= (item["n_bytes"] if item["member"] else 0) < limit
-
-    return _unpack(files, partial(_with_blocks, wanted)).drop("content_md5")
-
-
-def _line_ends(part: dict) -> int:
-    if part["verdict"] != CSV or part["part"] + 1 == part["n_parts"]:
-        return 0
-    start, end = _byte_range(part)
-    with _open_file(part) as stream:
-        stream.seek(start)
-        return stream.read(end - start).count(b"\n")
-
-
-def with_line_offsets(parts: DataFrame) -> DataFrame:
-    """Add ``line_ends_before``, which each part of a CSV needs to number its lines."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("line_ends", pa.array(map(_line_ends, batch.to_pylist()), pa.int64()))
-
-    counted = parts.mapInArrow(count, f"{parts.schema.toNullable().toDDL()}, line_ends bigint")
-    so_far = F.sum("line_ends").over(Window.partitionBy("file_path").orderBy("part"))
-    return counted.withColumn("line_ends_before", so_far - F.col("line_ends"))
+def read_blocks(files: DataFrame) -> DataFrame:
+    """Like :func:`list_items`, with one row per block of a CSV's ``text``."""
+    return _unpack(files, _with_blocks).drop("content_md5")
 
 
 ship_with_tasks(__name__)

@@ -1,7 +1,7 @@
 """The folder of Parquet tables that the jobs write."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from itinera.session import run_together, work_folder
 from itinera.sources import filesystem
 
+# The partition column of a table that is stored by day. It repeats ``date_time`` and is not part of what is read.
+DAY = "day"
+
 log = logging.getLogger(__name__)
 
 
@@ -29,6 +32,8 @@ class Warehouse:
     folder: str
     batch: str | None = None
     """If set, every table stands for its partition ``batch={batch}``; see :meth:`for_batch`."""
+    days: tuple[date, date] | None = None
+    """If set, only the partitions from the first to the last of these days are read of a table stored by day."""
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None = None) -> "Warehouse":
@@ -62,12 +67,14 @@ class Warehouse:
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. Given its schema, a table that was never written reads as empty."""
-        path = filesystem.literal(self.path(table))
-        if schema is None:
-            return self.spark.read.parquet(path)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = self.spark.read.schema(schema)
-        return reader.parquet(path).select(*schema.names) if self.exists(table) else reader.parquet().limit(0)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if schema is not None and not self.exists(table):
+            return reader.parquet().limit(0)
+        rows = reader.parquet(filesystem.literal(self.path(table)))
+        if self.days and DAY in rows.columns:
+            rows = rows.where(F.col(DAY).between(*self.days))
+        return rows.drop(DAY) if schema is None else rows.select(*schema.names)
 
     def read_dates(self, table: str, schema: str, dates: Iterable[date]) -> DataFrame:
         """Some dates of a table that is partitioned by ``date`` first, without listing its other dates."""
@@ -90,9 +97,23 @@ class Warehouse:
         self.write(table, rows, partition_by)
         return self.read(table, rows.schema)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, and return them as stored."""
-        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
+    def replace_by_day(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table by one partition for each day of its ``date_time``, and return it as stored.
+
+        A batch is a partition already and is not divided further.
+        """
+        if self.batch:
+            return self.replace(table, rows)
+        self.write(table, rows.withColumn(DAY, F.col("date_time").cast("date")), [DAY])
+        if not self._visible(self.path(table)):
+            # Without rows there is no partition, and only a file can tell a reader the schema.
+            self.write(table, rows.limit(0))
+        return self.read(table, rows.schema)
+
+    def replace_all(self, tables: Mapping[str, DataFrame], by_day: Collection[str] = ()) -> dict[str, DataFrame]:
+        """Replace independent tables side by side, some of them by day, and return them as stored."""
+        writers = {name: self.replace_by_day if name in by_day else self.replace for name in tables}
+        writes = [partial(writers[name], name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes)))
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:

@@ -1,6 +1,5 @@
 """Streams over the movement feed."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +8,7 @@ from itinera.functions.periods import SLOT_HOURS
 from itinera.operators import flows
 from itinera.operators.cleaning import clean, row_time
 from itinera.operators.provinces import FLOW_MEASURES, movement_by_province
-from itinera.plans.ingest import load_files
+from itinera.plans.resumable import ResumableLoad
 from itinera.sources.datasets import MOVEMENT, Dataset
 from itinera.sources.folders import DeliveryFolder
 from itinera.sources.warehouse import Warehouse
@@ -23,17 +22,6 @@ LATE_AFTER_HOURS = 72
 _WRITER = "stream"
 
 
-def _unseen_hidden_names(delivery: DeliveryFolder, dataset: Dataset, warehouse: Warehouse, batch_id: int) -> list[str]:
-    """The files that no stream reports because Spark takes them as hidden, unless an earlier batch took them."""
-    names, ledger = set(delivery.hidden_names(dataset)), f"_hidden_files/{dataset.table}"
-    if names:
-        this_batch = warehouse.for_batch(_WRITER, batch_id)
-        taken = warehouse.read(ledger, "name string, batch string").where(F.col("batch") < this_batch.batch)
-        names -= {row.name for row in taken.collect()}
-        this_batch.write(ledger, warehouse.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())})))
-    return sorted(names)
-
-
 def ingest_files(
     delivery: DeliveryFolder,
     dataset: Dataset,
@@ -43,16 +31,14 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append each file that appears in a mobility dataset's folder to its typed table, once.
 
-    The stream carries only the names of new files, which each batch then loads like any others.
-    Every batch has its own partition of the table and of its quarantine, which a repeat replaces.
+    Spark's file source would overlook hidden and empty files, so the stream only keeps time. Each of
+    its batches compares the folder's manifest with the ledger of a :class:`ResumableLoad`, which
+    is all the state that a restart needs.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        names = [row.name for row in batch.collect()] + _unseen_hidden_names(delivery, dataset, warehouse, batch_id)
-        load_files(delivery.files(dataset, names), dataset, warehouse.for_batch(_WRITER, batch_id), with_file_path=True)
-
+    load = ResumableLoad(delivery, dataset, warehouse, files_per_batch, _WRITER)
     warehouse.require_sole_writer(dataset.table, _WRITER)
-    return start(delivery.watch(dataset, files_per_batch), warehouse, dataset.table, on_batch, every)
+    ticks = delivery.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, Warehouse.at(delivery.spark), dataset.table, lambda _, __: load.run(), every)
 
 
 def maintain_daily_flows(

@@ -1,4 +1,3 @@
-from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
@@ -12,10 +11,9 @@ from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = local_session(tmp_path_factory.mktemp("shared"))
-    yield session
-    session.stop()
+def spark(tmp_path_factory) -> SparkSession:
+    """The one session of the process, which suites that import this fixture share."""
+    return SparkSession.getActiveSession() or local_session(tmp_path_factory.mktemp("shared"))
 
 
 @pytest.fixture(scope="session", params=FOLDER_KINDS)

@@ -1,17 +1,19 @@
 """The command line, from a folder of made-up files to the analyses."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
 
 from itinera import catalog, cli
-from itinera.sources.datasets import MOVEMENT
+from itinera.plans import database, prepare, refresh
+from itinera.sources.datasets import HEALTH, MOVEMENT
 from itinera.sources.lookups import LOOKUP_COLUMNS
 from itinera.sources.warehouse import Warehouse
 from tests.brute_force import files
 from tests.made_up_tables import ALLOW_LIST, LOOKUP
-from tests.support import assert_rows, rows_of, write_tree
+from tests.support import assert_rows, on, rows_of, write_tree
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +73,53 @@ def test_another_folder_and_country_can_be_loaded(spark, tmp_path, command):
     assert_rows(Warehouse(spark, f"{tmp_path}/warehouse").read("movement_adm").select("n_crisis"), [(4,)])
 
 
+def test_a_registered_database_serves_a_new_session_and_its_views_follow_the_flows(spark, site, tmp_path):
+    cli.main(["prepare", f"--warehouse={site}/warehouse", f"--output={tmp_path}/it's here"])
+    stored = Warehouse(spark, f"{tmp_path}/it's here")
+    for _ in range(2):
+        database.register(stored, "registered")
+    later = spark.newSession()
+    new_flow = "TIMESTAMP_NTZ '2030-01-01', 'A', 'B', 5, 0, DATE '2030-01-01'"
+    later.sql(f"INSERT INTO registered.movement_prov VALUES ({new_flow})")
+    for name, view in prepare.MOVEMENT_VIEWS.items():
+        expected = view(stored.read(prepare.FLOWS_TABLE))
+        assert later.table(f"registered.{name}").dtypes == expected.dtypes
+        assert_rows(later.table(f"registered.{name}"), expected)
+    assert later.table("registered.movement_prov_totalday").where("date = '2030-01-01'").count() == 1
+
+
+def deliver(folder: Path, name: str, seconds: int, *lines: str) -> None:
+    write_tree(folder / MOVEMENT.folder, {name: "\n".join([",".join(MOVEMENT.needed_columns), *lines]).encode()})
+    os.utime(folder / MOVEMENT.folder / name, (seconds, seconds))
+
+
+def test_deliveries_are_merged_from_their_folders(site, warehouse, tmp_path):
+    for number in (1, 2):
+        raw = tmp_path / f"raw{number}"
+        deliver(raw, "a.csv", number, f"IT,2024-02-05 08:00,1,2,,{number}", f"IT,2024-02-05 08:00,{number},9,,5")
+        series = b"data,casi_media7gg\n2024-02-05,%d" % number
+        write_tree(raw / HEALTH.folder, {"iss_bydate_napoli_positivi.csv": series})
+        cli.main(["merge", f"--raw={raw}", f"--allow-list={site}/names.txt", f"--warehouse={warehouse.folder}"])
+    movement = warehouse.read("movement_current").select(*MOVEMENT.keys, "n_crisis", "action")
+    assert_rows(movement, [("1", "2", 2, "updated"), ("1", "9", 5, "kept"), ("2", "9", 5, "inserted")])
+    assert_rows(warehouse.read("health_current").select("cases", "previous_cases", "action"), [(2, 1, "revised")])
+
+
+def test_an_extraction_reports_what_it_drops_and_feeds_a_refresh(spark, warehouse, tmp_path):
+    deliver(tmp_path / "raw", "early.csv", 0, "IT,2024-02-05 08:00,1,1,,1", "IT,2024-02-06 08:00,1,1,,2", "IT,cut")
+    deliver(tmp_path / "raw", "late.csv", 10**9, "IT,2024-02-06 08:00,1,1,,4")
+    write_tree(tmp_path / "raw" / MOVEMENT.folder, {"narrow.csv": b"country\nIT"})
+    write_tree(tmp_path, {"lookup.csv": ",".join(LOOKUP_COLUMNS).encode() + b"\n1,,,A", "names.txt": b"a"})
+    inputs = [f"--raw={tmp_path}/raw", f"--lookup={tmp_path}/lookup.csv", f"--allow-list={tmp_path}/names.txt"]
+    cli.main(["extract", *inputs, "--datasets=movement_adm", f"--data={tmp_path}/tables"])
+    tables = Warehouse(spark, f"{tmp_path}/tables")
+    assert_rows(tables.read("movement_rows_quarantine").select("line_no", "reason"), [(4, "bad_shape")])
+    assert_rows(tables.read("movement_rows_skipped_files").select("reason"), [("absent_columns",)])
+    cli.main(["refresh", f"--data={tables.folder}", f"--warehouse={warehouse.folder}", "--since=2000-01-01"])
+    daily = refresh.stored_daily_flows(warehouse).select("date", "n_crisis", "refreshed")
+    assert_rows(daily, [(on(0), 1, False), (on(1), 6, True)])
+
+
 def test_list_describes_every_query(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.queries())

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from itinera.operators.provinces import sums
 from itinera.plans import ingest
 from itinera.plans.resumable import ResumableLoad
-from itinera.sources.datasets import COLOCATION, HEALTH, MOVEMENT
+from itinera.sources import manifest
+from itinera.sources.datasets import COLOCATION, HEALTH, MOVEMENT, TILE_MOVEMENT, TILE_POPULATION
+from itinera.sources.filesystem import literal
 from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import read_allow_list, read_lookup_csv
 from itinera.sources.merged import MergedTable
+from itinera.sources.raw_tables import ALLOW_LIST_SCHEMA, LOOKUP_SCHEMA
 from itinera.sources.warehouse import Warehouse
 from itinera.streaming.movement import ingest_files
-from tests.support import Stop, assert_rows, at, frame, stopping, write_tree, zipped
+from tests.support import Stop, assert_rows, at, frame, settings, stopping, write_tree, zipped
 
 HEADER = "country,date_time,start_polygon_id,end_polygon_id,n_baseline,n_crisis"
 
@@ -82,14 +85,49 @@ def test_large_files_are_shared_between_tasks_and_keep_their_line_numbers(spark,
     text = b"\xef\xbb\xbf" + movement_csv(*counts).replace(b"\n", b"\r\n")
     files = {"5% + [a].csv": text, "b.zip": zipped({"1.csv": text, "2.csv": text}), "c.txt": text, "old/d.csv": text}
     write_tree(root / MOVEMENT.folder, files | {"small.csv": movement_csv(1)})
-    table = ingest.load_dataset(DeliveryFolder(spark, str(root), whole_file_bytes=2000), MOVEMENT, warehouse)
-    assert len(table.inputFiles()) > 5
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert spark.read.text(literal(str(root / MOVEMENT.folder / "5% + [a].csv"))).rdd.getNumPartitions() > 5
+        table = ingest.load_dataset(DeliveryFolder(spark, str(root)), MOVEMENT, warehouse)
     assert counts_in(table) == sorted([1] + 3 * [count for count in counts if count != "junk"])
     quarantined = warehouse.read("movement_adm_quarantine").select("line_no")
     assert_rows(quarantined, 3 * [(line_no,) for line_no in range(97, 1500, 97)])
     assert_rows(warehouse.read("movement_adm_skipped_files").select("reason"), [("other",), ("wrong_folder",)])
 
 
+def test_empty_hidden_nested_and_stray_files_are_all_reported(spark, delivery, root, warehouse, monkeypatch):
+    monkeypatch.setattr(manifest, "_FILES_AT_ONCE", 2)
+    nested = {"old/x.csv": b"x", "old/_y.csv": b"x", "old/e.csv": b"", "_tmp/a:b/.z": b"x"}
+    loaded = {".x; length=1.csv": b"\n\r\n" + movement_csv(1), "8:00 5%.zip": zipped({"a.csv": movement_csv(2)})}
+    write_tree(root / MOVEMENT.folder, nested | loaded | {"_a=b.csv": movement_csv(3), "blank.csv": b"\n\n"})
+    strays = {f"{MOVEMENT.folder} draft/a.csv": movement_csv(9), "_top.txt": b""}
+    write_tree(root, strays)
+    lookups = frame(spark, [], LOOKUP_SCHEMA), frame(spark, [], ALLOW_LIST_SCHEMA)
+    ingest.load_delivery(delivery, *lookups, warehouse, [MOVEMENT])
+    assert counts_in(warehouse.read(MOVEMENT.table)) == [1, 2, 3]
+    skipped = warehouse.read("movement_adm_skipped_files").select(F.substring_index("file_path", "v1/", -1), "reason")
+    assert_rows(skipped, [("blank.csv", "empty"), *[(name, "wrong_folder") for name in nested]])
+    assert_rows(warehouse.read(ingest.STRAYS_TABLE), [(name, "wrong_folder") for name in strays])
+
+
+def test_movement_between_tiles_keeps_its_own_order_of_measures(delivery, root, warehouse):
+    text = b"n_baseline,n_crisis,end_quadkey,start_quadkey,date_time,country\n9,2,031,012,2024-02-05 08:00,IT"
+    write_tree(root / TILE_MOVEMENT.folder, {"a.csv": text, "b.zip": zipped({"b.csv": text})})
+    table = ingest.load_dataset(delivery, TILE_MOVEMENT, warehouse)
+    assert table.columns == ["date_time", "start_quadkey", "end_quadkey", "n_crisis", "n_baseline"]
+    assert_rows(table, [(at(0, 8), "012", "031", 2, 9)] * 2)
+
+
+def test_a_place_is_described_by_its_first_logged_line_whatever_the_times_on_disk(spark, delivery, root, warehouse):
+    archives = {f"{n}.zip": zipped({"a.csv": b"country,quadkey,lat,lon\nIT,01,%d,x\nIT,02" % n}) for n in (1, 2, 3)}
+    write_tree(root / TILE_POPULATION.folder, archives | {"0.csv": b"country,quadkey,lat\nIT,01,7"})
+    os.utime(root / TILE_POPULATION.folder / "1.zip", (1e9, 1e9))
+    times = [(f"{TILE_POPULATION.folder}/{n}.zip", at(day)) for n, day in ((1, 5), (2, 4), (3, 4))]
+    log = frame(spark, times, "file_path string, delivered_at timestamp_ntz")
+    assert_rows(ingest.load_places(delivery, warehouse, [TILE_POPULATION], log)["ref_tile"], [("01", 2, None)])
+    assert_rows(warehouse.read("ref_tile_quarantine").select("line"), [("IT,02",)] * 3)
+    assert_rows(warehouse.read("ref_tile_skipped_files").select("absent_columns"), [("lon",)])
+
+
 def test_a_missing_folder_warns_and_leaves_a_typed_table(spark, delivery, warehouse, caplog):
     with caplog.at_level(logging.WARNING, "itinera"):
         ingest.load_dataset(delivery, MOVEMENT, warehouse)
@@ -149,6 +187,13 @@ def test_a_watched_folder_loads_each_file_once_across_a_stop(delivery, root, war
     assert warehouse.read("movement_adm_quarantine").count() == 1
 
 
+def test_a_hidden_file_that_comes_alone_is_streamed_once(delivery, root, warehouse):
+    for files in ({"a.csv": movement_csv(1)}, {"_b.csv": movement_csv(2)}, {}):
+        write_tree(root / MOVEMENT.folder, files)
+        ingest_files(delivery, MOVEMENT, warehouse).awaitTermination()
+    assert counts_in(warehouse.read(MOVEMENT.table)) == [1, 2]
+
+
 def test_appending_to_a_rebuilt_table_is_refused(spark, delivery, warehouse):
     warehouse.write(MOVEMENT.table, frame(spark, [], MOVEMENT.schema))
     with pytest.raises(ValueError, match="another kind of load"):
