@@ -1,10 +1,11 @@
-"""Communities of high modularity, by merging many pairs at once and then moving single nodes.
+"""Communities of high modularity, by merging many pairs at once and moving single nodes, in turns.
 
 Weights are scaled to add up to 1 over both directions of all edges. Joining two groups then raises
 modularity by twice their ``gain``: the weight between them less the product of their degrees.
 """
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,10 @@ from itinera.functions.numeric import sum_where
 from itinera.operators.graphs import both_directions, compose, connected_components, relabel
 from itinera.operators.joins import join_hot, with_group_totals
 from itinera.operators.provinces import sums
-from itinera.session import materialize, materialize_measured
+from itinera.session import discard, materialize, materialize_measured
 
 # Each phase ends when all the steps still open to it could add less modularity than this.
 NEGLIGIBLE_GAIN = 0.005
-_MAX_FRUITLESS_MOVES = 2
 # A group up to this degree is light: placing it wrongly costs next to nothing.
 _LIGHT_DEGREE = 0.005
 # The degree of the followers that one group takes on at a time. The others are weighed again afterwards.
@@ -69,18 +69,32 @@ def _merges(best: DataFrame, seed: int) -> DataFrame:
     return join_hot(choices, pairs, ["partner"]).select("node", label.alias("label"))
 
 
+def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    return materialize(sums(relabel(edges, labels, "src", "dst"), ["src", "dst"], ["weight"]))
+
+
 def _agglomerate(edges: DataFrame) -> list[DataFrame]:
+    """The labels after each pass of merges, until no more are worth making."""
     levels = []
     for seed in count():
         best, open_to = materialize_measured(_best_partners(edges, seed), gain=F.sum("open_gain"))
         if (open_to["gain"] or 0) < NEGLIGIBLE_GAIN:
+            discard(best, edges)
             return levels
         levels.append(materialize(_merges(best, seed)))
-        edges = materialize(sums(relabel(edges, levels[-1], "src", "dst"), ["src", "dst"], ["weight"]))
+        superseded, edges = edges, _contracted(edges, levels[-1])
+        discard(best, superseded)
+
+
+class _Division(NamedTuple):
+    """Each ``node`` with its ``label``, its best ``target`` community and the ``gain`` of moving there alone."""
 
+    moves: DataFrame
+    modularity: float
+    open_gain: float
 
-def _best_moves(edges: DataFrame, degrees: DataFrame, labels: DataFrame) -> tuple[DataFrame, float, float]:
-    """Each node's best ``target`` community; the modularity of the labels; and what all moves could add."""
+
+def _assess(edges: DataFrame, degrees: DataFrame, labels: DataFrame) -> _Division:
     members = materialize(with_group_totals(labels.join(degrees, "node"), ["label"], volume=F.sum("degree")))
     towards = join_hot(edges, members.select("node", "label", "volume").toDF("dst", "target", "target_volume"), ["dst"])
     ties = towards.groupBy(F.col("src").alias("node"), "target").agg(
@@ -93,11 +107,43 @@ def _best_moves(edges: DataFrame, degrees: DataFrame, labels: DataFrame) -> tupl
     )
     gain = F.greatest(2 * (F.col("best.pull") - F.col("inner") + degree * (F.col("volume") - degree)), F.lit(0.0))
     moves, measured = materialize_measured(
-        options.withColumn("target", F.when(gain > 0, F.col("best.target")).otherwise(F.col("label"))),
+        options.withColumns({"target": F.when(gain > 0, F.col("best.target")).otherwise(F.col("label")), "gain": gain}),
         modularity=F.sum(F.col("inner") - degree * F.col("volume")),
         gain=F.sum(gain),
     )
-    return moves, measured["modularity"] or 0.0, measured["gain"] or 0.0
+    discard(members)
+    return _Division(moves, measured["modularity"] or 0.0, measured["gain"] or 0.0)
+
+
+def _most_moves(moves: DataFrame, seed: int) -> DataFrame:
+    """The labels after two in three nodes have moved. If all did, neighbours would keep swapping places."""
+    label = F.when(_chance(seed, "node") < 2 / 3, F.col("target")).otherwise(F.col("label"))
+    return moves.select("node", label.alias("label"))
+
+
+def _safe_moves(moves: DataFrame) -> DataFrame:
+    """The labels after the moves that are the best of both their communities.
+
+    No two of them share a community, so their gains add up, and the best move of all is among them.
+    """
+    ends = moves.where(F.col("gain") > 0).withColumn("community", F.explode(F.array("label", "target")))
+    best = ends.groupBy("community").agg(F.max(F.struct("gain", "node"))["node"].alias("node"))
+    chosen = best.groupBy("node").count().where(F.col("count") == 2)
+    label = F.when(F.isnotnull("count"), F.col("target")).otherwise(F.col("label"))
+    return moves.join(chosen, "node", "left").select("node", label.alias("label"))
+
+
+def _move_nodes(edges: DataFrame, degrees: DataFrame, division: _Division) -> _Division:
+    """Move nodes until next to nothing is left to gain. Every pass gains: by many moves or else by the safe ones."""
+    for seed in count():
+        if division.open_gain < NEGLIGIBLE_GAIN:
+            return division
+        trial = _assess(edges, degrees, _most_moves(division.moves, seed))
+        if trial.modularity <= division.modularity + 1e-9:
+            discard(trial.moves)
+            trial = _assess(edges, degrees, _safe_moves(division.moves))
+        discard(division.moves)
+        division = trial
 
 
 def _split_disconnected(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -116,19 +162,11 @@ def find_communities(edges: DataFrame) -> tuple[DataFrame, float]:
     )
     edges = edges.withColumn("weight", F.col("weight") / F.lit(measured["total"]))
     degrees = materialize(_degrees(edges))
-    merged = labels = compose(degrees, _agglomerate(edges))
-    moves, modularity, open_gain = _best_moves(edges, degrees, labels)
-    seeds, fruitless = count(), 0
-    while open_gain >= NEGLIGIBLE_GAIN and fruitless < _MAX_FRUITLESS_MOVES:
-        # If all nodes moved at once, neighbours would keep swapping places.
-        label = F.when(_chance(next(seeds), "node") < 2 / 3, F.col("target")).otherwise(F.col("label"))
-        trial = moves.select("node", label.alias("label"))
-        outcome = _best_moves(edges, degrees, trial)
-        if outcome[1] > modularity + 1e-9:
-            labels, (moves, modularity, open_gain) = trial, outcome
-        else:
-            fruitless += 1
-    if labels is not merged:
-        labels = _split_disconnected(edges, labels)
-        modularity = _best_moves(edges, degrees, labels)[1]
-    return labels, modularity
+    labels = compose(degrees, _agglomerate(edges))
+    while (division := _assess(edges, degrees, labels)).open_gain >= NEGLIGIBLE_GAIN:
+        moved = _move_nodes(edges, degrees, division).moves
+        connected = _split_disconnected(edges, moved)
+        discard(labels, moved)
+        labels = compose(degrees, [connected, *_agglomerate(_contracted(edges, connected))])
+    discard(degrees, division.moves)
+    return labels, division.modularity

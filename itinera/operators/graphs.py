@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins and aggregations. Edges have ``src`` and ``dst``.
 
 Every pass ends in the shared folder, which keeps plans short and lets a job survive the loss of
-executors. The test for convergence is measured during that same write.
+executors. The test for convergence is measured during that same write, and a step is removed once
+the next one is complete.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from itinera.operators.joins import join_hot, with_group_totals
 from itinera.operators.ranking import first_per_key
-from itinera.session import materialize, materialize_measured
+from itinera.session import discard, materialize, materialize_measured
 
 
 def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -24,11 +25,16 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 
 
 def compose(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Each node's ``label`` after several contractions. Coarse levels are small, so they go first."""
+    """Each node's ``label`` after several contractions. Coarse levels are small, so they go first.
+
+    The levels are used up.
+    """
     labels = None
     for level in [*reversed(levels), nodes.select("node", F.col("node").alias("label"))]:
         labels = level if labels is None else relabel(level, labels, "label")
-    return materialize(labels)
+    labels = materialize(labels)
+    discard(*levels)
+    return labels
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
@@ -49,11 +55,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     neighbour with the lowest hash. That shrinks any graph by a constant factor, so even a long chain
     needs only a logarithmic number of passes.
     """
-    levels = []
+    levels, superseded = [], []
     edges = both_directions(edges.select("src", "dst"))
     for seed in count():
         edges, left = materialize_measured(edges.where(F.col("src") != F.col("dst")).distinct(), n=F.count("*"))
+        discard(*superseded)
+        superseded = [edges]
         if not left["n"]:
+            discard(edges)
             return compose(nodes, levels)
         own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("src", "dst"))
         lowest = edges.groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, other)).node.alias("label"))
@@ -71,9 +80,11 @@ def spread(start: DataFrame, offers: Callable[[DataFrame], DataFrame], order: Se
     while True:
         fresh = offers(labels.where(~F.col("settled")).drop("settled")).withColumn("settled", F.lit(False))
         both = labels.withColumn("settled", F.lit(True)).unionByName(fresh)
+        superseded = labels
         labels, changed = materialize_measured(
             first_per_key(both, ["node"], [*order, "settled"]), n=F.count_if(~F.col("settled"))
         )
+        discard(superseded)
         if not changed["n"]:
             return labels.drop("settled")
 

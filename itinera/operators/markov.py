@@ -1,7 +1,7 @@
 """Amounts handed from node to node, step after step: products of a sparse matrix and a vector."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,54 +9,70 @@ from pyspark.sql import functions as F
 
 from itinera.functions.numeric import sum_where
 from itinera.operators.joins import join_hot
-from itinera.session import materialize, materialize_measured
+from itinera.session import discard, materialize, materialize_measured
 
 # Steps between two writes to the shared folder. Longer plans cost more to optimise than they save.
 STEPS_PER_WRITE = 6
-# Up to this many nodes, even one with an edge to every other has few enough for one task.
-_NODES_WITHOUT_HOT_KEYS = 2_000_000
+# A node's edges are dealt to one copy of the node for every so many of them.
+EDGES_PER_COPY = 250_000
 # Halves the steps to convergence where most travel is returned, as it is between provinces.
 _MOMENTUM = 0.18
 
+Adjust = Callable[[int], Mapping[str, Column]]
+
 
 def amount(step: int) -> str:
     """The name of the column that holds the amounts after a number of steps."""
     return f"amount_{step}"
 
 
-def walk(
-    amounts: DataFrame,
-    matrix: DataFrame,
-    weights: Sequence[Column],
-    n_nodes: int,
-    adjust: Callable[[int], Column] | None = None,
-) -> DataFrame:
+def count_copies(nodes: DataFrame, edges: DataFrame, edges_per_copy: int = EDGES_PER_COPY) -> DataFrame:
+    """Add to each ``node`` its ``n_copies``, which is 1 for all but hubs."""
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.ceil(F.count("*") / edges_per_copy).alias("n_copies"))
+    return nodes.join(degrees, "node", "left").fillna(1, "n_copies")
+
+
+def as_copies(nodes: DataFrame) -> DataFrame:
+    """One row for each ``copy`` of the nodes that :func:`count_copies` gives, counted from 0."""
+    return nodes.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))).drop("n_copies")
+
+
+def split_hubs(matrix: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Let each edge leave one ``src_copy`` of its source and reach every ``dst_copy`` of its target.
+
+    All copies of a hub then hold the same amount, and each hands it along its own share of the hub's
+    edges. That is done once, and no step of a walk has a hot key.
+    """
+    for end in ("src", "dst"):
+        hubs = nodes.where(F.col("n_copies") > 1).select("node", "n_copies").toDF(end, f"n_{end}")
+        matrix = join_hot(matrix, hubs, [end], "left")
+    n_src, n_dst = (F.coalesce(name, F.lit(1)) for name in ("n_src", "n_dst"))
+    dealt = matrix.withColumn("src_copy", F.pmod(F.xxhash64("dst"), n_src))
+    return dealt.withColumn("dst_copy", F.explode(F.sequence(F.lit(0), n_dst - 1))).drop("n_src", "n_dst")
+
+
+def walk(amounts: DataFrame, matrix: DataFrame, weights: Sequence[Column], adjust: Adjust | None = None) -> DataFrame:
     """Hand on ``amount_0`` once per weight, and add the amounts after each step as further columns.
 
-    ``matrix`` has ``src``, ``dst`` and, for each step, the share handed along the edge. It has one
-    loop per ``node`` that ``carries`` the node's other columns, so a step reads the last only once.
-    ``adjust(step)`` may replace the amounts that a step has led to.
+    ``amounts`` has a row per ``node`` and ``copy``. ``matrix`` comes from :func:`split_hubs` and has, for each
+    step, the share handed along the edge. It has one loop per node that ``carries`` the node's other
+    columns, so a step reads the last only once. ``adjust(step)`` may replace or add columns after a step.
     """
     for step, weight in enumerate(weights, 1):
-        senders = amounts.withColumnRenamed("node", "src")
-        if n_nodes <= _NODES_WITHOUT_HOT_KEYS:
-            # The senders already lie as this join needs them, which leaves one shuffle per step.
-            edges = matrix.join(senders.hint("shuffle_hash"), "src")
-        else:
-            edges = join_hot(matrix, senders, ["src"])
-        carried = [F.expr(f"max(IF(carries, {name}, NULL)) AS {name}") for name in amounts.columns if name != "node"]
+        # The senders already lie as this join needs them, which leaves one shuffle per step.
+        senders = amounts.withColumnsRenamed({"node": "src", "copy": "src_copy"}).hint("shuffle_hash")
+        others = [name for name in amounts.columns if name not in ("node", "copy")]
+        carried = [F.expr(f"max(IF(carries, {name}, NULL)) AS {name}") for name in others]
         received = F.sum(weight * F.col(amount(step - 1))).alias(amount(step))
-        amounts = edges.groupBy(F.col("dst").alias("node")).agg(*carried, received)
+        targets = F.col("dst").alias("node"), F.col("dst_copy").alias("copy")
+        amounts = matrix.join(senders, ["src", "src_copy"]).groupBy(*targets).agg(*carried, received)
         if adjust:
-            amounts = amounts.withColumn(amount(step), adjust(step))
+            amounts = amounts.withColumns(adjust(step))
     return amounts
 
 
-def _by_stretch(nodes: DataFrame, edges: DataFrame, n_stretches: int) -> DataFrame:
-    """The matrices for :func:`walk`: per ``stretch`` of steps and edge, the array of its ``weights``.
-
-    Each node's carrying loop weighs 1 at the steps in which the node has no edge, and so keeps its amount.
-    """
+def _by_stretch(nodes: DataFrame, edges: DataFrame, n_stretches: int, idle_weight: float) -> DataFrame:
+    """The matrices for :func:`walk`: per ``stretch`` of steps and edge, the array of its ``weights``."""
     offsets = range(STEPS_PER_WRITE)
     placed = edges.withColumns(
         {"stretch": F.floor((F.col("step") - 1) / STEPS_PER_WRITE), "offset": (F.col("step") - 1) % STEPS_PER_WRITE}
@@ -65,11 +81,37 @@ def _by_stretch(nodes: DataFrame, edges: DataFrame, n_stretches: int) -> DataFra
     moves = placed.groupBy("stretch", "src", "dst").agg(weights.alias("weights"), F.lit(False).alias("carries"))
     sent = placed.groupBy("stretch", "src").agg(weights.alias("sent"))
     senders = nodes.select(F.explode(F.lit(list(range(n_stretches)))).alias("stretch"), F.col("node").alias("src"))
-    kept = F.array(*[F.when(F.col("sent")[offset] > 0, 0.0).otherwise(1.0) for offset in offsets])
+    kept = F.array(*[F.when(F.col("sent")[offset] > 0, 0.0).otherwise(idle_weight) for offset in offsets])
     loops = senders.join(sent, ["stretch", "src"], "left").select(
         "stretch", "src", F.col("src").alias("dst"), kept.alias("weights"), F.lit(True).alias("carries")
     )
-    return materialize(moves.unionByName(loops), partition_by="stretch")
+    return materialize(split_hubs(moves.unionByName(loops), nodes), partition_by="stretch")
+
+
+def stretches(
+    start: DataFrame,
+    edges: DataFrame,
+    n_steps: int,
+    restart: Callable[[int], Sequence[Column]],
+    adjust: Adjust | None = None,
+    idle_weight: float = 1.0,
+) -> Iterator[tuple[int, int, DataFrame]]:
+    """Walk over edges whose ``weight`` changes with the ``step``, counted from 1, and write every few steps.
+
+    Gives for each stretch the steps before it, its length, and each node's columns as :func:`walk` leaves
+    them. ``restart(length)`` selects from those the columns of ``start`` for the next stretch. At a step
+    in which a node has no edge, it keeps ``idle_weight`` of its amount.
+    """
+    nodes = materialize(count_copies(start, edges.select("src", "dst").distinct()))
+    firsts = range(0, n_steps, STEPS_PER_WRITE)
+    matrices, amounts = _by_stretch(nodes, edges, len(firsts), idle_weight), as_copies(nodes)
+    for stretch, steps_done in enumerate(firsts):
+        length = min(STEPS_PER_WRITE, n_steps - steps_done)
+        weights = [F.col("weights")[offset] for offset in range(length)]
+        walked = materialize(walk(amounts, matrices.where(F.col("stretch") == stretch), weights, adjust))
+        yield steps_done, length, walked.where(F.col("copy") == 0)
+        amounts = walked.select("node", "copy", *restart(length))
+    discard(nodes, matrices)
 
 
 def chain(start: DataFrame, edges: DataFrame, n_steps: int) -> DataFrame:
@@ -80,21 +122,19 @@ def chain(start: DataFrame, edges: DataFrame, n_steps: int) -> DataFrame:
     """
     if not n_steps:
         return start.select("node", F.lit(1).alias("step"), "amount").limit(0)
-    amounts, counted = materialize_measured(start.select("node", F.col("amount").alias(amount(0))), n=F.count("*"))
-    stretches = range(0, n_steps, STEPS_PER_WRITE)
-    matrices, results = _by_stretch(amounts, edges, len(stretches)), []
-    for stretch, steps_done in enumerate(stretches):
-        length = min(STEPS_PER_WRITE, n_steps - steps_done)
-        weights = [F.col("weights")[offset] for offset in range(length)]
-        walked = materialize(walk(amounts, matrices.where(F.col("stretch") == stretch), weights, counted["n"]))
+
+    def restart(length: int) -> list[Column]:
+        return [F.col(amount(length)).alias(amount(0))]
+
+    results, first_amounts = [], start.select("node", F.col("amount").alias(amount(0)))
+    for steps_done, length, walked in stretches(first_amounts, edges, n_steps, restart):
         after_each = F.array(*[amount(offset + 1) for offset in range(length)])
         steps = walked.select("node", F.posexplode(after_each).alias("offset", "amount"))
         results.append(steps.select("node", (steps_done + 1 + F.col("offset")).alias("step"), "amount"))
-        amounts = walked.select("node", F.col(amount(length)).alias(amount(0)))
     return reduce(DataFrame.union, results)
 
 
-def _arrivals(nodes: DataFrame, matrix: DataFrame, n_nodes: int, tolerance: float) -> DataFrame:
+def _arrivals(nodes: DataFrame, matrix: DataFrame, tolerance: float) -> DataFrame:
     """The ``arrivals`` that equal 1 plus what the matrix hands on of them.
 
     The largest amount by which that equation fails bounds the relative error of every node. Momentum
@@ -102,23 +142,25 @@ def _arrivals(nodes: DataFrame, matrix: DataFrame, n_nodes: int, tolerance: floa
     """
     momentum, last_misfit = _MOMENTUM, math.inf
 
-    def with_momentum(step: int) -> Column:
+    def with_momentum(step: int) -> dict[str, Column]:
         plain = 1 + F.col(amount(step))
-        return plain + momentum * (plain - F.col(amount(step - 2) if step > 1 else "before"))
+        return {amount(step): plain + momentum * (plain - F.col(amount(step - 2) if step > 1 else "before"))}
 
     earlier, before, last = (F.col(amount(STEPS_PER_WRITE - back)) for back in (2, 1, 0))
-    state = nodes.select("node", F.lit(1.0).alias("before"), F.lit(1.0).alias(amount(0)))
+    state = as_copies(nodes).select("node", "copy", F.lit(1.0).alias("before"), F.lit(1.0).alias(amount(0)))
     while True:
-        walked = walk(state.drop("misfit"), matrix, [F.col("weight")] * STEPS_PER_WRITE, n_nodes, with_momentum)
+        walked = walk(state.drop("misfit"), matrix, [F.col("weight")] * STEPS_PER_WRITE, with_momentum)
         misfit = F.abs((last + momentum * earlier) / (1 + momentum) - before)
+        superseded = state
         state, measured = materialize_measured(
-            walked.select("node", before.alias("before"), last.alias(amount(0)), misfit.alias("misfit")),
+            walked.select("node", "copy", before.alias("before"), last.alias(amount(0)), misfit.alias("misfit")),
             # The last digits of a hub's large value never settle.
             worst=F.max(F.col("misfit") - 1e-12 * F.col("before")),
             total=F.sum("misfit"),
         )
+        discard(superseded)
         if (measured["worst"] or 0.0) <= tolerance:
-            return state.select("node", F.col("before").alias("arrivals"))
+            return state.where(F.col("copy") == 0).select("node", F.col("before").alias("arrivals"))
         if measured["total"] > last_misfit / 4:
             momentum = 0.0
         last_misfit = measured["total"]
@@ -135,14 +177,15 @@ def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolera
     origins = edges.groupBy(F.col("src").alias("node")).agg(
         F.sum("weight").alias("total"), (F.sum("weight") - damping * sum_where(is_loop, "weight")).alias("leaving")
     )
-    nodes, counted = materialize_measured(nodes.join(origins, "node", "left"), n=F.count("*"))
+    nodes = materialize(count_copies(nodes.join(origins, "node", "left"), edges))
     moves = join_hot(edges.where(~is_loop), nodes.withColumnRenamed("node", "src"), ["src"]).select(
         "src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("weight"), F.lit(False).alias("carries")
     )
-    matrix = materialize(moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))))
+    matrix = materialize(split_hubs(moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))), nodes))
     stay = F.coalesce(F.col("total") / F.col("leaving"), F.lit(1.0))
-    arrivals = _arrivals(nodes, matrix, counted["n"], tolerance).join(nodes, "node")
+    arrivals = _arrivals(nodes, matrix, tolerance).join(nodes, "node")
     visits, measured = materialize_measured(
         arrivals.select("node", (F.col("arrivals") * stay).alias("visits")), total=F.sum("visits")
     )
+    discard(nodes, matrix)
     return visits.select("node", (F.col("visits") / F.lit(measured["total"])).alias("share"))

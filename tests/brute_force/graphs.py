@@ -107,3 +107,11 @@ def _louvain(edges: Edges, shuffler: random.Random) -> dict[str, str]:
 
 def best_modularity(edges: Edges, n_tries: int = 20) -> float:
     return max(modularity(edges, _louvain(edges, random.Random(seed))) for seed in range(n_tries))
+
+
+def highest_modularity(edges: Edges) -> float:
+    """The best of all divisions of a small graph."""
+    divisions = [{}]
+    for node in nodes_of(edges):
+        divisions = [labels | {node: label} for labels in divisions for label in {*labels.values(), node}]
+    return max(modularity(edges, labels) for labels in divisions)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from itinera.operators.communities import find_communities
 from itinera.operators.ranking import with_descending_rank
 from itinera.operators.regression import least_squares
 from itinera.operators.series import join_as_of
+from itinera.session import run_together
 from tests.brute_force import graphs as plain
 from tests.support import assert_rows, frame, great_circle_km, on, rows_of
 
@@ -74,6 +76,20 @@ def test_the_nearest_site_is_exact_in_crowds_at_the_pole_and_on_the_date_line(sp
     assert_rows(found.select("point", "site", "distance_km"), expected)
 
 
+def test_points_far_from_a_town_meet_few_of_its_sites(spark):
+    chance = np.random.default_rng(0)
+    sites = [tuple(spot) for spot in chance.normal((45, 9), 0.005, (4000, 2)).tolist()]
+    bearings, degrees = chance.uniform(0, 2 * np.pi, 300), chance.uniform(0.09, 0.15, 300)
+    points = list(zip((45 + degrees * np.cos(bearings)).tolist(), (9 + degrees * np.sin(bearings) * 2**0.5).tolist()))
+    position = "position struct<latitude: double, longitude: double>"
+    point_rows = frame(spark, enumerate(points), f"point int, {position}")
+    site_rows = frame(spark, enumerate(sites), f"site_id int, {position}")
+    nearest = [min((great_circle_km(point, site), key) for key, site in enumerate(sites)) for point in points]
+    found = places.with_nearest_site(point_rows, site_rows, "site_id", 25).select("point", "distance_km", "site_id")
+    assert_rows(found, [(key, *best) for key, best in enumerate(nearest)])
+    assert places.nearby_pairs(point_rows, site_rows.toDF("site_id", "site"), 25).count() < 300 * 4000 / 100
+
+
 def test_least_squares_tells_unique_fits_from_others(spark):
     rows = [("exact", x, z, 1 + 2 * x - z) for x in range(3) for z in range(3)]
     rows += [("flat", x, z, 0.1) for x in range(3) for z in range(3)]
@@ -123,12 +139,24 @@ def test_stationary_shares_converge_on_a_one_way_circuit(spark):
     assert dict(rows_of(shares)) == pytest.approx(plain.stationary(edges), rel=2e-3)
 
 
-def test_a_walk_is_the_same_on_a_graph_large_enough_for_hot_keys(spark):
+@pytest.mark.parametrize("edges_per_copy", [1, markov.EDGES_PER_COPY])
+def test_a_walk_is_the_same_however_hubs_are_split(spark, edges_per_copy):
     rows = [("a", "a", 0.5, True), ("a", "b", 0.5, False), ("b", "b", 0.0, True), ("b", "a", 1.0, False)]
     matrix = frame(spark, rows, f"{EDGE_SCHEMA}, carries boolean")
     start = frame(spark, [("a", 8.0), ("b", 0.0)], "node string, amount_0 double")
-    for n_nodes in (2, 10**9):
-        assert_rows(markov.walk(start, matrix, [F.col("weight")] * 2, n_nodes), [("a", 8, 4, 6), ("b", 0, 4, 2)])
+    nodes = markov.count_copies(start, matrix, edges_per_copy)
+    walked = markov.walk(markov.as_copies(nodes), markov.split_hubs(matrix, nodes), [F.col("weight")] * 2)
+    assert_rows(walked.drop("copy").distinct(), [("a", 8, 4, 6), ("b", 0, 4, 2)])
+
+
+def test_communities_of_small_graphs_are_close_to_the_best_of_all_divisions(spark):
+    needs_one_move = {("A", "B"): 8, ("A", "C"): 8, ("B", "C"): 4, ("B", "F"): 9, ("D", "E"): 5, ("D", "F"): 8}
+    cases = [needs_one_move, *(random_edges(6 + seed % 3, 8 + seed, seed) for seed in range(7))]
+    found = run_together(spark, [partial(find_communities, edge_frame(spark, edges)) for edges in cases])
+    assert found[0][1] == pytest.approx(plain.highest_modularity(needs_one_move))
+    for edges, (labels, modularity) in zip(cases, found):
+        assert modularity == pytest.approx(plain.modularity(edges, dict(rows_of(labels))), abs=1e-12)
+        assert modularity >= plain.highest_modularity(edges) - 0.05
 
 
 @pytest.mark.parametrize(

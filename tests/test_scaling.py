@@ -1,14 +1,17 @@
 """Properties of the plans that do not show in the results but decide how the jobs scale."""
 
 import re
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from itinera import catalog, session
-from itinera.operators import flows, provinces
+from itinera.operators import flows, graphs, markov, provinces
 from itinera.sources.raw_tables import LOOKUP_SCHEMA
-from tests.support import frame, settings
+from tests.support import FLOW_SCHEMA, assert_rows, at, frame, on, settings
 
 # With these, a few hundred thousand rows are planned as a table too large to broadcast would be.
 AS_IF_LARGE = {
@@ -72,6 +75,45 @@ def test_movement_is_scanned_once_with_its_filter_and_only_its_columns(spark, di
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_a_walk_joins_on_copies_of_a_hub_with_one_shuffle_per_step(spark):
+    nodes = spark.range(3000).select(F.col("id").alias("node"), F.lit(1.0).alias("amount_0"))
+    matrix = spark.range(3000).selectExpr("stack(3, 0L, id, 1 / 3000, false, id, 0L, 0.5D, false, id, id, 0D, true)")
+    matrix = matrix.toDF("src", "dst", "weight", "carries")
+    nodes = session.materialize(markov.count_copies(nodes, matrix, edges_per_copy=300))
+    split = session.materialize(markov.split_hubs(matrix, nodes))
+    assert split.groupBy("src", "src_copy").count().agg(F.max("count")).first()[0] < 400
+    walked = markov.walk(markov.as_copies(nodes), split, [F.col("weight")] * 2)
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(walked)
+    assert len(re.findall(r"Join.* \[src#\w+, src_copy#", plan)) == 2
+    assert len(re.findall(r"- Exchange hashpartitioning\(dst", plan)) == 2
+    amounts = walked.where("copy = 0 AND node < 2").drop("copy")
+    hub = 1500 + 1 / 3000
+    assert_rows(amounts, [(0, 1, hub, hub / 3000 + (hub + 2999 / 3000) / 2), (1, 1, 1 / 3000, hub / 3000)])
+
+
+def test_a_query_for_some_days_reads_only_their_partitions(spark, warehouse):
+    rows = [(at(day, 8), "A", "B", day, None) for day in range(10)]
+    assert_rows(warehouse.replace_by_day("flows", frame(spark, rows, FLOW_SCHEMA)), rows)
+    some_days = replace(warehouse, days=(on(2), on(4))).read("flows")
+    assert_rows(some_days, rows[2:5])
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= 2024-02-07", final_plan(some_days))
+
+
+def test_an_iterative_job_leaves_only_its_last_step(spark, tmp_path):
+    edges = frame(spark, [(str(n), str(n + 1), 1.0) for n in range(4)], "src string, dst string, length double")
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            distances = graphs.shortest_paths(frame(spark, [("0",)], "node string"), edges)
+    assert distances.count() == 5
+    assert len(list(tmp_path.glob("*/step-*"))) == 1
+
+
+def test_only_steps_can_be_discarded(spark, warehouse):
+    session.discard(warehouse.replace("kept", spark.range(3)))
+    assert Path(warehouse.path("kept")).exists()
+
+
 def test_steps_are_written_to_the_folder_that_the_session_names(spark):
     (file,) = session.materialize(spark.range(0, 1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
