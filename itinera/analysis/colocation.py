@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itinera.operators.flows import PAIR, by_date, daily
+from itinera.functions.periods import week_start
+from itinera.operators.flows import PAIR, by_date, by_week, daily
 from itinera.operators.joins import join_hot
 from itinera.operators.provinces import POLYGON_IDS, map_to_provinces
 from itinera.operators.series import join_as_of
@@ -36,13 +37,16 @@ def with_latest_link(flows: DataFrame, links: DataFrame) -> DataFrame:
 def case_exposure(links: DataFrame, cases: DataFrame) -> DataFrame:
     """Per link date and province, the cases that one of its people can expect to meet, from home and elsewhere.
 
-    A link is the chance of meeting any one person of the other province, so it weighs that day's cases there.
+    A link is the chance of meeting any one person of the other province, so it weighs the mean daily cases
+    there in the link's calendar week. ``known_share`` is the share of links for which those are known.
     """
     at_home = F.col(LINK[0]) == F.col(LINK[1])
-    sources = cases.select(by_date(), F.col("province_id").alias(LINK[1]), "cases")
+    sources = cases.groupBy(by_week(), F.col("province_id").alias(LINK[1])).agg(F.avg("cases").alias("cases"))
+    weighted = join_hot(links.withColumn("week_start", week_start("date")), sources, ["week_start", LINK[1]], "left")
     exposure = F.col("link_value") * F.col("cases")
-    return join_hot(links, sources, ["date", LINK[1]]).groupBy("date", F.col(LINK[0]).alias("province_id")).agg(
+    return weighted.groupBy("date", F.col(LINK[0]).alias("province_id")).agg(
         F.sum(F.when(at_home, exposure)).alias("home_exposure"),
         F.sum(F.when(~at_home, exposure)).alias("outside_exposure"),
-        F.count_if(~at_home).alias("n_sources"),
+        F.count(F.when(~at_home, exposure)).alias("n_sources"),
+        (F.count("cases") / F.count("*")).alias("known_share"),
     )

@@ -23,8 +23,8 @@ PROVINCE_DAY = ("date", "province_id")
 
 # The gamma distribution of the days between one case and the next in Lombardy (Cereda and others, 2020).
 SERIAL_INTERVAL_SHAPE, SERIAL_INTERVAL_RATE = 1.87, 0.28
-# The gamma prior of the reproduction number, with mean and standard deviation 5.
-_PRIOR_SHAPE, _PRIOR_RATE = 1, 0.2
+# The gamma prior of the reproduction number, with mean and standard deviation 1: neither growth nor decline.
+_PRIOR_SHAPE, _PRIOR_RATE = 1, 1
 
 
 def daily_cases(cases: DataFrame) -> DataFrame:
@@ -81,24 +81,30 @@ def weekly_growth(cases: DataFrame) -> DataFrame:
     return grown.withColumn("doubling_days", ratio(F.lit(7 * math.log(2)), F.log("growth")))
 
 
-def reproduction_numbers(cases: DataFrame, infectious_days: int = 14, min_known: float = 0.8) -> DataFrame:
+def reproduction_numbers(
+    cases: DataFrame, infectious_days: int = 14, min_known: float = 0.8, min_pressure: float = 4.5
+) -> DataFrame:
     """The new cases that each case caused in the week up to a date, by the method of Cori and others (2013).
 
     A day's ``pressure`` is the mean of the earlier days' cases, weighted by the serial interval. Absent
     days are unknown rather than 0, so a day counts only if ``min_known`` of that weight was reported.
+    Every day with a value has a row. Its estimate is null if the week's pressures add up to less than
+    ``min_pressure``, for then there were too few cases to have caused any.
     """
     lags = range(1, infectious_days + 1)
     density = [lag ** (SERIAL_INTERVAL_SHAPE - 1) * math.exp(-SERIAL_INTERVAL_RATE * lag) for lag in lags]
     weight = F.element_at(F.lit([value / sum(density) for value in density]), F.datediff("date", "earlier.date"))
     province = calendar(["province_id"])
-    before = F.collect_list(F.struct("date", "cases")).over(province.rangeBetween(-infectious_days, -1))
-    days = daily_cases(cases).where(F.col("cases") >= 0).withColumn("before", before)
-    pressures = days.withColumn("earlier", F.explode("before")).groupBy("province_id", "date", "cases").agg(
-        (F.sum(weight * F.col("earlier.cases")) / F.sum(weight)).alias("pressure"), F.sum(weight).alias("known")
-    )
+    is_count = F.col("cases") >= 0
+    counted_day = F.when(is_count, F.struct("date", "cases"))
+    before = F.collect_list(counted_day).over(province.rangeBetween(-infectious_days, -1))
+    days = daily_cases(cases).withColumn("before", before).withColumn("earlier", F.explode_outer("before"))
+    pressure = F.when(is_count & (F.sum(weight) >= min_known), F.sum(weight * F.col("earlier.cases")) / F.sum(weight))
+    pressures = days.groupBy("province_id", "date", "cases").agg(pressure.alias("pressure"))
     week = province.rangeBetween(-6, 0)
-    shape, rate = _PRIOR_SHAPE + F.sum("cases").over(week), _PRIOR_RATE + F.sum("pressure").over(week)
-    return pressures.where(F.col("known") >= min_known).select(
+    caused, causes = F.sum(F.when(F.isnotnull("pressure"), F.col("cases"))).over(week), F.sum("pressure").over(week)
+    shape, rate = _PRIOR_SHAPE + caused, F.when(causes >= min_pressure, _PRIOR_RATE + causes)
+    return pressures.select(
         "province_id", "date", (shape / rate).alias("reproduction_number"), (F.sqrt(shape) / rate).alias("std_error")
     )
 

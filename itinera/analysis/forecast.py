@@ -23,6 +23,10 @@ TRAVEL_DELAYS = (1, 4, 7)
 FEATURES = tuple(f"travel_change_{delay}" for delay in TRAVEL_DELAYS)
 # No epidemic sustains more than a doubling every other day; steeper changes are noise.
 _MAX_DAILY_LOG_GROWTH = 0.35
+# A day on which growth departs from the trend by this much counts half in the regression; wilder ones ever less.
+_USUAL_TURN = 0.2
+# Beyond the horizon that the model was trained for, each further day keeps this share of the last day's growth.
+_DAMPING = 0.8
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +49,12 @@ def _situations(history: DataFrame) -> DataFrame:
     Known are the smoothed log ``level``, its daily ``trend``, and ``travels``, from that day backwards.
     """
     ratio = F.col("mobility_ratio")
+    # Travel beyond the usual amount counts on a logarithmic scale, so that a faulty baseline cannot dominate.
+    tempered = F.when(F.abs(ratio) > 1, F.signum(ratio) * (1 + F.log(F.abs(ratio)))).otherwise(ratio)
     logs = history.withColumns(
         {
             "log_cases": F.when(F.isnotnull("cases"), F.log1p(F.greatest("cases", F.lit(0)))),
-            "steady_ratio": _recent_median(F.when(ratio.between(0, 3), ratio), 3),
+            "steady_ratio": _recent_median(tempered, 3),
         }
     )
     steps = logs.withColumns(
@@ -88,12 +94,13 @@ def _with_features(situations: DataFrame, horizon: Column) -> DataFrame:
 def _learn_turn(situations: DataFrame) -> Column:
     """How far daily growth will depart from the trend, as an expression of the features.
 
-    Days weigh by their cases, as errors are counted in cases too. With nothing to learn from, it is 0.
+    Days weigh by their cases, as errors are counted in cases too, and outliers weigh less. With nothing
+    to learn from, it is 0.
     """
     examples = _with_features(situations.select("*", F.inline("outcomes")), F.datediff("later", "date"))
     turn = (F.col("log_cases") - F.col("level")) / F.col("horizon") - F.col("trend")
-    credible = examples.withColumns({"turn": turn, "weight": F.exp("level")}).where(F.abs(turn) < _MAX_DAILY_LOG_GROWTH)
-    fit = least_squares(credible, [], FEATURES, "turn", weight="weight", ridge=0.01).first()
+    weighted = examples.withColumns({"turn": turn, "weight": F.exp("level") / (1 + (turn / _USUAL_TURN) ** 4)})
+    fit = least_squares(weighted, [], FEATURES, "turn", weight="weight", ridge=0.01).first()
     return fit.intercept + sum(fit.slopes[name] * F.col(name) for name in FEATURES) if fit else F.lit(0.0)
 
 
@@ -104,11 +111,12 @@ def forecast(history: DataFrame, targets: DataFrame) -> DataFrame:
     """
     situations = materialize(_situations(history))
     latest = situations.where("is_latest").withColumnsRenamed({"date": "known_until", "cases": "naive"})
-    horizon = F.least(F.datediff("date", "known_until"), F.lit(HORIZON_DAYS))
-    rows = _with_features(targets.join(latest, "province_id"), horizon)
+    days_ahead = F.datediff("date", "known_until")
+    rows = _with_features(targets.join(latest, "province_id"), F.least(days_ahead, F.lit(HORIZON_DAYS)))
+    damped_days = _DAMPING * (1 - F.pow(_DAMPING, days_ahead - F.col("horizon"))) / (1 - _DAMPING)
     limit = F.lit(_MAX_DAILY_LOG_GROWTH)
     growth = F.least(F.greatest(F.col("trend") + _learn_turn(situations), -limit), limit)
-    predicted = F.greatest(F.expm1(F.col("level") + growth * F.col("horizon")), F.lit(0.0))
+    predicted = F.greatest(F.expm1(F.col("level") + growth * (F.col("horizon") + damped_days)), F.lit(0.0))
     return rows.select(*targets.columns, "naive", predicted.alias("predicted"))
 
 

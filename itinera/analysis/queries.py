@@ -12,13 +12,14 @@ from itinera.analysis import (
     lockdown,
     mobility,
     network,
+    outbreak,
     population,
     regimes,
     sketches,
 )
 from itinera.operators.cleaning import well_formed
 from itinera.plans.inputs import RawInputs, inputs_at
-from itinera.sources.datasets import COLOCATION, MOVEMENT, POPULATION, TILE_MOVEMENT, TILE_POPULATION
+from itinera.sources.datasets import COLOCATION, MOVEMENT, TILE_MOVEMENT, TILE_POPULATION
 from itinera.sources.warehouse import Warehouse
 
 
@@ -97,14 +98,14 @@ def filled_population_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_population_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each province's people per square kilometre, which the sum of its polygons' densities is not."""
-    inputs = inputs_at(spark, data_dir)
-    return population.densities(inputs.cleaned(POPULATION), inputs.lookup())
+    inputs = RawInputs(spark, data_dir)
+    return population.densities(inputs.latest_population(), inputs.lookup())
 
 
 def overnight_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which provinces gained and lost residents, from where people spend the night."""
-    inputs = inputs_at(spark, data_dir)
-    return population.displacement(inputs.cleaned(POPULATION), inputs.lookup())
+    inputs = RawInputs(spark, data_dir)
+    return population.displacement(inputs.latest_population(), inputs.lookup())
 
 
 def tile_population_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +133,9 @@ def flows_with_latest_colocation(spark: SparkSession, data_dir: str) -> DataFram
 
 def colocation_case_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each province's cases by the chance of meeting its people, as a weekly risk for every province."""
-    inputs = inputs_at(spark, data_dir)
-    links = colocation.province_links(inputs.cleaned(COLOCATION), inputs.lookup())
-    return colocation.case_exposure(links, inputs.cases())
+    inputs = RawInputs(spark, data_dir)
+    links = colocation.province_links(inputs.latest(COLOCATION), inputs.lookup())
+    return colocation.case_exposure(links, inputs.latest_cases())
 
 
 def province_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -163,7 +164,7 @@ def weekly_case_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per province and day how many new cases each case causes; above 1 the epidemic grows."""
-    return epidemic.reproduction_numbers(inputs_at(spark, data_dir).cases())
+    return epidemic.reproduction_numbers(RawInputs(spark, data_dir).latest_cases())
 
 
 def case_wave_timing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +210,12 @@ def propagate_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.propagated_population(inputs.flows(), inputs.population())
 
 
+def simulate_epidemic_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simulate an outbreak under observed and under usual travel, to show what the fall in travel changes."""
+    inputs = inputs_at(spark, data_dir)
+    return outbreak.simulate(inputs.flows(), inputs.population())
+
+
 def mobility_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the provinces into communities that travel mostly among themselves."""
     return network.travel_communities(inputs_at(spark, data_dir).flows())

@@ -1,6 +1,6 @@
 WITH nights AS (
     SELECT date_time::DATE AS date, province_id, sum(n_baseline) AS usual, sum(n_crisis) AS seen
-    FROM presence JOIN name_aliases ON alias = polygon_name
+    FROM latest_presence JOIN name_aliases ON alias = polygon_name
     WHERE date_time = date_time::DATE AND n_baseline > 0
     GROUP BY ALL
 ),

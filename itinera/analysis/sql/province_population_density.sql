@@ -5,5 +5,5 @@ SELECT date_time, province_id,
     sum(n_crisis) FILTER (n_crisis > 0 AND density_crisis > 0)
         / sum(n_crisis::DOUBLE / nullif(density_crisis, 0)) FILTER (n_crisis > 0 AND density_crisis > 0)
         AS density_crisis
-FROM presence JOIN name_aliases ON alias = polygon_name
+FROM latest_presence JOIN name_aliases ON alias = polygon_name
 GROUP BY date_time, province_id

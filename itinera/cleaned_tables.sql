@@ -214,6 +214,17 @@ indicators AS (
     FROM health JOIN health_aliases ON alias = province GROUP BY ALL
 ),
 day_cases AS (SELECT province_id, date, cases FROM indicators WHERE indicator = 'positivi'),
+latest_day_cases AS (
+    SELECT province_id, date_time::DATE AS date, round_even(sum(casi_media7gg), 0)::BIGINT AS cases
+    FROM (
+        SELECT * FROM health WHERE indicator = 'positivi'
+        QUALIFY row_number() OVER (PARTITION BY province, date_time ORDER BY delivered_at DESC, line_no DESC) = 1
+    ) JOIN health_aliases ON alias = province GROUP BY ALL
+),
+latest_presence AS (
+    SELECT DISTINCT * FROM presence
+    QUALIFY rank() OVER (PARTITION BY date_time, polygon_name ORDER BY delivered_at DESC, file_name DESC) = 1
+),
 growths AS (
     SELECT c.*, b.cases AS cases_week_before, CASE WHEN c.cases > 0 AND b.cases > 0 THEN c.cases / b.cases END AS growth
     FROM day_cases c LEFT JOIN day_cases b ON b.province_id = c.province_id AND b.date = c.date - 7

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from itinera.analysis import clusters, forecast, imputation, lockdown, regimes
 from itinera.sources.datasets import MOVEMENT
-from tests.support import FLOW_SCHEMA, assert_rows, at, cleaned_rows, frame, on, rows_of
+from tests.support import FLOW_SCHEMA, assert_rows, at, cleaned_rows, frame, on, rows_of, sample_folder
 
 CASES_SCHEMA = "province_id string, date_time timestamp_ntz, cases bigint"
 POPULATION_SCHEMA = "date_time timestamp_ntz, province_id string, n_baseline bigint, n_crisis bigint"
@@ -49,7 +49,8 @@ def test_two_provinces_give_no_claim_of_certainty(spark):
 
 
 @pytest.mark.query("lockdown_effect_on_cases")
-def test_the_lockdown_query_gives_ordered_intervals(result):
+def test_the_lockdown_query_gives_ordered_intervals(result, data_dir):
+    assert len(result) > 0 or data_dir != sample_folder("sf0.01")
     for fit in result.to_pandas().itertuples():
         assert fit.reduction_low < fit.growth_reduction < fit.reduction_high
 
@@ -65,6 +66,14 @@ def test_the_forecast_beats_the_naive_one_without_seeing_the_last_week(spark):
     assert_rows(altered.drop("actual"), [row[:2] + row[3:] for row in honest])
 
 
+def test_a_province_that_stopped_reporting_keeps_growing_ever_more_slowly(spark):
+    rising = [("A", on(day), round(1000 * 1.05**day), None) for day in range(20)]
+    history = frame(spark, rising, "province_id string, date date, cases bigint, mobility_ratio double")
+    targets = frame(spark, [("A", on(day)) for day in range(26, 32)], "province_id string, date date")
+    growth = np.diff(np.log([row[-1] for row in sorted(rows_of(forecast.forecast(history, targets)))]))
+    assert (growth > 0).all() and (np.diff(growth) < 0).all()
+
+
 def test_withheld_counts_are_estimated_better_than_by_simple_rules(spark):
     chance, truth, records = np.random.default_rng(0), {}, []
     for origin, destination in np.ndindex(20, 25):

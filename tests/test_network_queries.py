@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.brute_force import graphs
@@ -56,6 +57,31 @@ def test_propagate_population(result, data_dir):
     assert_rows(result, expected)
 
 
+@pytest.mark.query("simulate_epidemic_spread")
+def test_simulate_epidemic_spread(result, data_dir):
+    flows = cleaned_rows(data_dir, "SELECT date, start_id, end_id, n_crisis, n_baseline FROM day_flows")
+    medians = "SELECT province_id, median(n_crisis) AS n FROM populations GROUP BY ALL HAVING n > 0"
+    provinces = sorted(cleaned_rows(data_dir, medians), key=lambda row: (-row[1], row[0]))
+    place, residents = {row[0]: index for index, row in enumerate(provinces)}, np.array([row[1] for row in provinces])
+    expected = {}
+    for scenario, measure in (("observed", 0), ("baseline", 1)):
+        infectious = 0.01 * residents * (np.arange(len(place)) == 0)
+        state = np.stack([residents - infectious, infectious, 0 * residents])
+        for date in sorted({row[0] for row in flows}):
+            trips = np.zeros((len(place), len(place)))
+            for day, start, end, *counts in flows:
+                if day == date and start in place and end in place:
+                    trips[place[start], place[end]] = max(counts[measure] or 0, 0)
+            trips += np.diag(trips.sum(axis=1) == 0)
+            shares = trips / trips.sum(axis=1, keepdims=True)
+            infected = 0.3 * state[0] * (shares @ (state[1] @ shares / np.maximum(residents @ shares, 1e-300)))
+            state = state + [-infected, infected - state[1] / 7, state[1] / 7]
+            expected |= {(scenario, date, province): state[:, index] for province, index in place.items()}
+    found = rows_of(result)
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert all(np.allclose(row[3:], expected[row[:3]], rtol=1e-9, atol=1e-7) for row in found)
+
+
 @pytest.mark.query("mobility_communities")
 def test_mobility_communities_are_connected_and_nearly_the_best(result, data_dir):
     trips, found = totals(data_dir, "start_id <> end_id"), rows_of(result)
