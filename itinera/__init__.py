@@ -1,3 +1,3 @@
 """Itinera: regional mobility, population and health data, integrated and analysed on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
