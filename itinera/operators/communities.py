@@ -2,6 +2,10 @@
 
 Weights are scaled to add up to 1 over both directions of all edges. Joining two groups then raises
 modularity by twice their ``gain``: the weight between them less the product of their degrees.
+
+An early merge can lead where no later move helps. So several copies of the graph are first merged side
+by side, each more at random than the one before, and the best goes on. A node's name starts with the
+digit of its copy.
 """
 
 from itertools import count
@@ -18,6 +22,7 @@ from itinera.session import discard, materialize, materialize_measured
 
 # Each phase ends when all the steps still open to it could add less modularity than this.
 NEGLIGIBLE_GAIN = 0.005
+N_STARTS = 8
 # A group up to this degree is light: placing it wrongly costs next to nothing.
 _LIGHT_DEGREE = 0.005
 # The degree of the followers that one group takes on at a time. The others are weighed again afterwards.
@@ -29,6 +34,10 @@ def _chance(seed: int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 30)) / (1 << 30)
 
 
+def _start(node: str) -> Column:
+    return F.substring(node, 1, 1).cast("int")
+
+
 def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
 
@@ -41,7 +50,8 @@ def _best_partners(edges: DataFrame, seed: int) -> DataFrame:
     expected = F.col("src_degree") * F.col("dst_degree")
     gain = F.col("weight") - expected
     # Scaling keeps hubs from swallowing everything; the jitter breaks up chains of near ties.
-    score = gain / F.sqrt(expected) * (1 + _chance(seed, F.least("src", "dst"), F.greatest("src", "dst")) / 10)
+    jitter = _chance(seed, F.least("src", "dst"), F.greatest("src", "dst")) * (_start("src") + 0.1)
+    score = gain / F.sqrt(expected) * F.exp(jitter)
     choice = F.struct(score.alias("score"), F.col("dst").alias("partner"), F.col("src_degree").alias("degree"))
     best = pairs.groupBy(F.col("src").alias("node")).agg(
         F.max(choice).alias("choice"), sum_where(gain > 0, gain).alias("open_gain")
@@ -59,7 +69,7 @@ def _merges(best: DataFrame, seed: int) -> DataFrame:
     choices = join_hot(best, theirs, ["partner"])
     is_mutual = (F.col("their.partner") == F.col("node")) & (F.col("score") > 0)
     degree, score = F.col("degree"), F.col("score")
-    is_close_second = (degree <= _LIGHT_DEGREE) & (score >= 0.85 * F.col("their.score"))
+    is_close_second = (degree <= _LIGHT_DEGREE) & (score >= 0.85 * F.col("their.score") / F.exp(_start("node")))
     has_claim = (score > 0) & (is_close_second | (10 * degree <= F.col("their.degree")))
     pairs = choices.groupBy("partner").agg(
         F.bool_or(is_mutual).alias("is_paired"), sum_where(has_claim & ~is_mutual, degree).alias("claimed")
@@ -75,9 +85,9 @@ def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _agglomerate(edges: DataFrame) -> list[DataFrame]:
     """The labels after each pass of merges, until no more are worth making."""
-    levels = []
+    levels, open_gain = [], F.greatest(*[sum_where(_start("node") == start, "open_gain") for start in range(N_STARTS)])
     for seed in count():
-        best, open_to = materialize_measured(_best_partners(edges, seed), gain=F.sum("open_gain"))
+        best, open_to = materialize_measured(_best_partners(edges, seed), gain=open_gain)
         if (open_to["gain"] or 0) < NEGLIGIBLE_GAIN:
             discard(best, edges)
             return levels
@@ -86,6 +96,14 @@ def _agglomerate(edges: DataFrame) -> list[DataFrame]:
         discard(best, superseded)
 
 
+def _best_start(copies: DataFrame, labels: DataFrame) -> int:
+    """The copy of the graph whose labels have the highest modularity."""
+    communities = relabel(copies, labels, "src", "dst").groupBy("src")
+    terms = communities.agg((sum_where(F.col("src") == F.col("dst"), "weight") - F.sum("weight") ** 2).alias("term"))
+    modularities = terms.groupBy(_start("src")).agg(F.round(F.sum("term"), 9)).collect()
+    return min(((-modularity, start) for start, modularity in modularities), default=(0, 0))[1]
+
+
 class _Division(NamedTuple):
     """Each ``node`` with its ``label``, its best ``target`` community and the ``gain`` of moving there alone."""
 
@@ -160,13 +178,18 @@ def find_communities(edges: DataFrame) -> tuple[DataFrame, float]:
     edges, measured = materialize_measured(
         sums(both_directions(edges), ["src", "dst"], ["weight"]), total=F.sum("weight")
     )
-    edges = edges.withColumn("weight", F.col("weight") / F.lit(measured["total"]))
+    copies = edges.withColumn("start", F.explode(F.lit(list(range(N_STARTS))))).select(
+        *[F.concat("start", end).alias(end) for end in ("src", "dst")],
+        (F.col("weight") / F.lit(measured["total"])).alias("weight"),
+    )
+    merged = compose(_degrees(copies), _agglomerate(copies))
+    best = _best_start(copies, merged)
+    edges, labels = copies.where(_start("src") == best), merged.where(_start("node") == best)
     degrees = materialize(_degrees(edges))
-    labels = compose(degrees, _agglomerate(edges))
     while (division := _assess(edges, degrees, labels)).open_gain >= NEGLIGIBLE_GAIN:
         moved = _move_nodes(edges, degrees, division).moves
         connected = _split_disconnected(edges, moved)
         discard(labels, moved)
         labels = compose(degrees, [connected, *_agglomerate(_contracted(edges, connected))])
     discard(degrees, division.moves)
-    return labels, division.modularity
+    return labels.select(*[F.substr(name, F.lit(2)).alias(name) for name in ("node", "label")]), division.modularity
