@@ -9,9 +9,9 @@ document id and then by position. This is an exact set-similarity join, in these
 3. Shuffle each line's prefix by word, without the text, and apply the filters of ``set_filters``.
 4. Fetch the text of the postings that passed, and verify their similarity.
 
-No pair of lines ever leaves a task. The postings of a hot word are cut into blocks. Each block is
-first searched by itself, which settles families of near copies; only the lines still without a match
-then visit the other blocks.
+No pair of lines ever leaves a task. The postings of a word too hot for one task skip step 3, and in
+step 4 every crowded word is cut into blocks. Each block is first searched by itself, which settles
+families of near copies; only the lines still without a match then visit the other blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -29,7 +29,7 @@ from itinera.llm.set_filters import N_CELLS, Postings
 from itinera.llm.tasks import per_worker, text_chunks, whole_groups
 from itinera.operators.joins import join_hot
 from itinera.operators.ranking import first_per_key
-from itinera.session import discard, materialize, materialize_measured
+from itinera.session import discard, materialize
 
 # Where a line stands. ``line`` is its number from 0, plus the ``base`` that tells texts of one id apart.
 _PLACE = ["doc", "line"]
@@ -38,6 +38,7 @@ _CELLS_PER_ROW = 1 << 12
 _GROUP_BYTES = 4 << 20
 # What a posting weighs in a block besides its words.
 _POSTING_WORDS = 20
+_SMALL_BLOCK_WORDS = 2000
 
 
 def _word_levels(texts: DataFrame) -> np.ndarray:
@@ -99,9 +100,13 @@ def _matched(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(_within_groups(postings, threshold, Postings.with_earlier_match, _PLACE).distinct())
 
 
+def _weight() -> Column:
+    return F.sum(F.col("size") + _POSTING_WORDS)
+
+
 def _blocks(postings: DataFrame, block_words: int, name: str) -> DataFrame:
-    """Into how many blocks each group must be cut."""
-    n_blocks = F.ceil(F.sum(F.col("size") + _POSTING_WORDS) / block_words)
+    """Into how many blocks each group is cut. Their number and their size grow alike, until they are full."""
+    n_blocks = F.greatest(F.ceil(_weight() / block_words), F.floor(F.sqrt(_weight() / _SMALL_BLOCK_WORDS)))
     return postings.groupBy("group").agg(n_blocks.alias(name))
 
 
@@ -124,22 +129,20 @@ def _across_blocks(hot: DataFrame, unmatched: DataFrame, block_words: int) -> Da
 def _near_repeats(distinct: DataFrame, lines: DataFrame, threshold: Fraction, block_words: int) -> list[DataFrame]:
     """Tables of the places of those distinct lines that are similar to an earlier one."""
     postings = _postings(distinct)
-    hot_words = _blocks(postings, block_words, "n_blocks").where("n_blocks > 1")
-    hot_words, hot = materialize_measured(hot_words, n=F.count("*"))
+    hot_words = materialize(postings.groupBy("group").agg((_weight() > block_words).alias("hot")).where("hot"))
     columns = ["group", "position", "size", *_PLACE, "sketch"]
     usual_postings = postings.join(hot_words, "group", "left_anti")
     screened = _within_groups(usual_postings, threshold, Postings.with_candidates, columns)
-    hot_postings = postings.select(columns).join(hot_words, "group")
-    candidates = materialize(screened.withColumn("n_blocks", F.lit(1)).unionByName(hot_postings))
+    candidates = materialize(screened.unionByName(postings.select(columns).join(hot_words, "group", "left_semi")))
 
+    crowded = materialize(_blocks(candidates, block_words, "n_blocks").where("n_blocks > 1"))
+    fetched = materialize(candidates.join(crowded, "group", "left").fillna(1, "n_blocks").join(lines, _PLACE))
     by_block = {"group": F.xxhash64("group", _own_block("n_blocks")), "probing": F.lit(True)}
-    found = [_matched(candidates.join(lines, _PLACE).withColumns(by_block), threshold)]
-    if hot["n"]:
-        cut = materialize(candidates.where("n_blocks > 1").join(lines, _PLACE))
-        found.append(_matched(_across_blocks(cut, cut.join(found[0], _PLACE, "left_anti"), block_words), threshold))
-        discard(cut)
-    discard(hot_words, candidates)
-    return found
+    within_blocks, cut = _matched(fetched.withColumns(by_block), threshold), fetched.where("n_blocks > 1")
+    unmatched = materialize(cut.join(within_blocks, _PLACE, "left_anti"))
+    across_blocks = _matched(_across_blocks(cut, unmatched, block_words), threshold)
+    discard(hot_words, candidates, crowded, fetched, unmatched)
+    return [within_blocks, across_blocks]
 
 
 def _original_lines(texts: DataFrame, threshold: Fraction, block_words: int) -> DataFrame:
