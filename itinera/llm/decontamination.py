@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itinera.functions.evaluation import evaluated_once
 from itinera.llm.arrays import SPACE, hash_words, lists, mix
 from itinera.llm.tasks import per_worker, text_chunks
 from itinera.session import discard, materialize
@@ -130,7 +131,8 @@ def benchmark_overlaps(
     items = materialize(items)
     bitmap = per_worker(docs.sparkSession, _bitmap(items, 1 << (bitmap_bits - 6)))
 
-    hits = _seeds(docs, key, text, bitmap).join(items, "seed").withColumn("agree", _agreement("around", "passage"))
+    hits = _seeds(docs, key, text, bitmap).join(items, "seed")
+    hits = hits.select("*", evaluated_once(_agreement("around", "passage").alias("agree")))
     windows = (F.shiftright("agree", first).bitwiseAND(2**WINDOW - 1) for first in range(len(_AROUND) - WINDOW + 1))
     hits = hits.withColumn("n_agreeing", F.greatest(*map(F.bit_count, windows)))
     overlaps = materialize(
