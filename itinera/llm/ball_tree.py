@@ -76,7 +76,7 @@ class Ball:
             if not len(asking):
                 continue
             for half in ball.halves:
-                bounds = np.floor(points[asking] @ half.centre + norms[asking] * half.radius)
+                bounds = np.floor(points[asking] @ half.centre + norms[asking] * half.radius).clip(LOWEST)
                 heapq.heappush(frontier, (-bounds.max(), next(tickets), half, asking, bounds))
             if not ball.halves:
                 scores = ball.products(queries[asking], norms[asking].max())

@@ -28,12 +28,12 @@ def quantise(vector: Column | str, scale: int) -> Column:
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of vectors as matrices of one width, filled up with zeros."""
+    """Columns of vectors as matrices, filled up with zeros, without the components that only one column has."""
     lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    places = np.arange(max(map(np.max, lengths)))
-    matrices = [np.zeros((len(column), len(places)), np.int64) for column in columns]
+    width = max(1, min(map(np.max, lengths)))
+    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
     for matrix, column, length in zip(matrices, columns, lengths, strict=True):
-        matrix[places < length[:, None]] = pc.list_flatten(column).to_numpy()
+        matrix[np.arange(width) < length[:, None]] = pc.list_flatten(pc.list_slice(column, 0, width)).to_numpy()
     return matrices
 
 
