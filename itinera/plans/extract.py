@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from itinera.operators.csv_lines import raw_lines
 from itinera.plans.ingest import accounted_for
-from itinera.session import run_together
+from itinera.session import run_together, tidying_up
 from itinera.sources.datasets import DATASETS, Dataset
 from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import ALLOW_LIST_TABLE, LOOKUP_TABLE
@@ -29,6 +29,7 @@ def extract_raw_tables(
     """
     delivery, output = delivery.listed(), Warehouse(delivery.spark, folder)
 
+    @tidying_up()
     def extract(dataset: Dataset) -> None:
         columns = ["file_name", "line_no", "delivered_at", *dataset.fields]
         with accounted_for(raw_lines(delivery.files(dataset), dataset), columns, dataset.raw_table, output) as kept:

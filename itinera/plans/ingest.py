@@ -17,7 +17,7 @@ from itinera.functions.file_names import INDICATORS, base_name
 from itinera.operators.cleaning import check, clean, expected_health_files
 from itinera.operators.csv_lines import ITEM, health_lines, later_copies, raw_lines, typed_lines, with_logged_times
 from itinera.operators.places import region_places, tile_places
-from itinera.session import discard, materialize, run_together
+from itinera.session import materialize, run_together, tidying_up
 from itinera.sources.datasets import COLOCATION, DATASETS, FILE_ORDER, HEALTH, TILE_POPULATION, Dataset
 from itinera.sources.deliveries import WRONG_FOLDER, DeliveredFiles
 from itinera.sources.folders import DeliveryFolder, FolderFiles
@@ -51,9 +51,9 @@ def accounted_for(lines: DataFrame, columns: Sequence[str], table: str, warehous
             partial(warehouse.report, f"{table}_skipped_files", skipped, "files were skipped or unreadable"),
         ],
     )
-    discard(outcomes)
 
 
+@tidying_up()
 def load_files(
     files: DeliveredFiles,
     dataset: Dataset,
@@ -94,11 +94,13 @@ def _files(delivery: DeliveryFolder, dataset: Dataset) -> FolderFiles:
     return files
 
 
+@tidying_up()
 def load_dataset(delivery: DeliveryFolder, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
     """Rebuild a mobility dataset's typed table. A CSV that was delivered twice counts twice."""
     return load_files(_files(delivery, dataset), dataset, warehouse)
 
 
+@tidying_up()
 def load_distinct_files(
     delivery: DeliveryFolder, dataset: Dataset, warehouse: Warehouse, delivery_log: DataFrame | None = None
 ) -> DataFrame:
@@ -124,6 +126,7 @@ def by_indicator(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+@tidying_up()
 def load_health(
     delivery: DeliveryFolder, allow_list: DataFrame, warehouse: Warehouse, dataset: Dataset = HEALTH
 ) -> dict[str, DataFrame]:
@@ -147,6 +150,7 @@ def load_health(
     return dict(zip(INDICATORS, tables))
 
 
+@tidying_up()
 def load_places(
     delivery: DeliveryFolder,
     warehouse: Warehouse,
@@ -198,6 +202,7 @@ def _table_summary(name: str, table: DataFrame, loaded: bool) -> DataFrame:
     )
 
 
+@tidying_up()
 def load_delivery(
     delivery: DeliveryFolder,
     lookup: DataFrame,

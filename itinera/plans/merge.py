@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from itinera.operators.csv_lines import ITEM, health_lines, typed_lines
 from itinera.operators.flows import by_date
 from itinera.operators.ranking import last_per_key
+from itinera.session import tidying_up
 from itinera.sources.datasets import ARRIVAL_ORDER, HEALTH, MOVEMENT, Dataset
 from itinera.sources.deliveries import DeliveredFiles
 from itinera.sources.merged import MergedTable
@@ -48,6 +49,7 @@ def store_movement(movement: DataFrame, table: MergedTable) -> None:
     table.create(latest_movement(movement).select("*", F.lit("kept").alias("action"), by_date()))
 
 
+@tidying_up()
 def merge_movement(files: DeliveredFiles, table: MergedTable, dataset: Dataset = MOVEMENT) -> DataFrame:
     """Merge each key's last delivered line into the table.
 
@@ -78,6 +80,7 @@ def store_health(series: DataFrame, table: MergedTable) -> None:
     table.create(latest.withColumns({"previous_cases": F.col("cases"), "action": F.lit("kept")}))
 
 
+@tidying_up()
 def merge_health(
     files: DeliveredFiles, allow_list: DataFrame, table: MergedTable, dataset: Dataset = HEALTH
 ) -> DataFrame:

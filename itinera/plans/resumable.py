@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.plans.ingest import load_files
-from itinera.session import discard, materialize
+from itinera.session import materialize, tidying_up
 from itinera.sources.datasets import Dataset
 from itinera.sources.deliveries import file_verdict
 from itinera.sources.folders import DeliveryFolder
@@ -38,6 +38,7 @@ class ResumableLoad:
         """The typed rows of the finished files, each with its ``file_path``."""
         return self._of_finished_batches(self.dataset.table, f"file_path string, {self.dataset.schema}")
 
+    @tidying_up()
     def run(self, max_batches: int | None = None) -> int:
         """Take the files that the ledger lacks, in at most ``max_batches`` batches, and return how many.
 
@@ -57,7 +58,6 @@ class ResumableLoad:
                 n_files, last_path = n_files + len(paths), paths[-1]
             if len(paths) < self.files_per_batch:
                 break
-        discard(pending)
         return n_files
 
     def totals_per_file(self) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -37,6 +38,7 @@ MAX_CONCURRENT_JOBS = 8
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPED_FOLDERS: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scoped_folders")
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -64,7 +66,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _SCOPED_FOLDERS.get([]).append((spark, path))
+    return path
+
+
+def _remove_work_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """Around a job that stores its results elsewhere: remove the work folders that this thread made for it."""
+    scope = _SCOPED_FOLDERS.set(made := [])
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(scope)
+    for spark, path in made:
+        _remove_work_folder(spark, path)
 
 
 @contextmanager
@@ -102,8 +123,7 @@ def discard(*steps: DataFrame) -> None:
     """
     for step in steps:
         if path := _STEP_FOLDERS.pop(step, None):
-            file_system, hadoop_path = resolve(step.sparkSession, path)
-            file_system.delete(hadoop_path, True)
+            _remove_work_folder(step.sparkSession, path)
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from itinera.operators.provinces import sums
 from itinera.plans import ingest
 from itinera.plans.resumable import ResumableLoad
+from itinera.session import shared_folder
 from itinera.sources import manifest
 from itinera.sources.datasets import COLOCATION, HEALTH, MOVEMENT, TILE_MOVEMENT, TILE_POPULATION
-from itinera.sources.filesystem import literal
+from itinera.sources.filesystem import literal, names_in
 from itinera.sources.folders import DeliveryFolder
 from itinera.sources.lookups import read_allow_list, read_lookup_csv
 from itinera.sources.merged import MergedTable
@@ -128,6 +129,14 @@ def test_a_place_is_described_by_its_first_logged_line_whatever_the_times_on_dis
     assert_rows(warehouse.read("ref_tile_skipped_files").select("absent_columns"), [("lon",)])
 
 
+def test_a_load_leaves_nothing_in_the_shared_folder(spark, delivery, root, warehouse):
+    write_tree(root / MOVEMENT.folder, {"a.csv": movement_csv(1), "_b.csv": movement_csv(2)})
+    before = names_in(spark, shared_folder(spark))
+    assert counts_in(ingest.load_dataset(delivery, MOVEMENT, warehouse)) == [1, 2]
+    assert names_in(spark, shared_folder(spark)) == before
+    assert (root / MOVEMENT.folder / "_b.csv").exists()
+
+
 def test_a_missing_folder_warns_and_leaves_a_typed_table(spark, delivery, warehouse, caplog):
     with caplog.at_level(logging.WARNING, "itinera"):
         ingest.load_dataset(delivery, MOVEMENT, warehouse)
