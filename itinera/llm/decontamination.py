@@ -44,10 +44,11 @@ def _spaced_seeds(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.n
     """For each mask the positions at which it fits into a text, and the seeds there; then the short texts."""
     lengths = np.diff(offsets)
     room = np.repeat(offsets[1:], lengths) - np.arange(len(words))
+    in_passage = np.repeat(lengths >= MIN_PASSAGE, lengths)
     padded = np.append(words, np.zeros(WINDOW, np.uint64))
     shifted = [padded[place : place + len(words)] * factor for place, factor in enumerate(_FACTORS)]
     for mask in MASKS:
-        positions = np.flatnonzero(room >= len(mask))
+        positions = np.flatnonzero(in_passage & (room >= len(mask)))
         yield positions, reduce(add, (shifted[place] for place, used in enumerate(mask) if used == "1"))[positions]
     short = offsets[:-1][(lengths > 0) & (lengths < MIN_PASSAGE)]
     yield short, reduce(add, (shifted[place][short] * (room[short] > place) for place in range(MIN_PASSAGE)))

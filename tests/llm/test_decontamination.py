@@ -70,9 +70,9 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark):
 
 
 def test_case_punctuation_short_items_and_very_long_texts(spark):
-    items = [(7, QUESTION), (3, QUESTION), (4, "two words"), (5, None), (6, ""), (None, "a")]
+    items = [(7, QUESTION), (3, QUESTION), (4, "two words"), (5, None), (6, ""), (None, "a"), (8, "1 2 3 4 5 6 7")]
     texts = ["“" + QUESTION.upper().replace(" ", " — ") + "”", "filler " * 300_000 + QUESTION, "Two, words!"]
-    texts += ["just two words", *QUESTION.split("école"), *ODD_TEXTS]
+    texts += ["just two words", "0 1 2 3 4 5 6 7 8", *QUESTION.split("école"), *ODD_TEXTS]
     expected = [(0, 3, 0, 13), (1, 3, 300_000, 13), (2, 4, 0, 2)]
     expected += [(texts.index("two words"), 4, 0, 2), (texts.index("a"), None, 0, 1)]
     assert_rows(benchmark_overlaps(numbered(spark, texts), frame(spark, items, ITEMS)), expected)
