@@ -7,7 +7,7 @@ from itinera.functions.evaluation import evaluated_once
 from itinera.llm import chat, decontamination, pii, simhash, toxicity
 from itinera.llm.line_dedup import dedup_lines
 from itinera.llm.pii_labelers import KINDS
-from itinera.llm.sentence_pieces import decode_pieces, encode_pieces
+from itinera.llm.sentence_pieces import encode_and_verify
 from itinera.llm.tables import read_table, tokenizer_path
 from itinera.llm.token_counts import with_token_counts
 from itinera.llm.top_k import quantise, top_k_by_inner_product
@@ -43,13 +43,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids, their number, and whether decoding them gives its text back."""
-    model = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(docs.select("doc_id", "text"), model)
-    encoded = encoded.select("doc_id", "token_ids", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    restored = F.md5("text") == F.col("digest")
-    n_tokens = F.size("token_ids").cast("long")
-    decoded = decode_pieces(encoded, model)
-    return decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), restored.alias("round_trip"))
+    encoded = encode_and_verify(docs.select("doc_id", "text"), tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,3 +174,20 @@ def decode_pieces(rows: DataFrame, model: str, ids: str = "token_ids", output: s
         return decoder().decode(lists_of_ids)
 
     return rows.withColumn(output, F.arrow_udf(decode, "string")(ids))
+
+
+def encode_and_verify(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+    """Add or replace ``token_ids``, and ``round_trip``: whether decoding them gives the text back. Null is empty.
+
+    Both directions run on one chunk of texts at a time, so the decoded texts never leave the task.
+    """
+    spark, model_file = docs.sparkSession, tokenizer_file(docs.sparkSession, model)
+    codecs = per_worker(spark, (_prepared(PieceEncoder, model_file), _prepared(PieceDecoder, model_file)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codecs()
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(decoder.decode(ids), texts)], ["token_ids", "round_trip"])
+
+    verified = text_function(there_and_back, "token_ids array<int>, round_trip boolean", _CHUNK_BYTES)(text)
+    return docs.withColumns({name: verified[name] for name in ("token_ids", "round_trip")})

@@ -46,7 +46,7 @@ def test_the_query_gives_the_ids_of_the_library_and_every_text_back(spark):
     encoded = [(key, LIBRARY.encode(text)) for key, text in sample_rows("SELECT doc_id, text FROM documents")]
     result = queries.document_pieces(spark, SAMPLE)
     assert_rows(result, [(key, ids, len(ids), True) for key, ids in encoded])
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in plan_of(result) and plan_of(result).count("by_chunks(") == 1
 
 
 def test_odd_and_very_long_texts_make_the_round_trip(spark):
