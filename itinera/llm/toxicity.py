@@ -6,13 +6,13 @@ A feature is the square root of an n-gram's rate in the text, so that a long tex
 toxic by chance hits. Scoring reads whole texts and needs no shuffle.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.arrays import code_points, lists
@@ -27,6 +27,8 @@ _N_BUCKETS = 1 << _BUCKET_BITS
 # Rates are per thousand characters. The padding keeps one hit in a tiny text from counting without bound.
 _RATE_UNIT, _PADDING = 1000, 150
 _PSEUDO_COUNT = 2
+# A classifier gets so many features, and one more for each toxic example: more would only fit chance.
+_MIN_FEATURES = 512
 
 
 def _ngram_counts(texts: pa.Array, columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,7 +88,7 @@ class ToxicityModel:
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
+        """The probability that each text is toxic, if half of all texts were."""
         rows, columns, values = self.ngrams.features(texts)
         return sigmoid(np.bincount(rows, values * self.coefficients[columns], len(texts)) + self.intercept)
 
@@ -127,41 +129,44 @@ def fit_toxicity(
     *,
     max_per_class: int = 8000,
     max_features: int = 2048,
-    penalty: float = 2.0,
+    penalty: float = 10.0,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Fit a classifier on the texts that ``labels`` marks as toxic (1) or clean (0).
 
-    At most ``max_per_class`` labels of each class are used, chosen by a hash of their ids and weighted
-    back to the classes' true shares. So the fit holds at most twice that many rows of ``max_features``
-    numbers, however long the texts are.
+    At most ``max_per_class`` labels of each class are used, chosen by a hash of their ids. So the fit
+    holds at most twice that many rows of ``max_features`` numbers, however long the texts are. Both
+    classes weigh the same, so that rare toxic texts are not given up for the sake of the many clean ones.
 
     Null labels and ids are ignored, an id with both labels is toxic, and an id with several texts
     counts once, with the least. Without any example every text scores 0.25.
     """
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).dropna()
-    known, totals = materialize_measured(
-        known.groupBy("id").agg(F.max("label").alias("label")),
-        clean=F.count_if(F.col("label") == 0),
-        toxic=F.count_if(F.col("label") == 1),
-    )
+    known = materialize(known.groupBy("id").agg(F.max("label").alias("label")))
     classes = (known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id") for value in (0, 1))
     chosen = reduce(DataFrame.union, (rows.limit(max_per_class) for rows in classes))
     labelled = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     labelled = labelled.join(F.broadcast(chosen), "id")
-    examples = materialize(labelled.groupBy("id", "label").agg(F.min("text").alias("text")))
+    examples = labelled.groupBy("id", "label").agg(F.min("text").alias("text"))
+    examples, found = materialize_measured(examples, n_toxic=F.count_if(F.col("label") == 1))
 
     counts = examples.mapInArrow(_texts_per_bucket, "bucket long, toxic int, clean int")
     counts = counts.groupBy("bucket").sum("toxic", "clean").toArrow()
-    ngrams = ScaledNgrams.most_telling(*(column.to_numpy() for column in counts.columns), max_features)
+    n_features = min(max_features, _MIN_FEATURES + found["n_toxic"])
+    ngrams = ScaledNgrams.most_telling(*(column.to_numpy() for column in counts.columns), n_features)
     matrix, targets = _feature_matrix(examples, ngrams)
     discard(known, examples)
     if not len(targets):
         return ToxicityModel(ngrams, np.zeros(0), -np.log(3))
-    weights = np.maximum(np.array([totals["clean"], totals["toxic"]]) / max_per_class, 1)[targets]
-    return ToxicityModel(ngrams, *fit_logistic(matrix, targets, weights / weights.min(), penalty))
+    class_sizes = np.bincount(targets)[targets]
+    return ToxicityModel(ngrams, *fit_logistic(matrix, targets, class_sizes.max() / class_sizes, penalty))
+
+
+def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
+    shared = per_worker(docs.sparkSession, model)
+    return text_function(lambda texts: shared().scores(texts), "double")
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -172,8 +177,3 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
     """The rows that score below a threshold, with all their columns as they were."""
     return docs.where(_scorer(docs, model)(text) < threshold)
-
-
-def _scorer(docs: DataFrame, model: ToxicityModel):
-    shared = per_worker(docs.sparkSession, model)
-    return text_function(lambda texts: shared().scores(texts), "double")
