@@ -75,6 +75,8 @@ def register(warehouse: Warehouse, database: str) -> None:
     """
     spark = warehouse.spark
     location = filesystem.qualified(spark, warehouse.folder)
+    if filesystem.literal(location) != location:
+        raise ValueError(f"A catalog would take {location} for a pattern; choose one without brackets or wildcards.")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :location", {"location": location})
     for table in filter(warehouse.exists, TABLES):
         _register_table(warehouse, database, table)

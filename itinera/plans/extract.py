@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from itinera.operators.csv_lines import raw_lines
-from itinera.plans.ingest import accounted_for
+from itinera.plans.ingest import store_and_report
 from itinera.session import run_together, tidying_up
 from itinera.sources.datasets import DATASETS, Dataset
 from itinera.sources.folders import DeliveryFolder
@@ -32,8 +32,8 @@ def extract_raw_tables(
     @tidying_up()
     def extract(dataset: Dataset) -> None:
         columns = ["file_name", "line_no", "delivered_at", *dataset.fields]
-        with accounted_for(raw_lines(delivery.files(dataset), dataset), columns, dataset.raw_table, output) as kept:
-            output.write(f"{dataset.raw_table}.parquet", kept)
+        store = partial(output.write, f"{dataset.raw_table}.parquet")
+        store_and_report(raw_lines(delivery.files(dataset), dataset), columns, store, dataset.raw_table, output)
 
     run_together(delivery.spark, [partial(extract, dataset) for dataset in datasets])
     output.replace_all({f"{LOOKUP_TABLE}.parquet": lookup, f"{ALLOW_LIST_TABLE}.parquet": allow_list})

@@ -5,10 +5,10 @@ Beside each table ``T`` a load writes ``T_quarantine``, the lines that are not w
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from itinera.sources.folders import DeliveryFolder, FolderFiles
 from itinera.sources.lookups import LOOKUP_TABLE
 from itinera.sources.warehouse import Warehouse
 
+T = TypeVar("T")
+
 REGIONS_TABLE = "ref_adm"
 TILES_TABLE = "ref_tile"
 STRAYS_TABLE = "delivery_skipped_files"
@@ -32,25 +34,27 @@ DUPLICATE = "duplicate"
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def accounted_for(lines: DataFrame, columns: Sequence[str], table: str, warehouse: Warehouse) -> Iterator[DataFrame]:
-    """Give the kept rows to store, then report the rest. The lines are parsed once, into the shared folder."""
+def store_and_report(
+    lines: DataFrame, columns: Sequence[str], store: Callable[[DataFrame], T], table: str, warehouse: Warehouse
+) -> T:
+    """Have the kept lines stored, and report the rest. The lines are parsed once, into the shared folder."""
     reason = F.when(F.col("line_no") == 1, F.col("problem")).otherwise(F.col("defect"))
     # Only the few rows with a finding carry its details, which keeps the stored rows narrow.
     finding = F.when(reason.isNotNull(), F.struct(*ITEM, "line_no", reason.alias("reason"), "line", "absent_columns"))
     outcomes = lines.where(F.col("kept") | reason.isNotNull()).select(*columns, "kept", finding.alias("finding"))
     outcomes = materialize(outcomes)
-    yield outcomes.where("kept").select(*columns)
     findings = outcomes.where(~F.col("kept")).select("finding.*")
     rejected = findings.where(F.col("line_no") > 1).drop("absent_columns")
     skipped = findings.where(F.col("line_no") == 1).drop("line_no", "line")
-    run_together(
+    stored, *_ = run_together(
         warehouse.spark,
         [
+            partial(store, outcomes.where("kept").select(*columns)),
             partial(warehouse.report, f"{table}_quarantine", rejected, "lines are not well-formed"),
             partial(warehouse.report, f"{table}_skipped_files", skipped, "files were skipped or unreadable"),
         ],
     )
+    return stored
 
 
 @tidying_up()
@@ -74,8 +78,8 @@ def load_files(
         return marked.withColumn("verdict", F.coalesce("mark", "verdict")).drop("mark")
 
     columns = ["file_path", *dataset.columns] if with_file_path else dataset.columns
-    with accounted_for(typed_lines(files, dataset, screen), columns, dataset.table, warehouse) as kept:
-        return warehouse.replace_by_day(dataset.table, kept)
+    store = partial(warehouse.replace_by_day, dataset.table)
+    return store_and_report(typed_lines(files, dataset, screen), columns, store, dataset.table, warehouse)
 
 
 def rows_with_file_path(dataset: Dataset, warehouse: Warehouse) -> DataFrame:
@@ -135,19 +139,16 @@ def load_health(
     Files that the allow-list calls for but that did not come go to ``iss_absent_files``.
     """
 
-    def store(series: DataFrame, indicator: str) -> DataFrame:
-        rows = series.where(F.col("indicator") == indicator).drop("indicator")
-        return warehouse.replace(health_table(indicator), rows)
+    def store(series: DataFrame) -> dict[str, DataFrame]:
+        parts = {health_table(name): series.where(F.col("indicator") == name).drop("indicator") for name in INDICATORS}
+        return dict(zip(INDICATORS, warehouse.replace_all(parts).values()))
 
     files = _files(delivery, dataset)
-    lines = health_lines(files, allow_list, dataset)
-    columns = ["indicator", "province", "date_time", "cases"]
-    with accounted_for(lines, columns, dataset.table, warehouse) as kept:
-        tables = run_together(warehouse.spark, [partial(store, kept, indicator) for indicator in INDICATORS])
     delivered = files.listing().select(base_name(F.col("file_path")).alias("file_name"))
     absent = expected_health_files(allow_list).join(delivered, "file_name", "left_anti")
     warehouse.report(f"{dataset.table}_absent_files", absent, "expected health files are absent")
-    return dict(zip(INDICATORS, tables))
+    columns = ["indicator", "province", "date_time", "cases"]
+    return store_and_report(health_lines(files, allow_list, dataset), columns, store, dataset.table, warehouse)
 
 
 @tidying_up()
@@ -163,18 +164,20 @@ def load_places(
     line: by the CSV's own name, then by delivery time, path and position. ``delivery_log``
     (``file_path``, ``delivered_at``) says when files came, where their modification times cannot be trusted.
     """
-    kinds = {
-        COLOCATION.table: (REGIONS_TABLE, region_places),
-        TILE_POPULATION.table: (TILES_TABLE, tile_places),
-    }
-    order, tables = ("file_name", "delivered_at", "file_path", "line_no"), {}
-    for dataset in (dataset for dataset in datasets if dataset.table in kinds):
-        (table, first_descriptions), needed = kinds[dataset.table], ("country", dataset.keys[0], *dataset.attributes)
+    kinds = {COLOCATION.table: (REGIONS_TABLE, region_places), TILE_POPULATION.table: (TILES_TABLE, tile_places)}
+    order = ("file_name", "delivered_at", "file_path", "line_no")
+
+    def load(dataset: Dataset) -> tuple[str, DataFrame]:
+        table, first_descriptions = kinds[dataset.table]
+
+        def store(kept: DataFrame) -> DataFrame:
+            return warehouse.replace(table, first_descriptions(with_logged_times(kept, delivery_log), dataset, order))
+
+        needed = ("country", dataset.keys[0], *dataset.attributes)
         lines = raw_lines(delivery.files(dataset), replace(dataset, needs_only=needed))
-        with accounted_for(lines, [*order, *needed], table, warehouse) as kept:
-            places = first_descriptions(with_logged_times(kept, delivery_log), dataset, order)
-            tables[table] = warehouse.replace(table, places)
-    return tables
+        return table, store_and_report(lines, [*order, *needed], store, table, warehouse)
+
+    return dict(load(dataset) for dataset in datasets if dataset.table in kinds)
 
 
 def load_rows(raw: DataFrame, dataset: Dataset, warehouse: Warehouse) -> DataFrame:

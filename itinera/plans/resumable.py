@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from itinera.plans.ingest import load_files
 from itinera.session import materialize, tidying_up
+from itinera.sources import filesystem
 from itinera.sources.datasets import Dataset
 from itinera.sources.deliveries import file_verdict
 from itinera.sources.folders import DeliveryFolder
@@ -74,7 +75,9 @@ class ResumableLoad:
         return self._of_finished_batches(self._ledger_table, "file_path string")
 
     def _open_batch(self) -> Warehouse:
-        batches = (self.warehouse.for_batch(self.writer, number) for number in count())
+        entries = filesystem.names_in(self.warehouse.spark, self.warehouse.path(self._ledger_table))
+        n_begun = sum(entry.startswith("batch=") for entry in entries)
+        batches = (self.warehouse.for_batch(self.writer, number) for number in count(max(n_begun - 1, 0)))
         return next(batch for batch in batches if not batch.is_complete(self._ledger_table))
 
     def _of_finished_batches(self, table: str, schema: str) -> DataFrame:

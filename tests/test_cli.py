@@ -88,6 +88,11 @@ def test_a_registered_database_serves_a_new_session_and_its_views_follow_the_flo
     assert later.table("registered.movement_prov_totalday").where("date = '2030-01-01'").count() == 1
 
 
+def test_a_folder_that_a_catalog_would_misread_is_refused(warehouse):
+    with pytest.raises(ValueError, match="pattern"):
+        database.register(warehouse, "misread")
+
+
 def deliver(folder: Path, name: str, seconds: int, *lines: str) -> None:
     write_tree(folder / MOVEMENT.folder, {name: "\n".join([",".join(MOVEMENT.needed_columns), *lines]).encode()})
     os.utime(folder / MOVEMENT.folder / name, (seconds, seconds))

@@ -5,6 +5,7 @@ All files here are made up, and some are damaged on purpose.
 
 import logging
 import os
+import time
 import zipfile
 from pathlib import Path
 
@@ -203,6 +204,22 @@ def test_a_hidden_file_that_comes_alone_is_streamed_once(delivery, root, warehou
     assert counts_in(warehouse.read(MOVEMENT.table)) == [1, 2]
 
 
+def test_a_running_stream_takes_a_file_that_appears_later(delivery, root, warehouse):
+    write_tree(root, {"incoming.csv": movement_csv(7)})
+    (root / MOVEMENT.folder).mkdir(parents=True)
+    stream, deadline = ingest_files(delivery, MOVEMENT, warehouse, every="1 second"), time.monotonic() + 120
+    try:
+        while not stream.lastProgress and time.monotonic() < deadline:
+            time.sleep(0.1)
+        (root / "incoming.csv").rename(root / MOVEMENT.folder / "_late.csv")
+        first_batch = warehouse.for_batch("stream", 0)
+        while not first_batch.is_complete("movement_adm_loaded_files") and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        stream.stop()
+    assert counts_in(warehouse.read(MOVEMENT.table)) == [7]
+
+
 def test_appending_to_a_rebuilt_table_is_refused(spark, delivery, warehouse):
     warehouse.write(MOVEMENT.table, frame(spark, [], MOVEMENT.schema))
     with pytest.raises(ValueError, match="another kind of load"):
