@@ -68,7 +68,7 @@ def per_worker(spark: SparkSession, state: T) -> Callable[[], T]:
 class WorkerCache:
     """Remembers what was computed for byte strings, and starts afresh once it has grown too large."""
 
-    MAX_BYTES = 80 << 20
+    MAX_BYTES = 48 << 20
     ENTRY_BYTES = 150
 
     def __init__(self) -> None:
