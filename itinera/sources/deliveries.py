@@ -72,12 +72,15 @@ def numbered_lines(scanned: DataFrame, describe: PerItem, per_item: PerItem) ->
     splits = rows.groupBy(*per_split).agg(
         F.count("*").alias("n_lines"),
         F.min("row").alias("first_row"),
-        F.min(F.when(_has_text(), F.struct("row", "line"))).alias("opening"),
+        F.min(F.when(_has_text(), F.col("row"))).alias("row"),
     )
+    # An aggregate of texts would sort all lines, so each split's first line with text is fetched by its number.
+    splits = materialize(splits)
+    openings = rows.select("row", "line").join(splits, "row", "left_semi")
     in_order = Window.partitionBy("location").orderBy("split")
     shift = F.sum("n_lines").over(in_order) - F.col("n_lines") + 1 - F.col("first_row")
     opening = F.when(F.isnotnull("line"), F.struct((F.col("row") + F.col("shift")).alias("line_no"), "line"))
-    splits = _without_line_ends(splits.select("*", "opening.*")).withColumn("shift", shift)
+    splits = _without_line_ends(splits.join(openings, "row", "left")).withColumn("shift", shift)
     splits = describe(splits.withColumn("header", F.min(opening).over(Window.partitionBy("location")))).select(
         "location",
         "split",
