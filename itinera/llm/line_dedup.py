@@ -6,7 +6,7 @@ document id and then by position. This is an exact set-similarity join, in these
 
 1. Count all words, to order each line's words by rarity.
 2. Reduce lines with the very same words to the first of them, by a partial aggregation of hashes.
-3. Shuffle each line's prefix by word, without the text, and apply the filters of ``set_filters``.
+3. Shuffle each line's prefix by word, in ``parcels`` without the text, and apply the ``set_filters``.
 4. Fetch the text of the postings that passed, and verify their similarity.
 
 No pair of lines ever leaves a task. The postings of a word too hot for one task skip step 3, and in
@@ -22,46 +22,70 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itinera.llm import set_filters
-from itinera.llm.arrays import binaries
+from itinera.llm import parcels, set_filters
+from itinera.llm.arrays import binaries, bounded_slices, run_starts
 from itinera.llm.expressions import let
 from itinera.llm.set_filters import N_CELLS, Postings
-from itinera.llm.tasks import per_worker, text_chunks, whole_groups
+from itinera.llm.tasks import merged_batches, per_worker, text_chunks, whole_groups
 from itinera.operators.joins import join_hot
 from itinera.operators.ranking import first_per_key
-from itinera.session import discard, materialize
+from itinera.session import discard, materialize, materialize_measured
 
 # Where a line stands. ``line`` is its number from 0, plus the ``base`` that tells texts of one id apart.
 _PLACE = ["doc", "line"]
 _MAX_LINES = 1 << 31
 _CELLS_PER_ROW = 1 << 12
 _GROUP_BYTES = 4 << 20
+_PACKED_AT_ONCE = 16 << 20
+_MIN_ROUTES = 1 << 12
 # What a posting weighs in a block besides its words.
 _POSTING_WORDS = 20
 _SMALL_BLOCK_WORDS = 2000
 
 
-def _word_levels(texts: DataFrame) -> np.ndarray:
-    """How common the words of each cell are in all texts. Tasks count in dense arrays, summed by stretches."""
+def _per_cell(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], grade: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """A byte per cell: the ``grade`` of what all rows ``add`` to it. Tasks keep dense sums, merged by stretches."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_CELLS, np.int64)
         for batch in batches:
-            for _, chunk in text_chunks(batch["text"]):
-                np.add.at(counts, set_filters.word_cells(chunk), 1)
+            add(counts, batch)
         if counts.any():
             offsets = np.arange(0, N_CELLS + 1, _CELLS_PER_ROW)
             yield pa.record_batch({"first": offsets[:-1], "counts": binaries(counts, offsets).cast(pa.binary())})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(counts, np.int64) for batch in batches for counts in batch["counts"].to_pylist())
-        yield pa.record_batch({"first": [key[0].as_py()], "levels": [set_filters.frequency_levels(total).tobytes()]})
+        yield pa.record_batch({"first": [key[0].as_py()], "grades": [grade(total).tobytes()]})
+
+    counted = rows.mapInArrow(count, "first long, counts binary")
+    grades = np.zeros(N_CELLS, np.uint8)
+    for first, stretch in counted.groupBy("first").applyInArrow(add_up, "first long, grades binary").collect():
+        grades[first : first + _CELLS_PER_ROW] = np.frombuffer(stretch, np.uint8)
+    return grades
+
+
+def _word_levels(texts: DataFrame) -> np.ndarray:
+    """How common the words of each cell are in all texts."""
+
+    def add_words(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        for _, chunk in text_chunks(batch["text"]):
+            np.add.at(counts, set_filters.word_cells(chunk), 1)
 
-    counted = texts.select("text").mapInArrow(count, "first long, counts binary")
-    levels = np.zeros(N_CELLS, np.uint8)
-    for first, stretch in counted.groupBy("first").applyInArrow(add_up, "first long, levels binary").collect():
-        levels[first : first + _CELLS_PER_ROW] = np.frombuffer(stretch, np.uint8)
-    return levels
+    return _per_cell(texts.select("text"), add_words, set_filters.frequency_levels)
+
+
+def _hot_cells(profiles: DataFrame, block_words: int) -> np.ndarray:
+    """Whether the postings of each cell's words weigh more than one block."""
+
+    def add_postings(weights: np.ndarray, batch: pa.RecordBatch) -> None:
+        words, n_words = parcels.prefix_words(batch)
+        per_posting = batch["size"].to_numpy().astype(np.int64) + _POSTING_WORDS
+        np.add.at(weights, words & (N_CELLS - 1), np.repeat(per_posting, n_words))
+
+    return _per_cell(profiles.select("size", "prefix"), add_postings, lambda weights: weights > block_words).view(bool)
 
 
 def _profiles(lines: DataFrame, levels: np.ndarray, threshold: Fraction) -> DataFrame:
@@ -76,28 +100,39 @@ def _profiles(lines: DataFrame, levels: np.ndarray, threshold: Fraction) -> Data
     return lines.mapInArrow(profiles, set_filters.PROFILE_SCHEMA)
 
 
-def _postings(profiles: DataFrame) -> DataFrame:
-    """One row for each word of each prefix; that word is the posting's ``group``."""
-    exploded = profiles.select("*", F.posexplode("prefix").alias("position", "group"))
-    previous = F.coalesce(F.get("prefix", F.col("position") - 1), F.lit(0))
-    return exploded.select("group", "position", previous.alias("previous"), "size", *_PLACE, "sketch")
-
+def _candidates(profiles: DataFrame, n_routes: int, threshold: Fraction, block_words: int) -> DataFrame:
+    """The postings that pass the filters with another of their ``group``, and all postings of hot words."""
+    hot_cells = per_worker(profiles.sparkSession, _hot_cells(profiles, block_words))
+    columns = ["group", "position", "size", *_PLACE, "sketch"]
 
-def _within_groups(
-    postings: DataFrame, threshold: Fraction, search: Callable[[Postings], pa.RecordBatch], columns: list[str]
-) -> DataFrame:
-    """Some columns of the postings that a search of their group returns."""
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in merged_batches(batches, _GROUP_BYTES):
+            for rows in bounded_slices(parcels.packed_bytes(batch), _PACKED_AT_ONCE):
+                yield parcels.pack(batch[rows], n_routes, hot_cells())
 
-    def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in whole_groups(batches, "group", _GROUP_BYTES):
-            yield search(Postings(groups, threshold)).select(columns)
+    def screened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for postings in map(parcels.unpack, whole_groups(batches, "route", _GROUP_BYTES)):
+            is_hot = hot_cells()[postings["group"].to_numpy() & (N_CELLS - 1)]
+            if is_hot.any():
+                yield postings.filter(is_hot).select(columns)
+                postings = postings.filter(~is_hot)
+            if len(postings):
+                yield Postings(postings, postings["group"].to_numpy(), threshold).with_candidates().select(columns)
 
-    grouped = postings.repartition("group").sortWithinPartitions("group")
-    return grouped.mapInArrow(searched, postings.select(columns).schema)
+    routed = profiles.mapInArrow(packed, parcels.PARCEL_SCHEMA).repartition("route").sortWithinPartitions("route")
+    return routed.mapInArrow(screened, "group int, position int, size int, doc long, line long, sketch binary")
 
 
 def _matched(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    return materialize(_within_groups(postings, threshold, Postings.with_earlier_match, _PLACE).distinct())
+    """The places of the probing postings whose text is similar to an earlier one of their group."""
+
+    def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "group", _GROUP_BYTES):
+            groups = np.cumsum(run_starts(batch["group"].to_numpy()))
+            yield Postings(batch, groups, threshold).with_earlier_match().select(_PLACE)
+
+    grouped = postings.repartition("group").sortWithinPartitions("group")
+    return materialize(grouped.mapInArrow(searched, postings.select(_PLACE).schema).distinct())
 
 
 def _weight() -> Column:
@@ -126,22 +161,15 @@ def _across_blocks(hot: DataFrame, unmatched: DataFrame, block_words: int) -> Da
     return copies(hot, "n_blocks", "n_visits", False).unionByName(copies(unmatched, "n_visits", "n_blocks", True))
 
 
-def _near_repeats(distinct: DataFrame, lines: DataFrame, threshold: Fraction, block_words: int) -> list[DataFrame]:
-    """Tables of the places of those distinct lines that are similar to an earlier one."""
-    postings = _postings(distinct)
-    hot_words = materialize(postings.groupBy("group").agg((_weight() > block_words).alias("hot")).where("hot"))
-    columns = ["group", "position", "size", *_PLACE, "sketch"]
-    usual_postings = postings.join(hot_words, "group", "left_anti")
-    screened = _within_groups(usual_postings, threshold, Postings.with_candidates, columns)
-    candidates = materialize(screened.unionByName(postings.select(columns).join(hot_words, "group", "left_semi")))
-
+def _near_repeats(candidates: DataFrame, lines: DataFrame, threshold: Fraction, block_words: int) -> list[DataFrame]:
+    """Tables of the places of those candidates whose line is similar to an earlier one."""
     crowded = materialize(_blocks(candidates, block_words, "n_blocks").where("n_blocks > 1"))
     fetched = materialize(candidates.join(crowded, "group", "left").fillna(1, "n_blocks").join(lines, _PLACE))
     by_block = {"group": F.xxhash64("group", _own_block("n_blocks")), "probing": F.lit(True)}
     within_blocks, cut = _matched(fetched.withColumns(by_block), threshold), fetched.where("n_blocks > 1")
     unmatched = materialize(cut.join(within_blocks, _PLACE, "left_anti"))
     across_blocks = _matched(_across_blocks(cut, unmatched, block_words), threshold)
-    discard(hot_words, candidates, crowded, fetched, unmatched)
+    discard(crowded, fetched, unmatched)
     return [within_blocks, across_blocks]
 
 
@@ -150,8 +178,13 @@ def _original_lines(texts: DataFrame, threshold: Fraction, block_words: int) ->
     lines = texts.select("doc", "base", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.select("doc", (F.col("base") + F.col("number")).alias("line"), "text")
     profiles = _profiles(lines, _word_levels(texts), threshold)
-    distinct = materialize(first_per_key(profiles, ["digest", "size", "sketch"], _PLACE).drop("digest"))
-    repeats = _near_repeats(distinct, lines, threshold, block_words)
+    distinct, postings = materialize_measured(
+        first_per_key(profiles, ["digest", "size", "sketch"], _PLACE).drop("digest"),
+        n_bytes=F.sum(F.size("prefix").cast("long") * (F.length("sketch") + parcels.POSTING.itemsize)),
+    )
+    n_routes = max(_MIN_ROUTES, (postings["n_bytes"] or 0) // _GROUP_BYTES)
+    candidates = materialize(_candidates(distinct, n_routes, threshold, block_words))
+    repeats = _near_repeats(candidates, lines, threshold, block_words)
 
     places = distinct.select(*_PLACE, F.lit(False).alias("repeats"))
     for table in repeats:
@@ -159,7 +192,7 @@ def _original_lines(texts: DataFrame, threshold: Fraction, block_words: int) ->
     number = (F.col("line") % _MAX_LINES).cast("int")
     numbers = F.array_except(F.collect_list(number), F.collect_list(F.when(F.col("repeats"), number)))
     originals = materialize(places.groupBy("doc", (F.col("line") - number).alias("base")).agg(numbers.alias("numbers")))
-    discard(distinct, *repeats)
+    discard(distinct, candidates, *repeats)
     return originals
 
 

@@ -86,10 +86,13 @@ def profile(places: pa.RecordBatch, lines: pa.Array, levels: np.ndarray, thresho
 
 
 class Postings:
-    """Whole groups of postings, ordered by ``size`` within each ``group``, so that a length filter is a range."""
+    """Whole groups of postings, ordered by ``size`` within each group, so that a length filter is a range.
 
-    def __init__(self, batch: pa.RecordBatch, threshold: Fraction):
-        keys = np.cumsum(run_starts(batch["group"].to_numpy())) << 32 | batch["size"].to_numpy()
+    The rows may come in any order; ``groups`` tells the group of each by a number of 32 bits.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, groups: np.ndarray, threshold: Fraction):
+        keys = groups.astype(np.int64) << 32 | batch["size"].to_numpy()
         order = np.argsort(keys)
         self.rows, self._keys = batch.take(order), keys[order]
         self._shared, self._whole = threshold.as_integer_ratio()

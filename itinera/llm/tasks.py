@@ -38,10 +38,28 @@ def text_function(
     return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
+def merged_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches until they reach ``n_bytes``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= n_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _cut_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_rows = len(batch) * n_bytes // (batch.nbytes + 1) + 1
+        yield from (batch[first : first + n_rows] for first in range(0, len(batch), n_rows))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by a key to about ``n_bytes`` each, so that no key is in two."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in _cut_batches(batches, n_bytes):
         keys = batch[key].to_numpy()
         last_group = int(np.searchsorted(keys, keys[-1]))
         if last_group and batch.nbytes + sum(part.nbytes for part in held) >= n_bytes:

@@ -3,9 +3,11 @@
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from itinera.llm import queries
+from itinera.llm import line_dedup, parcels, queries, set_filters
 from itinera.llm.line_dedup import dedup_lines
 from tests.llm.support import ODD_TEXTS, made_up_words, numbered
 from tests.support import assert_rows, frame, rows_of, run_sql, sample_folder
@@ -59,6 +61,31 @@ def test_families_of_edits_equal_brute_force_however_hot_words_are_cut(spark, th
     assert_rows(found, brute_force(texts, threshold))
 
 
+def test_words_that_share_a_route_still_meet_their_own_postings(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MIN_ROUTES", 3)
+    texts = families_of_lines(1)
+    assert_rows(dedup_lines(numbered(spark, texts)), brute_force(texts))
+
+
+def test_parcels_hold_every_posting_and_spread_only_those_of_hot_words():
+    prefixes = [[-7, 5, 1000 + line][: 1 + line % 3] for line in range(900)]
+    lines = [
+        {"doc": -line, "line": line << 31, "size": 9, "sketch": bytes([line % 256]) * (16 << line % 2)}
+        for line in range(900)
+    ]
+    profiles = pa.RecordBatch.from_pylist(lines).append_column("prefix", pa.array(prefixes, pa.list_(pa.int32())))
+    packed = parcels.pack(profiles[1:], 10, hot_cells=np.arange(set_filters.N_CELLS) == 5)
+    found = sorted(parcels.unpack(packed).to_pylist(), key=lambda row: (row["line"], row["position"]))
+    assert found == [
+        line | {"group": word, "position": position, "previous": prefix[position - 1] if position else 0}
+        for line, prefix in zip(lines[1:], prefixes[1:], strict=True)
+        for position, word in enumerate(prefix)
+    ]
+    by_route = [parcels.unpack(packed[row : row + 1])["group"].to_pylist() for row in range(len(packed))]
+    assert len(by_route) == 10 and sum(-7 in words for words in by_route) == 1
+    assert max(words.count(5) for words in by_route) < 100
+
+
 def test_a_template_in_a_third_of_all_lines_leaves_its_first_instance(spark):
     template = "'your order ' || id || ' has left our store and will reach you within three working days'"
     docs = spark.range(12_000).selectExpr("id AS doc_id", f"concat_ws('\n', 'a' || id, {template}, 'b' || id) AS text")
