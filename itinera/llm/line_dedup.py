@@ -161,8 +161,28 @@ def _across_blocks(hot: DataFrame, unmatched: DataFrame, block_words: int) -> Da
     return copies(hot, "n_blocks", "n_visits", False).unionByName(copies(unmatched, "n_visits", "n_blocks", True))
 
 
-def _near_repeats(candidates: DataFrame, lines: DataFrame, threshold: Fraction, block_words: int) -> list[DataFrame]:
+def _number() -> Column:
+    return (F.col("line") % _MAX_LINES).cast("int")
+
+
+def _per_text(places: DataFrame, numbers: Column) -> DataFrame:
+    return places.groupBy("doc", (F.col("line") - _number()).alias("base")).agg(numbers.alias("numbers"))
+
+
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of the lines at some places, once each however often their row is repeated."""
+    wanted = join_hot(texts, _per_text(places, F.collect_set(_number())), ["doc", "base"])
+
+    def line(lines: Column, number: Column) -> Column:
+        return F.struct((F.col("base") + number).alias("line"), F.get(lines, number).alias("text"))
+
+    picked = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: line(lines, number)))
+    return wanted.select("doc", F.inline(picked)).dropDuplicates(_PLACE)
+
+
+def _near_repeats(candidates: DataFrame, texts: DataFrame, threshold: Fraction, block_words: int) -> list[DataFrame]:
     """Tables of the places of those candidates whose line is similar to an earlier one."""
+    lines = _lines_at(candidates, texts)
     crowded = materialize(_blocks(candidates, block_words, "n_blocks").where("n_blocks > 1"))
     fetched = materialize(candidates.join(crowded, "group", "left").fillna(1, "n_blocks").join(lines, _PLACE))
     by_block = {"group": F.xxhash64("group", _own_block("n_blocks")), "probing": F.lit(True)}
@@ -184,14 +204,13 @@ def _original_lines(texts: DataFrame, threshold: Fraction, block_words: int) ->
     )
     n_routes = max(_MIN_ROUTES, (postings["n_bytes"] or 0) // _GROUP_BYTES)
     candidates = materialize(_candidates(distinct, n_routes, threshold, block_words))
-    repeats = _near_repeats(candidates, lines, threshold, block_words)
+    repeats = _near_repeats(candidates, texts, threshold, block_words)
 
     places = distinct.select(*_PLACE, F.lit(False).alias("repeats"))
     for table in repeats:
         places = places.union(table.select(*_PLACE, F.lit(True)))
-    number = (F.col("line") % _MAX_LINES).cast("int")
-    numbers = F.array_except(F.collect_list(number), F.collect_list(F.when(F.col("repeats"), number)))
-    originals = materialize(places.groupBy("doc", (F.col("line") - number).alias("base")).agg(numbers.alias("numbers")))
+    numbers = F.array_except(F.collect_list(_number()), F.collect_list(F.when(F.col("repeats"), _number())))
+    originals = materialize(_per_text(places, numbers))
     discard(distinct, candidates, *repeats)
     return originals
 

@@ -93,6 +93,19 @@ def test_a_template_in_a_third_of_all_lines_leaves_its_first_instance(spark):
     assert removed == {key: [1] if key else [] for key in range(12_000)}
 
 
+def test_a_row_repeated_thousands_of_times_is_verified_once(spark, monkeypatch):
+    n_verified, matched = [], line_dedup._matched
+
+    def counted(postings, threshold):
+        n_verified.append(postings.count())
+        return matched(postings, threshold)
+
+    monkeypatch.setattr(line_dedup, "_matched", counted)
+    docs = spark.range(5000).selectExpr("IF(id = 0, 0, NULL) doc_id", "IF(id = 0, 'a b c d e', 'x\na b c d') text")
+    assert_rows(dedup_lines(docs).groupBy("doc_id", "text").count(), [(0, "a b c d e", 1), (None, "x", 4999)])
+    assert sum(n_verified) == 2
+
+
 def test_odd_and_very_long_texts_and_the_exact_threshold(spark):
     long_line = made_up_words(random.Random(0), 60_000)
     texts = ["a b c d e", "D C B A\n\n \nv w x y z", "w x y z q\n", " ".join(long_line), " ".join(long_line[3:])]
