@@ -4,13 +4,15 @@ With a unigram model a path scores the sum of its pieces' log probabilities. The
 byte-pair model are only the order of its merges, and their sum means nothing. There a path is
 what merging gives exactly if every two neighbours in it would stay apart when merged on their own
 (Berglund and van der Merwe, 2023). So a step between two pieces scores zero or minus infinity, and
-the same search finds the one path that is left.
+the same search finds the one path that is left. It also follows that two such paths can be spliced
+at any piece they share, so the windows of one very long word advance together like separate words.
 """
 
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _UNKNOWN_PENALTY = 10
@@ -18,6 +20,8 @@ _POSITIONS_AT_ONCE = 4096
 _NEVER = np.iinfo(np.int32).max
 # A prime, so that pairs of ids spread over all slots.
 _REMEMBERED_STEPS = 1_048_573
+# The stride has many divisors, so that the windows of a repeated pattern are mostly cut in step.
+_STRIDE, _OVERLAP, _WINDOWS_AT_ONCE = 1680, 64, 64
 
 
 def _prefix_hashes(piece: str) -> list[int]:
@@ -150,3 +154,31 @@ class MergeLattice(Lattice):
             known_steps[slots[new]], known_apart[slots[new]] = steps[new], apart[new]
         possible[possible.copy()] = apart
         return np.where(possible, 0.0, -np.inf)
+
+    def _spliced_path(self, word: np.ndarray) -> np.ndarray:
+        """Grow the path of ``word[:end]`` window by window, as long as each shares a piece with it.
+
+        After a window that shares none, the next ones start from a border of the path. If even the first
+        of those fails, they start further back, in the end at the beginning of the word.
+        """
+        path, start, end, overlap = np.full(len(word), -1, np.int32), 0, 0, _OVERLAP
+        while end < len(word):
+            width, end_before = min(max(end - start, overlap) + _STRIDE, len(word) - start), end
+            windows = sliding_window_view(word[start:], width)[::_STRIDE][:_WINDOWS_AT_ONCE]
+            for first, own in zip(count(start, _STRIDE), super().best_paths(windows)):
+                shared = np.flatnonzero((own[: end - first] == path[first:end]) & (path[first:end] >= 0))
+                if first and not len(shared):
+                    break
+                splice, end = shared[0] if first else 0, first + width
+                path[first + splice : end] = own[splice:]
+            overlap = _OVERLAP if end > end_before else 2 * overlap
+            start = max(end - overlap, 0)
+            while start and path[start - 1] < 0:
+                start -= 1
+        return path
+
+    def best_paths(self, words: np.ndarray) -> np.ndarray:
+        """Advance the words together, or the windows of each word if there are more of those."""
+        if words.shape[1] // _STRIDE <= 2 * len(words):
+            return super().best_paths(words)
+        return np.stack([self._spliced_path(word) for word in words])

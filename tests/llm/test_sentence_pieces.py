@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from itinera.llm import queries
+from itinera.llm import queries, viterbi
 from itinera.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from itinera.llm.tables import tokenizer_path
 from itinera.llm.tasks import WorkerCache
@@ -70,6 +70,16 @@ def test_pieces_glued_together_and_runs_of_spaces_are_merged_as_the_library_does
     assert encoder.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+@pytest.mark.parametrize(("stride", "overlap", "length"), [(1680, 64, 30_000), (7, 1, 300), (48, 20, 900)])
+def test_runs_that_no_rule_can_cut_are_spliced_from_windows(encoder, monkeypatch, stride, overlap, length):
+    monkeypatch.setattr(viterbi, "_STRIDE", stride)
+    monkeypatch.setattr(viterbi, "_OVERLAP", overlap)
+    generator = random.Random(length)
+    texts = [(pattern * length)[: length + n] for n, pattern in enumerate(["a", " ", "=", "the", "information"])]
+    texts += ["".join(generator.choices(letters, k=length + 9 * len(letters))) for letters in ("acgt", "--=", "eintr")]
+    assert encoder.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+
+
 def test_a_unigram_model_gets_its_most_likely_segmentation():
     generator = random.Random(1)
     words = ["".join(generator.choices("abc", k=generator.randint(2, 5))) for _ in range(60)]
