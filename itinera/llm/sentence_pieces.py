@@ -6,6 +6,7 @@ segmented by ``viterbi``, together with the others of its length. The ids are th
 """
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -28,6 +29,8 @@ _IDS_AT_ONCE = 1 << 18
 _PAIR_BITS = 20
 # The first code points that take two, three and four bytes of UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
+# A model file starts with one record per piece: its tag and length, and in the end the type of a user-defined symbol.
+_RECORD_START, _USER_DEFINED = re.compile(rb"\x0a([\x80-\xff]*[\x00-\x7f])"), b"\x18\x04"
 
 
 def _pair_slots(points: np.ndarray) -> np.ndarray:
@@ -43,13 +46,30 @@ def _is_unigram(model: SentencePieceProcessor) -> bool:
         return False
 
 
+def _user_defined_ids(model_file: bytes, n_ids: int) -> Iterator[int]:
+    """The library has no test for this type of piece, so it is read from the file."""
+    end = 0
+    for number in range(n_ids):
+        record = _RECORD_START.match(model_file, end)
+        end = record.end() + sum((byte & 0x7F) << 7 * place for place, byte in enumerate(record[1]))
+        if model_file.endswith(_USER_DEFINED, 0, end):
+            yield number
+
+
 class PieceEncoder:
-    """Encodes with a unigram or byte-pair model that has no user-defined symbols."""
+    """Encodes with a unigram or byte-pair model.
+
+    A byte-pair model's user-defined symbols are cut out first, leftmost and longest, and never merge.
+    Those of a unigram model are pieces like any other, without the library's small bonus to their score.
+    """
 
     def __init__(self, model_file: bytes):
         self._model = model = SentencePieceProcessor(model_proto=model_file)
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ids = {model.id_to_piece(n): n for n in range(len(model)) if not any(test(n) for test in special)}
+        symbols = [] if _is_unigram(model) else [*map(model.id_to_piece, _user_defined_ids(model_file, len(model)))]
+        self._symbol_ids = {symbol.encode("utf-32-le"): np.int32(ids.pop(symbol)).tobytes() for symbol in symbols}
+        self._symbols = re.compile("|".join(map(re.escape, sorted(symbols, key=len, reverse=True))))
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
         self._lattice = (Lattice if _is_unigram(model) else MergeLattice)(ids, scores, len(model), model.unk_id())
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
@@ -68,7 +88,7 @@ class PieceEncoder:
         ids[ids == self._lattice.unknown] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
         return binaries(ids, offsets_of(n_ids.sum(axis=1))).to_numpy(zero_copy_only=False)
 
-    def _segment(self, words: list[bytes]) -> np.ndarray:
+    def _segment(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of each word, which is given in UTF-32."""
         points = np.frombuffer(b"".join(words), np.uint32)
         lengths = np.fromiter(map(len, words), np.int64) // points.itemsize
@@ -77,15 +97,26 @@ class PieceEncoder:
             alike = np.flatnonzero(lengths == length)
             for part in bounded_slices(lengths[alike], max(_POINTS_AT_ONCE, 16 * length)):
                 packed[alike[part]] = self._segment_alike(points[starts[alike[part], None] + np.arange(length)])
-        return packed
+        return list(map(self._symbol_ids.get, words, packed))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """A list of ids for each text."""
-        points, text_offsets = code_points([self._model.normalize(text) for text in texts.to_pylist()])
+    def _borders(self, texts: list[str], points: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Where the words of some texts start, and where the last one ends. A user-defined symbol is a word."""
         is_border = np.ones(len(points) + 1, bool)
         is_border[1:-1] = ~self._spanned.take(_pair_slots(points))
         is_border[text_offsets] = True
-        borders = np.flatnonzero(is_border)
+        if self._symbol_ids:
+            for text, offset in zip(texts, text_offsets):
+                for symbol in self._symbols.finditer(text):
+                    start, end = offset + symbol.start(), offset + symbol.end()
+                    is_border[start:end] = False
+                    is_border[[start, end]] = True
+        return np.flatnonzero(is_border)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text."""
+        normalised = [self._model.normalize(text) for text in texts.to_pylist()]
+        points, text_offsets = code_points(normalised)
+        borders = self._borders(normalised, points, text_offsets)
         words = binaries(points, borders).dictionary_encode()
         packed = self._cache.get(words.dictionary.to_numpy(zero_copy_only=False).tolist(), self._segment)
         distinct_ids, which = np.frombuffer(b"".join(packed), np.int32), words.indices.to_numpy()

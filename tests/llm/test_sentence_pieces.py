@@ -31,9 +31,9 @@ def decoder() -> PieceDecoder:
     return PieceDecoder(Path(MODEL).read_bytes())
 
 
-def unigram_model(scores: dict[str, float]) -> bytes:
+def unigram_model(scores: dict[str, float], symbols: tuple[str, ...] = ()) -> bytes:
     """A model file with made-up pieces and no byte fallback, in the wire format of protocol buffers."""
-    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((symbol, 0.0, 4) for symbol in symbols)]
     pieces += [(piece, score, 1) for piece, score in scores.items()]
     records = [
         bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
@@ -42,6 +42,11 @@ def unigram_model(scores: dict[str, float]) -> bytes:
     return b"".join(bytes([0x0A, len(record)]) + record for record in records)
 
 
+def byte_pair_model(pieces: list[str], symbols: tuple[str, ...]) -> bytes:
+    """The same with pieces in the order of their merges, and a training record that names the model's type."""
+    return unigram_model({piece: -rank for rank, piece in enumerate(pieces)}, symbols) + bytes([0x12, 2, 0x18, 2])
+
+
 def test_the_query_gives_the_ids_of_the_library_and_every_text_back(spark):
     encoded = [(key, LIBRARY.encode(text)) for key, text in sample_rows("SELECT doc_id, text FROM documents")]
     result = queries.document_pieces(spark, SAMPLE)
@@ -91,6 +96,15 @@ def test_a_unigram_model_gets_its_most_likely_segmentation():
     assert PieceDecoder(model).decode(ids).to_pylist() == library.decode(ids.to_pylist())
 
 
+def test_user_defined_symbols_stay_whole_and_the_longest_wins():
+    generator, symbols = random.Random(3), ("<a>", "<a>b", "bca", "[*]", "▁▁", "c<")
+    model = byte_pair_model(["ab", "▁a", "bc", "abc", "▁ab", "aa", "▁", "a", "b", "c", "<"], symbols)
+    texts = ["".join(generator.choices([*"aabbc <>", *symbols], k=generator.randrange(25))) for _ in range(2000)]
+    library, ids = SentencePieceProcessor(model_proto=model), PieceEncoder(model).encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert set(map(library.piece_to_id, symbols)) <= set(ids.flatten().to_pylist())
+
+
 def test_control_ids_and_broken_bytes_are_decoded_as_the_library_does(decoder):
     generator = random.Random(2)
     rows = [generator.choices([0, 1, 2, 35, 198, 229, 133, 172, 259, 272, 28706], k=n % 7) for n in range(1, 400)]
