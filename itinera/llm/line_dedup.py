@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from itinera.llm import parcels, set_filters
 from itinera.llm.arrays import binaries, bounded_slices, run_starts
 from itinera.llm.expressions import let
-from itinera.llm.set_filters import N_CELLS, Postings
+from itinera.llm.set_filters import N_CELLS, PREFIX_WORD, Postings
 from itinera.llm.tasks import merged_batches, per_worker, text_chunks, whole_groups
 from itinera.operators.joins import join_hot
 from itinera.operators.ranking import first_per_key
@@ -200,9 +200,9 @@ def _original_lines(texts: DataFrame, threshold: Fraction, block_words: int) ->
     profiles = _profiles(lines, _word_levels(texts), threshold)
     distinct, postings = materialize_measured(
         first_per_key(profiles, ["digest", "size", "sketch"], _PLACE).drop("digest"),
-        n_bytes=F.sum(F.size("prefix").cast("long") * (F.length("sketch") + parcels.POSTING.itemsize)),
+        n_bytes=F.sum(F.length("prefix") / PREFIX_WORD.itemsize * (F.length("sketch") + parcels.POSTING.itemsize)),
     )
-    n_routes = max(_MIN_ROUTES, (postings["n_bytes"] or 0) // _GROUP_BYTES)
+    n_routes = max(_MIN_ROUTES, int(postings["n_bytes"] or 0) // _GROUP_BYTES)
     candidates = materialize(_candidates(distinct, n_routes, threshold, block_words))
     repeats = _near_repeats(candidates, texts, threshold, block_words)
 

@@ -8,10 +8,9 @@ its parcels get, down to one posting each.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from itinera.llm.arrays import binaries, bytes_of, mix, offsets_of, ranges, run_starts
-from itinera.llm.set_filters import N_CELLS
+from itinera.llm.set_filters import N_CELLS, PREFIX_WORD
 
 PARCEL_SCHEMA = "route long, postings binary, sketches binary"
 POSTING = np.dtype(
@@ -29,7 +28,8 @@ POSTING = np.dtype(
 
 def prefix_words(profiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The words of all prefixes end to end, and how many each line has."""
-    return profiles["prefix"].flatten().to_numpy(), pc.list_value_length(profiles["prefix"]).to_numpy()
+    data, offsets = bytes_of(profiles["prefix"])
+    return data.view(PREFIX_WORD), np.diff(offsets) // PREFIX_WORD.itemsize
 
 
 def packed_bytes(profiles: pa.RecordBatch) -> np.ndarray:

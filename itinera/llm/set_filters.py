@@ -14,20 +14,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from itinera.llm.arrays import (
-    binaries,
-    bounded_slices,
-    bytes_of,
-    hash_words,
-    lists,
-    offsets_of,
-    ranges,
-    run_starts,
-)
+from itinera.llm.arrays import binaries, bounded_slices, bytes_of, hash_words, offsets_of, ranges, run_starts
 
 # Words are counted in this many cells, by their hash. Sharing a cell only makes a word seem more common.
 N_CELLS = 1 << 20
-PROFILE_SCHEMA = "doc long, line long, digest long, size int, sketch binary, prefix array<int>"
+PROFILE_SCHEMA = "doc long, line long, digest long, size int, sketch binary, prefix binary"
+# A prefix is packed, since Spark would convert and store an array word by word.
+PREFIX_WORD = np.dtype("<i4")
 
 _FOLDING = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
 # A sort key holds a line's number in its chunk, a word's level of frequency and its hash, in that order.
@@ -73,6 +66,7 @@ def profile(places: pa.RecordBatch, lines: pa.Array, levels: np.ndarray, thresho
     starts = np.searchsorted(keys, numbers)
     sizes = np.diff(starts)
     n_prefix = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+    prefixes = binaries(keys[ranges(starts[:-1], n_prefix)].astype(PREFIX_WORD), offsets_of(n_prefix))
     return pa.record_batch(
         {
             "doc": places["doc"].take(filled),
@@ -80,7 +74,7 @@ def profile(places: pa.RecordBatch, lines: pa.Array, levels: np.ndarray, thresho
             "digest": np.add.reduceat(words, offsets[filled]).view(np.int64),
             "size": sizes.astype(np.int32),
             "sketch": _sketches(keys, sizes, threshold),
-            "prefix": lists(keys[ranges(starts[:-1], n_prefix)].astype(np.int32), offsets_of(n_prefix)),
+            "prefix": prefixes.cast(pa.binary()),
         }
     )
 

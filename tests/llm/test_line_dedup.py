@@ -73,7 +73,8 @@ def test_parcels_hold_every_posting_and_spread_only_those_of_hot_words():
         {"doc": -line, "line": line << 31, "size": 9, "sketch": bytes([line % 256]) * (16 << line % 2)}
         for line in range(900)
     ]
-    profiles = pa.RecordBatch.from_pylist(lines).append_column("prefix", pa.array(prefixes, pa.list_(pa.int32())))
+    words = pa.array([np.array(prefix, set_filters.PREFIX_WORD).tobytes() for prefix in prefixes])
+    profiles = pa.RecordBatch.from_pylist(lines).append_column("prefix", words)
     packed = parcels.pack(profiles[1:], 10, hot_cells=np.arange(set_filters.N_CELLS) == 5)
     found = sorted(parcels.unpack(packed).to_pylist(), key=lambda row: (row["line"], row["position"]))
     assert found == [
