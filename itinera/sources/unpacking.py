@@ -8,6 +8,7 @@ A row of ``files`` has ``file_path``, ``delivered_at``, ``file_bytes`` and ``ver
 
 import hashlib
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -31,8 +32,8 @@ UNREADABLE_MEMBER = "unreadable_member"
 BLOCK_BYTES = 4 << 20
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-# What zipfile raises for damaged, encrypted or oddly packed data.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError)
+# What zipfile raises for damaged, encrypted or oddly packed data. Archives lie in memory, so OSError is bzip2's.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError, ValueError)
 _ITEMS = pa.schema(
     {
         "file_path": pa.string(),

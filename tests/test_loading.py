@@ -82,6 +82,18 @@ def test_a_load_accounts_for_every_line_and_file(delivery, root, warehouse):
     )
 
 
+def test_a_damaged_member_is_reported_however_it_was_compressed(delivery, root, warehouse):
+    methods, files = (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA), {}
+    for method in methods:
+        archive = bytearray(zipped({"bad.csv": movement_csv(0), "good.csv": movement_csv(method)}, method))
+        archive[archive.index(b"bad.csv") + 20] ^= 0xFF
+        files[f"{method}.zip"] = bytes(archive)
+    write_tree(root / MOVEMENT.folder, files)
+    assert counts_in(ingest.load_dataset(delivery, MOVEMENT, warehouse)) == sorted(methods)
+    skipped = warehouse.read("movement_adm_skipped_files").select("member", "reason")
+    assert_rows(skipped, [("bad.csv", "unreadable_member")] * len(methods))
+
+
 def test_large_files_are_shared_between_tasks_and_keep_their_line_numbers(spark, root, warehouse):
     counts = ["junk" if line_no % 97 == 0 else line_no for line_no in range(2, 1500)]
     text = b"\xef\xbb\xbf" + movement_csv(*counts).replace(b"\n", b"\r\n")
