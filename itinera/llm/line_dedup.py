@@ -7,15 +7,18 @@ document id and then by position. This is an exact set-similarity join, in these
 1. Count all words, to order each line's words by rarity.
 2. Reduce lines with the very same words to the first of them, by a partial aggregation of hashes.
 3. Shuffle each line's prefix by word, in ``parcels`` without the text, and apply the ``set_filters``.
+   The words take turns in a few passes, so that only a part of the postings is on disk at a time.
 4. Fetch the text of the postings that passed, and verify their similarity.
 
-No pair of lines ever leaves a task. The postings of a word too hot for one task skip step 3, and in
-step 4 every crowded word is cut into blocks. Each block is first searched by itself, which settles
-families of near copies; only the lines still without a match then visit the other blocks.
+No pair of lines ever leaves a task, and no posting gets its text before it has passed the filters. In
+steps 3 and 4 a word too hot for one task is cut into blocks. Each block is first searched by itself,
+which settles families of near copies; only the lines still without a partner then visit the other blocks.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,11 @@ _MIN_ROUTES = 1 << 12
 # What a posting weighs in a block besides its words.
 _POSTING_WORDS = 20
 _SMALL_BLOCK_WORDS = 2000
+# One pass shuffles so many bytes of postings for each word of the lines, which is less than their text.
+_PASS_BYTES_PER_WORD = 4
+_MIN_PASS_BYTES = 64 << 20
+_SCREENED_SCHEMA = "group int, previous int, position int, size int, doc long, line long, sketch binary"
+_CANDIDATE = ["group", "position", "size", *_PLACE, "sketch"]
 
 
 def _per_cell(
@@ -78,14 +86,12 @@ def _word_levels(texts: DataFrame) -> np.ndarray:
 
 
 def _hot_cells(profiles: DataFrame, block_words: int) -> np.ndarray:
-    """Whether the postings of each cell's words weigh more than one block."""
+    """Whether the postings of each cell's words weigh more than one block, even without their text."""
 
     def add_postings(weights: np.ndarray, batch: pa.RecordBatch) -> None:
-        words, n_words = parcels.prefix_words(batch)
-        per_posting = batch["size"].to_numpy().astype(np.int64) + _POSTING_WORDS
-        np.add.at(weights, words & (N_CELLS - 1), np.repeat(per_posting, n_words))
+        np.add.at(weights, parcels.prefix_words(batch)[0] & (N_CELLS - 1), _POSTING_WORDS)
 
-    return _per_cell(profiles.select("size", "prefix"), add_postings, lambda weights: weights > block_words).view(bool)
+    return _per_cell(profiles.select("prefix"), add_postings, lambda weights: weights > block_words).view(bool)
 
 
 def _profiles(lines: DataFrame, levels: np.ndarray, threshold: Fraction) -> DataFrame:
@@ -100,39 +106,88 @@ def _profiles(lines: DataFrame, levels: np.ndarray, threshold: Fraction) -> Data
     return lines.mapInArrow(profiles, set_filters.PROFILE_SCHEMA)
 
 
-def _candidates(profiles: DataFrame, n_routes: int, threshold: Fraction, block_words: int) -> DataFrame:
-    """The postings that pass the filters with another of their ``group``, and all postings of hot words."""
+def _posting_bytes() -> Column:
+    return F.length("sketch") + parcels.POSTING.itemsize
+
+
+def _searched(
+    postings: DataFrame, threshold: Fraction, search: Callable[[Postings], pa.RecordBatch], columns: list[str]
+) -> DataFrame:
+    """Some columns of the postings that ``search`` picks within each ``group``."""
+
+    def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "group", _GROUP_BYTES):
+            groups = np.cumsum(run_starts(batch["group"].to_numpy()))
+            yield search(Postings(batch, groups, threshold)).select(columns)
+
+    grouped = postings.repartition("group").sortWithinPartitions("group")
+    return grouped.mapInArrow(searched, postings.select(columns).schema)
+
+
+def _hot_candidates(postings: DataFrame, threshold: Fraction, block_words: int, pass_bytes: int) -> list[DataFrame]:
+    """Tables of the postings of hot words that pass the filters with another, in their own block or any other."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows.groupBy("group").agg(F.ceil(F.count("*") * _POSTING_WORDS / block_words).alias(name)))
+
+    def screened(regrouped: DataFrame) -> DataFrame:
+        passed = _searched(regrouped, threshold, Postings.with_candidates, ["word", *_CANDIDATE[1:]])
+        return materialize(passed.toDF(*_CANDIDATE).distinct())
+
+    n_blocks = blocks(postings, "n_blocks")
+    cut = postings.join(n_blocks, "group").withColumn("word", F.col("group"))
+    within_blocks = screened(_within_blocks(cut))
+    alone = materialize(cut.where("n_blocks > 1").join(within_blocks, ["group", *_PLACE], "left_anti"))
+    n_visits = blocks(alone, "n_visits")
+    visits = _across_blocks(cut, alone, n_visits)
+    n_passes = math.ceil((visits.agg(F.sum(_posting_bytes())).first()[0] or 0) / pass_bytes)
+    across_blocks = [screened(visits.where(F.pmod("group", F.lit(n_passes)) == turn)) for turn in range(n_passes)]
+    discard(n_blocks, alone, n_visits)
+    return [within_blocks, *across_blocks]
+
+
+def _candidates(profiles: DataFrame, n_bytes: int, pass_bytes: int, threshold: Fraction, block_words: int) -> DataFrame:
+    """The postings, out of ``n_bytes`` in all, that pass the filters with another of their ``group``."""
     hot_cells = per_worker(profiles.sparkSession, _hot_cells(profiles, block_words))
-    columns = ["group", "position", "size", *_PLACE, "sketch"]
+    n_routes, n_passes = max(_MIN_ROUTES, n_bytes // _GROUP_BYTES), n_bytes // pass_bytes + 1
+    columns = ["group", "previous", *_CANDIDATE[1:], "is_hot"]
 
-    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(turn: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in merged_batches(batches, _GROUP_BYTES):
             for rows in bounded_slices(parcels.packed_bytes(batch), _PACKED_AT_ONCE):
-                yield parcels.pack(batch[rows], n_routes, hot_cells())
+                yield parcels.pack(batch[rows], n_routes, hot_cells(), turn, n_passes)
 
     def screened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in map(parcels.unpack, whole_groups(batches, "route", _GROUP_BYTES)):
             is_hot = hot_cells()[postings["group"].to_numpy() & (N_CELLS - 1)]
+            postings = postings.append_column("is_hot", pa.array(is_hot)).select(columns)
             if is_hot.any():
-                yield postings.filter(is_hot).select(columns)
+                yield postings.filter(is_hot)
                 postings = postings.filter(~is_hot)
             if len(postings):
-                yield Postings(postings, postings["group"].to_numpy(), threshold).with_candidates().select(columns)
-
-    routed = profiles.mapInArrow(packed, parcels.PARCEL_SCHEMA).repartition("route").sortWithinPartitions("route")
-    return routed.mapInArrow(screened, "group int, position int, size int, doc long, line long, sketch binary")
+                yield Postings(postings, postings["group"].to_numpy(), threshold).with_candidates()
+
+    tables = []
+    for turn in range(n_passes):
+        routed = profiles.mapInArrow(partial(packed, turn), parcels.PARCEL_SCHEMA).repartition("route")
+        passed, seen = materialize_measured(
+            routed.sortWithinPartitions("route").mapInArrow(screened, f"{_SCREENED_SCHEMA}, is_hot boolean"),
+            n_hot=F.count_if("is_hot"),
+        )
+        if seen["n_hot"]:
+            tables += _hot_candidates(passed.where("is_hot"), threshold, block_words, pass_bytes)
+            tables.append(materialize(passed.where("NOT is_hot")))
+            discard(passed)
+        else:
+            tables.append(passed)
+    candidates = materialize(reduce(DataFrame.union, [table.select(_CANDIDATE) for table in tables]).distinct())
+    discard(*tables)
+    return candidates
 
 
 def _matched(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The places of the probing postings whose text is similar to an earlier one of their group."""
-
-    def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "group", _GROUP_BYTES):
-            groups = np.cumsum(run_starts(batch["group"].to_numpy()))
-            yield Postings(batch, groups, threshold).with_earlier_match().select(_PLACE)
-
-    grouped = postings.repartition("group").sortWithinPartitions("group")
-    return materialize(grouped.mapInArrow(searched, postings.select(_PLACE).schema).distinct())
+    return materialize(_searched(postings, threshold, Postings.with_earlier_match, _PLACE).distinct())
 
 
 def _weight() -> Column:
@@ -149,9 +204,13 @@ def _own_block(n_blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64(*_PLACE), n_blocks)
 
 
-def _across_blocks(hot: DataFrame, unmatched: DataFrame, block_words: int) -> DataFrame:
-    """New groups, in which each block of a hot word meets each block of its unmatched postings."""
-    n_visits = _blocks(unmatched, block_words, "n_visits")
+def _within_blocks(postings: DataFrame) -> DataFrame:
+    """New groups, one for each of a word's ``n_blocks``."""
+    return postings.withColumns({"group": F.xxhash64("group", _own_block("n_blocks")), "probing": F.lit(True)})
+
+
+def _across_blocks(hot: DataFrame, unmatched: DataFrame, n_visits: DataFrame) -> DataFrame:
+    """New groups, in which each block of a hot word meets each of the ``n_visits`` blocks of its unmatched postings."""
 
     def copies(postings: DataFrame, own: str, other: str, probing: bool) -> DataFrame:
         placed = join_hot(postings, n_visits, ["group"]).withColumn(own, _own_block(own))
@@ -185,10 +244,9 @@ def _near_repeats(candidates: DataFrame, texts: DataFrame, threshold: Fraction,
     lines = _lines_at(candidates, texts)
     crowded = materialize(_blocks(candidates, block_words, "n_blocks").where("n_blocks > 1"))
     fetched = materialize(candidates.join(crowded, "group", "left").fillna(1, "n_blocks").join(lines, _PLACE))
-    by_block = {"group": F.xxhash64("group", _own_block("n_blocks")), "probing": F.lit(True)}
-    within_blocks, cut = _matched(fetched.withColumns(by_block), threshold), fetched.where("n_blocks > 1")
+    within_blocks, cut = _matched(_within_blocks(fetched), threshold), fetched.where("n_blocks > 1")
     unmatched = materialize(cut.join(within_blocks, _PLACE, "left_anti"))
-    across_blocks = _matched(_across_blocks(cut, unmatched, block_words), threshold)
+    across_blocks = _matched(_across_blocks(cut, unmatched, _blocks(unmatched, block_words, "n_visits")), threshold)
     discard(crowded, fetched, unmatched)
     return [within_blocks, across_blocks]
 
@@ -198,20 +256,23 @@ def _original_lines(texts: DataFrame, threshold: Fraction, block_words: int) ->
     lines = texts.select("doc", "base", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.select("doc", (F.col("base") + F.col("number")).alias("line"), "text")
     profiles = _profiles(lines, _word_levels(texts), threshold)
-    distinct, postings = materialize_measured(
+    distinct, totals = materialize_measured(
         first_per_key(profiles, ["digest", "size", "sketch"], _PLACE).drop("digest"),
-        n_bytes=F.sum(F.length("prefix") / PREFIX_WORD.itemsize * (F.length("sketch") + parcels.POSTING.itemsize)),
+        n_bytes=F.sum(F.length("prefix") / PREFIX_WORD.itemsize * _posting_bytes()),
+        n_words=F.sum("size"),
     )
-    n_routes = max(_MIN_ROUTES, int(postings["n_bytes"] or 0) // _GROUP_BYTES)
-    candidates = materialize(_candidates(distinct, n_routes, threshold, block_words))
+    pass_bytes = max(_MIN_PASS_BYTES, _PASS_BYTES_PER_WORD * (totals["n_words"] or 0))
+    candidates = _candidates(distinct, int(totals["n_bytes"] or 0), pass_bytes, threshold, block_words)
+    firsts = materialize(distinct.select(_PLACE))
+    discard(distinct)
     repeats = _near_repeats(candidates, texts, threshold, block_words)
 
-    places = distinct.select(*_PLACE, F.lit(False).alias("repeats"))
+    places = firsts.withColumn("repeats", F.lit(False))
     for table in repeats:
         places = places.union(table.select(*_PLACE, F.lit(True)))
     numbers = F.array_except(F.collect_list(_number()), F.collect_list(F.when(F.col("repeats"), _number())))
     originals = materialize(_per_text(places, numbers))
-    discard(distinct, candidates, *repeats)
+    discard(firsts, candidates, *repeats)
     return originals
 
 

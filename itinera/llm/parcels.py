@@ -37,15 +37,22 @@ def packed_bytes(profiles: pa.RecordBatch) -> np.ndarray:
     return prefix_words(profiles)[1] * (np.diff(bytes_of(profiles["sketch"])[1]) + POSTING.itemsize)
 
 
-def pack(profiles: pa.RecordBatch, n_routes: int, hot_cells: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each route that some lines use. The postings of hot words are dealt over all routes."""
+def pack(
+    profiles: pa.RecordBatch, n_routes: int, hot_cells: np.ndarray, turn: int = 0, n_turns: int = 1
+) -> pa.RecordBatch:
+    """One parcel for each route that some lines use. The postings of hot words are dealt over all routes.
+
+    Every word belongs to one of ``n_turns`` turns, and only the words of the given ``turn`` are packed.
+    """
     words, n_words = prefix_words(profiles)
     rows, positions = np.repeat(np.arange(len(profiles), dtype=np.int32), n_words), ranges(0, n_words)
     per_line = {name: profiles[name].to_numpy() for name in ("doc", "line", "size")}
     salts = mix(mix(per_line["doc"].view(np.uint64)) + per_line["line"].view(np.uint64)).astype(np.uint32)
-    routes = np.where(hot_cells[words & (N_CELLS - 1)], salts[rows], words.view(np.uint32)) % n_routes
-    order = np.argsort(routes.astype(np.min_scalar_type(n_routes)), kind="stable")
-    rows, routes = rows[order], routes[order]
+    due = np.flatnonzero(words.view(np.uint32) % n_routes % n_turns == turn)
+    routes = np.where(hot_cells[words[due] & (N_CELLS - 1)], salts[rows[due]], words[due].view(np.uint32)) % n_routes
+    by_route = np.argsort(routes.astype(np.min_scalar_type(n_routes)), kind="stable")
+    order = due[by_route]
+    rows, routes = rows[order], routes[by_route]
 
     sketches, sketch_offsets = bytes_of(profiles["sketch"].take(rows))
     postings = np.empty(len(rows), POSTING)

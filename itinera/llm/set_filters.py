@@ -146,16 +146,21 @@ class Postings:
     def with_candidates(self) -> pa.RecordBatch:
         """The postings that take part in a candidate pair, as the earlier or as the later line.
 
-        Lines with the same ``previous`` word also meet in that word's group, and may be left to it.
+        Lines with the same ``previous`` word also meet in that word's group, and may be left to it. If
+        some rows are marked as ``probing``, only those are tried, and never against a copy of themselves.
         """
-        previous = self.rows["previous"].to_numpy()
+        previous, docs, lines = (self.rows[name].to_numpy() for name in ("previous", "doc", "line"))
         is_first = self.rows["position"].to_numpy() == 0
 
         def accept(probes: np.ndarray, partners: np.ndarray) -> np.ndarray:
+            other = (docs[probes] != docs[partners]) | (lines[probes] != lines[partners])
+            probes, partners = probes[other], partners[other]
             first_meeting = is_first[probes] | is_first[partners] | (previous[probes] != previous[partners])
             rows, counts = np.unique(probes, return_counts=True)
             return np.append(probes[first_meeting], rows[counts >= _CROWD])
 
+        if "probing" in self.rows.column_names:
+            return self._search(self.rows["probing"].to_numpy(zero_copy_only=False), accept)
         return self._search(np.ones(len(previous), bool), accept)
 
     def with_earlier_match(self) -> pa.RecordBatch:

@@ -107,6 +107,28 @@ def test_a_row_repeated_thousands_of_times_is_verified_once(spark, monkeypatch):
     assert sum(n_verified) == 2
 
 
+def test_unrelated_lines_that_share_hot_words_never_get_their_text(spark, monkeypatch):
+    verified, matched = set(), line_dedup._matched
+
+    def noted(postings, threshold):
+        verified.update(rows_of(postings.select("doc")))
+        return matched(postings, threshold)
+
+    monkeypatch.setattr(line_dedup, "_matched", noted)
+    generator = random.Random(0)
+    lines = [[f"w{word}" for word in generator.sample(range(200), 30)] for _ in range(400)]
+    texts = [" ".join(words) for words in [*lines, *(words[1:] for words in lines[:10])]]
+    assert_rows(dedup_lines(numbered(spark, texts), block_words=200), brute_force(texts))
+    assert verified == {(key,) for key in [*range(10), *range(400, 410)]}
+
+
+@pytest.mark.parametrize("block_words", [250_000, 200])
+def test_postings_that_are_screened_in_several_passes_lose_no_repeat(spark, monkeypatch, block_words):
+    monkeypatch.setattr(line_dedup, "_MIN_PASS_BYTES", 1)
+    texts = families_of_lines(2)
+    assert_rows(dedup_lines(numbered(spark, texts), block_words=block_words), brute_force(texts))
+
+
 def test_odd_and_very_long_texts_and_the_exact_threshold(spark):
     long_line = made_up_words(random.Random(0), 60_000)
     texts = ["a b c d e", "D C B A\n\n \nv w x y z", "w x y z q\n", " ".join(long_line), " ".join(long_line[3:])]
