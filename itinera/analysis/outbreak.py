@@ -3,54 +3,111 @@
 On each date residents spread over their destinations, infection spreads among those present there, and
 all return home. That is two products with the date's matrix of shares: out, to find the infectious
 share of everyone present at each destination, and back, to find what each province's people were exposed to.
+
+The matrices stay whole numbers of people, in one row per pair for all scenarios and a few days. They
+are divided by their origins' totals on the way, so no table of shares is ever shuffled or stored.
 """
 
+import datetime
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itinera.functions.numeric import ratio, sum_where
 from itinera.operators import markov
 from itinera.operators.flows import PAIR, daily
-from itinera.operators.joins import join_hot, with_group_totals
-from itinera.operators.markov import amount
 from itinera.operators.series import with_dates
 from itinera.session import discard, materialize, materialize_measured
 
 # Each scenario and the measure of travel that it follows.
 SCENARIOS = {"observed": "n_crisis", "baseline": "n_baseline"}
 
-
-def _node(province: str) -> Column:
-    """The scenarios run side by side as separate graphs, in which a node is a scenario and a province."""
-    return F.concat_ws(" ", "scenario", province)
-
-
-def _shares(days: DataFrame, residents: DataFrame, calendar: Column) -> DataFrame:
-    """Per ``day``, from 1: the ``share`` of the ``residents`` of node ``src`` that goes to ``dst``."""
-    measures = [F.col(measure).alias(scenario) for scenario, measure in SCENARIOS.items()]
-    trips = days.unpivot(["date", *PAIR], measures, "scenario", "people")
-    trips = trips.where(F.col("people") > 0).select(
-        F.array_position(calendar, F.col("date")).alias("day"),
-        _node("start_id").alias("src"),
-        _node("end_id").alias("dst"),
-        "people",
-    )
-    trips = join_hot(trips, residents.select(F.col("node").alias("dst")), ["dst"], "left_semi")
-    homes = residents.select(F.explode(F.sequence(F.lit(1), F.size(calendar))), "node", "node", F.lit(0))
-    pairs = materialize(trips.unionByName(homes.toDF("day", "src", "dst", "people")))
-    pairs = with_group_totals(pairs, ["day", "src"], total=F.sum("people"))
-    share = F.coalesce(F.try_divide("people", "total"), F.lit(1.0))
-    shares = pairs.select("day", "src", "dst", share.alias("share")).where(F.col("share") > 0)
-    return materialize(join_hot(shares, residents.select(F.col("node").alias("src"), "residents"), ["src"]))
-
-
-def _out_and_back(shares: DataFrame) -> DataFrame:
-    """The edges of two steps per day. The first also divides by the people present at the destination."""
-    share, day = F.col("share"), F.col("day")
-    crowds = with_group_totals(shares, ["day", "dst"], present=F.sum(share * F.col("residents")))
-    both = F.stack(F.lit(2), 2 * day - 1, "src", "dst", share / F.col("present"), 2 * day, "dst", "src", share)
-    return materialize(crowds.select(both).toDF("step", "src", "dst", "weight"))
+_DAYS_PER_STRETCH = markov.STEPS_PER_WRITE // 2
+_EPOCH = datetime.date(1970, 1, 1)
+_STATES = ("susceptible", "infectious")
+_STATE_COLUMNS = [f"{state}_{scenario}" for state in _STATES for scenario in SCENARIOS]
+
+
+def _place(date: datetime.date) -> tuple[int, int]:
+    """The stretch of the calendar that a date lies in, and its day in that stretch."""
+    return divmod((date - _EPOCH).days, _DAYS_PER_STRETCH)
+
+
+def _people(day: int, scenario: str) -> Column:
+    return F.col("people")[day * len(SCENARIOS) + list(SCENARIOS).index(scenario)]
+
+
+def _routes(days: DataFrame) -> DataFrame:
+    """Every ``src`` and ``dst`` with travel between them in either direction."""
+    pairs = days.select(*PAIR).distinct()
+    return pairs.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR))).toDF("src", "dst").distinct()
+
+
+def _out_and_back(days: DataFrame, nodes: DataFrame, stretches: list[int]) -> DataFrame:
+    """Per ``stretch`` the edges out and ``back``, with the array of their ``people`` by day and scenario."""
+    number = F.unix_date("date")
+    counts = [
+        sum_where((F.pmod(number, F.lit(_DAYS_PER_STRETCH)) == day) & (F.col(measure) > 0), measure)
+        for day in range(_DAYS_PER_STRETCH)
+        for measure in SCENARIOS.values()
+    ]
+    trips = days.groupBy(F.floor(number / _DAYS_PER_STRETCH), *PAIR).agg(F.array(*counts), F.lit(False))
+    homes = nodes.select(F.explode(F.lit(stretches)), "node", "node", F.lit([0] * len(counts)), F.lit(True))
+    edges = trips.union(homes).toDF("stretch", "src", "dst", "people", "carries")
+    ways = F.stack(F.lit(2), F.lit(False), "src", "dst", F.lit(True), "dst", "src").alias("back", "src", "dst")
+    hubs = materialize(nodes.where(F.col("n_copies") > 1))
+    matrices = materialize(markov.split_hubs(edges.select("stretch", ways, "people", "carries"), hubs), "stretch")
+    discard(hubs)
+    return matrices
+
+
+def _handed_on(nodes: DataFrame, edges: DataFrame, handed: dict[str, Column]) -> DataFrame:
+    """One step along the edges. Provinces that take no part have no loop to bring them residents, and drop out."""
+    return markov.hand_on(nodes, edges, handed).where(F.isnotnull("residents"))
+
+
+def _after_day(nodes: DataFrame, out: DataFrame, back: DataFrame, day: int, rates: tuple[float, float]) -> DataFrame:
+    """The nodes after a day's trips. The new states are also kept in columns that end in the day's number."""
+    transmission, recovery = rates
+    visitors, risks, contacts, states = {}, {}, {}, {}
+    for scenario in SCENARIOS:
+        people, total, risk = _people(day, scenario), F.col(f"total_{scenario}_{day}"), F.col(f"risk_{scenario}")
+        susceptible, infectious = (F.col(f"{state}_{scenario}") for state in _STATES)
+        # Without any trips, all residents take their node's loop and meet the risk at home.
+        share = F.coalesce(ratio(people, total), F.col("carries").cast("double"))
+        visitors |= {f"present_{scenario}": share * F.col("residents"), f"spreading_{scenario}": share * infectious}
+        risks[f"risk_{scenario}"] = ratio(f"spreading_{scenario}", f"present_{scenario}")
+        contacts[f"contacts_{scenario}"] = people * risk
+        infected = transmission * susceptible * F.coalesce(ratio(f"contacts_{scenario}", total), risk)
+        states[f"susceptible_{scenario}"] = susceptible - infected
+        states[f"infectious_{scenario}"] = (1 - recovery) * infectious + infected
+    away = _handed_on(nodes, out, visitors).withColumns(risks).drop(*visitors)
+    kept = {f"{name}_{day}": state for name, state in states.items()}
+    home = _handed_on(away, back, contacts).withColumns(states | kept)
+    return home.drop(*risks, *contacts, *[f"total_{scenario}_{day}" for scenario in SCENARIOS])
+
+
+def _after_stretch(nodes: DataFrame, edges: DataFrame, days: list[int], rates: tuple[float, float]) -> DataFrame:
+    """A table of the nodes after some days of one stretch. A first step tells each origin its totals."""
+    out, back = edges.where("NOT back"), edges.where("back")
+    totals = {f"total_{scenario}_{day}": _people(day, scenario) for day in days for scenario in SCENARIOS}
+    nodes = _handed_on(nodes, back, totals)
+    for day in days:
+        nodes = _after_day(nodes, out, back, day, rates)
+    return materialize(nodes)
+
+
+def _states(nodes: DataFrame, dates: dict[int, datetime.date]) -> DataFrame:
+    """A row for each province and scenario on the date of each day of a stretch."""
+    rows = [
+        [F.lit(scenario), F.lit(date.isoformat()).cast("date"), *[f"{state}_{scenario}_{day}" for state in _STATES]]
+        for day, date in dates.items()
+        for scenario in SCENARIOS
+    ]
+    stacked = F.stack(F.lit(len(rows)), *[column for row in rows for column in row])
+    return nodes.where(F.col("copy") == 0).select("node", "residents", stacked.alias("scenario", "date", *_STATES))
 
 
 def simulate(
@@ -66,51 +123,31 @@ def simulate(
     first ``first_share`` of the most populous one are infectious. Without any trips, residents stay at home.
     """
     days, dates = with_dates(daily(flows))
-    calendar = F.lit(dates).cast("array<date>")
     provinces, first = materialize_measured(
         population.groupBy("province_id").agg(F.median("n_crisis").alias("residents")).where(F.col("residents") > 0),
         province=F.min(F.struct(-F.col("residents"), "province_id"))["province_id"],
     )
     seeded = F.when(F.col("province_id") == F.lit(first["province"]), first_share).otherwise(0.0) * F.col("residents")
-    start = provinces.withColumn("scenario", F.explode(F.lit(list(SCENARIOS)))).select(
-        _node("province_id").alias("node"),
+    start = provinces.select(
+        F.col("province_id").alias("node"),
         "residents",
-        (F.col("residents") - seeded).alias("susceptible_0"),
-        seeded.alias(amount(0)),
+        *[(F.col("residents") - seeded).alias(f"susceptible_{scenario}") for scenario in SCENARIOS],
+        *[seeded.alias(f"infectious_{scenario}") for scenario in SCENARIOS],
     )
-
-    def infect(step: int) -> dict[str, Column]:
-        if step % 2:
-            return {}
-        susceptible, infectious = F.col(f"susceptible_{step - 2}"), F.col(amount(step - 2))
-        infected = transmission * susceptible * F.col(amount(step))
-        return {f"susceptible_{step}": susceptible - infected, amount(step): (1 - recovery) * infectious + infected}
-
-    def restart(step: int) -> list[Column]:
-        renamed = {"residents": "residents", f"susceptible_{step}": "susceptible_0", amount(step): amount(0)}
-        return [F.col(old).alias(new) for old, new in renamed.items()]
-
-    def states(steps_done: int, steps: range, walked: DataFrame) -> DataFrame:
-        def state(step: int) -> list[Column]:
-            return [F.get(calendar, (steps_done + step) // 2 - 1), F.col(f"susceptible_{step}"), F.col(amount(step))]
-
-        stacked = F.stack(F.lit(len(steps)), *[column for step in steps for column in state(step)])
-        return walked.select("node", "residents", stacked.alias("date", "susceptible", "infectious"))
-
-    results = [states(0, range(1), start.limit(0))]
+    unchanged = start.withColumns({"copy": F.lit(0)} | {f"{name}_0": F.col(name) for name in _STATE_COLUMNS})
+    results = [_states(unchanged.limit(0), {0: _EPOCH})]
     if dates:
-        shares = _shares(days, start, calendar)
-        edges = _out_and_back(shares)
-        walks = markov.stretches(start, edges, 2 * len(dates), restart, infect, idle_weight=0.0)
-        results += [states(steps_done, range(2, length + 1, 2), walked) for steps_done, length, walked in walks]
-        discard(shares, edges)
-    names = F.split("node", " ", 2)
+        by_stretch = groupby(dates, lambda date: _place(date)[0])
+        calendar = {stretch: {_place(date)[1]: date for date in some} for stretch, some in by_stretch}
+        counted = materialize(markov.count_copies(start, _routes(days), markov.EDGES_PER_COPY))
+        edges, nodes = _out_and_back(days, counted, list(calendar)), markov.as_copies(counted)
+        discard(days)
+        for stretch, some in calendar.items():
+            walked = _after_stretch(nodes, edges.where(F.col("stretch") == stretch), [*some], (transmission, recovery))
+            results.append(_states(walked, some))
+            nodes = walked.select("node", "copy", "residents", *_STATE_COLUMNS)
+        discard(counted, edges)
     recovered = F.greatest(F.col("residents") - F.col("susceptible") - F.col("infectious"), F.lit(0.0))
     return reduce(DataFrame.union, results).select(
-        names[0].alias("scenario"),
-        "date",
-        names[1].alias("province_id"),
-        "susceptible",
-        "infectious",
-        recovered.alias("recovered"),
+        "scenario", "date", F.col("node").alias("province_id"), *_STATES, recovered.alias("recovered")
     )

@@ -51,6 +51,20 @@ def split_hubs(matrix: DataFrame, nodes: DataFrame) -> DataFrame:
     return dealt.withColumn("dst_copy", F.explode(F.sequence(F.lit(0), n_dst - 1))).drop("n_src", "n_dst")
 
 
+def hand_on(amounts: DataFrame, matrix: DataFrame, handed: Mapping[str, Column]) -> DataFrame:
+    """One step: add to each ``node`` and ``copy`` the sums of what is ``handed`` along the edges that reach it.
+
+    The values may use the columns of an edge and of its sender. ``matrix`` is as in :func:`walk`.
+    """
+    # The senders already lie as this join needs them, which leaves one shuffle per step.
+    senders = amounts.withColumnsRenamed({"node": "src", "copy": "src_copy"}).hint("shuffle_hash")
+    others = [name for name in amounts.columns if name not in ("node", "copy")]
+    carried = [F.expr(f"max(IF(carries, {name}, NULL)) AS {name}") for name in others]
+    received = [F.sum(value).alias(name) for name, value in handed.items()]
+    targets = F.col("dst").alias("node"), F.col("dst_copy").alias("copy")
+    return matrix.join(senders, ["src", "src_copy"]).groupBy(*targets).agg(*carried, *received)
+
+
 def walk(amounts: DataFrame, matrix: DataFrame, weights: Sequence[Column], adjust: Adjust | None = None) -> DataFrame:
     """Hand on ``amount_0`` once per weight, and add the amounts after each step as further columns.
 
@@ -59,13 +73,7 @@ def walk(amounts: DataFrame, matrix: DataFrame, weights: Sequence[Column], adjus
     columns, so a step reads the last only once. ``adjust(step)`` may replace or add columns after a step.
     """
     for step, weight in enumerate(weights, 1):
-        # The senders already lie as this join needs them, which leaves one shuffle per step.
-        senders = amounts.withColumnsRenamed({"node": "src", "copy": "src_copy"}).hint("shuffle_hash")
-        others = [name for name in amounts.columns if name not in ("node", "copy")]
-        carried = [F.expr(f"max(IF(carries, {name}, NULL)) AS {name}") for name in others]
-        received = F.sum(weight * F.col(amount(step - 1))).alias(amount(step))
-        targets = F.col("dst").alias("node"), F.col("dst_copy").alias("copy")
-        amounts = matrix.join(senders, ["src", "src_copy"]).groupBy(*targets).agg(*carried, received)
+        amounts = hand_on(amounts, matrix, {amount(step): weight * F.col(amount(step - 1))})
         if adjust:
             amounts = amounts.withColumns(adjust(step))
     return amounts
