@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from itinera.functions.numeric import positive, ratio, rounded, sum_where
 from itinera.operators.flows import by_date
-from itinera.operators.joins import join_hot, with_group_totals
+from itinera.operators.joins import with_group_totals
 from itinera.operators.provinces import FLOW_KEYS, movement_by_province
 from itinera.session import materialize
 from itinera.sources.datasets import MOVEMENT
@@ -16,11 +16,12 @@ PRIVACY_THRESHOLD = 10.0
 _QUANTILES = (0.1, 0.3, 0.5, 0.7, 0.9)
 
 
-def _with_expectation(records: DataFrame, threshold: float) -> DataFrame:
-    """Add ``expected``: the baseline, scaled as the large routes of the same origin were that day.
+def _expectations(records: DataFrame, threshold: float) -> DataFrame:
+    """For each record what is ``expected``: the baseline, scaled as the large routes of its origin were that day.
 
     Small routes would overstate the scale, as their low values are the ones that go missing. An origin
-    with little to go by leans on the whole country.
+    with little to go by leans on the whole country. Only a record without a count comes along, as the
+    struct ``missing``; of the many others just the baseline is shuffled.
     """
     start, end = MOVEMENT.keys
     day = ["date", "stays"]
@@ -31,8 +32,12 @@ def _with_expectation(records: DataFrame, threshold: float) -> DataFrame:
     )
     country = with_group_totals(origins, day, overall=F.coalesce(ratio(F.sum("seen"), F.sum("usual")), F.lit(1.0)))
     scale = (F.col("seen") + threshold * F.col("overall")) / (F.col("usual") + threshold)
-    scaled = join_hot(keyed, materialize(country.select(*day, start, scale.alias("scale"))), [*day, start])
-    return scaled.select(*records.columns, positive(positive("n_baseline") * F.col("scale")).alias("expected"))
+    scales = materialize(country.select(*day, start, scale.alias("scale")))
+    missing = F.when(F.isnull("n_crisis"), F.struct(*records.columns))
+    baselines = keyed.select(*day, start, "n_baseline", missing.alias("missing"))
+    # The scales grow with the records. Both sides come straight from a shuffle, so a hot origin can be split.
+    scaled = baselines.join(scales.hint("shuffle_hash"), [*day, start])
+    return scaled.select("missing", positive(positive("n_baseline") * F.col("scale")).alias("expected"))
 
 
 def _mean_if_small(spread: float) -> Column:
@@ -50,17 +55,21 @@ def with_estimates(records: DataFrame, threshold: float = PRIVACY_THRESHOLD) ->
     """
     spread = math.sqrt(3 / threshold) / math.pi
     chance_small = F.col("chance_small")
-    is_missing = F.isnull("n_crisis")
+    is_missing = F.isnotnull("missing")
     odds_large = F.pow(F.col("expected") / threshold, 1 / spread)
-    rows = _with_expectation(records, threshold).withColumn("chance_small", 1 / (1 + odds_large))
-    fit = rows.select(
+    rates = Observation()
+    rows = _expectations(records, threshold).withColumn("chance_small", 1 / (1 + odds_large)).observe(
+        rates,
         F.avg(F.when(chance_small < 0.01, is_missing.cast("double"))).alias("if_large"),
         F.avg(F.when(chance_small > 0.5, is_missing.cast("double"))).alias("if_small"),
-    ).first()
+    )
+    missing, fit = materialize(rows.where(is_missing)), rates.get
     withheld = (fit["if_small"] or 1.0) * chance_small
     lost = (fit["if_large"] or 0.0) * (1 - chance_small)
     mean = ratio(withheld * _mean_if_small(spread) + lost * F.greatest("expected", F.lit(threshold)), withheld + lost)
-    return rows.select(*records.columns, F.when(is_missing, F.coalesce(mean, F.lit(threshold / 2))).alias("estimate"))
+    estimated = missing.select("missing.*", F.coalesce(mean, F.lit(threshold / 2)).alias("estimate"))
+    counted = records.where(F.isnotnull("n_crisis")).dropna(subset=["date_time", MOVEMENT.keys[0]])
+    return counted.unionByName(estimated, allowMissingColumns=True)
 
 
 def completed_outflows(movement: DataFrame, lookup: DataFrame, threshold: float = PRIVACY_THRESHOLD) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera import catalog, session
+from itinera.analysis import imputation
 from itinera.operators import flows, graphs, markov, provinces
+from itinera.sources.datasets import MOVEMENT
 from itinera.sources.raw_tables import LOOKUP_SCHEMA
 from tests.support import FLOW_SCHEMA, assert_rows, at, frame, on, settings
 
@@ -125,3 +127,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(spark)
+
+
+def test_records_meet_their_scales_once_and_the_counted_ones_stay_as_they_are(spark):
+    rows = [(at(0), "1", "2", 100, 50), (at(0), "1", "3", None, None), (at(1), "1", "2", None, 7)]
+    estimated = imputation.with_estimates(frame(spark, rows, MOVEMENT.schema))
+    assert not re.search("Join|Exchange", final_plan(estimated))
+    assert_rows(estimated, [(*row, 5.0 if row[-1] is None else None) for row in rows])
