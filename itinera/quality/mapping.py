@@ -59,7 +59,8 @@ def alias_suggestions(population_rows: DataFrame, lookup: DataFrame) -> DataFram
     names = named.groupBy("polygon_name").agg(F.count("*").alias("n_rows"))
     missed = names.join(aliases, F.col("polygon_name") == F.col("alias"), "left_anti")
     best = F.min(F.struct("distance", "alias", "province_id")).alias("match")
-    per_pattern = _by_spelling(aliases, "alias").groupBy("pattern", "distance").agg(best)
+    # Spark takes the patterns to be about as small as the lookup's file, and would broadcast them all.
+    per_pattern = _by_spelling(aliases, "alias").groupBy("pattern", "distance").agg(best).hint("merge")
     candidates = join_hot(_by_spelling(missed, "polygon_name"), per_pattern, ["pattern", "distance"], "left")
     matched = candidates.groupBy("polygon_name", "n_rows").agg(F.min("match").alias("match"))
     return matched.select("polygon_name", "n_rows", "match.alias", "match.province_id", "match.distance")

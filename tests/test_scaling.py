@@ -134,3 +134,8 @@ def test_records_meet_their_scales_once_and_the_counted_ones_stay_as_they_are(sp
     estimated = imputation.with_estimates(frame(spark, rows, MOVEMENT.schema))
     assert not re.search("Join|Exchange", final_plan(estimated))
     assert_rows(estimated, [(*row, 5.0 if row[-1] is None else None) for row in rows])
+
+
+def test_the_spelling_patterns_of_a_small_lookup_are_not_broadcast(spark, dirty_dir):
+    plan = final_plan(catalog.queries()["suggest_alias_matches"](spark, dirty_dir))
+    assert re.findall(r"(\w+Join).*pattern#", plan) == ["SortMergeJoin"]
