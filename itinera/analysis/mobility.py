@@ -8,7 +8,7 @@ from itinera.functions.numeric import positive, ratio, sum_where
 from itinera.operators.flows import PAIR, by_date, by_week, daily_series, is_away, positive_totals
 from itinera.operators.joins import join_hot, with_group_totals
 from itinera.operators.provinces import FLOW_MEASURES, sums
-from itinera.operators.series import calendar, with_run
+from itinera.operators.series import calendar, days_apart, with_run
 from itinera.session import materialize
 
 
@@ -110,12 +110,18 @@ def weekly_rhythm(flows: DataFrame) -> DataFrame:
 
 
 def matrix_drift(flows: DataFrame, days_back: int = 7) -> DataFrame:
-    """The total variation between an origin's movement probabilities and those some days earlier."""
-    twice = daily_series(flows).where(F.col("n_crisis") > 0).withColumn("shift", F.explode(F.lit([0, days_back])))
-    compared = twice.groupBy(F.date_add("date", "shift").alias("date"), *PAIR).agg(
-        sum_where(F.col("shift") == 0, "n_crisis").alias("now"),
-        sum_where(F.col("shift") != 0, "n_crisis").alias("then"),
+    """The total variation between an origin's movement probabilities and those some days earlier.
+
+    Each day of a pair looks back and ahead along the pair's series. Where the later day has no flow,
+    the earlier one supplies that day's row.
+    """
+    people, nobody = F.col("n_crisis"), F.lit(0).cast("bigint")
+    days = daily_series(flows).where(people > 0).withColumns(
+        {"earlier": days_apart(people, -days_back, PAIR), "later": days_apart(people, days_back, PAIR)}
     )
+    own = F.col("date"), people, F.coalesce("earlier", nobody)
+    gone = F.date_add("date", days_back), F.when(F.isnull("later"), nobody), people
+    compared = days.select(*PAIR, F.stack(F.lit(2), *own, *gone).alias("date", "now", "then")).dropna(subset="now")
     origins = with_group_totals(compared, ["date", "start_id"], now_total=F.sum("now"), then_total=F.sum("then"))
     change = F.abs(ratio("now", "now_total") - ratio("then", "then_total"))
     return origins.where((F.col("now_total") > 0) & (F.col("then_total") > 0)).groupBy("date", "start_id").agg(

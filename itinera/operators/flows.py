@@ -45,8 +45,16 @@ def daily(flows: DataFrame) -> DataFrame:
 
 
 def daily_series(flows: DataFrame) -> DataFrame:
-    """:func:`daily`, with each pair's days in one partition, so that work along time needs no further shuffle."""
-    return daily(flows.repartition(*PAIR))
+    """:func:`daily`, with each pair's days in one partition, so that work along time needs no further shuffle.
+
+    The days are added up along one sort. An aggregation after the shuffle would hold them in two hash tables.
+    """
+    series = Window.partitionBy(*PAIR).orderBy("date")
+    same_day = series.rangeBetween(Window.currentRow, Window.currentRow)
+    totals = [F.sum(name).over(same_day).alias(name) for name in FLOW_MEASURES]
+    is_first = F.rank().over(series) == F.row_number().over(series)
+    slots = flows.select(by_date(), *PAIR, *FLOW_MEASURES).select("date", *PAIR, *totals, is_first.alias("is_first"))
+    return slots.where("is_first").drop("is_first")
 
 
 def daily_outflows(flows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera import catalog, session
-from itinera.analysis import imputation
+from itinera.analysis import imputation, mobility
 from itinera.operators import flows, graphs, markov, provinces
 from itinera.sources.datasets import MOVEMENT
 from itinera.sources.raw_tables import LOOKUP_SCHEMA
@@ -139,3 +139,11 @@ def test_records_meet_their_scales_once_and_the_counted_ones_stay_as_they_are(sp
 def test_the_spelling_patterns_of_a_small_lookup_are_not_broadcast(spark, dirty_dir):
     plan = final_plan(catalog.queries()["suggest_alias_matches"](spark, dirty_dir))
     assert re.findall(r"(\w+Join).*pattern#", plan) == ["SortMergeJoin"]
+
+
+def test_drift_holds_no_hash_table_of_the_days_of_all_pairs(spark):
+    trips = [(0, 0, "B", 1), (0, 8, "B", 2), (0, 0, "C", 1), (7, 0, "B", 1), (7, 8, "D", 1), (7, 0, "C", 0)]
+    rows = [(at(day, hour), "A", end, people, None) for day, hour, end, people in trips]
+    drift = mobility.matrix_drift(frame(spark, rows, FLOW_SCHEMA))
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*end_id", final_plan(drift))
+    assert_rows(drift, [(on(7), "A", 0.5, 1, 1)])
