@@ -21,7 +21,7 @@ def rolling_transfer_matrix(flows: DataFrame, days_either_side: int = 3) -> Data
     totals = [F.sum(name).over(span).alias(f"{name}_total") for name in FLOW_MEASURES]
     origins = sums(days, ["date", "start_id"], FLOW_MEASURES).select("date", "start_id", *totals)
     shares = [ratio(name, f"{name}_total").alias(f"{name}_prob") for name in FLOW_MEASURES]
-    return join_hot(pairs, origins, ["date", "start_id"]).select("date", *PAIR, *shares)
+    return join_hot(pairs, origins, ["date", "start_id"], short_keys=True).select("date", *PAIR, *shares)
 
 
 def _daily_travel(flows: DataFrame) -> DataFrame:

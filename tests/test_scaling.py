@@ -31,6 +31,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that the shuffles of a plan carry."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput.*", plan))))
+
+
 def with_hot_origin(spark, start: str, end: str) -> DataFrame:
     """Rows of which one origin holds a third."""
     return spark.range(0, 200_000, numPartitions=8).selectExpr(
@@ -147,3 +153,36 @@ def test_drift_holds_no_hash_table_of_the_days_of_all_pairs(spark):
     drift = mobility.matrix_drift(frame(spark, rows, FLOW_SCHEMA))
     assert not re.search(r"HashAggregate\(keys=\[[^]]*end_id", final_plan(drift))
     assert_rows(drift, [(on(7), "A", 0.5, 1, 1)])
+
+
+def test_the_rolling_matrix_splits_a_hot_origin_without_shuffling_a_hash(spark):
+    with settings(spark, AS_IF_LARGE):
+        matrix = mobility.rolling_transfer_matrix(with_hot_origin(spark, "start_id", "end_id"), days_either_side=1)
+        shuffled, plan = shuffled_columns(matrix), final_plan(matrix)
+    assert "n_crisis_total" in shuffled
+    assert "_key_hash" not in shuffled
+    assert "skew=true" in plan
+    assert "Broadcast" not in plan
+
+
+def test_the_rolling_matrix_takes_null_keys_repeats_and_totals_of_zero(spark):
+    rows = [
+        *[(at(0), "A", "B", 1, None)] * 2,
+        (at(3, 8), "A", None, 6, 5),
+        (at(4), "A", "C", -6, None),
+        (at(0), "", "A", None, 2),
+        (at(0), None, "B", 9, 9),
+        (None, "A", "B", 9, 9),
+    ]
+    expected = [
+        (on(0), "", "A", None, 1),
+        (on(0), "A", "B", 0.25, None),
+        (on(0), "A", None, 0.75, 1),
+        (on(3), "A", "B", 1, None),
+        (on(3), "A", "C", -3, None),
+        (on(3), "A", None, 3, 1),
+        (on(4), "A", "C", None, None),
+        (on(4), "A", None, None, 1),
+    ]
+    assert_rows(mobility.rolling_transfer_matrix(frame(spark, rows, FLOW_SCHEMA)), expected)
+    assert_rows(mobility.rolling_transfer_matrix(frame(spark, [], FLOW_SCHEMA)), [])
