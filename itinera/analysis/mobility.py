@@ -112,22 +112,22 @@ def weekly_rhythm(flows: DataFrame) -> DataFrame:
 def matrix_drift(flows: DataFrame, days_back: int = 7) -> DataFrame:
     """The total variation between an origin's movement probabilities and those some days earlier.
 
-    Each day of a pair looks back and ahead along the pair's series. Where the later day has no flow,
-    the earlier one supplies that day's row.
+    Both days' probabilities add up to 1, so the variation is what the rising destinations gained. The
+    destinations that are gone therefore need no rows: they follow from the earlier day's count.
     """
-    people, nobody = F.col("n_crisis"), F.lit(0).cast("bigint")
-    days = daily_series(flows).where(people > 0).withColumns(
-        {"earlier": days_apart(people, -days_back, PAIR), "later": days_apart(people, days_back, PAIR)}
-    )
-    own = F.col("date"), people, F.coalesce("earlier", nobody)
-    gone = F.date_add("date", days_back), F.when(F.isnull("later"), nobody), people
-    compared = days.select(*PAIR, F.stack(F.lit(2), *own, *gone).alias("date", "now", "then")).dropna(subset="now")
-    origins = with_group_totals(compared, ["date", "start_id"], now_total=F.sum("now"), then_total=F.sum("then"))
-    change = F.abs(ratio("now", "now_total") - ratio("then", "then_total"))
-    return origins.where((F.col("now_total") > 0) & (F.col("then_total") > 0)).groupBy("date", "start_id").agg(
-        F.least(F.sum(change) / 2, F.lit(1.0)).alias("drift"),
-        F.count_if(F.col("then") == 0).alias("n_new"),
-        F.count_if(F.col("now") == 0).alias("n_gone"),
+    people = F.col("n_crisis")
+    days = daily_series(flows).where(people > 0).withColumn("earlier", days_apart(people, -days_back, PAIR))
+    totals = {
+        "total": F.sum(people),
+        "earlier_total": days_apart(F.sum(people), -days_back, ["start_id"]),
+        "n_earlier": days_apart(F.count("*"), -days_back, ["start_id"]),
+    }
+    origins = with_group_totals(days, ["date", "start_id"], short_keys=True, **totals)
+    change = ratio(people, "total") - ratio(F.zeroifnull("earlier"), "earlier_total")
+    return origins.where(F.isnotnull("earlier_total")).groupBy("date", "start_id").agg(
+        F.least(sum_where(change > 0, change), F.lit(1.0)).alias("drift"),
+        F.count_if(F.isnull("earlier")).alias("n_new"),
+        (F.max("n_earlier") - F.count("earlier")).alias("n_gone"),
     )
 
 

@@ -186,3 +186,33 @@ def test_the_rolling_matrix_takes_null_keys_repeats_and_totals_of_zero(spark):
     ]
     assert_rows(mobility.rolling_transfer_matrix(frame(spark, rows, FLOW_SCHEMA)), expected)
     assert_rows(mobility.rolling_transfer_matrix(frame(spark, [], FLOW_SCHEMA)), [])
+
+
+def test_drift_splits_a_hot_origin_and_joins_only_the_days_that_have_a_flow(spark):
+    a_week_apart = F.expr("date_time + INTERVAL 7 DAYS * (n_crisis div 2000 % 2)")
+    with settings(spark, AS_IF_LARGE):
+        drift = mobility.matrix_drift(with_hot_origin(spark, *flows.PAIR).withColumn("date_time", a_week_apart))
+        shuffled, plan = shuffled_columns(drift), final_plan(drift)
+    assert "Generate" not in plan
+    assert "earlier_total" in shuffled
+    assert "_key_hash" not in shuffled
+    assert "skew=true" in plan
+    assert "Broadcast" not in plan
+
+
+def test_drift_takes_null_keys_repeats_and_days_without_a_common_destination(spark):
+    trips = {
+        "steady": [(0, "B", 1), (0, "B", 1), (0, None, 1), (7, "B", 6), (7, None, 3), (None, "B", 9)],
+        "moved": [(0, "B", 1), (0, "C", 2), (7, "D", 5), (7, "B", None), (7, "C", 2), (7, "C", -3)],
+        "": [(0, "B", 3), (0, "C", 1), (7, "B", 1)],
+        "no_week_apart": [(0, "B", 1), (7, "B", 0), (8, "B", 1), (14, "B", 1)],
+        None: [(0, "B", 1), (7, "C", 1)],
+    }
+    rows = [
+        (None if day is None else at(day), start, end, people, None)
+        for start, own in trips.items()
+        for day, end, people in own
+    ]
+    expected = [(on(7), "steady", 0, 0, 0), (on(7), "moved", 1, 1, 2), (on(7), "", 0.25, 0, 1)]
+    assert_rows(mobility.matrix_drift(frame(spark, rows, FLOW_SCHEMA)), expected)
+    assert_rows(mobility.matrix_drift(frame(spark, [], FLOW_SCHEMA)), [])
