stream_outflow_per_head: read each batch once, without caching it

Symptom: The stream read 13.0 million rows for 6.0 million rows of input.
Evidence: Both feeds were united, cached and then scanned twice to take them apart again; the two scans filled the cache side by side and read 1.3 million input rows a second time.
Fix: Each feed is mapped to provinces before the union, so a batch has one consumer and needs no cache; Spark still splits hot polygons, because the stream has no state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1126 -> 909 s, shuffle 3.36 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.03 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 805 -> 508 MB; at 6 GB of input CPU 6730 -> 4735 s, shuffle 28.26 -> 22.91 GB, spill 6.60 -> 0.95 GB, read 26.58 -> 11.07 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 1476 -> 1443 MB; with hot keys, at 1 GB of input CPU 1045 -> 772 s, shuffle 2.94 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.00 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 772 -> 474 MB.

@@ -88,10 +88,10 @@ def stored_alerts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(ALERTS, _ALERT_SCHEMA)
 
 
-def _by_province(both: DataFrame, lookup: DataFrame) -> DataFrame:
+def _by_province(movement: DataFrame, population: DataFrame, lookup: DataFrame) -> DataFrame:
     """Movement and population rows by ``province_id``; the population rows are those without an ``end_id``."""
-    departures = movement_by_province(both.drop(*POPULATION.keys), lookup).withColumnRenamed("start_id", "province_id")
-    present = population_by_province(both.drop(*MOVEMENT.keys), lookup)
+    departures = movement_by_province(movement, lookup).withColumnRenamed("start_id", "province_id")
+    present = population_by_province(population, lookup)
     return departures.unionByName(present, allowMissingColumns=True)
 
 
@@ -118,19 +118,14 @@ def maintain_outflow_per_head(
     join between two streams.
     """
     slot_sums = SlotSums(warehouse, OUTFLOW_PER_HEAD, ["province_id", "end_id"], ["n_crisis"])
-    both = clean(raw_movement, MOVEMENT).unionByName(clean(raw_population, POPULATION), allowMissingColumns=True)
+    # Each feed is mapped before the union, so a batch is read once. Spark splits hot keys in a stream without state.
+    both = _by_province(clean(raw_movement, MOVEMENT), clean(raw_population, POPULATION), lookup)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Mapping within the batch, rather than in the stream, lets Spark split hot keys.
-        batch.persist()
-        try:
-            dates = slot_sums.add(_by_province(batch, lookup), batch_id)
-        finally:
-            batch.unpersist()
-        if dates:
+        if dates := slot_sums.add(batch, batch_id):
             warehouse.replace_partitions(OUTFLOW_PER_HEAD, _outflow_per_head(slot_sums.rounded(dates)), ["date"])
 
-    counts = both.select("date_time", *MOVEMENT.keys, *POPULATION.keys, "n_crisis")
+    counts = both.select("date_time", *slot_sums.keys, *slot_sums.measures)
     return start(counts, warehouse, OUTFLOW_PER_HEAD, on_batch, every)
 
 

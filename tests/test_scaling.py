@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from itinera import catalog, session
 from itinera.analysis import imputation, mobility
 from itinera.operators import flows, graphs, markov, provinces
-from itinera.sources.datasets import MOVEMENT
-from itinera.sources.raw_tables import LOOKUP_SCHEMA
+from itinera.sources.datasets import MOVEMENT, POPULATION
+from itinera.sources.raw_tables import LOOKUP_SCHEMA, RawTables
+from itinera.streaming import population
+from itinera.streaming.batches import SlotSums
 from tests.support import FLOW_SCHEMA, assert_rows, at, frame, on, settings
 
 # With these, a few hundred thousand rows are planned as a table too large to broadcast would be.
@@ -216,3 +219,24 @@ def test_drift_takes_null_keys_repeats_and_days_without_a_common_destination(spa
     expected = [(on(7), "steady", 0, 0, 0), (on(7), "moved", 1, 1, 2), (on(7), "", 0.25, 0, 1)]
     assert_rows(mobility.matrix_drift(frame(spark, rows, FLOW_SCHEMA)), expected)
     assert_rows(mobility.matrix_drift(frame(spark, [], FLOW_SCHEMA)), [])
+
+
+def test_outflow_per_head_scans_a_batch_once_and_splits_a_hot_polygon(spark, tmp_path, warehouse):
+    batch_plans = []
+
+    def explain(_, rows: DataFrame, __) -> None:
+        batch_plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    movement = with_hot_origin(spark, *MOVEMENT.keys).selectExpr(
+        "'IT' AS country", "'2024-02-05 08:00' AS date_time", *MOVEMENT.keys, "string(n_crisis) AS n_crisis"
+    )
+    movement.write.parquet(f"{tmp_path}/{MOVEMENT.raw_table}.parquet")
+    lookup = frame(spark, [(str(index), None, None, f"P{index}") for index in range(2000)], LOOKUP_SCHEMA)
+    feeds = map(RawTables(spark, str(tmp_path)).stream, (MOVEMENT, POPULATION))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "256k"}):
+        with mock.patch.object(SlotSums, "add", explain):
+            stream = population.maintain_outflow_per_head(*feeds, lookup, warehouse)
+            stream.awaitTermination()
+    (plan,) = batch_plans
+    assert re.findall(r"\w*Scan", plan) == ["Scan"]
+    assert "skew=true" in stream._jsq.explainInternal(False)

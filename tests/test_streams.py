@@ -61,3 +61,23 @@ def test_late_rows_create_join_and_withdraw_alerts(spark, tmp_path, warehouse):
     assert_rows(alerts_after([1, 2, *range(4, 16)], "84"), [(at(1, 8), 12)])
     assert_rows(alerts_after([3], "84"), [(at(0, 8), 15)])
     assert_rows(alerts_after(range(0, 16, 3), "86"), [])
+
+
+def test_outflow_per_head_takes_missing_keys_repeats_and_late_halves(spark, tmp_path, warehouse):
+    def outflow_after(trips, present):
+        for dataset, lines, rest in ((MOVEMENT, trips, ()), (POPULATION, present, ("", ""))):
+            rows = [("x", 2, at(9), "IT", f"{at(day):%F %R}", *keys, "", n, *rest) for day, *keys, n in lines]
+            deliver(tmp_path, dataset.raw_table, arrow_table(rows, dataset.raw_schema))
+        return queries.stream_outflow_per_head(spark, str(tmp_path), warehouse.folder)
+
+    lookup = [("1||3", "Lodi|", None, "LO"), ("2", "Pavia|Pavia", None, "PV"), (None, None, None, "MI")]
+    pq.write_table(arrow_table(lookup, LOOKUP_SCHEMA), tmp_path / "province_lookup.parquet")
+    assert_rows(outflow_after([], []), [])
+    unusable_trips = [(0, None, "2", "9"), (0, "1", None, "9"), (0, "", "2", "9"), (0, "1", "2", None)]
+    assert_rows(outflow_after(unusable_trips, [(0, None, "9"), (0, "", "9"), (0, "Como", "9")]), [])
+    trips = [*[(0, "1", "2", "1.25")] * 2, (0, "2", "2", "7"), (1, "2", "3", "1.5")]
+    unchanged = [(at(0), "PV", 0, 0, None), (at(1), "PV", 2, 8, 0.25)]
+    present = [(0, "Lodi", "10"), (0, "Pavia", "0"), (1, "Pavia", "4"), (2, "Lodi", "5")]
+    assert_rows(outflow_after(trips, present), [*unchanged, (at(0), "LO", 2, 10, 0.2)])
+    later = outflow_after([(0, "3", "2", "0.5"), (3, "1", "2", "1")], [(3, "Lodi", "2")])
+    assert_rows(later, [*unchanged, (at(0), "LO", 3, 10, 0.3), (at(3), "LO", 1, 2, 0.5)])
