stream_outflow_per_head: add up again only the dates of several batches

Symptom: The stream summed its slots twice per batch, once before storing them and once after reading them back.
Evidence: The second sum shuffled 4,865,042 rows (75 MB) and merged none; it also scattered each province's rows, so that the next shuffle took 58 MB.
Fix: A date that only one batch has touched is rounded as it is stored; dates of several batches are summed as before. The daily flows and the population alerts share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1126 -> 909 s, shuffle 3.36 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.03 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 805 -> 508 MB; at 6 GB of input CPU 6730 -> 4735 s, shuffle 28.26 -> 22.91 GB, spill 6.60 -> 0.95 GB, read 26.58 -> 11.07 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 1476 -> 1443 MB; with hot keys, at 1 GB of input CPU 1045 -> 772 s, shuffle 2.94 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.00 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 772 -> 474 MB.

@@ -131,6 +131,10 @@ class Warehouse:
         self._write(table, observed, ["date", "batch"], "dynamic")
         return sorted(map(date.fromisoformat, seen.get["dates"]))
 
+    def count_batches(self, table: str, day: date) -> int:
+        """How many batches :meth:`append_batch` has stored rows of a date for."""
+        return len(self._visible(f"{self.path(table)}/date={day}"))
+
     def report(self, table: str, findings: DataFrame, what: str) -> None:
         """Store what a job found wrong, and warn if there is anything."""
         counted = Observation()

@@ -43,14 +43,22 @@ class SlotSums:
         return self.warehouse.append_batch(self._table, self._sums(rows).select("*", by_date()), batch_id)
 
     def rounded(self, dates: Collection[date]) -> DataFrame:
-        """The whole-number totals of some dates, over all batches so far."""
-        columns = [*(f"{key} string" for key in self.keys), *(f"{name} double" for name in self.measures)]
-        stored = self.warehouse.read_dates(self._table, ", ".join(["date_time timestamp_ntz", *columns]), dates)
-        return round_measures(self._sums(stored), self.measures)
+        """The whole-number totals of some dates, over all batches so far.
+
+        The sums of a date's only batch are its totals already, so just the other dates are added up again.
+        """
+        revised = {day for day in dates if self.warehouse.count_batches(self._table, day) > 1}
+        totals = self._stored(set(dates) - revised).unionByName(self._sums(self._stored(revised)))
+        return round_measures(totals, self.measures)
 
     @property
     def _table(self) -> str:
         return f"_slot_sums/{self.name}"
 
+    def _stored(self, dates: Collection[date]) -> DataFrame:
+        columns = [*(f"{key} string" for key in self.keys), *(f"{name} double" for name in self.measures)]
+        stored = self.warehouse.read_dates(self._table, ", ".join(["date_time timestamp_ntz", *columns]), dates)
+        return stored.select("date_time", *self.keys, *self.measures)
+
     def _sums(self, rows: DataFrame) -> DataFrame:
         return sums(rows, ["date_time", *self.keys], self.measures)

@@ -240,3 +240,17 @@ def test_outflow_per_head_scans_a_batch_once_and_splits_a_hot_polygon(spark, tmp
     (plan,) = batch_plans
     assert re.findall(r"\w*Scan", plan) == ["Scan"]
     assert "skew=true" in stream._jsq.explainInternal(False)
+
+
+def test_slot_sums_are_added_up_again_only_for_dates_of_several_batches(spark, warehouse):
+    def add(batch_id: int, *rows: tuple) -> None:
+        slot_sums.add(frame(spark, rows, "date_time timestamp_ntz, province_id string, n_crisis float"), batch_id)
+
+    slot_sums = SlotSums(warehouse, "people", ["province_id"], ["n_crisis"])
+    add(0, (at(0), "A", 0.5), (at(1), None, 1.25), (at(1), None, 1.25), (at(1), "A", None))
+    for _ in range(2):
+        add(1, (at(0), "A", 0.5), (at(2), "A", 1.5))
+    of_one_batch = [(at(1), None, 2), (at(1), "A", None), (at(2), "A", 2)]
+    assert_rows(slot_sums.rounded([on(day) for day in range(4)]), [(at(0), "A", 1), *of_one_batch])
+    assert_rows(slot_sums.rounded([]), [])
+    assert not re.search("Exchange|Aggregate", final_plan(slot_sums.rounded([on(1), on(2)])))
